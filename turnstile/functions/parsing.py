@@ -35,6 +35,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def evaluated_once(value: Column) -> Column:
+    """Select a costly value so that Spark cannot copy it into every later filter that mentions it."""
+    return F.explode(F.array(value))
+
+
 def whole_json(text: Column, schema: str) -> Column:
     """Parse text that is one complete JSON value of the given type; otherwise null.
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.cleaning import screening
 from turnstile.cleaning.clean_table import CLEAN_INPUTS, clean_table, feature_table
 from turnstile.cleaning.weather import WEATHER_INPUTS, with_weather
+from turnstile.collection.market import market_table
 from turnstile.sources.scratch import materialize
-from turnstile.sources.tables import read_table
+from turnstile.sources.tables import read_table, read_tables
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,8 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, computed from the archive and stored."""
     return materialize(feature_table(clean(spark, data_dir)), "features")
+
+
+def market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The club market table, computed from the club list and the fetched pages and census answers."""
+    return market_table(*read_tables(spark, data_dir, "clubs", "stadium_pages", "census_responses"))

@@ -55,6 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that a run can do without: missing or corrupt files give no rows."""
     path = table_path(data_dir, name)
