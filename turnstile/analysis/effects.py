@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from turnstile.cleaning.clean_table import CANDIDATE_FEATURES
 from turnstile.functions.measures import correlation, fahrenheit, varies
+from turnstile.functions.vectors import vector
 from turnstile.operators.keyed import join_lookup
 from turnstile.operators.summaries import summary_frame
 
@@ -96,8 +97,8 @@ def temperature_trend(matches: DataFrame) -> DataFrame:
 
 def strongest_correlates(features: DataFrame, count: int = TOP_CORRELATES) -> DataFrame:
     """Rank the pre-match features by the size of their correlation with attendance."""
-    values = f"posexplode(array({', '.join(f'double({name})' for name in CANDIDATE_FEATURES)})) AS (index, value)"
-    per_feature = features.selectExpr(values, "attendance").dropna().groupBy("index")
+    values = F.posexplode(vector(CANDIDATE_FEATURES)).alias("index", "value")
+    per_feature = features.select(values, "attendance").dropna().groupBy("index")
     remaining = dict(per_feature.agg(correlation("value", "attendance").alias("r")).dropna().collect())
     ranking = []
     while remaining and len(ranking) < count:

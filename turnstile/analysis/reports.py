@@ -264,29 +264,19 @@ def capacity_utilization(matches: DataFrame) -> DataFrame:
     )
 
 
+ALL_REPORTS = (
+    avg_attendance_by_team, attendance_trend_by_year, day_of_week_effect, weather_impact, rivalry_premium,
+    top_10_attended_matches, market_size_attendance, form_vs_attendance, model_features, attendance_by_team,
+    attendance_by_season, attendance_by_month, top_rivalries, temperature_bucket_attendance, playoff_vs_regular,
+    playoff_premium_matched, weekend_vs_weekday, capacity_utilization,
+)
+REPORT_NAMES = tuple(report.__name__ for report in ALL_REPORTS)
+
+
 def named_reports(matches: DataFrame, teams: DataFrame, rivalries: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every report by name, not yet built, so that one that fails to build cannot stop the rest."""
-    reports = {
-        "avg_attendance_by_team": partial(avg_attendance_by_team, teams=teams),
-        "attendance_trend_by_year": attendance_trend_by_year,
-        "day_of_week_effect": day_of_week_effect,
-        "weather_impact": weather_impact,
-        "rivalry_premium": rivalry_premium,
-        "top_10_attended_matches": top_10_attended_matches,
-        "market_size_attendance": market_size_attendance,
-        "form_vs_attendance": form_vs_attendance,
-        "model_features": model_features,
-        "attendance_by_team": attendance_by_team,
-        "attendance_by_season": attendance_by_season,
-        "attendance_by_month": attendance_by_month,
-        "top_rivalries": partial(top_rivalries, rivalries=rivalries),
-        "temperature_bucket_attendance": temperature_bucket_attendance,
-        "playoff_vs_regular": playoff_vs_regular,
-        "playoff_premium_matched": playoff_premium_matched,
-        "weekend_vs_weekday": weekend_vs_weekday,
-        "capacity_utilization": capacity_utilization,
-    }
-    return {name: partial(report, matches) for name, report in reports.items()}
+    other_inputs = {avg_attendance_by_team: [teams], top_rivalries: [rivalries]}
+    return {report.__name__: partial(report, matches, *other_inputs.get(report, [])) for report in ALL_REPORTS}
 
 
 def regular_season(matches: DataFrame) -> DataFrame:

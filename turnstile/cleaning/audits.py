@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.cleaning.screening import KEPT, OUTCOMES
+from turnstile.cleaning.screening import IMPLAUSIBLE_CROWD, KEPT, OUTCOMES
 from turnstile.defaults import DEFAULT_CAPACITY
 from turnstile.operators.distributions import quantiles, value_counts
 
@@ -27,7 +27,7 @@ def outcomes_by_season(screened: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("raw_rows"),
             *(F.count_if(outcome == name).alias(name) for name in OUTCOMES),
-            F.count_if((outcome == "suspected_data_error") & (attendance == 0)).alias("zero_attendance"),
+            F.count_if((outcome == IMPLAUSIBLE_CROWD) & (attendance == 0)).alias("zero_attendance"),
             F.count_if(is_kept & (attendance * 100 > capacity * OVER_CAPACITY_PERCENT)).alias("over_capacity"),
             F.count_if(is_kept & F.col("temperature_max").isNull()).alias("imputed_temperature"),
         )

@@ -22,16 +22,17 @@ from turnstile.functions.parsing import iso_date, nan_to_null, plain_decimal, wh
 CLOSED_DOORS_SEASON = 2020
 MIN_PLAUSIBLE_ATTENDANCE = 2000
 
-QUARANTINED = (
-    "duplicate_match_id",
-    "covid_bubble_2020",
-    "missing_attendance",
-    "suspected_data_error",
-    "before_debut_season",
-)
-DROPPED = ("unknown_debut", "bad_date")
+DUPLICATE = "duplicate_match_id"
+CLOSED_DOORS = "covid_bubble_2020"
+NO_CROWD = "missing_attendance"
+IMPLAUSIBLE_CROWD = "suspected_data_error"
+BEFORE_DEBUT = "before_debut_season"
+UNKNOWN_DEBUT = "unknown_debut"
+BAD_DATE = "bad_date"
 KEPT = "kept"
-OUTCOMES = (*QUARANTINED, *DROPPED, KEPT)
+
+QUARANTINED = (DUPLICATE, CLOSED_DOORS, NO_CROWD, IMPLAUSIBLE_CROWD, BEFORE_DEBUT)
+OUTCOMES = (*QUARANTINED, UNKNOWN_DEBUT, BAD_DATE, KEPT)
 
 # Columns that the archive holds as text, with their reader and the type it gives.
 TEXT_COLUMNS = {
@@ -57,21 +58,16 @@ def screen(raw: DataFrame) -> DataFrame:
     """Every raw row, typed, with its `outcome`. Rejected rows also carry their original values as `raw`."""
     typed = with_types(raw.withColumn("raw", F.struct("*")))
     firsts = _first_deliveries(typed)
-    season, attendance = F.col("season"), F.col("attendance")
-    outcome = (
-        F.when(F.col("before_debut").isNull(), "duplicate_match_id")
-        .when(season == CLOSED_DOORS_SEASON, "covid_bubble_2020")
-        .when(attendance.isNull(), "missing_attendance")
-        .when(attendance < MIN_PLAUSIBLE_ATTENDANCE, "suspected_data_error")
-        .when(F.col("before_debut"), "before_debut_season")
-        .when(_predates_debut().isNull() & _any_before_debut(firsts), "unknown_debut")
-        .when(F.col("match_date").isNull() | season.isNull(), "bad_date")
-        .otherwise(KEPT)
-    )
+    outcome = _outcome(F.col("before_debut").isNull(), _any_before_debut(firsts))
     judged = typed.join(firsts, "row_id", "left").withColumn("outcome", outcome).drop("before_debut")
     return judged.withColumn("raw", F.when(F.col("outcome") != KEPT, F.col("raw")))
 
 
+def outcome_alone() -> Column:
+    """The outcome that a typed row would have if it were the only one."""
+    return _outcome(F.lit(False), F.lit(False))
+
+
 def kept(screened: DataFrame) -> DataFrame:
     """The rows of `screen` that passed every rule."""
     return screened.where(F.col("outcome") == KEPT).drop("outcome", "raw")
@@ -91,6 +87,20 @@ def kept_matches(raw: DataFrame) -> DataFrame:
     return candidates.join(firsts.where("NOT before_debut"), "row_id", "left_semi")
 
 
+def _outcome(is_duplicate: Column, debut_must_be_known: Column) -> Column:
+    season, attendance = F.col("season"), F.col("attendance")
+    return (
+        F.when(is_duplicate, DUPLICATE)
+        .when(season == CLOSED_DOORS_SEASON, CLOSED_DOORS)
+        .when(attendance.isNull(), NO_CROWD)
+        .when(attendance < MIN_PLAUSIBLE_ATTENDANCE, IMPLAUSIBLE_CROWD)
+        .when(_predates_debut(), BEFORE_DEBUT)
+        .when(_predates_debut().isNull() & debut_must_be_known, UNKNOWN_DEBUT)
+        .when(F.col("match_date").isNull() | season.isNull(), BAD_DATE)
+        .otherwise(KEPT)
+    )
+
+
 def _has_usable_crowd() -> Column:
     return (F.col("season") != CLOSED_DOORS_SEASON) & (F.col("attendance") >= MIN_PLAUSIBLE_ATTENDANCE)
 

@@ -11,6 +11,7 @@ from turnstile.functions.times import is_known_zone, local_day, read_kickoff, to
 from turnstile.operators.keyed import join_lookup, newest
 
 DEFAULT_ZONE = "America/New_York"
+FINISHED = "FullTime"
 
 # A game's versions are ordered by the vendor's edit time, then by delivery.
 GAME_VERSION = ("last_updated_utc", "feed_seq")

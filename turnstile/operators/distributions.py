@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.vectors import vector
 from turnstile.operators.timeline import Timeline
 from turnstile.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ EDGE_TOLERANCE = 1e-9
 
 def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """A stored table of how often (`n`) each `value` of each `measure` occurs per group, null included."""
-    values = F.expr(f"posexplode(array({', '.join(f'double(`{name}`)' for name in measures)}))")
+    values = F.posexplode(vector(measures))
     counts = rows.select(*by, values.alias("_index", "value")).groupBy(*by, "_index", "value").count()
     measure = F.lit(list(measures))[F.col("_index")].alias("measure")
     return materialize(counts.select(*by, measure, "value", F.col("count").alias("n")), "value-counts")

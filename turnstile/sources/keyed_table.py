@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnstile.operators.keyed import newest
+from turnstile.operators.keyed import join_lookup, newest
 from turnstile.sources import files
 
 CHANGES_PER_SNAPSHOT = 16
@@ -46,13 +46,19 @@ class KeyedTable:
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was after commit `as_of`.
 
-        `matching` holds values of some key columns; other keys are dropped before any shuffle.
+        With `matching`, only rows that agree with one of its rows are returned, and the other keys
+        are dropped before their versions are merged.
         """
         folders = self._folders(as_of)
         rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*rows.columns)
-        return (self._winners(rows) if len(folders) > 1 else rows).where(self.live).drop("_commit")
+        if matching is None or not folders:
+            current = self._winners(rows) if len(folders) > 1 else rows
+        elif set(matching.columns) <= set(self.key):
+            current = self._winners(_only(rows, matching))
+        else:
+            # A key may have matched in an older version only, so all its versions are merged first.
+            current = _only(self._winners(_only(rows, _only(rows, matching).select(*self.key))), matching)
+        return current.where(self.live).drop("_commit")
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert or update rows that have distinct keys."""
@@ -95,3 +101,7 @@ class KeyedTable:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self.key, [*map(F.expr, self.version), "_commit"])
+
+
+def _only(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    return join_lookup(rows, matching.distinct(), matching.columns, "left_semi").selectExpr(*rows.columns)

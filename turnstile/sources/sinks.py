@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +36,16 @@ class OutputFolder:
         """The location of a named output."""
         return f"{self.root}/{name}"
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of what was written."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.path(name))
         return self.read_table(name, rows.schema)
 
-    def read_table(self, name: str, schema: StructType | str) -> DataFrame:
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a Parquet table, refusing one whose writer did not finish."""
         if not files.is_complete(self.spark, self.path(name)):
             raise FileNotFoundError(f"{self.path(name)} is missing or was not written to its end.")
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+        return self.spark.read.load(self.path(name), "parquet", schema)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV files with a header."""
