@@ -6,7 +6,7 @@ default model and 160,000 for the tuning grid. Two things bring that to about 25
 * Trees overlap. Each pass starts several new trees and deepens every unfinished one by a level.
   A tree learns from the residuals of the trees before it, as deep as they have grown by then.
   With a small learning rate that delay costs next to no accuracy, and should the training error
-  ever rise, the overlap is halved, down to strictly one tree after another.
+  climb, the overlap is halved, down to strictly one tree after another.
 * Models share passes. Folds, settings and feature subsets are all fitted by the same jobs.
 
 Every match takes part in every pass. Between passes the only state is the stored table of examples
@@ -22,23 +22,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.cleaning.clean_table import LABEL
-from turnstile.functions.vectors import from_matrix, to_matrix, vector
-from turnstile.modeling.histograms import MIN_GAIN, Step, best_splits, by_model, subtract_trees
+from turnstile.functions.vectors import to_matrix, vector
+from turnstile.modeling.histograms import Splits, Step, TreePlan, best_splits, by_model, pack_bins, subtract_trees
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.trees import TreeEnsemble, level_nodes
 from turnstile.sources.scratch import materialize
 
 MAX_BINS = 64
-NO_SPLIT = np.iinfo(np.int8).max
+NO_SPLIT = np.iinfo(np.uint8).max
+MIN_GAIN = 1e-6
 EDGE_ACCURACY = 1000
 
 # The trees that start in one pass have learning rates that add up to at most this.
 MAX_JOINT_RATE = 0.8
 MAX_NEW_TREES = 10
+# Overlapping trees overshoot if the squared error climbs to this multiple of its lowest value.
+OVERSHOOT = 1.25
 # Finished trees are taken off the stored residuals once a model has this many of them pending.
 TREES_PER_REWRITE = 96
 
@@ -48,7 +51,7 @@ ROWS_PER_WAVE = 2_000_000
 # Each model has its own copy of its matches; models share passes while their copies fit this many rows per core.
 SHARED_ROWS_PER_CORE = 20_000_000
 
-EXAMPLE_SCHEMA = "model int, row_hash bigint, residual double, bins array<tinyint>"
+EXAMPLE_SCHEMA = "model int, row_hash bigint, residual double, bins binary"
 
 
 @dataclass(frozen=True)
@@ -89,8 +92,8 @@ def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _Growin
     examples = materialize(_binned_examples(rows, features, models, tasks), "examples")
     while models:
         steps = {number: model.next_step() for number, model in models.items()}
-        for split in sorted(best_splits(examples.coalesce(tasks), steps, tasks).collect()):
-            models[split.model].deepen(split)
+        for splits in best_splits(examples, steps, tasks):
+            models[splits.model].deepen(splits)
         models = {number: model for number, model in models.items() if not model.is_done}
         if any(model.pending_trees >= TREES_PER_REWRITE for model in models.values()):
             finished = {number: model.take_finished() for number, model in models.items()}
@@ -131,10 +134,10 @@ def _binned_examples(
     def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in by_model(batches):
             subset = subsets[number]
-            bins = np.array(list(map(np.searchsorted, subset.edges, to_matrix(batch["values"]))), np.int8)
+            bins = np.array(list(map(np.searchsorted, subset.edges, to_matrix(batch["values"]))))
             residuals = pa.array(batch[LABEL].to_numpy() - subset.mean)
             keys = batch.select(["model", "row_hash"])
-            yield keys.append_column("residual", residuals).append_column("bins", from_matrix(bins))
+            yield keys.append_column("residual", residuals).append_column("bins", pack_bins(bins))
 
     return (
         _once_per_condition(rows, {number: model.fit.where for number, model in models.items()}, "model")
@@ -145,21 +148,31 @@ def _binned_examples(
     )
 
 
+def _plan_trees(fit: Fit, features: Sequence[str], subset: _Subset) -> list[TreePlan]:
+    """Draw each tree's features and row sample. Without usable features there are no trees."""
+    usable = [index for index, name in enumerate(features) if name not in fit.without]
+    bins = np.array([len(edges) + 1 for edges in subset.edges])
+    random, plans = np.random.default_rng(fit.settings.seed), []
+    for _ in range(fit.settings.n_trees if usable else 0):
+        chosen = np.sort(random.permutation(usable)[: max(1, int(fit.settings.column_share * len(usable)))])
+        odd_number = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        plans.append(TreePlan(chosen, bins[chosen], subset.rows, odd_number))
+    return plans
+
+
 class _GrowingModel:
     """A model in the making. Until `result`, its thresholds are bin numbers."""
 
     def __init__(self, fit: Fit, features: Sequence[str], subset: _Subset) -> None:
         self.fit, self.subset = fit, subset
-        self._bins = np.array([len(edges) + 1 for edges in subset.edges])
-        self._usable = np.array([index for index, name in enumerate(features) if name not in fit.without])
         self._depth = fit.settings.max_depth
-        n_trees = fit.settings.n_trees if len(self._usable) else 0
-        unsplit = TreeEnsemble.unsplit(features, subset.mean, n_trees, self._depth)
-        self._trees = replace(unsplit, threshold=np.full(unsplit.threshold.shape, NO_SPLIT, np.int8))
-        self._levels = np.zeros(n_trees, int)
+        self._plans = _plan_trees(fit, features, subset)
+        unsplit = TreeEnsemble.unsplit(features, subset.mean, len(self._plans), self._depth)
+        self._trees = replace(unsplit, threshold=np.full(unsplit.threshold.shape, NO_SPLIT, np.uint8))
+        self._levels = np.zeros(len(self._plans), int)
         self._subtracted = 0
         self._overlap = self._depth * min(MAX_NEW_TREES, max(1, int(MAX_JOINT_RATE / fit.settings.learning_rate)))
-        self._youngest, self._error = 0, math.inf
+        self._youngest, self._lowest_error = 0, math.inf
 
     @property
     def is_done(self) -> bool:
@@ -178,24 +191,30 @@ class _GrowingModel:
         started = int((self._levels > 0).sum())
         stop = min(len(self._levels), self._finished + self._overlap, started + math.ceil(self._overlap / self._depth))
         self._youngest = stop - 1
-        recent = replace(self._trees.trees(self._subtracted, stop), gain=np.empty(0))
-        levels, growing = tuple(self._levels[self._subtracted : stop].tolist()), frozenset(range(self._finished, stop))
-        return Step(self.fit.settings, self._bins, self._usable, recent, self._subtracted, levels, growing)
-
-    def deepen(self, split: Row) -> None:
+        return Step(
+            recent=self._trees.trees(self._subtracted, stop),
+            levels={tree: int(self._levels[tree]) for tree in range(self._subtracted, stop)},
+            growing={tree: self._plans[tree] for tree in range(self._finished, stop)},
+            row_share=self.fit.settings.row_share,
+        )
+
+    def deepen(self, splits: Splits) -> None:
         """Add a level to one tree. Children start from their parent's value, which is never revised."""
-        trees, tree, level = self._trees, split.tree, self._levels[split.tree]
-        leaves, useful = level_nodes(level), np.array(split.gain) > MIN_GAIN
-        trees.split_feature[tree, leaves] = split.feature
-        trees.threshold[tree, leaves] = np.where(useful, split.bin, NO_SPLIT)
-        trees.gain[tree, leaves] = useful * split.gain
-        shifts = self.fit.settings.learning_rate * useful.repeat(2) * split.shifts
-        trees.value[tree, level_nodes(level + 1)] = trees.value[tree, leaves].repeat(2) + shifts
+        trees, tree, level = self._trees, splits.tree, int(self._levels[splits.tree])
+        leaves, useful = level_nodes(level), splits.gain > MIN_GAIN
+        trees.split_feature[tree, leaves] = splits.feature
+        trees.threshold[tree, leaves] = np.where(useful, splits.bin, NO_SPLIT)
+        trees.gain[tree, leaves] = useful * splits.gain
+        shifts = self.fit.settings.learning_rate * useful * [splits.left_shift, splits.right_shift]
+        trees.value[tree, level_nodes(level + 1)] = (trees.value[tree, leaves] + shifts).T.ravel()
         self._levels[tree] += 1
         if tree == self._youngest:
-            if split.squared_error > self._error:
-                self._overlap = max(1, self._overlap // 2)
-            self._error = split.squared_error
+            self._watch_error(splits.squared_error)
+
+    def _watch_error(self, error: float) -> None:
+        if error > self._lowest_error * OVERSHOOT:
+            self._overlap, self._lowest_error = max(1, self._overlap // 2), error
+        self._lowest_error = min(self._lowest_error, error)
 
     def take_finished(self) -> TreeEnsemble:
         """The finished trees that the stored residuals lack. From now on they are assumed to have them."""

@@ -7,31 +7,58 @@ its imaginary part, so that a single scatter-add updates both.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnstile.functions.vectors import to_matrix
-from turnstile.modeling.settings import BoostingSettings
 from turnstile.modeling.trees import TreeEnsemble, level_nodes
 
 # Leaf values shrink as if each leaf held this many extra matches with a residual of zero.
 LEAF_PRIOR = 1.0
-MIN_GAIN = 1e-6
 # With more tasks than this, their histograms are added up in two steps instead of one.
 MAX_FAN_IN = 64
 
-HISTOGRAM_SCHEMA = "model bigint, tree bigint, squared_error double, cells binary"
-SPLIT_SCHEMA = """
-    model bigint, tree bigint, squared_error double,
-    feature array<bigint>, bin array<bigint>, gain array<double>, shifts array<double>
-"""
+# A tree's `cells` over some of its `rows`; once they cover all rows, the `splits` take their place.
+SUMMARY = pa.schema(
+    {
+        "model": pa.int32(),
+        "tree": pa.int32(),
+        "rows": pa.int64(),
+        "squared_error": pa.float64(),
+        "cells": pa.binary(),
+        "splits": pa.binary(),
+    }
+)
+
+
+class TreePlan(NamedTuple):
+    """A growing tree's features, their bin counts, the rows of its model, and the seed of its row sample."""
+
+    features: np.ndarray
+    bins: np.ndarray
+    rows: int
+    salt: np.uint64
+
+
+class Splits(NamedTuple):
+    """The best split of each leaf of one tree, and how far its two sides lie from the leaf's mean."""
+
+    model: int
+    tree: int
+    squared_error: float
+    feature: np.ndarray
+    bin: np.ndarray
+    gain: np.ndarray
+    left_shift: np.ndarray
+    right_shift: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -39,39 +66,29 @@ class Step:
     """What the tasks of one pass need to know about one model.
 
     `recent` holds the trees that the stored residuals do not account for yet, with bin numbers as
-    thresholds. The first is the model's tree number `first_tree`, and each has grown `levels` deep.
+    thresholds. `levels` says for each, by tree number, how deep it has grown.
     """
 
-    settings: BoostingSettings
-    bins: np.ndarray
-    usable_features: np.ndarray
     recent: TreeEnsemble
-    first_tree: int
-    levels: tuple[int, ...]
-    growing: frozenset[int]
-
-    def features_of(self, tree: int) -> np.ndarray:
-        """The features that a tree may split on."""
-        count = max(1, int(self.settings.column_share * len(self.usable_features)))
-        return np.sort(np.random.default_rng([self.settings.seed, tree]).permutation(self.usable_features)[:count])
+    levels: dict[int, int]
+    growing: dict[int, TreePlan]
+    row_share: float
 
     def sees(self, tree: int, row_hashes: np.ndarray) -> np.ndarray:
         """Which matches a tree learns from. This depends on their ids alone, so a retried task agrees."""
-        multiplier = np.random.SeedSequence([self.settings.seed, tree]).generate_state(1, np.uint64) | np.uint64(1)
-        return row_hashes * multiplier <= np.uint64(int(self.settings.row_share * 2**64) - 1)
+        return row_hashes * self.growing[tree].salt <= np.uint64(int(self.row_share * 2**64) - 1)
 
 
-def best_splits(examples: DataFrame, steps: Mapping[int, Step], tasks: int) -> DataFrame:
-    """One row per growing tree, with the best split of each of its leaves over all examples."""
-    histograms = _of_models(examples, steps).mapInArrow(partial(_sum_residuals, steps), HISTOGRAM_SCHEMA)
+def best_splits(examples: DataFrame, steps: Mapping[int, Step], tasks: int) -> list[Splits]:
+    """Run one pass over all examples in at most `tasks` tasks. The result has one entry per growing tree."""
+    plans = {(model, tree): plan for model, step in steps.items() for tree, plan in step.growing.items()}
+    schema, add_up = from_arrow_schema(SUMMARY), partial(_add_up, plans)
+    summaries = _of_models(examples, steps).coalesce(tasks).mapInArrow(partial(_sum_residuals, steps), schema)
     if tasks > MAX_FAN_IN:
-        relay = F.floor(F.spark_partition_id() / math.isqrt(tasks))
-        relayed = histograms.withColumn("relay", relay).repartition("model", "tree", "relay")
-        histograms = relayed.mapInArrow(_relay, HISTOGRAM_SCHEMA)
-    layouts = {
-        (model, tree): (step.features_of(tree), step.bins) for model, step in steps.items() for tree in step.growing
-    }
-    return histograms.repartition("model", "tree").mapInArrow(partial(_choose_splits, layouts), SPLIT_SCHEMA)
+        relayed = summaries.withColumn("relay", F.floor(F.spark_partition_id() / math.isqrt(tasks)))
+        summaries = relayed.repartition("model", "tree", "relay").mapInArrow(add_up, schema)
+    decided = summaries.repartition("model", "tree").mapInArrow(add_up, schema).collect()
+    return [Splits(row.model, row.tree, row.squared_error, *np.frombuffer(row.splits).reshape(5, -1)) for row in decided]
 
 
 def subtract_trees(examples: DataFrame, finished: Mapping[int, TreeEnsemble]) -> DataFrame:
@@ -79,12 +96,19 @@ def subtract_trees(examples: DataFrame, finished: Mapping[int, TreeEnsemble]) ->
 
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for model, batch in by_model(batches):
-            residuals = batch["residual"].to_numpy() - finished[model].tree_total(to_matrix(batch["bins"]))
+            residuals = batch["residual"].to_numpy() - finished[model].tree_total(_bins(batch))
             yield batch.set_column(batch.schema.get_field_index("residual"), "residual", pa.array(residuals))
 
     return _of_models(examples, finished).mapInArrow(subtract, examples.schema)
 
 
+def pack_bins(bins: np.ndarray) -> pa.Array:
+    """A matrix of bin numbers, one column per match, as one byte string per match."""
+    width, length = bins.shape
+    packed = pa.py_buffer(bins.T.astype(np.uint8).tobytes())
+    return pa.Array.from_buffers(pa.binary(width), length, [None, packed]).cast(pa.binary())
+
+
 def by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut batches into runs of rows that belong to one model."""
     for batch in batches:
@@ -98,76 +122,74 @@ def _of_models(examples: DataFrame, models: Iterable[int]) -> DataFrame:
     return examples.where(f"model IN ({', '.join(map(str, models))})")
 
 
+def _bins(batch: pa.RecordBatch) -> np.ndarray:
+    """The reverse of `pack_bins`."""
+    packed = b"".join(batch["bins"].to_numpy(zero_copy_only=False))
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(len(batch), -1).T)
+
+
 def _sum_residuals(steps: Mapping[int, Step], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of any size to one histogram per growing tree."""
-    histograms, squared_errors = {}, defaultdict(float)
+    """Reduce a partition of any size to one summary per growing tree."""
+    histograms, squared_errors, rows = {}, defaultdict(float), Counter()
     for model, batch in by_model(batches):
-        step = steps[model]
-        bins, row_hashes = to_matrix(batch["bins"]), batch["row_hash"].to_numpy().view(np.uint64)
-        offsets, width = bins.astype(np.intp), int(step.bins.max())
+        step, bins = steps[model], _bins(batch)
+        offsets, row_hashes = bins.astype(np.intp), batch["row_hash"].to_numpy().view(np.uint64)
         residuals = batch["residual"].to_numpy().copy()
-        for index, level in enumerate(step.levels):
-            tree = step.first_tree + index
+        rows[model] += len(residuals)
+        for index, (tree, level) in enumerate(step.levels.items()):
             nodes = step.recent.route(bins, index, level)
-            if tree in step.growing:
+            if plan := step.growing.get(tree):
+                width = int(plan.bins.max())
                 if (model, tree) not in histograms:
-                    histograms[model, tree] = {f: np.zeros(2**level * width, complex) for f in step.features_of(tree)}
+                    histograms[model, tree] = np.zeros((len(plan.features), 2**level * width), complex)
                 amounts, node_starts = (residuals + 1j) * step.sees(tree, row_hashes), nodes * width
-                for feature, cells in histograms[model, tree].items():
+                for feature, cells in zip(plan.features, histograms[model, tree]):
                     np.add.at(cells, node_starts + offsets[feature], amounts)
                 squared_errors[model, tree] += residuals @ residuals
             residuals -= step.recent.value[index, level_nodes(level)].take(nodes)
 
-    for (model, tree), by_feature in histograms.items():
-        bins = steps[model].bins
-        in_use = [cells.reshape(-1, bins.max())[:, : bins[feature]] for feature, cells in by_feature.items()]
-        yield _histogram_row(model, tree, squared_errors[model, tree], np.hstack(in_use))
+    for model, count in rows.items():
+        summaries = []
+        for tree, plan in steps[model].growing.items():
+            in_use = np.arange(plan.bins.max()) < plan.bins[:, None]
+            cells = histograms.pop((model, tree)).reshape(len(plan.bins), -1, in_use.shape[1]).swapaxes(0, 1)[:, in_use]
+            summaries.append(_summary(model, tree, count, squared_errors[model, tree], cells, plan))
+        yield pa.RecordBatch.from_pylist(summaries, SUMMARY)
 
 
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, float, np.ndarray]]:
-    histograms, squared_errors = defaultdict(complex), defaultdict(float)
+def _add_up(plans: Mapping[tuple[int, int], TreePlan], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the summaries of each tree in a partition."""
+    histograms, squared_errors, rows = defaultdict(complex), defaultdict(float), Counter()
     for batch in batches:
-        for row in batch.to_pylist():
-            histograms[row["model"], row["tree"]] += np.frombuffer(row["cells"], complex)
-            squared_errors[row["model"], row["tree"]] += row["squared_error"]
-    return ((*key, squared_errors[key], cells) for key, cells in histograms.items())
+        yield batch.filter(batch["cells"].is_null()).select(SUMMARY.names).cast(SUMMARY)
+        for part in batch.filter(batch["cells"].is_valid()).to_pylist():
+            key = part["model"], part["tree"]
+            histograms[key] += np.frombuffer(part["cells"], complex)
+            squared_errors[key] += part["squared_error"]
+            rows[key] += part["rows"]
+    summaries = [_summary(*key, count, squared_errors[key], histograms[key], plans[key]) for key, count in rows.items()]
+    yield pa.RecordBatch.from_pylist(summaries, SUMMARY)
 
 
-def _relay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_histogram_row(*total) for total in _add_up(batches))
+def _summary(model: int, tree: int, rows: int, squared_error: float, cells: np.ndarray, plan: TreePlan) -> dict:
+    """A histogram is far larger than its splits, so it is decided wherever it first becomes complete."""
+    content = {"splits": _split_leaves(cells, plan).tobytes()} if rows == plan.rows else {"cells": cells.tobytes()}
+    return {"model": model, "tree": tree, "rows": rows, "squared_error": squared_error, **content}
 
 
-def _choose_splits(layouts: Mapping[tuple, tuple], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [
-        {"model": model, "tree": tree, "squared_error": squared_error, **_split_leaves(cells, *layouts[model, tree])}
-        for model, tree, squared_error, cells in _add_up(batches)
-    ]
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _split_leaves(cells: np.ndarray, features: np.ndarray, bins: np.ndarray) -> dict[str, list]:
-    """Per leaf, the cut that most reduces squared error, and how far either side lies from the leaf's mean."""
-    sizes = bins[features]
-    owner = np.repeat(np.arange(len(features)), sizes)
+def _split_leaves(cells: np.ndarray, plan: TreePlan) -> np.ndarray:
+    """The arrays of `Splits`: per leaf, the cut that most reduces the squared error."""
+    owner = np.repeat(np.arange(len(plan.bins)), plan.bins)
     cells = cells.reshape(-1, len(owner))
-    leaf = cells[:, : sizes[0]].sum(axis=1, keepdims=True)
+    leaf = cells[:, : plan.bins[0]].sum(axis=1, keepdims=True)
     # Each feature's bins add up to the whole leaf, so one running sum serves all features.
-    left = cells.cumsum(axis=1) - owner * leaf
-    left_rows, right_rows = left.imag, leaf.imag - left.imag
-    excess = (left.real - left_rows * (leaf.real / np.maximum(leaf.imag, 1))) * (left_rows * right_rows > 0)
+    left_rows = cells.imag.cumsum(axis=1) - owner * leaf.imag
+    right_rows = leaf.imag - left_rows
+    above_mean = cells.real - cells.imag * (leaf.real / np.maximum(leaf.imag, 1))
+    excess = above_mean.cumsum(axis=1) * (left_rows * right_rows > 0)
     left_shift, right_shift = excess / (left_rows + LEAF_PRIOR), -excess / (right_rows + LEAF_PRIOR)
     gain = excess * (left_shift - right_shift)
     # Cuts that separate the same matches differ only by summation noise; single precision makes them tie.
-    best = np.arange(len(cells)), gain.astype(np.float32).argmax(axis=1)
-    return {
-        "feature": features[owner[best[1]]].tolist(),
-        "bin": (best[1] - (sizes.cumsum() - sizes)[owner[best[1]]]).tolist(),
-        "gain": gain[best].tolist(),
-        "shifts": np.column_stack([left_shift[best], right_shift[best]]).ravel().tolist(),
-    }
-
-
-def _histogram_row(model: int, tree: int, squared_error: float, cells: np.ndarray) -> pa.RecordBatch:
-    row = {"model": [model], "tree": [tree], "squared_error": [squared_error], "cells": [cells.tobytes()]}
-    return pa.RecordBatch.from_pydict(row)
+    cut = gain.astype(np.float32).argmax(axis=1)
+    best, first_cut = (np.arange(len(cells)), cut), plan.bins.cumsum() - plan.bins
+    return np.stack([plan.features[owner[cut]], cut - first_cut[owner[cut]], gain[best], left_shift[best], right_shift[best]])
