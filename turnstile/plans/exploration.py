@@ -52,7 +52,7 @@ def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean crowd and temperature by month and by weekday."""
-    matches = inputs.matches_with_weather(spark, data_dir, "attendance")
+    matches = inputs.matches_with_weather(spark, data_dir, "season", "attendance")
     return effects.by_month_and_weekday(features.with_calendar(matches))
 
 

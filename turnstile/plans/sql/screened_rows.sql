@@ -7,9 +7,9 @@ WITH numbers AS (
             THEN trim(temperature_max)::DOUBLE END AS temperature_max,
         CASE WHEN regexp_full_match(match_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND match_date >= '0001'
             THEN TRY_CAST(match_date AS DATE) END AS match_date,
-        nullif(avg_ticket_price_usd, 'NaN'::DOUBLE) AS avg_ticket_price_usd,
-        nullif(precipitation_sum, 'NaN'::DOUBLE) AS precipitation_sum,
-        nullif(windspeed_max, 'NaN'::DOUBLE) AS windspeed_max
+        if(isnan(avg_ticket_price_usd), NULL, avg_ticket_price_usd) AS avg_ticket_price_usd,
+        if(isnan(precipitation_sum), NULL, precipitation_sum) AS precipitation_sum,
+        if(isnan(windspeed_max), NULL, windspeed_max) AS windspeed_max
     )
     FROM matches_raw
 ), typed AS (
