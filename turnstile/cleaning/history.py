@@ -74,7 +74,7 @@ def with_away_draw(matches: DataFrame, timeline: Timeline) -> DataFrame:
     A visit to a host's very first match has no ratio, but still takes one of the ten places.
     """
     matches = timeline.previous(matches, "_ratios", F.col("crowd_ratio"), DRAW_MATCHES)
-    rated = F.size(F.array_compact("_ratios"))
+    rated = F.expr(" + ".join(f"int(_ratios[{back}] IS NOT NULL)" for back in range(DRAW_MATCHES)))
     mean = round_scaled(F.try_divide(_total("_ratios", DRAW_MATCHES), rated), 4)
     draw = F.when(rated >= MIN_DRAW_MATCHES, mean).otherwise(NEUTRAL_DRAW)
     return matches.withColumn("away_team_draw", draw).drop("_ratios")

@@ -18,10 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import iso_date, nan_to_null, plain_decimal, whole_number
+from turnstile.operators.keyed import top_per_key
 
 CLOSED_DOORS_SEASON = 2020
 MIN_PLAUSIBLE_ATTENDANCE = 2000
 
+HAS_USABLE_CROWD = f"season != {CLOSED_DOORS_SEASON} AND attendance >= {MIN_PLAUSIBLE_ATTENDANCE}"
+PREDATES_DEBUT = "season < debut_season"
+
 DUPLICATE = "duplicate_match_id"
 CLOSED_DOORS = "covid_bubble_2020"
 NO_CROWD = "missing_attendance"
@@ -55,17 +59,20 @@ def with_types(raw: DataFrame) -> DataFrame:
 
 
 def screen(raw: DataFrame) -> DataFrame:
-    """Every raw row, typed, with its `outcome`. Rejected rows also carry their original values as `raw`."""
-    typed = with_types(raw.withColumn("raw", F.struct("*")))
-    firsts = _first_deliveries(typed)
-    outcome = _outcome(F.col("before_debut").isNull(), _any_before_debut(firsts))
-    judged = typed.join(firsts, "row_id", "left").withColumn("outcome", outcome).drop("before_debut")
-    return judged.withColumn("raw", F.when(F.col("outcome") != KEPT, F.col("raw")))
+    """Every raw row, typed, with its `outcome`. Rejected rows also carry their original values as `raw`.
+
+    Copies collapse to their first `row_id` before the shuffle, and that joins back on a unique key,
+    so a match that was delivered a billion times overloads no task.
+    """
+    firsts = raw.groupBy("match_id").agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS is_first")
+    typed = with_types(raw.join(firsts, "row_id", "left").withColumn("raw", F.struct(*raw.columns)))
+    judged = typed.withColumn("outcome", _outcome(F.col("is_first").isNull(), _any_before_debut(raw)))
+    return judged.withColumn("raw", F.when(F.col("outcome") != KEPT, F.col("raw"))).drop("is_first")
 
 
 def outcome_alone() -> Column:
     """The outcome that a typed row would have if it were the only one."""
-    return _outcome(F.lit(False), F.lit(False))
+    return _outcome(F.lit(False), debut_must_be_known=False)
 
 
 def kept(screened: DataFrame) -> DataFrame:
@@ -79,50 +86,42 @@ def quarantine(screened: DataFrame) -> DataFrame:
 
 
 def kept_matches(raw: DataFrame) -> DataFrame:
-    """The same rows as `kept(screen(raw))`, but rejects are filtered out at the scan, before any shuffle."""
-    typed = with_types(raw)
-    firsts = _first_deliveries(typed)
-    debut_passes = ~F.coalesce(_predates_debut(), _any_before_debut(firsts))
-    candidates = typed.where(_has_usable_crowd() & debut_passes & F.col("match_date").isNotNull())
-    return candidates.join(firsts.where("NOT before_debut"), "row_id", "left_semi")
+    """The same rows as `kept(screen(raw))`, with a single shuffle of only the columns that are used."""
+    # Behind a generator, Spark cannot copy the parsing into each condition that mentions a column.
+    judged = "season, match_date, attendance"
+    typed = with_types(first_deliveries(raw)).selectExpr(f"* EXCEPT ({judged})", f"inline(array(struct({judged})))")
+    debut_passes = f"coalesce(NOT {PREDATES_DEBUT}, {not _any_before_debut(raw)})"
+    return typed.where(f"{HAS_USABLE_CROWD} AND {debut_passes} AND match_date IS NOT NULL")
+
 
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Each match's first row. Later copies are dropped before the shuffle, however many there are."""
+    return top_per_key(raw, ["match_id"], ["row_id"], 1).drop("position")
 
-def _outcome(is_duplicate: Column, debut_must_be_known: Column) -> Column:
-    season, attendance = F.col("season"), F.col("attendance")
+
+def _outcome(is_duplicate: Column, debut_must_be_known: bool) -> Column:
+    season, attendance, predates_debut = F.col("season"), F.col("attendance"), F.expr(PREDATES_DEBUT)
     return (
         F.when(is_duplicate, DUPLICATE)
         .when(season == CLOSED_DOORS_SEASON, CLOSED_DOORS)
         .when(attendance.isNull(), NO_CROWD)
         .when(attendance < MIN_PLAUSIBLE_ATTENDANCE, IMPLAUSIBLE_CROWD)
-        .when(_predates_debut(), BEFORE_DEBUT)
-        .when(_predates_debut().isNull() & debut_must_be_known, UNKNOWN_DEBUT)
+        .when(predates_debut, BEFORE_DEBUT)
+        .when(predates_debut.isNull() & debut_must_be_known, UNKNOWN_DEBUT)
         .when(F.col("match_date").isNull() | season.isNull(), BAD_DATE)
         .otherwise(KEPT)
     )
 
 
-def _has_usable_crowd() -> Column:
-    return (F.col("season") != CLOSED_DOORS_SEASON) & (F.col("attendance") >= MIN_PLAUSIBLE_ATTENDANCE)
-
-
-def _predates_debut() -> Column:
-    return F.col("season") < F.col("debut_season")
+def _any_before_debut(raw: DataFrame) -> bool:
+    """Whether some match's first row falls to the debut rule.
 
-
-def _first_deliveries(typed: DataFrame) -> DataFrame:
-    """The `row_id` of each match's first row, and whether that row falls to the debut rule.
-
-    Copies collapse before the shuffle and the result joins back on the unique `row_id`, so a match
-    that was delivered a billion times overloads no task.
+    One offending row that is no copy settles it, and finding that takes no shuffle. Only if the
+    row found is a copy are all first rows examined.
     """
-    before_debut = (_predates_debut() & _has_usable_crowd()).eqNullSafe(True)
-    return (
-        typed.groupBy("match_id")
-        .agg(F.min("row_id").alias("row_id"), F.min_by(before_debut, "row_id").alias("before_debut"))
-        .drop("match_id")
-    )
-
-
-def _any_before_debut(firsts: DataFrame) -> Column:
-    """Reads both columns of `firsts`, which lets Spark serve it from the shuffle that the join uses."""
-    return firsts.where("before_debut").agg(F.count("row_id") > 0).scalar()
+    offends = f"{PREDATES_DEBUT} AND {HAS_USABLE_CROWD}"
+    offender = with_types(raw).where(offends).select("match_id", "row_id").first()
+    if offender is None:
+        return False
+    earlier_copies = raw.where((F.col("match_id") == offender.match_id) & (F.col("row_id") < offender.row_id))
+    return earlier_copies.isEmpty() or not with_types(first_deliveries(raw)).where(offends).isEmpty()

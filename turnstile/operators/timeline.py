@@ -48,24 +48,16 @@ class Timeline:
         """
         rows = self._in_lanes(rows).withColumn("_value", value)
         in_lane = self._lane_window(within)
-        rows = rows.withColumn(name, F.array(*(F.lag("_value", back + 1).over(in_lane) for back in range(depth))))
+        own = F.array(*(F.lag("_value", back + 1).over(in_lane) for back in range(depth)))
         if self._cuts is None:
-            return rows.drop("_value")
-
-        lane = self._lane_columns(within)
-        last_rows = top_per_key(self._of_cut_keys(rows), lane, [F.desc(c) for c in self._order], depth, "_back")
-        tails = last_rows.groupBy(*lane).agg(F.array_sort(F.collect_list(F.struct("_back", "_value"))).alias("_tail"))
-        earlier_tails = F.collect_list("_tail").over(self._across_lanes(within).rowsBetween(-depth, -1))
-        carried = tails.select(*lane, F.flatten(F.reverse(earlier_tails))["_value"].alias("_carried"))
-
-        def own_or_carried(own: Column, back: Column) -> Column:
-            return F.when(back < F.col("_seen"), own).otherwise(F.get("_carried", back - F.col("_seen")))
+            return rows.withColumn(name, own).drop("_value")
 
+        own_or_carried = ", ".join(f"if({n} < _seen, _own[{n}], get(_carried, {n} - _seen))" for n in range(depth))
         return (
-            rows.withColumn("_seen", F.row_number().over(in_lane) - 1)
-            .join(materialize(carried, "lane-tails"), lane, "left")
-            .withColumn(name, F.transform(name, own_or_carried))
-            .drop("_value", "_seen", "_carried")
+            rows.withColumns({"_own": own, "_seen": F.row_number().over(in_lane) - 1})
+            .join(self._tails_before_lanes(rows, depth, within), self._lane_columns(within), "left")
+            .withColumn(name, F.expr(f"array({own_or_carried})"))
+            .drop("_value", "_own", "_seen", "_carried")
         )
 
     def sum_earlier(self, rows: DataFrame, values: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
@@ -103,6 +95,15 @@ class Timeline:
             .drop("_carried")
         )
 
+    def _tails_before_lanes(self, rows: DataFrame, depth: int, within: Sequence[str]) -> DataFrame:
+        """Per lane, the last `depth` values before it, nearest first. They may come from several short lanes."""
+        lane = self._lane_columns(within)
+        last_rows = top_per_key(self._of_cut_keys(rows), lane, [F.desc(name) for name in self._order], depth, "_back")
+        tails = last_rows.groupBy(*lane).agg(F.array_sort(F.collect_list(F.struct("_back", "_value"))).alias("_tail"))
+        earlier_tails = F.collect_list("_tail").over(self._across_lanes(within).rowsBetween(-depth, -1))
+        carried = F.slice(F.flatten(F.reverse(earlier_tails))["_value"], 1, depth)
+        return materialize(tails.select(*lane, carried.alias("_carried")), "lane-tails")
+
     def _choose_cuts(self, rows: DataFrame, lane_rows: int) -> DataFrame:
         """Per oversized key, the sorted positions at which a new lane starts.
 

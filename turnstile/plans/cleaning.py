@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.cleaning import audits, dictionary, encoding, features, history, screening
-from turnstile.cleaning.clean_table import clean_table, feature_table, validate
+from turnstile.cleaning.clean_table import CLEAN_INPUTS, clean_table, feature_table, validate
 from turnstile.operators.keyed import join_lookup
 from turnstile.operators.summaries import count_by_label
 from turnstile.plans import inputs
@@ -32,7 +32,7 @@ def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def write_clean_outputs(raw: DataFrame, rivalries: DataFrame, output: OutputFolder) -> DataFrame:
     """Clean raw match rows and return the written table. No output is replaced unless it is valid."""
-    screened = materialize(screening.screen(raw), "screened")
+    screened = materialize(screening.screen(raw).selectExpr(*CLEAN_INPUTS, "outcome", "raw"), "screened")
     clean = materialize(clean_table(screening.kept(screened), rivalries), "clean")
     validate(clean)
     written, *_ = concurrently(
