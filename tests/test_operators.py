@@ -14,7 +14,9 @@ from turnstile.operators.moments import cross_products, means_and_covariance
 from turnstile.operators.numbering import with_position
 from turnstile.operators.substrings import max_by_substring
 from turnstile.operators.summaries import collect_bounded, summary_frame
-from turnstile.operators.timeline import Timeline
+from turnstile.operators.timeline import ALL, EARLIER, Sum, Timeline, last
+
+WITHIN = [(), ("grp",)]
 
 
 @pytest.fixture(scope="module")
@@ -31,25 +33,24 @@ def event_rows(spark, events):
 
 
 @pytest.mark.parametrize("lane_rows", [2, 40, 10_000])
-@pytest.mark.parametrize("within", [[], ["grp"]])
-def test_looking_back_is_exact_wherever_lanes_are_cut(events, event_rows, lane_rows, within):
-    line = Timeline(event_rows, ["key"], ["day", "id"], lane_rows)
-    rows = line.previous(event_rows, "recent", F.col("value"), 4, within)
-    rows = line.sum_all(line.sum_earlier(rows, {"before": F.col("value")}, within), {"overall": F.col("value")})
-    found = {row.id: (row.recent, row.before, row.overall) for row in rows.collect()}
-
-    expected = {}
-    for key, day, event_id, group, _ in events:
-        of_key = sorted(other for other in events if other[0] == key)
-        earlier = [e[4] for e in of_key if e[1:3] < (day, event_id) and (not within or e[3] == group)]
-        recent = (earlier[::-1] + [None] * 4)[:4]
-        expected[event_id] = (recent, sum(filter(None, earlier)), sum(e[4] or 0 for e in of_key))
-    assert found == expected
+def test_window_sums_are_exact_wherever_lanes_are_cut(events, event_rows, lane_rows):
+    terms = [Sum("value", frame, within) for frame in (last(1), last(2), last(4), EARLIER, ALL) for within in WITHIN]
+    sums = {f"sum{index}": term for index, term in enumerate(terms)}
+    summed = Timeline(event_rows, ["key"], ["day", "id"], lane_rows).with_sums(event_rows, sums)
+
+    def brute_force(event, term):
+        peers = sorted(e for e in events if e[0] == event[0] and (not term.within or e[3] == event[3]))
+        at, (start, end) = peers.index(event), term.frame
+        values = [e[4] for e in peers[max(at + start, 0) : at + end + 1] if e[4] is not None]
+        return sum(values) if values else None
+
+    expected = [(event[2], *(brute_force(event, term) for term in terms)) for event in events]
+    assert sorted(summed.select("id", *sums).collect()) == expected
 
 
 def test_a_hot_key_is_cut_into_even_lanes_even_within_one_day(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) AS key", "1 AS day", "id")
-    summed = Timeline(rows, ["key"], ["day", "id"], lane_rows=500).sum_earlier(rows, {"n": F.lit(1)})
+    summed = Timeline(rows, ["key"], ["day", "id"], lane_rows=500).with_sums(rows, {"n": Sum("1")})
     [lane] = set(summed.columns) - {"key", "day", "id", "n"}
     assert summed.groupBy("key", lane).count().agg(F.max("count")).first()[0] < 1000
 

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.cleaning import encoding, features, history
-from turnstile.cleaning.weather import Climate
+from turnstile.cleaning import encoding, features, history, weather
 from turnstile.session import concurrently
 
 CLEAN_INPUTS = (
@@ -61,21 +60,17 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
     Lookups are aggregated from narrow scans of `matches`. The wide rows move once by host and once
     by visitor, and each side's windows and lookup join share that shuffle.
     """
-    preparations = (history.home_matches, history.away_matches, history.visits, encoding.host_codes)
-    home, away, visits, codes = concurrently(matches.sparkSession, *(partial(step, matches) for step in preparations))
-    climate = Climate(matches)
-    hosts = codes.join(climate.by_host, "home_team", "left").join(features.usual_venues(matches), "home_team", "left")
+    steps = (_describe_hosts, weather.league_climate, history.home_matches, history.away_matches, history.visits)
+    hosts, climate, home, away, visits = concurrently(matches.sparkSession, *(partial(step, matches) for step in steps))
+    hosted = history.add(matches, home, history.FORM, history.CROWD_RATIO, history.REST_DAYS)
 
     return (
-        matches.transform(history.with_form, home)
-        .transform(history.with_crowd_ratio, home)
-        .transform(history.with_rest_days, home)
-        .transform(home.join, hosts)
-        .transform(climate.fill)
+        home.join(hosted, hosts)
+        .transform(weather.fill, climate)
         .transform(features.with_alternate_venue)
-        .transform(history.with_away_draw, visits)
-        .transform(history.with_away_quality, away)
-        .transform(away.join, encoding.visitor_codes(codes))
+        .transform(history.add, visits, history.AWAY_DRAW, source=hosted)
+        .transform(history.add, away, history.AWAY_QUALITY)
+        .transform(away.join, encoding.visitor_codes(hosts))
         .fillna({"away_team_enc": encoding.NEVER_HOSTED})
         .transform(features.with_rivalry, rivalries)
         .transform(features.with_season_progress, features.season_starts(matches))
@@ -110,3 +105,9 @@ def validate(clean: DataFrame) -> None:
         faults.append(f"{repeated_ids} repeated match ids")
     if faults:
         raise InvalidCleanTable("; ".join(faults))
+
+
+def _describe_hosts(matches: DataFrame) -> DataFrame:
+    """A stored table with each host's climate, usual venues and code."""
+    described = weather.host_climates(matches).join(features.usual_venues(matches), "home_team", "left")
+    return encoding.with_host_codes(described)

@@ -23,9 +23,13 @@ MODEL_LEVELS = {
 
 
 def host_codes(matches: DataFrame) -> DataFrame:
-    """Number the distinct hosts from 0 in code point order, as `home_team_enc`."""
-    numbered = with_position(matches.select("home_team").distinct(), ["home_team"], "code")
-    return numbered.selectExpr("home_team", "int(code) AS home_team_enc")
+    """The distinct hosts with their codes."""
+    return with_host_codes(matches.select("home_team").distinct())
+
+
+def with_host_codes(hosts: DataFrame) -> DataFrame:
+    """Store a table with one row for every host, numbered from 0 in code point order as `home_team_enc`."""
+    return with_position(hosts, ["home_team"], "code").selectExpr("* EXCEPT (code)", "int(code) AS home_team_enc")
 
 
 def visitor_codes(codes: DataFrame) -> DataFrame:

@@ -62,15 +62,10 @@ def with_economics(matches: DataFrame) -> DataFrame:
     )
 
 
-def goal_difference() -> Column:
-    """The host's goals minus the visitor's. Missing goals count as 0."""
-    return F.zeroifnull("home_goals") - F.zeroifnull("away_goals")
-
-
 def with_goals(matches: DataFrame) -> DataFrame:
     """Fill missing goals with 0 and add the goal difference."""
     filled = {name: F.zeroifnull(name) for name in ("home_goals", "away_goals")}
-    return matches.withColumns(filled | {"goal_diff": goal_difference()})
+    return matches.withColumns(filled | {"goal_diff": filled["home_goals"] - filled["away_goals"]})
 
 
 def season_stage(is_playoff: Column, matchweek: Column) -> Column:

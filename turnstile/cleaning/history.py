@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from turnstile.cleaning.features import goal_difference
-from turnstile.functions.measures import flag
-from turnstile.functions.rounding import round_scaled
-from turnstile.operators.timeline import Timeline
+from pyspark.sql import DataFrame
+
+from turnstile.operators.timeline import Sum, Timeline, last
 
 FORM_MATCHES = 5
 OPENER_REST_DAYS = 14.0
@@ -18,68 +17,76 @@ MIN_DRAW_MATCHES = 3
 MAX_CROWD_RATIO = 4.0
 NEUTRAL_DRAW = 1.0
 
+SAME_SEASON = ("season",)
+HOST_POINTS = "CASE sign(zeroifnull(home_goals) - zeroifnull(away_goals)) WHEN 1 THEN 3 WHEN 0 THEN 1 ELSE 0 END"
+VISITOR_WON = "int(zeroifnull(away_goals) > zeroifnull(home_goals))"
 
-def home_matches(matches: DataFrame) -> Timeline:
-    """Each host's home matches in the order they were played."""
-    return Timeline(matches, ["home_team"], ["match_date", "match_id"])
 
+class Feature(NamedTuple):
+    """Sums over earlier matches, and the columns that follow from them, in SQL."""
 
-def away_matches(matches: DataFrame) -> Timeline:
-    """Each visitor's away matches in the order they were played."""
-    return Timeline(matches, ["away_team"], ["match_date", "match_id"])
-
+    sums: Mapping[str, Sum]
+    columns: Mapping[str, str]
 
-def visits(matches: DataFrame) -> Timeline:
-    """Like `away_matches`, but visits on one day are ordered by host, as the crowd ratios are."""
-    return Timeline(matches, ["away_team"], ["match_date", "home_team", "match_id"])
 
+# The host's points from its previous five home matches, across seasons.
+FORM = Feature({"_points": Sum(HOST_POINTS, last(FORM_MATCHES))}, {"home_team_form": "coalesce(_points, 0D)"})
 
-def points(goal_diff: Column) -> Column:
-    """League points for a result: 3 for a win, 1 for a draw, 0 for a loss."""
-    return F.when(goal_diff > 0, 3).when(goal_diff == 0, 1).otherwise(0)
+# The days since the host's previous home match of the season.
+REST_DAYS = Feature(
+    {"_last_day": Sum("unix_date(match_date)", last(1), SAME_SEASON)},
+    {"days_since_last_home_match": f"coalesce(unix_date(match_date) - _last_day, {OPENER_REST_DAYS}D)"},
+)
 
+# The host's mean crowd so far, and this crowd's capped ratio to it.
+CROWD_RATIO = Feature(
+    {"_crowd": Sum("attendance"), "_hosted": Sum("1")},
+    {
+        "host_prior_avg": "_crowd / _hosted",
+        "crowd_ratio": f"if(_hosted > 0, least(attendance / (_crowd / _hosted), {MAX_CROWD_RATIO}D), NULL)",
+    },
+)
 
-def with_rest_days(matches: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the days since the host's previous home match of the season, along `home_matches`."""
-    matches = timeline.previous(matches, "_days", F.col("match_date"), 1, within=["season"])
-    rest = F.coalesce(F.datediff("match_date", F.get("_days", 0)), F.lit(OPENER_REST_DAYS))
-    return matches.withColumn("days_since_last_home_match", rest).drop("_days")
+# The visitor's win rate in its earlier away matches of the season.
+AWAY_QUALITY = Feature(
+    {"_won": Sum(VISITOR_WON, within=SAME_SEASON), "_played": Sum("1", within=SAME_SEASON)},
+    {"away_team_quality": f"coalesce(_won / _played, {UNKNOWN_WIN_RATE}D)"},
+)
 
+# The visitor's mean crowd ratio over its previous ten away matches, to four decimals.
+# A visit to a host's very first match has no ratio, but still takes one of the ten places.
+AWAY_DRAW = Feature(
+    {
+        "_ratios": Sum("crowd_ratio", last(DRAW_MATCHES)),
+        "_rated": Sum("int(crowd_ratio IS NOT NULL)", last(DRAW_MATCHES)),
+    },
+    {"away_team_draw": f"if(_rated >= {MIN_DRAW_MATCHES}, rint(_ratios / _rated * 1e4) / 1e4, {NEUTRAL_DRAW}D)"},
+)
 
-def with_form(matches: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the host's points from its previous five home matches, across seasons, along `home_matches`."""
-    matches = timeline.previous(matches, "_points", points(goal_difference()), FORM_MATCHES)
-    return matches.withColumn("home_team_form", _total("_points", FORM_MATCHES)).drop("_points")
 
+def home_matches(matches: DataFrame) -> Timeline:
+    """Each host's stored home matches in the order they were played."""
+    return Timeline(matches, ["home_team"], ["match_date", "match_id"])
 
-def with_crowd_ratio(matches: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the host's mean crowd so far and this crowd's capped ratio to it, along `home_matches`."""
-    matches = timeline.sum_earlier(matches, {"_crowd": F.col("attendance"), "_hosted": F.lit(1)})
-    usual = F.try_divide("_crowd", "_hosted")
-    ratio = F.when(usual.isNotNull(), F.least(F.col("attendance") / usual, F.lit(MAX_CROWD_RATIO)))
-    return matches.withColumns({"host_prior_avg": usual, "crowd_ratio": ratio}).drop("_crowd", "_hosted")
 
+def away_matches(matches: DataFrame) -> Timeline:
+    """Each visitor's stored away matches in the order they were played."""
+    return Timeline(matches, ["away_team"], ["match_date", "match_id"])
 
-def with_away_quality(matches: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the visitor's win rate in its earlier away matches of the season, along `away_matches`."""
-    record = {"_won": flag(goal_difference() < 0), "_played": F.lit(1)}
-    matches = timeline.sum_earlier(matches, record, within=["season"])
-    win_rate = F.coalesce(F.try_divide("_won", "_played"), F.lit(UNKNOWN_WIN_RATE))
-    return matches.withColumn("away_team_quality", win_rate).drop("_won", "_played")
 
+def visits(matches: DataFrame) -> Timeline:
+    """The timeline of `AWAY_DRAW`: like `away_matches`, but visits on one day are ordered by host."""
+    return Timeline(matches, ["away_team"], ["match_date", "home_team", "match_id"])
 
-def with_away_draw(matches: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the visitor's mean `crowd_ratio` over its previous ten away matches, along `visits`.
 
-    A visit to a host's very first match has no ratio, but still takes one of the ten places.
-    """
-    matches = timeline.previous(matches, "_ratios", F.col("crowd_ratio"), DRAW_MATCHES)
-    rated = F.expr(" + ".join(f"int(_ratios[{back}] IS NOT NULL)" for back in range(DRAW_MATCHES)))
-    mean = round_scaled(F.try_divide(_total("_ratios", DRAW_MATCHES), rated), 4)
-    draw = F.when(rated >= MIN_DRAW_MATCHES, mean).otherwise(NEUTRAL_DRAW)
-    return matches.withColumn("away_team_draw", draw).drop("_ratios")
+def add(matches: DataFrame, timeline: Timeline, *features: Feature, source: DataFrame | None = None) -> DataFrame:
+    """Add features along a timeline, with one shuffle for all of them. See `Timeline.with_sums` for `source`."""
+    sums = {name: term for feature in features for name, term in feature.sums.items()}
+    columns = [f"{sql} AS {name}" for feature in features for name, sql in feature.columns.items()]
+    return timeline.with_sums(matches, sums, source).selectExpr(f"* EXCEPT ({', '.join(sums)})", *columns)
 
 
-def _total(array: str, length: int) -> Column:
-    """Sum an array of `Timeline.previous`, oldest first. Spelled out, the sum stays in generated code."""
-    return F.expr(" + ".join(f"coalesce({array}[{back}], 0D)" for back in reversed(range(length))))
+def with_away_draw(matches: DataFrame) -> DataFrame:
+    """Add `AWAY_DRAW` to stored matches, and the `CROWD_RATIO` that it builds on."""
+    rated = add(matches, home_matches(matches), CROWD_RATIO)
+    return add(rated, visits(matches), AWAY_DRAW, source=rated)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.measures import flag
 from turnstile.functions.rounding import round_half_even
 from turnstile.operators.keyed import join_lookup
-from turnstile.operators.summaries import overall
 
 DEFAULT_TEMPERATURE_C = 20.0
 RAINY_ABOVE_MM = 5
@@ -23,49 +25,50 @@ def temperature_flags(degrees_celsius: Column) -> dict[str, Column]:
     return {"is_extreme_heat": flag(degrees_celsius > HOT_ABOVE_C), "is_cold": flag(degrees_celsius < COLD_BELOW_C)}
 
 
-class Climate:
-    """Mean known temperature per calendar month, for each host and for the whole league.
+def host_climates(matches: DataFrame) -> DataFrame:
+    """For every host, `host_climate`: a map from calendar month to its mean known temperature in all years."""
+    monthly = matches.groupBy("home_team", _month()).agg(_mean_temperature())
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "degrees")))
+    return monthly.groupBy("home_team").agg(by_month.alias("host_climate"))
+
+
+def league_climate(matches: DataFrame) -> list[float]:
+    """The mean known temperature from January to December over all hosts, or else a mild default."""
+    means = dict(matches.groupBy(_month()).agg(_mean_temperature()).dropna().collect())
+    return [means.get(month, DEFAULT_TEMPERATURE_C) for month in range(1, 13)]
+
+
+def fill(matches: DataFrame, league: Sequence[float]) -> DataFrame:
+    """Fill and flag the weather of matches that carry their `host_climate`, given the `league_climate`."""
+    month = F.month("match_date")
+    typical = F.coalesce(F.try_element_at("host_climate", month), F.element_at(F.lit(np.array(league)), month))
+    filled = matches.withColumns(
+        {
+            "is_imputed": flag(F.col("temperature_max").isNull()),
+            "is_rainy": flag(F.col("precipitation_sum") > RAINY_ABOVE_MM),
+            "temperature_max": F.coalesce(F.bround("temperature_max", 1), typical),
+            "precipitation_sum": F.zeroifnull("precipitation_sum"),
+            "windspeed_max": F.zeroifnull("windspeed_max"),
+        }
+    )
+    return filled.withColumns(temperature_flags(F.col("temperature_max"))).drop("host_climate")
 
-    The means cover all years of the given matches. To keep later weather out of the filled values,
-    build the climate from earlier seasons only.
-    """
 
-    def __init__(self, matches: DataFrame) -> None:
-        monthly = (
-            matches.where(F.col("temperature_max").isNotNull())
-            .groupBy("home_team", F.month("match_date").alias("month"))
-            .agg(F.sum("temperature_max").alias("degrees"), F.count("*").alias("days"))
-        )
-        league = monthly.groupBy("month").agg(F.sum("degrees").alias("degrees"), F.sum("days").alias("days"))
-        mean = round_half_even(F.col("degrees") / F.col("days"), 1)
-        by_month = F.map_from_entries(F.collect_list(F.struct("month", mean)))
-        self.by_host = monthly.groupBy("home_team").agg(by_month.alias("host_climate"))
-        self._league_climate = overall(league, by_month)
-
-    def fill(self, matches: DataFrame) -> DataFrame:
-        """Fill and flag the weather of matches that carry their host's row of `by_host`."""
-        month = F.month("match_date")
-        temperature = F.coalesce(
-            F.bround("temperature_max", 1),
-            F.try_element_at("host_climate", month),
-            F.try_element_at(self._league_climate, month),
-            F.lit(DEFAULT_TEMPERATURE_C),
-        )
-        filled = matches.withColumns(
-            {
-                "is_imputed": flag(F.col("temperature_max").isNull()),
-                "is_rainy": flag(F.col("precipitation_sum") > RAINY_ABOVE_MM),
-                "temperature_max": temperature,
-                "precipitation_sum": F.zeroifnull("precipitation_sum"),
-                "windspeed_max": F.zeroifnull("windspeed_max"),
-            }
-        )
-        return filled.withColumns(temperature_flags(F.col("temperature_max"))).drop("host_climate")
-
-
-def with_weather(matches: DataFrame) -> DataFrame:
-    """Fill and flag the weather of stored matches. Only the few without a temperature are joined."""
-    climate = Climate(matches)
+def with_weather(matches: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """Fill and flag the weather of stored matches. Only the few without a temperature are joined.
+
+    Means come from the `observed` matches, by default all of them. Pass earlier seasons only to keep
+    later weather out of the filled values.
+    """
+    observed = matches if observed is None else observed
     unknown = F.col("temperature_max").isNull()
-    looked_up = join_lookup(matches.where(unknown), climate.by_host, "home_team")
-    return climate.fill(matches.where(~unknown).unionByName(looked_up, allowMissingColumns=True))
+    looked_up = join_lookup(matches.where(unknown), host_climates(observed), "home_team")
+    return fill(matches.where(~unknown).unionByName(looked_up, allowMissingColumns=True), league_climate(observed))
+
+
+def _month() -> Column:
+    return F.month("match_date").alias("month")
+
+
+def _mean_temperature() -> Column:
+    return round_half_even(F.avg("temperature_max"), 1).alias("degrees")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.vectors import vector
-from turnstile.operators.timeline import Timeline
+from turnstile.operators.timeline import ALL, Sum, Timeline
 from turnstile.sources.scratch import materialize
 
 # A value that misses a bin's edge by less than this share of a bin does so through floating point.
@@ -34,13 +34,12 @@ def quantiles(counts: DataFrame, levels: Mapping[str, float], by: Sequence[str]
     """
     group = [*by, "measure"]
     counts = counts.where(F.col("value").isNotNull())
-    ascending = Timeline(counts, group, ["value"])
-    ranked = ascending.sum_all(ascending.sum_earlier(counts, {"below": F.col("n")}), {"total": F.col("n")})
+    ranked = Timeline(counts, group, ["value"]).with_sums(counts, {"below": Sum("n"), "total": Sum("n", ALL)})
 
     def quantile(level: float) -> Column:
-        position = (F.col("total") - 1) * level
-        lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))
-        upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col("value")))
+        position, below = (F.col("total") - 1) * level, F.zeroifnull("below")
+        lower = F.max(F.when(below <= F.floor(position), F.col("value")))
+        upper = F.max(F.when(below <= F.ceil(position), F.col("value")))
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
     results = [quantile(level).alias(name) for name, level in levels.items()]

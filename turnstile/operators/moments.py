@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from turnstile.functions.vectors import vector
+from turnstile.functions.vectors import from_matrix, to_matrix, vector
 from turnstile.operators.summaries import collect_bounded
 
 # Statistics are grouped by a season or a split, never by anything that grows with the data.
@@ -39,13 +41,22 @@ def cross_products(rows: DataFrame, expressions: Sequence[str], by: str) -> dict
     Shift each expression by a whole number near its mean first: that avoids cancellation, and
     keeps the sums of integer columns exact so that perfect collinearity is recognized as such.
     """
-    names = [f"x{index}" for index in range(len(expressions) + 1)]
-    design = rows.selectExpr(by, *(f"double({sql}) AS {name}" for sql, name in zip(["1", *expressions], names)))
-    sums = F.expr(f"array({', '.join(f'sum(value * {name})' for name in names)})").alias("sums")
-    products = design.select("*", F.posexplode(vector(names)).alias("position", "value")).groupBy(by, "position")
-    result = defaultdict(lambda: np.zeros((len(names), len(names))))
-    for row in collect_bounded(products.agg(sums), MAX_GROUPS * len(names), f"cross products by {by}"):
-        result[row[by]][row.position] = row.sums
+    width = len(expressions) + 1
+    design = rows.selectExpr(by, f"array({', '.join(f'double({sql})' for sql in ['1', *expressions])}) AS x")
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch[by].unique():
+                members = batch.filter(pc.equal(batch[by], group))
+                matrix = to_matrix(members["x"])
+                products = from_matrix((matrix @ matrix.T).reshape(-1, 1))
+                yield pa.RecordBatch.from_arrays([members[by][:1], products], batch.schema.names)
+
+    cells = design.mapInArrow(multiply, design.schema).select(by, F.posexplode("x").alias("cell", "product"))
+    totals = cells.groupBy(by, "cell").sum("product")
+    result = defaultdict(lambda: np.zeros((width, width)))
+    for group, cell, total in collect_bounded(totals, MAX_GROUPS * width**2, f"cross products by {by}"):
+        result[group].flat[cell] = total
     return dict(result)
 
 

@@ -1,147 +1,140 @@
-"""Looking back over each key's earlier rows, even when one key is too large for one task.
+"""Window sums over each key's rows, even when one key is too large for one task.
 
 A plain window sends all rows of a key to one task. A `Timeline` cuts oversized keys into
-consecutive *lanes* of about equal size and runs the window inside each lane. What a lane cannot
-see, the totals and last values of the lanes before it, is computed from one summary row per lane
-and joined in. The results are exactly those of the plain window, wherever the cuts fall, and
-where no key is oversized the plan is the plain window.
+consecutive *lanes* of about equal size and runs the window inside each lane. A few *context rows*
+go into the shuffle with each lane and are dropped afterwards: copies of the last rows before it,
+and a row that holds the totals of the other lanes. The results are exactly those of the plain
+window, wherever the cuts fall, and where no key is oversized the plan is the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.operators.keyed import top_per_key
-from turnstile.sources.scratch import materialize
+from turnstile.session import parallelism
 
-MIN_LANE_ROWS = 50_000
+MIN_LANE_ROWS = 25_000
 LANES_PER_PARTITION = 4
-PROBES_PER_LANE = 32
+PROBES_PER_LANE = 128
 
-EARLIER_ROWS = (Window.unboundedPreceding, -1)
-ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+EARLIER = (Window.unboundedPreceding, -1)
+ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def last(count: int) -> tuple[int, int]:
+    """The frame of the `count` nearest earlier rows."""
+    return -count, -1
+
+
+class Sum(NamedTuple):
+    """The sum of an SQL expression over the `EARLIER`, the `last` few or `ALL` rows of a key; null without any.
+
+    With `within`, only rows that also agree on those columns count.
+    """
+
+    value: str
+    frame: tuple[int, int] = EARLIER
+    within: tuple[str, ...] = ()
 
 
 class Timeline:
-    """The rows of each `key` in `order`. Neither may hold nulls, and together they must be unique.
+    """The rows of a stored table by `key`, in `order`. Neither may hold nulls, and together they must be unique.
 
-    Creating a timeline scans `rows`, so pass a stored table. Its methods then take those rows with
-    any columns added. They leave a lane column on them, so that successive calls share one shuffle.
+    The methods take those rows with any columns added. They leave a lane column on them, so that a
+    `join` after `with_sums` needs no shuffle of its own.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], lane_rows: int | None = None) -> None:
-        self._key = list(key)
-        self._order = list(order)
+        self._stored, self._key, self._order = rows, list(key), list(order)
         self._lane = "_".join(["_lane", *key, *order])
-        total, largest = rows.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
-        lane_rows = lane_rows or _even_lane_size(rows, total or 0)
-        self._cuts = self._choose_cuts(rows, lane_rows) if (largest or 0) > lane_rows else None
-        self._search_steps = ((largest or 0) // lane_rows).bit_length() + 1
+        total = rows.count()
+        lane_rows = lane_rows or max(MIN_LANE_ROWS, total // (parallelism(rows.sparkSession) * LANES_PER_PARTITION))
+        cuts = self._choose_cuts(lane_rows) if total > lane_rows else None
+        self._cuts = F.broadcast(rows.sparkSession.createDataFrame(cuts)) if cuts else None
+        self._search_steps = max(map(len, cuts["_cuts"])).bit_length() if cuts else 0
+        self._lane_key = [*key, self._lane] if cuts else list(key)
 
-    def previous(self, rows: DataFrame, name: str, value: Column, depth: int, within: Sequence[str] = ()) -> DataFrame:
-        """Add an array of `value` on the `depth` nearest earlier rows, nearest first, padded with nulls.
+    def with_sums(self, rows: DataFrame, sums: Mapping[str, Sum], source: DataFrame | None = None) -> DataFrame:
+        """Add each sum under its name, with one shuffle for all of them.
 
-        With `within`, only rows that also agree on those columns count as earlier.
+        Context rows come from the stored table, or from `source` if the values need columns that it lacks.
         """
-        rows = self._in_lanes(rows).withColumn("_value", value)
-        in_lane = self._lane_window(within)
-        own = F.array(*(F.lag("_value", back + 1).over(in_lane) for back in range(depth)))
+        values = {name: F.expr(term.value) for name, term in sums.items()}
+        windows = {
+            name: F.sum(name).over(
+                Window.partitionBy(*self._lane_key, *term.within).orderBy(*self._order).rowsBetween(*term.frame)
+            )
+            for name, term in sorted(sums.items(), key=lambda item: len(item[1].within))
+        }
+        rows = self._in_lanes(rows).withColumns(values)
         if self._cuts is None:
-            return rows.withColumn(name, own).drop("_value")
-
-        own_or_carried = ", ".join(f"if({n} < _seen, _own[{n}], get(_carried, {n} - _seen))" for n in range(depth))
-        return (
-            rows.withColumns({"_own": own, "_seen": F.row_number().over(in_lane) - 1})
-            .join(self._tails_before_lanes(rows, depth, within), self._lane_columns(within), "left")
-            .withColumn(name, F.expr(f"array({own_or_carried})"))
-            .drop("_value", "_own", "_seen", "_carried")
-        )
+            return rows.withColumns(windows)
 
-    def sum_earlier(self, rows: DataFrame, values: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
-        """Add, under each given name, the sum of that value over all earlier rows; 0 without any."""
-        return self._sum(rows, values, within, EARLIER_ROWS)
-
-    def sum_all(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add, under each given name, the sum of that value over all rows of the key."""
-        return self._sum(rows, values, (), ALL_ROWS)
+        oversized = self._in_lanes(self._stored if source is None else source, "inner").withColumns(values)
+        rows = rows.withColumn("_is_real", F.lit(True))
+        for context in (*self._totals_of_other_lanes(oversized, sums), *self._rows_before_lanes(oversized, sums)):
+            rows = rows.unionByName(context, allowMissingColumns=True)
+        return rows.withColumns(windows).where("_is_real").drop("_is_real")
 
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key, using the lane as salt and the windows' shuffle."""
+        """Left-join a table with one row per key, using the lane as salt."""
         if self._cuts is not None:
             lanes = F.explode(F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0))))
             lookup = lookup.join(self._cuts, self._key, "left").withColumn(self._lane, lanes).drop("_cuts")
-        return self._in_lanes(rows).join(lookup, self._lane_columns(()), "left")
-
-    def _sum(
-        self, rows: DataFrame, values: Mapping[str, Column], within: Sequence[str], frame: tuple[int, int]
-    ) -> DataFrame:
-        rows = self._in_lanes(rows)
-        in_lane = self._lane_window(within).rowsBetween(*frame)
-        summed = rows.withColumns({name: F.zeroifnull(F.sum(value).over(in_lane)) for name, value in values.items()})
-        if self._cuts is None:
-            return summed
-
-        lane = self._lane_columns(within)
-        totals = self._of_cut_keys(rows).groupBy(*lane).agg(*(F.sum(v).alias(name) for name, v in values.items()))
-        lanes = self._across_lanes(within).rowsBetween(*frame)
-        other_lanes = {name: F.sum(name).over(lanes) - (F.col(name) if frame == ALL_ROWS else 0) for name in values}
-        carried = totals.select(*lane, F.struct(*(v.alias(name) for name, v in other_lanes.items())).alias("_carried"))
-        return (
-            summed.join(materialize(carried, "lane-totals"), lane, "left")
-            .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in values})
-            .drop("_carried")
-        )
-
-    def _tails_before_lanes(self, rows: DataFrame, depth: int, within: Sequence[str]) -> DataFrame:
-        """Per lane, the last `depth` values before it, nearest first. They may come from several short lanes."""
-        lane = self._lane_columns(within)
-        last_rows = top_per_key(self._of_cut_keys(rows), lane, [F.desc(name) for name in self._order], depth, "_back")
-        tails = last_rows.groupBy(*lane).agg(F.array_sort(F.collect_list(F.struct("_back", "_value"))).alias("_tail"))
-        earlier_tails = F.collect_list("_tail").over(self._across_lanes(within).rowsBetween(-depth, -1))
-        carried = F.slice(F.flatten(F.reverse(earlier_tails))["_value"], 1, depth)
-        return materialize(tails.select(*lane, carried.alias("_carried")), "lane-tails")
-
-    def _choose_cuts(self, rows: DataFrame, lane_rows: int) -> DataFrame:
+        return self._in_lanes(rows).join(lookup, self._lane_key, "left")
+
+    def _totals_of_other_lanes(self, rows: DataFrame, sums: Mapping[str, Sum]) -> Iterator[DataFrame]:
+        """Per lane, what the others add to its unbounded sums. With nulls as its order, this row comes first."""
+        unbounded = {name: term for name, term in sums.items() if term.frame in (EARLIER, ALL)}
+        for within in {term.within for term in unbounded.values()}:
+            lanes = Window.partitionBy(*self._key, *within).orderBy(self._lane)
+            totals = []
+            for name, term in unbounded.items():
+                if term.within == within:
+                    own = F.zeroifnull(F.sum(name)) if term.frame == ALL else 0
+                    totals.append((F.sum(F.sum(name)).over(lanes.rowsBetween(*term.frame)) - own).alias(name))
+            yield rows.groupBy(*self._lane_key, *within).agg(*totals)
+
+    def _rows_before_lanes(self, rows: DataFrame, sums: Mapping[str, Sum]) -> Iterator[DataFrame]:
+        """Per lane, the earlier rows that its `last` frames reach. They may come from several short lanes."""
+        bounded = {name: term for name, term in sums.items() if term.frame not in (EARLIER, ALL)}
+        if not bounded:
+            return
+        depth = max(-term.frame[0] for term in bounded.values())
+        scopes = {term.within for term in bounded.values()}
+        groups = sorted(set().union(*scopes))
+        tails = top_per_key(rows, [*self._lane_key, *groups], [F.desc(name) for name in self._order], depth, "_back")
+        copy = F.struct(F.col(self._lane).alias("_origin"), *self._order, *groups, *bounded)
+        windows = [Window.partitionBy(*self._key, *within).orderBy(*self._order) for within in scopes]
+        nearest = F.concat(*(F.collect_list(copy).over(window.rowsBetween(*last(depth))) for window in windows))
+        copies = tails.withColumn("_nearest", nearest).select(*self._lane_key, F.inline("_nearest"))
+        yield copies.where(F.col("_origin") < F.col(self._lane)).drop("_origin").distinct()
+
+    def _choose_cuts(self, lane_rows: int) -> pa.Table:
         """Per oversized key, the sorted positions at which a new lane starts.
 
-        As in a range sort, a random probe only places the cuts; no row is left out. There are about
+        As in a range sort, a random probe only places the cuts; no row is left out. There are at most about
         `LANES_PER_PARTITION` cuts per shuffle partition at any data size, so they can be broadcast.
         """
         spacing = min(PROBES_PER_LANE, lane_rows)
-        probes = rows.select(*self._key, F.struct(*self._order).alias("_at")).sample(spacing / lane_rows, seed=0)
-        ranked = probes.withColumn("_rank", F.row_number().over(Window.partitionBy(*self._key).orderBy("_at")))
-        starts = ranked.where(F.col("_rank") % spacing == 0)
-        cuts = starts.groupBy(*self._key).agg(F.array_sort(F.collect_list("_at")).alias("_cuts"))
-        return F.broadcast(materialize(cuts, "lane-cuts"))
+        positions = self._stored.select(*self._key, F.struct(*self._order).alias("_at"))
+        rank = F.row_number().over(Window.partitionBy(*self._key).orderBy("_at"))
+        probes = positions.sample(spacing / lane_rows, seed=0).withColumn("_rank", rank)
+        starts = probes.where(F.col("_rank") % spacing == 0)
+        return starts.groupBy(*self._key).agg(F.sort_array(F.collect_list("_at")).alias("_cuts")).toArrow()
 
-    def _in_lanes(self, rows: DataFrame) -> DataFrame:
+    def _in_lanes(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add each row's lane: the number of cuts at or before it, found by binary search."""
         if self._cuts is None or self._lane in rows.columns:
             return rows
-        lane = F.col(self._lane)
-        rows = rows.join(self._cuts, self._key, "left").withColumn(self._lane, F.lit(0))
+        rows = rows.join(self._cuts, self._key, how).withColumn(self._lane, F.lit(0))
         for stride in (2**step for step in reversed(range(self._search_steps))):
-            passed = F.get("_cuts", lane + (stride - 1)) <= F.struct(*self._order)
-            rows = rows.withColumn(self._lane, lane + F.when(passed, stride).otherwise(0))
+            passed = f"get(_cuts, {self._lane} + {stride - 1}) <= struct({', '.join(self._order)})"
+            rows = rows.withColumn(self._lane, F.expr(f"{self._lane} + if({passed}, {stride}, 0)"))
         return rows.drop("_cuts")
-
-    def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._cuts, self._key, "left_semi")
-
-    def _lane_columns(self, within: Sequence[str]) -> list[str]:
-        return [*self._key, *within] if self._cuts is None else [*self._key, self._lane, *within]
-
-    def _lane_window(self, within: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*self._lane_columns(within)).orderBy(*self._order)
-
-    def _across_lanes(self, within: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*self._key, *within).orderBy(self._lane)
-
-
-def _even_lane_size(rows: DataFrame, total: int) -> int:
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_LANE_ROWS, total // (partitions * LANES_PER_PARTITION))

@@ -106,29 +106,28 @@ def fixture_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_since_last_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, the days since the host's previous home match of the season."""
     matches = inputs.stored_matches(spark, data_dir, "match_id", "match_date", "home_team", "season")
-    rested = history.with_rest_days(matches, history.home_matches(matches))
+    rested = history.add(matches, history.home_matches(matches), history.REST_DAYS)
     return rested.select("match_id", "home_team", "season", "days_since_last_home_match")
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, the host's points from its previous five home matches."""
     matches = inputs.stored_matches(spark, data_dir, "match_id", "match_date", "home_team", "home_goals", "away_goals")
-    return history.with_form(matches, history.home_matches(matches)).select("match_id", "home_team", "home_team_form")
+    in_form = history.add(matches, history.home_matches(matches), history.FORM)
+    return in_form.select("match_id", "home_team", "home_team_form")
 
 
 def away_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, the visitor's win rate in its earlier away matches of the season."""
     keys = ["match_id", "away_team", "season"]
     matches = inputs.stored_matches(spark, data_dir, *keys, "match_date", "home_goals", "away_goals")
-    return history.with_away_quality(matches, history.away_matches(matches)).select(*keys, "away_team_quality")
+    return history.add(matches, history.away_matches(matches), history.AWAY_QUALITY).select(*keys, "away_team_quality")
 
 
 def away_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each match, how far the visitor lifted its hosts' crowds on its previous ten trips."""
     matches = inputs.stored_matches(spark, data_dir, "match_id", "match_date", "home_team", "away_team", "attendance")
-    rated = history.with_crowd_ratio(matches, history.home_matches(matches))
-    drawn = history.with_away_draw(rated, history.visits(matches))
-    return drawn.select("match_id", "host_prior_avg", "crowd_ratio", "away_team_draw")
+    return history.with_away_draw(matches).select("match_id", "host_prior_avg", "crowd_ratio", "away_team_draw")
 
 
 def alternate_venue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.analysis import headlines, publishing, reports
-from turnstile.cleaning import features, history
-from turnstile.cleaning.weather import WEATHER_INPUTS, Climate
+from turnstile.cleaning import features, history, weather
 from turnstile.plans import inputs
 from turnstile.session import concurrently
 from turnstile.sources.scratch import materialize
@@ -95,9 +94,10 @@ def rivalry_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_10_attended_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest crowds of all time. Weather and rivalry are looked up for those ten only."""
     context = ["match_id", "away_team", "season", "matchweek", "is_playoff"]
-    matches = inputs.stored_matches(spark, data_dir, *context, *WEATHER_INPUTS, *GATE_INPUTS)
-    climate = Climate(matches)
-    largest = climate.fill(reports.largest_crowds(matches).join(climate.by_host, "home_team", "left"))
+    matches = inputs.stored_matches(spark, data_dir, *context, *weather.WEATHER_INPUTS, *GATE_INPUTS)
+    largest = reports.largest_crowds(matches)
+    climates = weather.host_climates(matches.join(largest, "home_team", "left_semi"))
+    largest = weather.fill(largest.join(climates, "home_team", "left"), weather.league_climate(matches))
     largest = features.with_rivalry(features.with_economics(largest), read_table(spark, data_dir, "rivalries"))
     return reports.top_10_attended_matches(largest)
 
@@ -111,7 +111,7 @@ def form_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-season crowd by the host's recent form."""
     results = ["match_id", "match_date", "home_team", "home_goals", "away_goals", "is_playoff"]
     matches = inputs.stored_matches(spark, data_dir, *results, *GATE_INPUTS)
-    in_form = history.with_form(matches, history.home_matches(matches))
+    in_form = history.add(matches, history.home_matches(matches), history.FORM)
     return reports.form_vs_attendance(features.with_economics(in_form))
 
 

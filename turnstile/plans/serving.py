@@ -60,9 +60,8 @@ def away_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = inputs.stored_matches(spark, data_dir, *columns)
     away = history.away_matches(matches)
     visits = (
-        matches.transform(history.with_crowd_ratio, history.home_matches(matches))
-        .transform(history.with_away_draw, history.visits(matches))
-        .transform(history.with_away_quality, away)
+        history.with_away_draw(matches)
+        .transform(history.add, away, history.AWAY_QUALITY)
         .transform(away.join, encoding.visitor_codes(encoding.host_codes(matches)))
         .fillna({"away_team_enc": encoding.NEVER_HOSTED})
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.cleaning.history import FORM_MATCHES, points
+from turnstile.cleaning.history import FORM_MATCHES, HOST_POINTS
 from turnstile.collection.games import FINISHED, GAME_VERSION, kickoff
 from turnstile.functions.times import as_instant
 from turnstile.operators.keyed import newest, top_per_key
@@ -51,12 +51,9 @@ class TeamForm:
 
     def _version_changes(self, batch: DataFrame, number: int) -> DataFrame:
         """The versions that become a game's newest (`n` is 1) and those they replace (`n` is -1)."""
-        arrived = batch.withColumns(
-            {
-                "kickoff": F.when(F.col("game_status") == FINISHED, as_instant(kickoff())),
-                "points": points(F.zeroifnull("home_score") - F.zeroifnull("away_score")),
-            }
-        )
+        played_at = F.when(F.col("game_status") == FINISHED, as_instant(kickoff()))
+        results = batch.withColumnsRenamed({"home_score": "home_goals", "away_score": "away_goals"})
+        arrived = results.withColumns({"kickoff": played_at, "points": F.expr(HOST_POINTS)})
         known = self._results.read(as_of=number - 1, matching=batch.select("game_id"))
         current = newest(arrived.select(*known.columns).union(known), ["game_id"], GAME_VERSION)
         signed = current.selectExpr("*", "1 AS n").union(known.selectExpr("*", "-1"))
