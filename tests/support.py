@@ -11,11 +11,16 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnstile.cleaning.screening import TEXT_COLUMNS
+from turnstile.modeling.settings import BoostingSettings
 from turnstile.plans.statements import statements
 from turnstile.sources.tables import SCHEMAS
 
 STATEMENTS = statements()
 
+# For tests of how the jobs fit together, where accuracy plays no part.
+QUICK = BoostingSettings(learning_rate=0.3, max_depth=2, n_trees=3)
+
 
 def utc(text):
     return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.UTC)
@@ -74,13 +79,16 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
-def run_statement(name, data_dir):
-    """The result of a plan's SQL statement, computed by DuckDB."""
+def run_statement(name, data_dir, archive=None):
+    """The result of a plan's SQL statement, computed by DuckDB. Collected rows can stand in as the `archive`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        if archive is not None:
+            as_text = ", ".join(f"{column}::VARCHAR AS {column}" for column in TEXT_COLUMNS)
+            connection.from_arrow(archive).select(f"* REPLACE ({as_text})").create_view("matches_raw")
         return pa.table(connection.sql(STATEMENTS[name]))
 
 

@@ -1,12 +1,13 @@
 """Gradient-boosted trees under squared error, fitted in few passes over the data.
 
 Spark ML's `GBTRegressor` runs one job per level of each tree of each model: 1,200 passes for one
-default model and 160,000 for the tuning grid. Two things bring that to about 25 and 55 here.
+default model and 160,000 for the tuning grid. Two things bring that to about 18 and 55 here.
 
 * Trees overlap. Each pass starts several new trees and deepens every unfinished one by a level.
   A tree learns from the residuals of the trees before it, as deep as they have grown by then.
-  With a small learning rate that delay costs next to no accuracy, and should the training error
-  climb, the overlap is halved, down to strictly one tree after another.
+  Trees that start together would all pick the same splits, so each discounts every feature's gain
+  as if some of the others had already used it. Should the training error climb all the same, the
+  overlap is halved, down to strictly one tree after another.
 * Models share passes. Folds, settings and feature subsets are all fitted by the same jobs.
 
 Every match takes part in every pass. Between passes the only state is the stored table of examples
@@ -16,8 +17,11 @@ and the trees so far, so a lost executor costs nothing but its running tasks.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +34,7 @@ from turnstile.functions.vectors import to_matrix, vector
 from turnstile.modeling.histograms import Splits, Step, TreePlan, best_splits, by_model, pack_bins, subtract_trees
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.trees import TreeEnsemble, level_nodes
+from turnstile.session import concurrently
 from turnstile.sources.scratch import materialize
 
 MAX_BINS = 64
@@ -37,9 +42,6 @@ NO_SPLIT = np.iinfo(np.uint8).max
 MIN_GAIN = 1e-6
 EDGE_ACCURACY = 1000
 
-# The trees that start in one pass have learning rates that add up to at most this.
-MAX_JOINT_RATE = 0.8
-MAX_NEW_TREES = 10
 # Overlapping trees overshoot if the squared error climbs to this multiple of its lowest value.
 OVERSHOOT = 1.25
 # Finished trees are taken off the stored residuals once a model has this many of them pending.
@@ -48,6 +50,8 @@ TREES_PER_REWRITE = 96
 MIN_TASK_ROWS = 8_000
 TASKS_PER_CORE = 4
 ROWS_PER_WAVE = 2_000_000
+# While one kind of model is between passes, another has work for the core.
+KINDS_PER_CORE = 2
 # Each model has its own copy of its matches; models share passes while their copies fit this many rows per core.
 SHARED_ROWS_PER_CORE = 20_000_000
 
@@ -79,17 +83,27 @@ def fit_ensembles(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit])
         for number, fit in enumerate(fits)
         if fit.where in subsets
     }
-    unfinished = [number for number, model in models.items() if not model.is_done]
-    budget = SHARED_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    together = max(1, budget // max((subset.rows for subset in subsets.values()), default=1))
-    for start in range(0, len(unfinished), together):
-        _grow(rows, features, {number: models[number] for number in unfinished[start : start + together]})
+    # Tasks are even if their models cost the same per match, so each kind of model has passes of its own.
+    kinds = defaultdict(dict)
+    for number, model in models.items():
+        if not model.is_done:
+            kinds[model.fit.settings.max_depth, model.fit.settings.trees_per_pass][number] = model
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(cores / max(1, len(kinds) / KINDS_PER_CORE))
+    together = max(1, cores * SHARED_ROWS_PER_CORE // max((subset.rows for subset in subsets.values()), default=1))
+
+    def grow_kind(kind: Mapping[int, _GrowingModel]) -> None:
+        for some in batched(kind.items(), together):
+            _grow(rows, features, dict(some), cores)
+
+    concurrently(rows.sparkSession, *(partial(grow_kind, kind) for kind in kinds.values()))
     return [models[number].result() if number in models else None for number in range(len(fits))]
 
 
-def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel]) -> None:
-    tasks = _task_count(rows, sum(model.subset.rows for model in models.values()))
-    examples = materialize(_binned_examples(rows, features, models, tasks), "examples")
+def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel], cores: int) -> None:
+    sizes = {number: model.subset.rows for number, model in models.items()}
+    tasks = _task_count(sum(sizes.values()), cores)
+    examples = materialize(_model_by_model(_binned_examples(rows, features, models), sizes, tasks), "examples")
     while models:
         steps = {number: model.next_step() for number, model in models.items()}
         for splits in best_splits(examples, steps, tasks):
@@ -100,9 +114,8 @@ def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _Growin
             examples = materialize(subtract_trees(examples, finished), "examples")
 
 
-def _task_count(rows: DataFrame, examples: int) -> int:
-    """Every task emits whole histograms, so there are only as many as it takes to keep the cluster busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _task_count(examples: int, cores: int) -> int:
+    """Every task emits whole histograms, so there are only as many as it takes to keep the cores busy."""
     waves = min(TASKS_PER_CORE, math.ceil(examples / (cores * ROWS_PER_WAVE)))
     return min(cores * waves, math.ceil(examples / MIN_TASK_ROWS))
 
@@ -125,38 +138,46 @@ def _describe_subsets(rows: DataFrame, features: Sequence[str], conditions: Iter
     }
 
 
-def _binned_examples(
-    rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel], tasks: int
-) -> DataFrame:
-    """One narrow row per model and match, laid out so that each model spans as few tasks as it can."""
-    subsets = {number: model.subset for number, model in models.items()}
+def _binned_examples(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel]) -> DataFrame:
+    """One narrow row per model and match. Models of the same matches share the binning."""
+    subsets = {model.fit.where: model.subset for model in models.values()}
+    users = {where: [number for number, model in models.items() if model.fit.where == where] for where in subsets}
 
     def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in by_model(batches):
-            subset = subsets[number]
-            bins = np.array(list(map(np.searchsorted, subset.edges, to_matrix(batch["values"]))))
-            residuals = pa.array(batch[LABEL].to_numpy() - subset.mean)
-            keys = batch.select(["model", "row_hash"])
-            yield keys.append_column("residual", residuals).append_column("bins", pack_bins(bins))
-
-    return (
-        _once_per_condition(rows, {number: model.fit.where for number, model in models.items()}, "model")
-        .select("model", F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values"))
-        .repartitionByRange(tasks, "model", "row_hash")
-        .sortWithinPartitions("model")
-        .mapInArrow(to_bins, EXAMPLE_SCHEMA)
-    )
+        for batch in batches:
+            for index, (where, subset) in enumerate(subsets.items()):
+                if members := batch.filter(batch[f"in_subset{index}"]):
+                    bins = pack_bins(np.array(list(map(np.searchsorted, subset.edges, to_matrix(members["values"])))))
+                    shared = {"row_hash": members["row_hash"], "residual": members[LABEL].to_numpy() - subset.mean}
+                    for number in users[where]:
+                        yield pa.record_batch({"model": np.full(len(members), number, np.int32), **shared, "bins": bins})
+
+    memberships = [F.expr(where).alias(f"in_subset{index}") for index, where in enumerate(subsets)]
+    matches = rows.select(F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values"), *memberships)
+    return matches.mapInArrow(to_bins, EXAMPLE_SCHEMA)
+
+
+def _model_by_model(examples: DataFrame, sizes: Mapping[int, int], tasks: int) -> DataFrame:
+    """Spread examples evenly over the tasks, so that each model spans as few of them as it can."""
+    stretches = zip(sizes, pairwise(np.cumsum([0, *sizes.values()]) * tasks / sum(sizes.values())))
+    share = "(row_hash / pow(2, 64) + 0.5)"
+    places = " ".join(f"WHEN {model} THEN {start}D + {stop - start}D * {share}" for model, (start, stop) in stretches)
+    return examples.repartitionById(tasks, F.expr(f"int(CASE model {places} END)")).sortWithinPartitions("model")
 
 
 def _plan_trees(fit: Fit, features: Sequence[str], subset: _Subset) -> list[TreePlan]:
-    """Draw each tree's features and row sample. Without usable features there are no trees."""
+    """Draw each tree's features and row sample, and its turn at each feature among the trees that start with it."""
     usable = [index for index, name in enumerate(features) if name not in fit.without]
     bins = np.array([len(edges) + 1 for edges in subset.edges])
-    random, plans = np.random.default_rng(fit.settings.seed), []
-    for _ in range(fit.settings.n_trees if usable else 0):
+    random, together, plans = np.random.default_rng(fit.settings.seed), fit.settings.trees_per_pass, []
+    for tree in range(fit.settings.n_trees if usable else 0):
+        if tree % together == 0:
+            turns = random.permuted(np.tile(np.arange(together), (len(features), 1)), axis=1)
         chosen = np.sort(random.permutation(usable)[: max(1, int(fit.settings.column_share * len(usable)))])
         odd_number = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        plans.append(TreePlan(chosen, bins[chosen], subset.rows, odd_number))
+        # One use of a split takes the learning rate off its effect, and gains go with the effect's square.
+        appeal = (1 - fit.settings.learning_rate) ** (2 * turns[chosen, tree % together])
+        plans.append(TreePlan(chosen, bins[chosen], appeal, subset.rows, odd_number))
     return plans
 
 
@@ -171,7 +192,7 @@ class _GrowingModel:
         self._trees = replace(unsplit, threshold=np.full(unsplit.threshold.shape, NO_SPLIT, np.uint8))
         self._levels = np.zeros(len(self._plans), int)
         self._subtracted = 0
-        self._overlap = self._depth * min(MAX_NEW_TREES, max(1, int(MAX_JOINT_RATE / fit.settings.learning_rate)))
+        self._overlap = self._depth * fit.settings.trees_per_pass
         self._youngest, self._lowest_error = 0, math.inf
 
     @property

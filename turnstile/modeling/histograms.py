@@ -40,10 +40,11 @@ SUMMARY = pa.schema(
 
 
 class TreePlan(NamedTuple):
-    """A growing tree's features, their bin counts, the rows of its model, and the seed of its row sample."""
+    """A growing tree's features with their bin counts and appeal, its model's rows, and its row sample's seed."""
 
     features: np.ndarray
     bins: np.ndarray
+    appeal: np.ndarray
     rows: int
     salt: np.uint64
 
@@ -190,6 +191,6 @@ def _split_leaves(cells: np.ndarray, plan: TreePlan) -> np.ndarray:
     left_shift, right_shift = excess / (left_rows + LEAF_PRIOR), -excess / (right_rows + LEAF_PRIOR)
     gain = excess * (left_shift - right_shift)
     # Cuts that separate the same matches differ only by summation noise; single precision makes them tie.
-    cut = gain.astype(np.float32).argmax(axis=1)
+    cut = (gain * plan.appeal[owner]).astype(np.float32).argmax(axis=1)
     best, first_cut = (np.arange(len(cells)), cut), plan.bins.cumsum() - plan.bins
     return np.stack([plan.features[owner[cut]], cut - first_cut[owner[cut]], gain[best], left_shift[best], right_shift[best]])

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from turnstile.modeling.trees import MAX_DEPTH
 
+# The trees that start in one pass have learning rates that add up to at most this.
+MAX_JOINT_RATE = 0.8
+MAX_TREES_PER_PASS = 16
+# However few trees there are, later ones get this many chances to correct earlier ones.
+MIN_PASSES = 12
+
 
 @dataclass(frozen=True, order=True)
 class BoostingSettings:
@@ -24,5 +30,15 @@ class BoostingSettings:
         if not 1 <= self.max_depth <= MAX_DEPTH or self.n_trees < 1:
             raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, and n_trees at least 1.")
 
+    @property
+    def trees_per_pass(self) -> int:
+        """How many trees may start from the same residuals."""
+        return max(1, min(MAX_TREES_PER_PASS, int(MAX_JOINT_RATE / self.learning_rate), self.n_trees // MIN_PASSES))
+
+    def is_start_of(self, other: BoostingSettings) -> bool:
+        """Whether these settings give the first trees of a model with the others."""
+        same_kind = replace(other, n_trees=self.n_trees) == self and other.trees_per_pass == self.trees_per_pass
+        return same_kind and self.n_trees <= other.n_trees
+
 
 DEFAULT_SETTINGS = BoostingSettings()
