@@ -56,6 +56,13 @@ def test_the_job_writes_every_output_and_warns_of_gaps(spark, odd_dir, output, c
     assert "unmatched_host" in caplog.text and "venue_without_capacity" in caplog.text
 
 
+def test_a_club_that_is_listed_twice_repeats_no_game(spark, tmp_path):
+    zones = {"B": "Asia/Tokyo", "A": "America/Phoenix"}
+    clubs = [{"team_abbreviation": short, "team_name": "t0", "time_zone": zone} for short, zone in zones.items()]
+    collected = collection.collect_matches(spark, write_tables(tmp_path, game_feed=[feed_row(1)], clubs=clubs))
+    assert collected.select("team_abbreviation", "match_date").collect() == [("A", datetime.date(2024, 5, 4))]
+
+
 def test_thin_weather_is_reported_and_never_invented(spark, tmp_path, caplog):
     [match] = collection.collect_matches(spark, write_tables(tmp_path, game_feed=[feed_row(1)])).collect()
     assert (match.weather_source, match.temperature_max) == ("missing", None)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from functools import partial
 
 from tests.support import column_by, feed_row, write_tables
 from turnstile.collection.fetching import Endpoints
@@ -49,8 +50,8 @@ def test_a_source_is_given_up_after_eight_failures_in_a_row(spark):
 def test_fetched_tables_feed_the_collection_job_and_cached_days_are_not_fetched_again(spark, tmp_path, output):
     game = {"game_id": "new", "home_team_id": "t0", "away_team_id": "t1", "last_updated_utc": "2024-06-01T10:00:00Z"}
     answers = {
-        "test:games": json.dumps([game]),
-        "test:stadia": json.dumps([{"stadium_id": "s1", "capacity": 12000}]),
+        "test:games?limit=1000&offset=0": json.dumps([game]),
+        "test:stadia?limit=1000&offset=0": json.dumps([{"stadium_id": "s1", "capacity": 12000}]),
         "test:census": json.dumps([["NAME", "POP_2023"], ["Alderton", "750000"]]),
         "test:pages/Oak%20%26%20Ash": "<table class=infobox><tr><th>Capacity<td>18,000</table>",
         "test:weather?latitude=1.000&longitude=2.000&start_date=2024-05-04&end_date=2024-05-04": json.dumps(
@@ -69,7 +70,8 @@ def test_fetched_tables_feed_the_collection_job_and_cached_days_are_not_fetched_
         feed_teams=[{"team_id": "t0", "team_name": "Alder"}],
         clubs=[club | {"latitude": 1.0, "longitude": 2.0}],
     )
-    first = fetch_sources(spark, data_dir, ENDPOINTS, output.root, NO_WAITING, service)
+    fetch = partial(remote.fetch, policy=NO_WAITING, transport=service)
+    first = fetch_sources(spark, data_dir, ENDPOINTS, output.root, fetch=fetch)
     assert {source for source, failed in column_by(first, "source", "failed").items() if failed} == {"feed_teams"}
     assert column_by(read_table(spark, data_dir, "game_feed"), "game_id", "feed_seq") == {"g0007": 7, "new": 8}
     assert column_by(read_table(spark, data_dir, "stadia"), "stadium_id", "capacity") == {"s1": "12000"}
@@ -77,5 +79,22 @@ def test_fetched_tables_feed_the_collection_job_and_cached_days_are_not_fetched_
     match = collect_matches(spark, data_dir, output.root).where("row_id = 7").first()
     assert (match.home_team, match.stadium_capacity, match.metro_population) == ("Alder", 18_000, 750_000)
     assert match.temperature_max == 21.5
-    second = fetch_sources(spark, data_dir, ENDPOINTS, output.root, NO_WAITING, service)
+    second = fetch_sources(spark, data_dir, ENDPOINTS, output.root, fetch=fetch)
     assert "weather_responses" not in column_by(second, "source", "requests")
+    assert read_table(spark, data_dir, "game_feed").count() == 2
+
+
+def test_a_list_is_followed_to_its_last_page_and_stored_entries_stay(spark, tmp_path, output):
+    teams = [{"team_id": f"t{number}", "team_name": f"Team {number}"} for number in range(3000)]
+
+    def service(request):
+        start = int(request["url"].rpartition("=")[2]) if request["source"] == "feed_teams" else len(teams)
+        return 200, json.dumps(teams[start : start + 1000])
+
+    data_dir = write_tables(tmp_path / "data", feed_teams=[{"team_id": "t0", "team_name": "Alder"}, teams[1]])
+    fetch = partial(remote.fetch, policy=NO_WAITING, transport=service)
+    fetch_sources(spark, data_dir, ENDPOINTS, output.root, fetch=fetch)
+    stored = read_table(spark, data_dir, "feed_teams")
+    assert stored.count() == len(teams)
+    assert column_by(stored, "team_id", "team_name") == dict(team.values() for team in teams) | {"t0": "Alder"}
+    assert column_by(output.read_table("vendor_revisions/feed_teams"), "team_id", "team_name") == {"t0": "Team 0"}

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_league
-from tests.support import QUICK, assert_same_rows, deliver, raw_match, run_statement, write_tables
+from tests.support import QUICK, assert_same_rows, column_by, deliver, raw_match, run_statement, write_tables
 from turnstile.plans import inputs, modeling, serving, streams, training
 from turnstile.serving import model_store
 from turnstile.sources.sinks import OutputFolder
@@ -124,9 +124,18 @@ def test_the_diagnostics_agree_with_the_forecasts(spark, odd_dir, output, monkey
     assert (whole.mae, whole.r2_change) == (pytest.approx(test.residual.abs().mean()), 0)
     assert blind.n_features == whole.n_features - 3
 
-    parts = modeling.explain_predictions(spark, odd_dir, QUICK).toPandas().groupby("match_id")
+    explained = modeling.explain_predictions(spark, odd_dir, QUICK).toPandas()
+    parts = explained.groupby("match_id")
     assert (parts.contribution.sum() + parts.base_value.first()).to_dict() == pytest.approx(test.prediction.to_dict())
 
+    strengths = column_by(modeling.feature_attribution(spark, odd_dir, QUICK), "feature", "mean_abs_contribution")
+    assert strengths == pytest.approx(explained.contribution.abs().groupby(explained.feature).mean().to_dict())
+
+    errors = column_by(modeling.model_comparison(spark, odd_dir, QUICK).where("split = 'test'"), "model", "mae")
+    linear = modeling.linear_baseline(spark, odd_dir).toPandas().eval("abs(attendance - prediction)").mean()
+    naive = run_statement("naive_benchmark", odd_dir)["mae"][0].as_py()
+    assert errors == pytest.approx({"naive": naive, "linear": linear, "boosted": whole.mae})
+
     bands = modeling.prediction_intervals(spark, odd_dir, QUICK).toPandas()
     assert sorted(bands.match_id) == sorted(test.index)
     assert list(bands.is_covered) == list(bands.eval("lower_bound <= attendance <= upper_bound"))

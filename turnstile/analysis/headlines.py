@@ -52,11 +52,11 @@ def key_findings(clean: DataFrame) -> DataFrame:
     mean = F.avg("attendance").alias("mean")
     bands = [F.max(F.when(F.col("band") == b, F.col("effect_pct"))).alias(name) for name, b in HEADLINE_BANDS.items()]
     findings = side_by_side(
-        _level_and_contrasts(clean),
+        level_and_contrasts(clean),
         median.selectExpr("median AS median_attendance"),
         clean.groupBy("season").agg(mean).agg(_first("season", -F.col("mean")).alias("peak_season")),
-        _club_extremes(clean),
-        _draw_spread(clean),
+        team_extremes(clean),
+        draw_spread(clean),
         reports.host_seasons(clean).agg(F.avg("playoff_premium_pct").alias("matched_playoff_premium_pct")),
         effects.weather_effects(clean).agg(*bands),
         correlate.selectExpr("feature AS top_feature", "correlation AS top_correlation"),
@@ -64,7 +64,8 @@ def key_findings(clean: DataFrame) -> DataFrame:
     return findings.selectExpr(*FINDINGS)
 
 
-def _level_and_contrasts(matches: DataFrame) -> DataFrame:
+def level_and_contrasts(matches: DataFrame) -> DataFrame:
+    """One row with the mean crowd, and how far playoffs, weekends and summer lie above their opposites."""
     playoff, weekend = F.col("is_playoff") == 1, F.col("is_weekend") == 1
     summer = mean_where(F.expr("is_playoff = 0 AND month BETWEEN 6 AND 8"))
     spring = mean_where(F.expr("is_playoff = 0 AND month BETWEEN 3 AND 5"))
@@ -80,7 +81,8 @@ def _level_and_contrasts(matches: DataFrame) -> DataFrame:
     )
 
 
-def _club_extremes(matches: DataFrame) -> DataFrame:
+def team_extremes(matches: DataFrame) -> DataFrame:
+    """One row with the best and the worst attended host, and the worst of those that still play."""
     hosts = matches.groupBy("home_team").agg(F.avg("attendance").alias("mean"), F.max("season").alias("latest"))
     mean = F.col("mean")
     return hosts.agg(
@@ -90,7 +92,8 @@ def _club_extremes(matches: DataFrame) -> DataFrame:
     )
 
 
-def _draw_spread(matches: DataFrame) -> DataFrame:
+def draw_spread(matches: DataFrame) -> DataFrame:
+    """One row with the range of mean crowds across hosts and across visitors, and the best road draw."""
     return teams.home_and_away_draw(matches).agg(
         (F.max("as_home") - F.min("as_home")).alias("home_spread"),
         (F.max("as_away") - F.min("as_away")).alias("away_spread"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.cleaning.features import RESTRICTED_SEASON, with_rivalry
+from turnstile.collection.clubs import by_host
 from turnstile.functions.measures import flag, mean_where, percent_above
 from turnstile.functions.rounding import round_half_away, whole
 from turnstile.sources.scratch import materialize
@@ -49,7 +50,7 @@ def avg_attendance_by_team(matches: DataFrame, teams: DataFrame) -> DataFrame:
     club = ["conference", "stadium_name", "stadium_capacity"]
     hosts = regular_season(matches).groupBy("home_team").agg(*_crowd_figures(), _avg_revenue(), _max_attendance())
     return (
-        hosts.join(teams.selectExpr("team_name AS home_team", *club), "home_team", "left")
+        hosts.join(by_host(teams, *club), "home_team", "left")
         .select("home_team", *club, *hosts.columns[1:])
         .orderBy(F.desc("avg_attendance"), "home_team")
     )

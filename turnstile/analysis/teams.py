@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.collection.clubs import by_host
 from turnstile.functions.measures import mean_where
 from turnstile.functions.rounding import whole
 from turnstile.operators.keyed import most_frequent, top_per_key
@@ -29,6 +30,7 @@ def home_and_away_draw(matches: DataFrame) -> DataFrame:
 
 def with_leaders(draws: DataFrame) -> DataFrame:
     """Mark the clubs of `home_and_away_draw` that are among the three best on either side."""
+    draws = materialize(draws, "draws")
 
     def leads(mean: str) -> Column:
         return F.array_contains(
@@ -84,17 +86,17 @@ def map_points(matches: DataFrame, clubs: DataFrame, season: int) -> DataFrame:
     """One point per host of a season, with its usual venue and capacity and its mean crowd."""
     usage = (
         matches.where(F.col("season") == season)
-        .groupBy(F.col("home_team").alias("team_name"), "stadium_name", "stadium_capacity")
+        .groupBy("home_team", "stadium_name", "stadium_capacity")
         .agg(F.count("*").alias("matches"), F.sum("attendance").alias("crowd"))
     )
     usage = materialize(usage, "venue-usage")
     place = ["city", "state_code", "latitude", "longitude"]
     return (
-        usage.groupBy("team_name")
+        usage.groupBy("home_team")
         .agg(whole(F.sum("crowd") / F.sum("matches")).alias("avg_attendance"), F.sum("matches").alias("home_matches"))
-        .join(most_frequent(usage, ["team_name"], "stadium_name", "matches"), "team_name", "left")
-        .join(most_frequent(usage, ["team_name"], "stadium_capacity", "matches"), "team_name", "left")
-        .join(clubs.select("team_name", "team_abbreviation", *place), "team_name", "left")
-        .withColumnsRenamed({"team_name": "team", "stadium_name": "stadium", "stadium_capacity": "capacity"})
+        .join(most_frequent(usage, ["home_team"], "stadium_name", "matches"), "home_team", "left")
+        .join(most_frequent(usage, ["home_team"], "stadium_capacity", "matches"), "home_team", "left")
+        .join(by_host(clubs, "team_abbreviation", *place), "home_team", "left")
+        .withColumnsRenamed({"home_team": "team", "stadium_name": "stadium", "stadium_capacity": "capacity"})
         .select("team_abbreviation", "team", "stadium", *place, "capacity", "avg_attendance", "home_matches")
     )

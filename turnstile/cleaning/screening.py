@@ -59,14 +59,9 @@ def with_types(raw: DataFrame) -> DataFrame:
 
 
 def screen(raw: DataFrame) -> DataFrame:
-    """Every raw row, typed, with its `outcome`. Rejected rows also carry their original values as `raw`.
-
-    Copies collapse to their first `row_id` before the shuffle, and that joins back on a unique key,
-    so a match that was delivered a billion times overloads no task.
-    """
-    firsts = raw.groupBy("match_id").agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS is_first")
-    typed = with_types(raw.join(firsts, "row_id", "left").withColumn("raw", F.struct(*raw.columns)))
-    judged = typed.withColumn("outcome", _outcome(F.col("is_first").isNull(), _any_before_debut(raw)))
+    """Every raw row, typed, with its `outcome`. Rejected rows also carry their original values as `raw`."""
+    typed = with_types(mark_first_deliveries(raw).withColumn("raw", F.struct(*raw.columns)))
+    judged = typed.withColumn("outcome", _outcome(~F.col("is_first"), _any_before_debut(raw)))
     return judged.withColumn("raw", F.when(F.col("outcome") != KEPT, F.col("raw"))).drop("is_first")
 
 
@@ -99,6 +94,17 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     return top_per_key(raw, ["match_id"], ["row_id"], 1).drop("position")
 
 
+def mark_first_deliveries(rows: DataFrame) -> DataFrame:
+    """Every row, with `is_first` on those that `first_deliveries` keeps.
+
+    Copies collapse to their first `row_id` before the shuffle, and that joins back on a unique key,
+    so a match that was delivered a billion times overloads no task. Both sides are about equally
+    long, which Spark cannot tell from one narrow column, hence the hint against a broadcast.
+    """
+    firsts = rows.groupBy("match_id").agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS is_first")
+    return rows.join(firsts.hint("merge"), "row_id", "left").fillna({"is_first": False})
+
+
 def _outcome(is_duplicate: Column, debut_must_be_known: bool) -> Column:
     season, attendance, predates_debut = F.col("season"), F.col("attendance"), F.expr(PREDATES_DEBUT)
     return (

@@ -39,12 +39,18 @@ def _endpoints(path: str) -> Endpoints:
     return Endpoints(**json.loads(Path(path).read_text()))
 
 
+def _sql_reports(folder: str) -> dict[str, str]:
+    return {file.stem: file.read_text() for file in sorted(Path(folder).iterdir()) if file.suffix == ".sql"}
+
+
 # Parameters of plans that can be set from the command line: name -> (reader, help).
 OPTIONS = {
     "output_dir": (str, "folder for the outputs; without it they last only as long as this run"),
     "model_dir": (str, "output folder of a training run; without it models are fitted first"),
     "settings": (_settings, 'boosting settings as JSON, such as {"n_trees": 400}; the training jobs also take "tuned"'),
     "endpoints": (_endpoints, "JSON file with the URL of each input table's service"),
+    "target_dir": (str, "folder of the tables that fetched rows are added to; by default the input folder"),
+    "extra_sql": (_sql_reports, "local folder of NAME.sql reports over the views matches and teams"),
     "files_per_batch": (int, "most files to take into one batch"),
     "season": (int, "season to export"),
     "today": (datetime.date.fromisoformat, "request weather for the days before this one"),

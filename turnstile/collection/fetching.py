@@ -3,34 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnstile.functions.parsing import whole_json
 from turnstile.operators.numbering import with_position
-from turnstile.operators.summaries import summary_frame
-from turnstile.sources import remote
+from turnstile.sources.remote import ANSWERED, FAILED, OK, SKIPPED
 from turnstile.sources.tables import SCHEMAS
 
 DAILY_READINGS = "temperature_2m_max,precipitation_sum,wind_speed_10m_max"
 
-# Tables that keep every delivery, with the column in which a higher number means a later one.
-LOG_TABLES = {
+# The vendor's lists come in pages, so that no answer grows with the league.
+PAGE_ROWS = 1000
+# Vendor list -> the column that identifies an entry.
+VENDOR_LISTS = {"game_feed": "game_id", "feed_teams": "team_id", "stadia": "stadium_id"}
+# Table that keeps every delivery -> the column in which a higher number means a later one.
+DELIVERY_NUMBERS = {
     "game_feed": "feed_seq",
     "stadium_pages": "fetch_id",
     "census_responses": "response_id",
     "weather_responses": "response_id",
 }
-# Tables that hold only the vendor's current list.
-LIST_TABLES = ("feed_teams", "stadia")
 
 
 @dataclass(frozen=True)
 class Endpoints:
-    """The URL that feeds each input table. Page titles and weather parameters are appended to theirs."""
+    """The URL that feeds each input table. Page ranges, page titles and weather parameters are appended."""
 
     game_feed: str
     feed_teams: str
@@ -40,44 +40,64 @@ class Endpoints:
     weather_responses: str
 
 
-def plan_requests(endpoints: Endpoints, clubs: DataFrame, weather_windows: DataFrame) -> DataFrame:
-    """One row per request, with the table it is for as `source`: the lists, each page and each window."""
-    fixed = [(name, getattr(endpoints, name)) for name in ("game_feed", *LIST_TABLES, "census_responses")]
-    page_url = F.concat(F.lit(endpoints.stadium_pages), F.replace(F.url_encode("page_title"), F.lit("+"), F.lit("%20")))
-    pages = clubs.select("page_title").dropna().distinct()
-
-    latitude, longitude = F.substring_index("place", ",", 1), F.substring_index("place", ",", -1)
-    query = f"?latitude=%s&longitude=%s&start_date=%s&end_date=%s&daily={DAILY_READINGS}&timezone=auto"
-    days = [F.col(name).cast("string") for name in ("start_date", "end_date")]
-    parts = [
-        summary_frame(clubs.sparkSession, fixed, "source string, url string"),
-        pages.select(F.lit("stadium_pages").alias("source"), page_url.alias("url"), "page_title"),
-        weather_windows.select(
-            F.lit("weather_responses").alias("source"),
-            F.concat(F.lit(endpoints.weather_responses), F.format_string(query, latitude, longitude, *days)).alias("url"),
-            latitude.cast("double").alias("latitude"),
-            longitude.cast("double").alias("longitude"),
-            "start_date",
-        ),
+def list_requests(spark: SparkSession, endpoints: Endpoints, table: str, pages: range) -> DataFrame:
+    """One request for each of the given pages of a vendor list."""
+    query = F.format_string(f"?limit={PAGE_ROWS}&offset=%d", F.col("page") * PAGE_ROWS)
+    return _as_requests(spark.range(pages.start, pages.stop).toDF("page"), endpoints, table, query)
+
+
+def document_requests(endpoints: Endpoints, clubs: DataFrame, weather_windows: DataFrame) -> list[DataFrame]:
+    """The requests for the census, for each club's stadium page and for each window of weather."""
+    titles = clubs.select("page_title").dropna().distinct()
+    path = F.replace(F.url_encode("page_title"), F.lit("+"), F.lit("%20"))
+    place = {"latitude": F.substring_index("place", ",", 1), "longitude": F.substring_index("place", ",", -1)}
+    windows = weather_windows.withColumns({name: text.cast("double") for name, text in place.items()})
+    query = F.format_string(
+        f"?latitude=%s&longitude=%s&start_date=%s&end_date=%s&daily={DAILY_READINGS}&timezone=auto",
+        *place.values(),
+        *(F.col(name).cast("string") for name in ("start_date", "end_date")),
+    )
+    return [
+        _as_requests(clubs.sparkSession.range(1).drop("id"), endpoints, "census_responses", F.lit("")),
+        _as_requests(titles, endpoints, "stadium_pages", path),
+        _as_requests(windows, endpoints, "weather_responses", query),
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def table_rows(responses: DataFrame, table: str, first_id: int = 1) -> DataFrame:
-    """The responses for one input table in its schema. Rows of a log table are numbered from `first_id`."""
-    rows = responses.where((F.col("source") == table) & (F.col("outcome") != remote.SKIPPED))
-    if table in ("game_feed", *LIST_TABLES):
-        records = whole_json(F.col("payload"), "array<string>")
-        rows = rows.where(F.col("http_status") == remote.OK).select("url", F.posexplode(records).alias("index", "text"))
-        rows = rows.select("url", "index", F.from_json("text", SCHEMAS[table]).alias("record")).select("*", "record.*")
-    else:
-        rows = rows.withColumns({"index": F.lit(0), "html": F.col("payload"), "fetched_at": F.current_timestamp()})
-    if table in LOG_TABLES:
-        rows = with_position(rows, ["url", "index"], LOG_TABLES[table], first_id)
-    return rows.select(*StructType.fromDDL(SCHEMAS[table]).names)
+def lists_with_more_pages(responses: DataFrame) -> list[str]:
+    """The vendor lists of which every requested page came back full."""
+    is_full = (F.col("http_status") == OK) & (F.json_array_length("payload") == PAGE_ROWS)
+    lists = responses.where(F.col("source").isin(*VENDOR_LISTS)).groupBy("source")
+    return [table for table, all_full in lists.agg(F.every(is_full.eqNullSafe(True))).collect() if all_full]
+
+
+def unseen_records(responses: DataFrame, table: str, stored: DataFrame) -> DataFrame:
+    """The distinct records on the pages of a vendor list that equal no stored row."""
+    pages = responses.where((F.col("source") == table) & (F.col("http_status") == OK))
+    texts = pages.select(F.explode(whole_json(F.col("payload"), "array<string>")).alias("text"))
+    records = texts.select(F.inline(F.array(F.from_json("text", SCHEMAS[table])))).dropna(subset=VENDOR_LISTS[table])
+    content = [name for name in stored.columns if name != DELIVERY_NUMBERS.get(table)]
+    return records.select(*content).subtract(stored.select(*content))
+
+
+def documents(responses: DataFrame, table: str) -> DataFrame:
+    """The answers for a table that keeps them as they came, failures included."""
+    attempted = responses.where((F.col("source") == table) & (F.col("outcome") != SKIPPED))
+    return attempted.withColumns({"html": F.col("payload"), "fetched_at": F.current_timestamp()})
+
+
+def as_deliveries(rows: DataFrame, table: str, order: list[str], stored: DataFrame) -> DataFrame:
+    """Rows in the schema of a table that keeps every delivery, numbered on from the stored ones."""
+    number = DELIVERY_NUMBERS[table]
+    latest = stored.agg(F.max(number)).first()[0] or 0
+    return with_position(rows, order, number, latest + 1).select(*StructType.fromDDL(SCHEMAS[table]).names)
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Per source, how many requests were answered, failed after every retry, or were skipped."""
-    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (remote.ANSWERED, remote.FAILED, remote.SKIPPED)]
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (ANSWERED, FAILED, SKIPPED)]
     return responses.groupBy("source").agg(F.count("*").alias("requests"), *counts)
+
+
+def _as_requests(rows: DataFrame, endpoints: Endpoints, table: str, suffix: Column) -> DataFrame:
+    return rows.withColumns({"source": F.lit(table), "url": F.concat(F.lit(getattr(endpoints, table)), suffix)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.collection.clubs import by_host
 from turnstile.functions.measures import flag
 from turnstile.functions.parsing import whole_number
 from turnstile.functions.times import is_known_zone, local_day, read_kickoff, to_the_minute
@@ -44,9 +45,9 @@ def conform_games(feed: DataFrame, feed_teams: DataFrame, clubs: DataFrame) -> D
         "last_updated_utc",
     ).distinct()
     named = _with_team_name(_with_team_name(deliveries, feed_teams, "away_team"), feed_teams, "home_team")
-    zones = clubs.where(is_known_zone(clubs.sparkSession, F.col("time_zone")))
+    zones = by_host(clubs, "time_zone").where(is_known_zone(clubs.sparkSession, F.col("time_zone")))
     match_date = local_day(F.col("kickoff"), F.coalesce("time_zone", F.lit(DEFAULT_ZONE)))
-    return named.join(zones.selectExpr("team_name AS home_team", "time_zone"), "home_team", "left").select(
+    return join_lookup(named, zones, "home_team").select(
         "feed_seq",
         "match_id",
         F.coalesce("season", F.year(match_date)).alias("season"),

@@ -54,6 +54,11 @@ def screen_matches(spark: SparkSession, data_dir: str, output_dir: str | None =
     return screened.select(*columns)
 
 
+def quarantined_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows exactly as they were delivered, each with its reason, for whoever repairs them."""
+    return screening.quarantine(screening.screen(read_table(spark, data_dir, "matches_raw")))
+
+
 def export_model_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the numeric table that models learn from."""
     return OutputFolder(spark, output_dir).write_table(FEATURE_TABLE, feature_table(inputs.clean(spark, data_dir)))

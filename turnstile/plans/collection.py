@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.collection import archive, games, market, matches, venues, weather
 from turnstile.operators.summaries import count_by_label
 from turnstile.plans import inputs
-from turnstile.session import concurrently
+from turnstile.session import concurrently, on_all_cores
 from turnstile.sources import match_csv
 from turnstile.sources.keyed_table import KeyedTable
 from turnstile.sources.scratch import materialize
@@ -55,16 +55,20 @@ def build_stadium_market(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write the club market table, and as JSON where each club's figures came from."""
     output = OutputFolder(spark, output_dir)
     table = output.write_table(STADIUM_MARKET, inputs.market(spark, data_dir))
-    _, capacities, populations = concurrently(
+    _, sources = concurrently(
         spark,
         lambda: output.write_json_lines(MARKET_PROVENANCE, table.select("team_abbreviation", *market.PROVENANCE)),
-        lambda: count_by_label(table, "capacity_source"),
-        lambda: count_by_label(table, "population_source"),
+        market.clubs_by_source(table).collect,
     )
-    log.info("Clubs by capacity source: %s; by population source: %s", capacities, populations)
+    log.info("Clubs by source: %s", ", ".join(f"{row.attribute} {row.label}: {row.clubs}" for row in sorted(sources)))
     return table
 
 
+def provenance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clubs have their capacity and population from each source, and why pages were not used."""
+    return market.clubs_by_source(inputs.market(spark, data_dir))
+
+
 def refresh_weather_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge fetched weather into the saved cache, prune it to game days and store it for the next run."""
     output = OutputFolder(spark, output_dir)
@@ -102,7 +106,8 @@ def ingest_match_csv(spark: SparkSession, csv_dir: str, output_dir: str | None =
 
 def extract_stadium_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's capacity from its fetched page, or its fallback with the reason."""
-    clubs = market.with_capacity(*read_tables(spark, data_dir, "clubs", "stadium_pages"))
+    clubs, pages = read_tables(spark, data_dir, "clubs", "stadium_pages")
+    clubs = market.with_capacity(clubs, on_all_cores(pages))
     return clubs.select("team_abbreviation", "scraped_capacity", "stadium_capacity", "capacity_source", "scrape_error")
 
 
@@ -145,20 +150,28 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched weather, one row per place and day."""
-    return weather.latest_readings(weather.parse_answers(read_table(spark, data_dir, "weather_responses")))
+    responses = on_all_cores(read_table(spark, data_dir, "weather_responses"))
+    return weather.latest_readings(weather.parse_answers(responses))
 
 
 def load_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather in the saved JSON shards, one row per place and day."""
-    return weather.cache_entries(read_optional_table(spark, data_dir, "weather_cache"))
+    return weather.cache_entries(on_all_cores(read_optional_table(spark, data_dir, "weather_cache")))
+
+
+def uncached_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = SNAPSHOT_DAY
+) -> DataFrame:
+    """The places and past game days that the saved weather lacks, with the feed rows waiting for each."""
+    saved = _saved_weather(spark, data_dir, OutputFolder(spark, output_dir) if output_dir else None)
+    return weather.uncached_days(_located_games(spark, data_dir), saved, today)
 
 
 def plan_weather_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = SNAPSHOT_DAY
 ) -> DataFrame:
     """The windows of days still to fetch per place, given the cache of earlier runs in `output_dir`."""
-    saved = _saved_weather(spark, data_dir, OutputFolder(spark, output_dir) if output_dir else None)
-    return weather.request_windows(_located_games(spark, data_dir), saved, today)
+    return weather.request_windows(uncached_days(spark, data_dir, output_dir, today))
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:

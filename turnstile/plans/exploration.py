@@ -20,6 +20,21 @@ def explore_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.key_findings(materialize(inputs.clean(spark, data_dir), "clean"))
 
 
+def season_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league's mean crowd, and the premiums of playoffs, weekends and summer."""
+    return headlines.level_and_contrasts(features.with_calendar(inputs.matches(spark, data_dir)))
+
+
+def team_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best and the worst attended host, and the worst of those that still play."""
+    return headlines.team_extremes(inputs.matches(spark, data_dir))
+
+
+def draw_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the host or the visitor matters more: the range of mean crowds across each."""
+    return headlines.draw_spread(inputs.matches(spark, data_dir))
+
+
 def attendance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, spread, quartiles and extremes of all crowds."""
     return crowds.describe(inputs.matches(spark, data_dir))

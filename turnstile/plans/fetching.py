@@ -1,59 +1,83 @@
-"""The fetch job, which brings the input tables up to date from their services."""
+"""The fetch job, which adds what is new at the remote services to the input tables."""
 
 from __future__ import annotations
 
-from functools import partial
+import datetime
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnstile.collection import fetching
-from turnstile.collection.fetching import Endpoints
+from turnstile.collection.fetching import PAGE_ROWS, VENDOR_LISTS, Endpoints
 from turnstile.plans.collection import plan_weather_requests
 from turnstile.session import concurrently
 from turnstile.sources import remote
-from turnstile.sources.remote import FetchPolicy, Transport
+from turnstile.sources.scratch import materialize
+from turnstile.sources.sinks import OutputFolder
 from turnstile.sources.tables import read_optional_table, read_table, table_path
 
+log = logging.getLogger(__name__)
+
+REVISIONS = "vendor_revisions"
+
 
 def fetch_sources(
     spark: SparkSession,
     data_dir: str,
     endpoints: Endpoints,
     output_dir: str | None = None,
-    policy: FetchPolicy | None = None,
-    transport: Transport = remote.http_get,
+    target_dir: str | None = None,
+    today: datetime.date | None = None,
+    fetch: Callable[[DataFrame], DataFrame] = remote.fetch,
 ) -> DataFrame:
-    """Fetch every source into the tables of `data_dir`, which must be folders, and return how each fared.
+    """Fetch every source into the tables of `target_dir`, by default `data_dir`, and return how each fared.
 
-    Weather is requested for the games known so far whose day is past and is not in the cache that
-    the collection job keeps in `output_dir`. Games that arrive now get theirs in the next run.
+    The tables must be folders, and only ever grow. Teams and venues that the vendor has revised are
+    written to `output_dir` for review. Weather is requested for the games known so far whose day is
+    past and is not in the cache in `output_dir`; games that arrive now get theirs in the next run.
     """
-    today = spark.sql("SELECT current_date()").first()[0]
-    windows = plan_weather_requests(spark, data_dir, output_dir, today)
-    requests = fetching.plan_requests(endpoints, read_table(spark, data_dir, "clubs"), windows)
-    return fetch_and_store(requests, data_dir, policy or FetchPolicy(), transport)
-
-
-def fetch_and_store(requests: DataFrame, tables_dir: str, policy: FetchPolicy, transport: Transport) -> DataFrame:
-    """Run planned requests and add their answers to the tables in `tables_dir`."""
-    responses = remote.fetch(requests, policy, transport)
-    concurrently(
-        requests.sparkSession,
-        *(partial(_append_deliveries, responses, tables_dir, table) for table in fetching.LOG_TABLES),
-        *(partial(_replace_list, responses, tables_dir, table) for table in fetching.LIST_TABLES),
-    )
+    windows = plan_weather_requests(spark, data_dir, output_dir, today or datetime.date.today())
+    requests = fetching.document_requests(endpoints, read_table(spark, data_dir, "clubs"), windows)
+
+    # The stored size of a list is the first guess at its pages. Ever longer runs follow until one ends short.
+    pages = {table: range(read_table(spark, data_dir, table).count() // PAGE_ROWS + 1) for table in VENDOR_LISTS}
+    waves = []
+    while pages:
+        requests += [fetching.list_requests(spark, endpoints, table, run) for table, run in pages.items()]
+        waves.append(fetch(_union(requests)))
+        ends = {table: pages[table].stop for table in fetching.lists_with_more_pages(waves[-1])}
+        requests, pages = [], {table: range(end, end + 2 ** len(waves)) for table, end in ends.items()}
+
+    responses, output = _union(waves), OutputFolder(spark, output_dir)
+    store = partial(_store, responses, target_dir or data_dir, output)
+    concurrently(spark, *(partial(store, table) for table in asdict(endpoints)))
     return fetching.outcomes(responses)
 
 
-def _append_deliveries(responses: DataFrame, tables_dir: str, table: str) -> None:
-    delivered = read_optional_table(responses.sparkSession, tables_dir, table)
-    last_id = delivered.agg(F.max(fetching.LOG_TABLES[table])).first()[0] or 0
-    fetching.table_rows(responses, table, last_id + 1).write.mode("append").parquet(table_path(tables_dir, table))
+def _store(responses: DataFrame, target_dir: str, output: OutputFolder, table: str) -> None:
+    stored = read_optional_table(output.spark, target_dir, table)
+    if table not in VENDOR_LISTS:
+        rows = fetching.as_deliveries(fetching.documents(responses, table), table, ["url"], stored)
+    else:
+        rows = materialize(fetching.unseen_records(responses, table, stored), "records")
+        if table in fetching.DELIVERY_NUMBERS:
+            rows = fetching.as_deliveries(rows, table, rows.columns, stored)
+        else:
+            rows = _set_revisions_aside(rows, table, stored, output)
+    rows.write.mode("append").parquet(table_path(target_dir, table))
+
+
+def _set_revisions_aside(records: DataFrame, table: str, stored: DataFrame, output: OutputFolder) -> DataFrame:
+    """Return one record per new entry of a list, and write those that would change a stored entry."""
+    key = VENDOR_LISTS[table]
+    revised = output.write_table(f"{REVISIONS}/{table}", records.join(stored, key, "left_semi"))
+    if count := revised.count():
+        log.warning("The vendor has revised %d rows of %s; see %s.", count, table, output.path(REVISIONS))
+    return records.join(stored, key, "left_anti").dropDuplicates([key])
 
 
-def _replace_list(responses: DataFrame, tables_dir: str, table: str) -> None:
-    """A list that could not be fetched keeps its earlier rows."""
-    rows = fetching.table_rows(responses, table)
-    if not rows.isEmpty():
-        rows.write.mode("overwrite").parquet(table_path(tables_dir, table))
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -8,6 +8,7 @@ from turnstile.cleaning import screening
 from turnstile.cleaning.clean_table import CLEAN_INPUTS, clean_table, feature_table
 from turnstile.cleaning.weather import WEATHER_INPUTS, with_weather
 from turnstile.collection.market import market_table
+from turnstile.session import on_all_cores
 from turnstile.sources.scratch import materialize
 from turnstile.sources.tables import read_table, read_tables
 
@@ -39,4 +40,5 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club market table, computed from the club list and the fetched pages and census answers."""
-    return market_table(*read_tables(spark, data_dir, "clubs", "stadium_pages", "census_responses"))
+    clubs, pages, census = read_tables(spark, data_dir, "clubs", "stadium_pages", "census_responses")
+    return market_table(clubs, on_all_cores(pages), census)

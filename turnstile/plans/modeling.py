@@ -14,6 +14,7 @@ from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.dataset import ModelData
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.splits import IS_HELD_OUT, IS_LATER, IS_TEST, IS_TRAIN
+from turnstile.modeling.trees import TreeEnsemble
 from turnstile.operators.distributions import histogram
 from turnstile.operators.summaries import summary_frame
 from turnstile.plans import inputs
@@ -30,6 +31,9 @@ RESIDUAL_BINS = 40
 
 FORECAST_SCHEMA = "match_id string, split string, is_alternate_venue int, attendance double, prediction double"
 INTERVAL_SCHEMA = "match_id string, attendance double, lower_bound double, upper_bound double, is_covered boolean"
+COMPARISON_SCHEMA = """
+    split string, model string, matches bigint, mae double, r2 double, revenue_mae double, mae_reduction_pct double
+"""
 EXPLANATION_SCHEMA = """
     match_id string, feature string, feature_value double, contribution double, base_value double, prediction double
 """
@@ -118,17 +122,30 @@ def prediction_intervals(spark: SparkSession, data_dir: str, settings: BoostingS
 
 def explain_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Split every forecast of the test season into one additive contribution per feature."""
-    data = _prepared(spark, data_dir)
-    [model] = fit_ensembles(data.rows, data.features, [Fit(IS_TRAIN, settings)])
-    if model is None:
-        return summary_frame(spark, [], EXPLANATION_SCHEMA)
-    explained = attribution.explain(data.rows.where(IS_TEST), model, data.rows.where(IS_TRAIN))
-    explained = materialize(explained, "contributions")
+    explained = materialize(_test_contributions(_prepared(spark, data_dir), settings), "contributions")
     means = attribution.mean_absolute_contributions(explained)
     log.info("The strongest features are %s; mean absolute contributions: %s", list(means)[:3], means)
     return explained
 
 
+def feature_attribution(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much, and in which direction, each feature moves the forecasts of the test season."""
+    return attribution.summarize(_test_contributions(_prepared(spark, data_dir), settings))
+
+
+def model_comparison(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The naive, linear and boosted models side by side on held-out matches, in spectators and in dollars."""
+    data = _prepared(spark, data_dir)
+    if not data.sizes[splits.TRAIN]:
+        return summary_frame(spark, [], COMPARISON_SCHEMA)
+    linear, boosted = concurrently(
+        spark, lambda: baselines.fit_linear(data.rows.where(IS_TRAIN), data.features), lambda: _boosted(data, settings)
+    )
+    scored = baselines.naive_forecast(data.rows, IS_HELD_OUT).withColumnRenamed("prediction", "naive")
+    scored = linear.transform(scored).withColumns({"linear": F.col("prediction"), "boosted": boosted.prediction()})
+    return evaluation.compare_models(scored, ["naive", "linear", "boosted"])
+
+
 def feature_importance_top15(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The features that matter most to the model saved in `model_dir`, or to one fitted on all matches."""
     store = OutputFolder(spark, model_dir)
@@ -171,8 +188,19 @@ def _split_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_split(matches, splits.last_complete_season(matches))
 
 
+def _boosted(data: ModelData, settings: BoostingSettings) -> TreeEnsemble | None:
+    return fit_ensembles(data.rows, data.features, [Fit(IS_TRAIN, settings)])[0]
+
+
+def _test_contributions(data: ModelData, settings: BoostingSettings) -> DataFrame:
+    model = _boosted(data, settings)
+    if model is None:
+        return summary_frame(data.spark, [], EXPLANATION_SCHEMA)
+    return attribution.explain(data.rows.where(IS_TEST), model, data.rows.where(IS_TRAIN))
+
+
 def _held_out_forecasts(data: ModelData, settings: BoostingSettings) -> DataFrame:
-    [model] = fit_ensembles(data.rows, data.features, [Fit(IS_TRAIN, settings)])
+    model = _boosted(data, settings)
     forecasts = summary_frame(data.spark, [], FORECAST_SCHEMA)
     if model is not None:
         scored = data.rows.where(IS_HELD_OUT).withColumn("prediction", model.prediction())

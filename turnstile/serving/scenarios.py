@@ -9,10 +9,12 @@ from turnstile.cleaning import encoding, features
 from turnstile.cleaning.clean_table import CANDIDATE_FEATURES
 from turnstile.cleaning.history import NEUTRAL_DRAW
 from turnstile.cleaning.weather import temperature_flags
+from turnstile.collection.clubs import by_host
 from turnstile.defaults import DEFAULT_CAPACITY, DEFAULT_TICKET_PRICE
 from turnstile.functions.measures import celsius, flag
 from turnstile.functions.parsing import nan_to_null
 from turnstile.modeling.intervals import Forecaster
+from turnstile.operators.keyed import join_lookup
 from turnstile.operators.summaries import overall
 from turnstile.serving.lookups import Lookups
 
@@ -73,7 +75,7 @@ def answer(
     """One row per request: its crowd, band, gate revenue and share of capacity, or why it was rejected."""
     checked = check_requests(requests)
     scored = forecaster.transform(model_input(checked, lookups, rivalries))
-    prices = clubs.selectExpr("team_name AS home_team", "avg_ticket_price_usd AS listed_price")
+    prices = by_host(clubs, "avg_ticket_price_usd AS listed_price")
 
     crowd = F.greatest("prediction", F.lit(0.0))
     price = F.coalesce(nan_to_null("listed_price"), F.lit(DEFAULT_TICKET_PRICE))
@@ -81,7 +83,7 @@ def answer(
     filled = F.zeroifnull(F.try_divide(crowd * 100, capacity))
     fill_class = F.when(filled > HIGH_FILL_ABOVE_PCT, "high").when(filled >= MEDIUM_FILL_FROM_PCT, "medium")
     answers = (
-        scored.join(prices, "home_team", "left")
+        join_lookup(scored, prices, "home_team")
         .join(lookups.venues, "home_team", "left")
         .select(
             "request_id",

@@ -1,4 +1,4 @@
-"""Creating a Spark session and running independent actions on it side by side."""
+"""Creating a Spark session, and keeping its cores busy."""
 
 from __future__ import annotations
 
@@ -34,6 +34,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of rows that are costly to parse, if its files are too small to keep every core busy.
+
+    A scan with more splits than there are cores is left as it is, so a large table is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -6,6 +6,7 @@ import http.client
 import time
 import urllib.error
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +21,7 @@ Transport = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 OK, TOO_MANY_REQUESTS, SERVER_ERROR = 200, 429, 500
 NO_ANSWER = 0
 TIMEOUT_SECONDS = 30
+ANSWERS_IN_MEMORY = 64
 
 ANSWERED, FAILED, SKIPPED = "answered", "failed", "skipped"
 RESPONSE_FIELDS = pa.schema([("http_status", pa.int32()), ("payload", pa.string()), ("outcome", pa.string())])
@@ -37,6 +39,9 @@ class FetchPolicy:
     max_failures_in_a_row: int = 8
 
 
+POLITE = FetchPolicy()
+
+
 def http_get(request: Mapping[str, Any]) -> tuple[int, str | None]:
     """The status and body of a GET request to the row's `url`."""
     query = urllib.request.Request(request["url"], headers={"User-Agent": "turnstile"})
@@ -47,7 +52,7 @@ def http_get(request: Mapping[str, Any]) -> tuple[int, str | None]:
         return refusal.code, refusal.read().decode(errors="replace")
 
 
-def fetch(requests: DataFrame, policy: FetchPolicy, transport: Transport = http_get) -> DataFrame:
+def fetch(requests: DataFrame, policy: FetchPolicy = POLITE, transport: Transport = http_get) -> DataFrame:
     """Add `http_status`, `payload` and `outcome` to rows with a `source` and a `url`.
 
     The services' limits, not the cluster, set the pace: there is one task per connection. After too
@@ -55,18 +60,21 @@ def fetch(requests: DataFrame, policy: FetchPolicy, transport: Transport = http_
     for a later run. The result is stored, so that using it twice does not fetch twice.
     """
 
+    def respond(request: Mapping[str, Any], failures: Counter) -> dict[str, Any]:
+        source = request["source"]
+        if failures[source] >= policy.max_failures_in_a_row:
+            return {"outcome": SKIPPED}
+        response = _request_with_retries(request, policy, transport)
+        failures[source] = failures[source] + 1 if response["outcome"] == FAILED else 0
+        return response
+
     def fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures: dict[str, int] = {}
+        failures = Counter()
         for batch in batches:
-            for index, request in enumerate(batch.to_pylist()):
-                in_a_row = failures.get(request["source"], 0)
-                response = {"outcome": SKIPPED}
-                if in_a_row < policy.max_failures_in_a_row:
-                    response = _request_with_retries(request, policy, transport)
-                    failures[request["source"]] = in_a_row + 1 if response["outcome"] == FAILED else 0
-                added = pa.RecordBatch.from_pylist([response], RESPONSE_FIELDS)
-                names = batch.schema.names + added.schema.names
-                yield pa.RecordBatch.from_arrays(batch.slice(index, 1).columns + added.columns, names)
+            for start in range(0, len(batch), ANSWERS_IN_MEMORY):
+                asked = batch.slice(start, ANSWERS_IN_MEMORY)
+                added = pa.RecordBatch.from_pylist([respond(row, failures) for row in asked.to_pylist()], RESPONSE_FIELDS)
+                yield pa.record_batch(asked.columns + added.columns, asked.column_names + added.column_names)
 
     schema = f"{requests.schema.toDDL()}, http_status int, payload string, outcome string"
     return materialize(requests.repartition(policy.connections, "url").mapInArrow(fetch_partition, schema), "responses")

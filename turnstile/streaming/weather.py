@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from turnstile.collection import weather
 from turnstile.operators.summaries import count_by_label
-from turnstile.session import concurrently
+from turnstile.session import concurrently, on_all_cores
 from turnstile.sources.keyed_table import KeyedTable
 from turnstile.sources.sinks import OutputFolder
 from turnstile.streaming.batches import drain
@@ -37,7 +37,7 @@ class LiveWeatherCache:
         log.info("Weather answers set aside so far: %s", count_by_label(self.set_aside.read(), "problem"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        answers = weather.parse_answers(batch)
+        answers = weather.parse_answers(on_all_cores(batch))
         concurrently(
             batch.sparkSession,
             lambda: self.entries.upsert(weather.latest_readings(answers), number + 1),
