@@ -50,7 +50,9 @@ def matches(rng):
             "match_id": mostly(rng, f"m{row_id:04d}", "copied", f"g{rng.randint(0, 90):04d}"),
             "season": mostly(rng, str(year), f" +{year}.0 ", f"{year}.5", "2018/19", "", None, "99999999999"),
             "match_date": mostly(rng, day, "2019-02-30", "2019-3-1", f"{day} ", f"{day}\n", "0000-01-01", "TBD", None),
-            "attendance": mostly(rng, str(crowd), " 2000.5 ", "1999.9", "0", "-5", "NaN", "1e4", "5000.", "5,000", None),
+            "attendance": mostly(
+                rng, str(crowd), " 2000.5 ", "1999.9", "0", "-5", "NaN", "1e4", "5000.", "5,000", None
+            ),
             "home_team": rng.choice([HOSTS[0], HOSTS[0], HOSTS[0], *HOSTS[: 9 if year < 2026 else 6]]),
             "away_team": rng.choice(VISITORS),
             "home_goals": rng.choice([0, 1, 2, None]),
@@ -64,7 +66,9 @@ def matches(rng):
             "avg_ticket_price_usd": rng.choice([20.5, 29.99, 61.0, NAN, None]),
             "conference": rng.choice(["East", "West", "east", None]),
             "debut_season": mostly(rng, 2000, 2021, None),
-            "temperature_max": rng.choice(["3.95", "4", "35.05", "35.15", "10", "-60", "72", "20.25", "25 C", "NaN", None]),
+            "temperature_max": rng.choice(
+                ["3.95", "4", "35.05", "35.15", "10", "-60", "72", "20.25", "25 C", "NaN", None]
+            ),
             "precipitation_sum": rng.choice([0.0, 5.0, 5.1, NAN, None]),
             "windspeed_max": rng.choice([12.5, 30.0, NAN, None]),
             "last_updated_utc": rng.choice([utc("2024-03-10 23:59:59"), utc("2024-03-11 00:00"), None]),
@@ -148,7 +152,8 @@ def venue_reference():
 
 def stadium_pages():
     def page(cell, header="Capacity", classes="infobox"):
-        return f'<table class="{classes}"><tr><th>Capacity notes</th></tr><tr><th>{header}</th><td>{cell}</td></tr></table>'
+        rows = f"<tr><th>Capacity notes</th></tr><tr><th>{header}</th><td>{cell}</td></tr>"
+        return f'<table class="{classes}">{rows}</table>'
 
     rows = [
         ("plain", 200, page("1", classes="infobox-notice") + page("20,000<br>21,000", "Seating CAPACITY")),
@@ -167,7 +172,10 @@ def census_responses():
     whole = json.dumps([["NAME", "POP_2023"], *areas, areas[0], ["Short field"]])
     rows = [
         (200, whole),
-        (200, json.dumps([["POP_2023", "area_code", "NAME"], ["800000.5", "1", "Oldfield"], ["650000", "2", "Enfield"]])),
+        (
+            200,
+            json.dumps([["POP_2023", "area_code", "NAME"], ["800000.5", "1", "Oldfield"], ["650000", "2", "Enfield"]]),
+        ),
         (200, whole.replace("700000", "999999")[:-20]),
         (200, whole.replace("700000", "999999") + " trailing"),
         (200, whole.replace("POP_2023", "pop_2023")),

@@ -67,7 +67,9 @@ def best_tree(matrix, residuals, depth):
     """What one tree adds to each match, found by trying every cut of every feature."""
 
     def shifts(left):
-        return np.where(left, *((residuals[side] - residuals.mean()).sum() / (side.sum() + 1) for side in (left, ~left)))
+        return np.where(
+            left, *((residuals[side] - residuals.mean()).sum() / (side.sum() + 1) for side in (left, ~left))
+        )
 
     cuts = [values <= edge for values in matrix for edge in np.unique(values)[:-1]]
     if not depth or not cuts:
@@ -173,7 +175,9 @@ def test_contributions_are_the_shapley_values_over_all_feature_orders(data, trai
     features = range(len(model.features))
     for _, parts in explained.groupby("match_id"):
         match = parts.set_index("feature").loc[list(model.features)]
-        subsets = [frozenset(known) for size in range(len(features) + 1) for known in itertools.combinations(features, size)]
+        subsets = [
+            frozenset(known) for size in range(len(features) + 1) for known in itertools.combinations(features, size)
+        ]
         worth = {
             known: sum(expected_output(model, tree, train[0], match.feature_value.values, known) for tree in range(40))
             for known in subsets

@@ -66,9 +66,15 @@ def test_the_job_accounts_for_every_row_and_a_rerun_replaces_its_outputs(spark,
     cleaning.clean_matches(spark, odd_dir, output.root)
 
     outcomes = spark.createDataFrame(run_statement("screen_matches", odd_dir))
-    rejects = outcomes.where(F.col("outcome").isin(*screening.QUARANTINED)).selectExpr("row_id", "outcome AS removal_reason")
-    assert_same_rows(output.read_table(cleaning.QUARANTINE), read_table(spark, odd_dir, "matches_raw").join(rejects, "row_id"))
-    assert_same_rows(output.read_table(cleaning.CLEAN_MATCHES), run_statement("clean_matches", odd_dir))
+    rejects = outcomes.where(F.col("outcome").isin(*screening.QUARANTINED)).selectExpr(
+        "row_id", "outcome AS removal_reason"
+    )
+    assert_same_rows(
+        output.read_table(cleaning.QUARANTINE), read_table(spark, odd_dir, "matches_raw").join(rejects, "row_id")
+    )
+    clean = output.read_table(cleaning.CLEAN_MATCHES).select(*CLEAN_COLUMNS)
+    assert_same_rows(clean, run_statement("clean_matches", odd_dir))
+    assert all("/season=" in file for file in clean.inputFiles())
 
     features = output.read_table(cleaning.FEATURE_TABLE)
     assert_same_rows(features, run_statement("export_model_features", odd_dir))
@@ -95,7 +101,9 @@ def test_every_clean_column_is_described():
 
 
 def test_the_dictionary_follows_the_real_schema(spark):
-    described = dictionary.describe_columns(summary_frame(spark, [(None, None), (None, "a|b")], "month int, extra string"))
+    described = dictionary.describe_columns(
+        summary_frame(spark, [(None, None), (None, "a|b")], "month int, extra string")
+    )
     month, extra = described.collect()
     assert (month.position, month.data_type, month.example_value) == (1, "int", None)
     assert (extra.source, extra.example_value, extra.notes) == ("Unknown", "a|b", "Auto-generated column")

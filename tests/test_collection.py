@@ -39,7 +39,9 @@ def test_weather_windows_are_anchored_at_their_first_day(spark, tmp_path):
     day = {n: datetime.date(2024, 1, 1) + datetime.timedelta(n - 1) for n in (1, 10, 15, 20, 51, 60)}
     games = [feed_row(n, date_time_utc=f"{day[d]} 20:00:00 UTC") for n, d in enumerate([*day, 10])]
     club = {"team_abbreviation": "A", "team_name": "t0", "latitude": 1.0, "longitude": 2.0}
-    planned = collection.plan_weather_requests(spark, write_tables(tmp_path, game_feed=games, clubs=[club]), today=day[60])
+    planned = collection.plan_weather_requests(
+        spark, write_tables(tmp_path, game_feed=games, clubs=[club]), today=day[60]
+    )
     windows = [(day[1], day[10], 2), (day[15], day[20], 2), (day[51], day[51], 1)]
     assert sorted(planned.collect()) == [("1.000,2.000", *window) for window in windows]
 

@@ -12,7 +12,7 @@ from turnstile.plans import inputs, modeling, serving, streams, training
 from turnstile.serving import model_store
 from turnstile.sources.sinks import OutputFolder
 
-REQUEST_TABLES = ("forecast_requests", "clubs", "rivalries")
+REQUEST_TABLES = ("forecast_requests", "clubs", "rivalries", "matches_raw")
 
 
 @pytest.fixture(scope="module")
@@ -65,17 +65,21 @@ def test_importances_come_from_the_saved_model(spark, empty_dir, trained):
 
 
 def test_every_request_is_answered_once_or_rejected_with_a_reason(request_dir, answers):
-    columns = ["request_id", "status"]
-    assert_same_rows(answers.select(columns), run_statement("checked_requests", request_dir).select(columns))
+    terms = run_statement("request_terms", request_dir)
+    assert_same_rows(answers.select(terms.column_names), terms)
     rows = answers.to_pandas()
     assert set(rows.status) == {"ok", "missing_team", "same_team", "bad_input"}
-    assert rows[rows.status != "ok"].drop(columns=columns).isna().all(axis=None)
+    assert rows[rows.status != "ok"].drop(columns=["request_id", "status"]).isna().all(axis=None)
 
     valid = rows[rows.status == "ok"]
     assert valid.eval("0 <= lower_bound <= prediction <= upper_bound").all()
     assert valid.estimated_revenue.values == pytest.approx(valid.prediction * valid.ticket_price)
-    assert valid.capacity_pct.values == pytest.approx((100 * valid.prediction / valid.capacity).where(valid.capacity > 0, 0))
-    assert list(valid.fill_class) == ["high" if pct > 80 else "medium" if pct >= 60 else "low" for pct in valid.capacity_pct]
+    assert valid.capacity_pct.values == pytest.approx(
+        (100 * valid.prediction / valid.capacity).where(valid.capacity > 0, 0)
+    )
+    assert list(valid.fill_class) == [
+        "high" if pct > 80 else "medium" if pct >= 60 else "low" for pct in valid.capacity_pct
+    ]
 
 
 def test_streamed_answers_equal_those_of_the_batch_job(spark, request_dir, trained, answers, output):
@@ -87,7 +91,8 @@ def test_streamed_answers_equal_those_of_the_batch_job(spark, request_dir, train
 def test_without_a_band_both_bounds_equal_the_prediction(spark, medium_dir, trained, output):
     model_store.save_forecaster(replace(model_store.load_forecaster(trained), band=None), output)
     forecaster = model_store.load_forecaster(output)
-    row = forecaster.transform(spark.range(1).selectExpr(*(f"0 AS {name}" for name in forecaster.model.features))).first()
+    zeros = spark.range(1).selectExpr(*(f"0 AS {name}" for name in forecaster.model.features))
+    row = forecaster.transform(zeros).first()
     assert row.lower_bound == row.prediction == row.upper_bound
 
 

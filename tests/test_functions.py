@@ -24,7 +24,9 @@ def any_ansi_mode(spark, request):
 @pytest.mark.usefixtures("any_ansi_mode")
 class TestParsing:
     def test_plain_decimal(self, spark):
-        cases = {" -12.50 ": -12.5, "+7": 7.0} | dict.fromkeys(["1e3", "NaN", "1,000", "5.", ".5", "5d", "5\n", "", None])
+        cases = {" -12.50 ": -12.5, "+7": 7.0} | dict.fromkeys(
+            ["1e3", "NaN", "1,000", "5.", ".5", "5d", "5\n", "", None]
+        )
         assert evaluate(spark, parsing.plain_decimal, cases) == list(cases.values())
 
     def test_whole_number(self, spark):
@@ -44,12 +46,18 @@ class TestParsing:
 
 def test_report_rounding_ignores_summation_noise(spark):
     noisy_halves = [0.24999999999999997, 0.25, -0.25, 0.35000000000000003, 0.2499]
-    assert evaluate(spark, lambda x: rounding.round_half_away(x, 1), noisy_halves, "double") == [0.3, 0.3, -0.3, 0.4, 0.2]
-    assert evaluate(spark, lambda x: rounding.round_half_even(x, 1), noisy_halves, "double") == [0.2, 0.2, -0.2, 0.4, 0.2]
+    assert evaluate(spark, lambda x: rounding.round_half_away(x, 1), noisy_halves, "double") == [
+        0.3, 0.3, -0.3, 0.4, 0.2
+    ]
+    assert evaluate(spark, lambda x: rounding.round_half_even(x, 1), noisy_halves, "double") == [
+        0.2, 0.2, -0.2, 0.4, 0.2
+    ]
 
 
 def test_place_keys_agree_with_printf_on_apparent_halves(spark):
-    degrees = [sign * (whole + (10 * step + 5) / 10_000) for sign in (1, -1) for whole in (0, 41, 108) for step in range(300)]
+    degrees = [
+        sign * (whole + (10 * step + 5) / 10_000) for sign in (1, -1) for whole in (0, 41, 108) for step in range(300)
+    ]
     degrees += [0.0, -0.0004, 0.0625, 0.1875]
     assert evaluate(spark, lambda x: places.place_key(x, x), degrees, "double") == [f"{x:.3f},{x:.3f}" for x in degrees]
 
@@ -67,4 +75,6 @@ def test_the_local_day_observes_daylight_saving(spark):
 def test_a_kickoff_in_the_hour_that_the_session_zone_skips_is_kept(spark):
     kickoff = ["2024-03-10 02:30:00 UTC"]
     assert evaluate(spark, lambda text: times.to_the_minute(times.read_kickoff(text)), kickoff) == ["2024-03-10 02:30"]
-    assert evaluate(spark, lambda text: times.as_instant(times.read_kickoff(text)), kickoff) == [utc("2024-03-10 02:30")]
+    assert evaluate(spark, lambda text: times.as_instant(times.read_kickoff(text)), kickoff) == [
+        utc("2024-03-10 02:30")
+    ]

@@ -24,7 +24,9 @@ def events():
     """(key, day, id, group, value). Most rows share one key and one day, and the groups interleave."""
     rng = random.Random(1)
     keys, days, groups = ["hot"] * 8 + ["a", "b"], [5] * 6 + [1, 9], ["x"] * 10 + ["y"] * 5 + ["rare"]
-    return [(rng.choice(keys), rng.choice(days), n, rng.choice(groups), rng.choice([None, 1, 5, 20])) for n in range(600)]
+    return [
+        (rng.choice(keys), rng.choice(days), n, rng.choice(groups), rng.choice([None, 1, 5, 20])) for n in range(600)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +96,8 @@ def test_the_most_frequent_value_skips_nulls_and_takes_the_smallest_tie(spark):
 
 
 def test_the_newest_row_is_kept_whole_and_a_null_version_is_oldest(spark):
-    rows = summary_frame(spark, [("k", None, 9, "x"), ("k", 1, 1, "y"), ("k", 1, 2, None)], "k string, a int, b int, v string")
+    versions = [("k", None, 9, "x"), ("k", 1, 1, "y"), ("k", 1, 2, None)]
+    rows = summary_frame(spark, versions, "k string, a int, b int, v string")
     assert newest(rows, ["k"], ["a", "b"]).collect() == [("k", 1, 2, None)]
 
 
@@ -103,7 +106,9 @@ def test_substring_lookup_equals_comparing_every_pair(spark):
     texts = [("".join(rng.choices("ab é", k=rng.randint(0, 9))), value) for value in range(60)]
     pieces = {"".join(rng.choices("ab é", k=rng.randint(0, 5))) for _ in range(80)}
     fragments = summary_frame(spark, zip(pieces), "piece string")
-    lookup = max_by_substring(summary_frame(spark, texts, "text string, value int"), "text", "value", fragments, "piece")
+    lookup = max_by_substring(
+        summary_frame(spark, texts, "text string, value int"), "text", "value", fragments, "piece"
+    )
     expected = {piece: max((value for text, value in texts if piece in text), default=None) for piece in pieces}
     assert column_by(fragments.join(lookup, "piece", "left"), "piece", "value") == expected
 

@@ -19,7 +19,10 @@ MONTH_REPORT = "month int, games_played bigint, avg_attendance bigint, avg_utili
 def published(spark, odd_dir):
     output = OutputFolder(spark)
     extra_sql = {
-        "listed_hosts": "WITH hosts AS (SELECT DISTINCT home_team FROM matches) FROM hosts JOIN teams ON team_name = home_team",
+        "listed_hosts": """
+            WITH hosts AS (SELECT DISTINCT home_team FROM matches)
+            SELECT * FROM hosts JOIN teams ON team_name = home_team
+        """,
         "misspelled": "SELECT crowd FROM matches",
     }
     statuses = reports.run_named_reports(spark, odd_dir, output.root, extra_sql)
@@ -59,7 +62,9 @@ def test_reports_come_in_reading_order(spark, small_dir, plan, column, descendin
 
 
 def test_the_overview_is_the_same_from_saved_reports(spark, odd_dir, published):
-    assert_same_rows(reports.league_overview(spark, odd_dir, published[0].root), run_statement("league_overview", odd_dir))
+    assert_same_rows(
+        reports.league_overview(spark, odd_dir, published[0].root), run_statement("league_overview", odd_dir)
+    )
 
 
 def test_the_overview_uses_a_saved_report_and_recomputes_a_corrupt_one(spark, odd_dir, output):

@@ -54,7 +54,9 @@ def accuracy(actual, predicted):
 def test_redundant_features_are_those_that_comparing_whole_columns_finds(spark, data_dir, local):
     train = local[local.split == "train"]
     values = filled(train, train, CANDIDATE_FEATURES)
-    status = pd.Series("kept", values.columns).mask(values.T.duplicated(), "duplicate").mask(values.nunique() < 2, "constant")
+    status = pd.Series("kept", values.columns).mask(values.T.duplicated(), "duplicate").mask(
+        values.nunique() < 2, "constant"
+    )
     for prefix in ("conf_", "tier_", "stage_"):
         group = values.loc[:, values.columns.str.startswith(prefix) & (status != "constant")]
         levels = group.loc[:, status == "kept"]
@@ -112,7 +114,9 @@ def test_nothing_known_only_after_the_match_is_a_candidate(table):
     assert not {"attendance", "attendance_pct", "estimated_revenue", "goal_diff"} & set(CANDIDATE_FEATURES)
 
 
-@pytest.mark.parametrize(("flags", "expected", "was_repaired"), [([0, 0, 0], [1, 0, 0], True), ([0, 1, 0], [0, 1, 0], False)])
+@pytest.mark.parametrize(
+    ("flags", "expected", "was_repaired"), [([0, 0, 0], [1, 0, 0], True), ([0, 1, 0], [0, 1, 0], False)]
+)
 def test_the_playoff_flag_is_rebuilt_only_if_it_is_never_set(spark, flags, expected, was_repaired):
     matches = summary_frame(spark, zip("abc", flags), "match_id string, is_playoff int")
     vendor = summary_frame(spark, [("a", True), ("b", None)], "match_id string, knockout_game boolean")

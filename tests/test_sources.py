@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -14,17 +15,20 @@ from turnstile.plans.collection import ingest_match_csv
 from turnstile.sources import files, keyed_table
 from turnstile.sources.feed_files import read_feed_files
 from turnstile.sources.keyed_table import KeyedTable
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialize, materialized
 
 SCHEMA = "key string, version int, value string"
 
 
 def test_names_survive_a_round_trip_through_csv(spark, output):
-    names = ['Oak, "Old"', " padded ", "two\nlines", "two\r\nlines", "lone\rreturn", "back\\slash\\", "Cédre", "#1", '"']
+    names = [
+        'Oak, "Old"', " padded ", "two\nlines", "two\r\nlines", "lone\rreturn", "back\\slash\\", "Cédre", "#1", '"'
+    ]
     rows = [raw_match(n, home_team=name, stadium_name=name) for n, name in enumerate(names)]
     output.write_csv("raw", frame(spark, "matches_raw", rows))
     typed = ingest_match_csv(spark, output.path("raw"), output.root)
-    assert column_by(typed, "row_id", "home_team") == column_by(typed, "row_id", "stadium_name") == dict(enumerate(names))
+    for column in ("home_team", "stadium_name"):
+        assert column_by(typed, "row_id", column) == dict(enumerate(names))
 
 
 def test_unreadable_csv_values_become_null_and_are_counted(spark, output):
@@ -47,7 +51,9 @@ def test_feed_files_of_both_layouts_read_into_one_schema(spark, tmp_path, caplog
         {"feed_seq": 4, "game_id": "g4", "knockout_game": True, "attendance": 900},
     ]
     (tmp_path / "current.json").write_text(json.dumps(current, indent=2))
-    (tmp_path / "old-a.json").write_text(json.dumps([{"feed_seq": 10, "date": "c", "matchweek": None, "attendance": 5}]))
+    (tmp_path / "old-a.json").write_text(
+        json.dumps([{"feed_seq": 10, "date": "c", "matchweek": None, "attendance": 5}])
+    )
     (tmp_path / "old-b.json").write_text(json.dumps([{"feed_seq": 2, "date": "b", "matchweek": 7, "attendance": None}]))
     assert sorted(read_feed_files(spark, str(tmp_path)).collect()) == [
         (1, "current", "g1", "a", 3, 2, None, None, 0),
@@ -60,12 +66,24 @@ def test_feed_files_of_both_layouts_read_into_one_schema(spark, tmp_path, caplog
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).split(":")[-1] in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.split(":")[-1] in file
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
+def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uuid, "uuid4", lambda: uuid.UUID(int=0))
+    files.TemporaryFolder(spark, str(tmp_path), "twice")
     with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+        files.TemporaryFolder(spark, str(tmp_path), "twice")
+
+
+def test_a_table_for_one_block_is_removed_after_it_and_others_stay(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with materialized(lasting.coalesce(1), "numbers") as passing:
+        [file] = passing.inputFiles()
+        assert passing.count() == 3
+    assert not files.exists(spark, file)
+    assert lasting.count() == 3
 
 
 def test_a_half_written_output_is_not_read(output):

@@ -34,7 +34,9 @@ def describe(matches: DataFrame) -> DataFrame:
         F.max(value).alias("max_attendance"),
     )
     described = side_by_side(moments, quantiles(counts, QUARTILES))
-    return described.select("matches", "avg_attendance", "std_attendance", "min_attendance", *QUARTILES, "max_attendance")
+    return described.select(
+        "matches", "avg_attendance", "std_attendance", "min_attendance", *QUARTILES, "max_attendance"
+    )
 
 
 def crowd_histogram(matches: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -69,9 +69,9 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
         .transform(weather.fill, climate)
         .transform(features.with_alternate_venue)
         .transform(history.add, visits, history.AWAY_DRAW, source=hosted)
-        .transform(history.add, away, history.AWAY_QUALITY)
-        .transform(away.join, encoding.visitor_codes(hosts))
+        .transform(visits.join, encoding.visitor_codes(hosts))
         .fillna({"away_team_enc": encoding.NEVER_HOSTED})
+        .transform(history.add, away, history.AWAY_QUALITY)
         .transform(features.with_rivalry, rivalries)
         .transform(features.with_season_progress, features.season_starts(matches))
         .transform(features.with_calendar)

@@ -74,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="PLAN", required=True)
     for name, plan in runnable_plans().items():
         description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(plan=plan)
         command.add_argument("input_dir", help="folder of the input tables")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")

@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, pairwise
@@ -31,14 +32,15 @@ from pyspark.sql import functions as F
 
 from turnstile.cleaning.clean_table import LABEL
 from turnstile.functions.vectors import to_matrix, vector
-from turnstile.modeling.histograms import Splits, Step, TreePlan, best_splits, by_model, pack_bins, subtract_trees
+from turnstile.modeling import histograms
+from turnstile.modeling.histograms import MAX_BINS, Bundles, Splits, Step, TreePlan, pack_bins
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.trees import TreeEnsemble, level_nodes
 from turnstile.session import concurrently
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialized
 
-MAX_BINS = 64
 NO_SPLIT = np.iinfo(np.uint8).max
+HASHES = np.iinfo(np.int64)
 MIN_GAIN = 1e-6
 EDGE_ACCURACY = 1000
 
@@ -103,15 +105,19 @@ def fit_ensembles(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit])
 def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel], cores: int) -> None:
     sizes = {number: model.subset.rows for number, model in models.items()}
     tasks = _task_count(sum(sizes.values()), cores)
-    examples = materialize(_model_by_model(_binned_examples(rows, features, models), sizes, tasks), "examples")
-    while models:
-        steps = {number: model.next_step() for number, model in models.items()}
-        for splits in best_splits(examples, steps, tasks):
-            models[splits.model].deepen(splits)
-        models = {number: model for number, model in models.items() if not model.is_done}
-        if any(model.pending_trees >= TREES_PER_REWRITE for model in models.values()):
-            finished = {number: model.take_finished() for number, model in models.items()}
-            examples = materialize(subtract_trees(examples, finished), "examples")
+    examples = _model_by_model(_binned_examples(rows, features, models), sizes, tasks)
+    with ExitStack() as stored:
+        examples = stored.enter_context(materialized(examples, "examples"))
+        while models:
+            steps = {number: model.next_step() for number, model in models.items()}
+            for splits in histograms.best_splits(examples, steps, tasks):
+                models[splits.model].deepen(splits)
+            models = {number: model for number, model in models.items() if not model.is_done}
+            if any(model.is_due_for_rewrite for model in models.values()):
+                finished = {number: model.take_finished() for number, model in models.items()}
+                rewritten = materialized(histograms.subtract_trees(examples, finished), "examples")
+                with stored.pop_all():
+                    examples = stored.enter_context(rewritten)
 
 
 def _task_count(examples: int, cores: int) -> int:
@@ -128,7 +134,7 @@ def _once_per_condition(rows: DataFrame, conditions: Mapping[int, str], name: st
 def _describe_subsets(rows: DataFrame, features: Sequence[str], conditions: Iterable[str]) -> dict[str, _Subset]:
     """Each subset gets its own bin edges, so that a fold learns nothing from the matches after it."""
     numbered = dict(enumerate(sorted(conditions)))
-    levels = ", ".join(f"{index / MAX_BINS}D" for index in range(MAX_BINS + 1))
+    levels = ", ".join(f"{level}D" for level in np.linspace(0, 1, MAX_BINS))
     quantiles = ", ".join(f"percentile_approx(double({name}), array({levels}), {EDGE_ACCURACY})" for name in features)
     grouped = _once_per_condition(rows, numbered, "subset").groupBy("subset")
     described = grouped.agg(F.count("*"), F.avg(LABEL), F.expr(f"array({quantiles})").alias("quantiles")).collect()
@@ -150,10 +156,14 @@ def _binned_examples(rows: DataFrame, features: Sequence[str], models: Mapping[i
                     bins = pack_bins(np.array(list(map(np.searchsorted, subset.edges, to_matrix(members["values"])))))
                     shared = {"row_hash": members["row_hash"], "residual": members[LABEL].to_numpy() - subset.mean}
                     for number in users[where]:
-                        yield pa.record_batch({"model": np.full(len(members), number, np.int32), **shared, "bins": bins})
+                        yield pa.record_batch(
+                            {"model": np.full(len(members), number, np.int32), **shared, "bins": bins}
+                        )
 
     memberships = [F.expr(where).alias(f"in_subset{index}") for index, where in enumerate(subsets)]
-    matches = rows.select(F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values"), *memberships)
+    matches = rows.select(
+        F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values"), *memberships
+    )
     return matches.mapInArrow(to_bins, EXAMPLE_SCHEMA)
 
 
@@ -168,19 +178,25 @@ def _model_by_model(examples: DataFrame, sizes: Mapping[int, int], tasks: int) -
 def _plan_trees(fit: Fit, features: Sequence[str], subset: _Subset) -> list[TreePlan]:
     """Draw each tree's features and row sample, and its turn at each feature among the trees that start with it."""
     usable = [index for index, name in enumerate(features) if name not in fit.without]
-    bins = np.array([len(edges) + 1 for edges in subset.edges])
+    bundles = Bundles([len(edges) + 1 for edges in subset.edges])
     random, together, plans = np.random.default_rng(fit.settings.seed), fit.settings.trees_per_pass, []
     for tree in range(fit.settings.n_trees if usable else 0):
         if tree % together == 0:
             turns = random.permuted(np.tile(np.arange(together), (len(features), 1)), axis=1)
         chosen = np.sort(random.permutation(usable)[: max(1, int(fit.settings.column_share * len(usable)))])
-        odd_number = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
         # One use of a split takes the learning rate off its effect, and gains go with the effect's square.
         appeal = (1 - fit.settings.learning_rate) ** (2 * turns[chosen, tree % together])
-        plans.append(TreePlan(chosen, bins[chosen], appeal, subset.rows, odd_number))
+        plans.append(TreePlan(chosen, appeal, bundles, subset.rows, _hash_ranges(fit.settings.row_share, random)))
     return plans
 
 
+def _hash_ranges(share: float, random: np.random.Generator) -> list[tuple[int, int]]:
+    """A share of all hashes, from a random start. It comes in two ranges if it wraps around."""
+    low = int(random.integers(HASHES.min, HASHES.max))
+    high = low + int(share * 2**HASHES.bits) - 1
+    return [(low, high)] if high <= HASHES.max else [(low, HASHES.max), (HASHES.min, high - 2**HASHES.bits)]
+
+
 class _GrowingModel:
     """A model in the making. Until `result`, its thresholds are bin numbers."""
 
@@ -200,8 +216,9 @@ class _GrowingModel:
         return self._finished == len(self._levels)
 
     @property
-    def pending_trees(self) -> int:
-        return self._finished - self._subtracted
+    def is_due_for_rewrite(self) -> bool:
+        """Once the last trees have started, too few passes remain for a rewrite to pay."""
+        return self._finished - self._subtracted >= TREES_PER_REWRITE and self._levels[-1] == 0
 
     @property
     def _finished(self) -> int:
@@ -216,7 +233,6 @@ class _GrowingModel:
             recent=self._trees.trees(self._subtracted, stop),
             levels={tree: int(self._levels[tree]) for tree in range(self._subtracted, stop)},
             growing={tree: self._plans[tree] for tree in range(self._finished, stop)},
-            row_share=self.fit.settings.row_share,
         )
 
     def deepen(self, splits: Splits) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnstile.modeling.trees import TreeEnsemble, level_nodes
 
+MAX_BINS = 64
 # Leaf values shrink as if each leaf held this many extra matches with a residual of zero.
 LEAF_PRIOR = 1.0
 # With more tasks than this, their histograms are added up in two steps instead of one.
@@ -39,14 +40,48 @@ SUMMARY = pa.schema(
 )
 
 
+class Bundles:
+    """Features with few bins share one histogram over their joint values, so that one scatter-add serves them all."""
+
+    def __init__(self, bins: Sequence[int]) -> None:
+        self.bins = np.array(bins, int)
+        self.of_feature, self._strides, self._sizes = np.zeros_like(self.bins), np.ones_like(self.bins), [1] * len(bins)
+        for feature in np.argsort(-self.bins):
+            bundle = next(index for index, size in enumerate(self._sizes) if size * bins[feature] <= MAX_BINS)
+            self.of_feature[feature], self._strides[feature] = bundle, self._sizes[bundle]
+            self._sizes[bundle] *= bins[feature]
+
+    def cells(self, bins: np.ndarray) -> np.ndarray:
+        """Each match's cell in each bundle, from its bin in each feature."""
+        cells = np.zeros((self.of_feature.max() + 1, bins.shape[1]), np.intp)
+        for bundle, stride, values in zip(self.of_feature, self._strides, bins):
+            cells[bundle] += values * stride
+        return cells
+
+    def by_bin(self, histograms: Mapping[int, np.ndarray], feature: int) -> np.ndarray:
+        """One feature's histogram per node, from those of the bundles."""
+        bundle, bins = self.of_feature[feature], self.bins[feature]
+        joint = histograms[bundle].reshape(-1, MAX_BINS)[:, : self._sizes[bundle]]
+        if bins == self._sizes[bundle]:
+            return joint
+        return np.einsum("nobi->nb", joint.reshape(len(joint), -1, bins, self._strides[feature]))
+
+
 class TreePlan(NamedTuple):
-    """A growing tree's features with their bin counts and appeal, its model's rows, and its row sample's seed."""
+    """A growing tree: its features and how it weighs their gains, its model's rows, and its sample of them.
+
+    The sample is the matches whose hashed id lies in one of the `hash_ranges`, so a retried task agrees on it.
+    """
 
     features: np.ndarray
-    bins: np.ndarray
     appeal: np.ndarray
+    bundles: Bundles
     rows: int
-    salt: np.uint64
+    hash_ranges: Sequence[tuple[int, int]]
+
+    def sample(self, hashes: np.ndarray) -> list[slice]:
+        """Where the sample lies among ascending hashes."""
+        return [slice(hashes.searchsorted(low), hashes.searchsorted(high, "right")) for low, high in self.hash_ranges]
 
 
 class Splits(NamedTuple):
@@ -73,11 +108,6 @@ class Step:
     recent: TreeEnsemble
     levels: dict[int, int]
     growing: dict[int, TreePlan]
-    row_share: float
-
-    def sees(self, tree: int, row_hashes: np.ndarray) -> np.ndarray:
-        """Which matches a tree learns from. This depends on their ids alone, so a retried task agrees."""
-        return row_hashes * self.growing[tree].salt <= np.uint64(int(self.row_share * 2**64) - 1)
 
 
 def best_splits(examples: DataFrame, steps: Mapping[int, Step], tasks: int) -> list[Splits]:
@@ -89,14 +119,16 @@ def best_splits(examples: DataFrame, steps: Mapping[int, Step], tasks: int) -> l
         relayed = summaries.withColumn("relay", F.floor(F.spark_partition_id() / math.isqrt(tasks)))
         summaries = relayed.repartition("model", "tree", "relay").mapInArrow(add_up, schema)
     decided = summaries.repartition("model", "tree").mapInArrow(add_up, schema).collect()
-    return [Splits(row.model, row.tree, row.squared_error, *np.frombuffer(row.splits).reshape(5, -1)) for row in decided]
+    return [
+        Splits(row.model, row.tree, row.squared_error, *np.frombuffer(row.splits).reshape(5, -1)) for row in decided
+    ]
 
 
 def subtract_trees(examples: DataFrame, finished: Mapping[int, TreeEnsemble]) -> DataFrame:
     """The examples of the given models, with finished trees taken off their residuals."""
 
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for model, batch in by_model(batches):
+        for model, batch in _by_model(batches):
             residuals = batch["residual"].to_numpy() - finished[model].tree_total(_bins(batch))
             yield batch.set_column(batch.schema.get_field_index("residual"), "residual", pa.array(residuals))
 
@@ -110,7 +142,7 @@ def pack_bins(bins: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), length, [None, packed]).cast(pa.binary())
 
 
-def by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut batches into runs of rows that belong to one model."""
     for batch in batches:
         models = batch["model"].to_numpy()
@@ -132,29 +164,30 @@ def _bins(batch: pa.RecordBatch) -> np.ndarray:
 def _sum_residuals(steps: Mapping[int, Step], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a partition of any size to one summary per growing tree."""
     histograms, squared_errors, rows = {}, defaultdict(float), Counter()
-    for model, batch in by_model(batches):
-        step, bins = steps[model], _bins(batch)
-        offsets, row_hashes = bins.astype(np.intp), batch["row_hash"].to_numpy().view(np.uint64)
-        residuals = batch["residual"].to_numpy().copy()
-        rows[model] += len(residuals)
+    for model, batch in _by_model(batches):
+        step, batch = steps[model], batch.sort_by("row_hash")
+        bins, hashes, amounts = _bins(batch), batch["row_hash"].to_numpy(), batch["residual"].to_numpy() + 1j
+        cells, residuals = next(iter(step.growing.values())).bundles.cells(bins), amounts.real
+        rows[model] += len(batch)
         for index, (tree, level) in enumerate(step.levels.items()):
             nodes = step.recent.route(bins, index, level)
             if plan := step.growing.get(tree):
-                width = int(plan.bins.max())
                 if (model, tree) not in histograms:
-                    histograms[model, tree] = np.zeros((len(plan.features), 2**level * width), complex)
-                amounts, node_starts = (residuals + 1j) * step.sees(tree, row_hashes), nodes * width
-                for feature, cells in zip(plan.features, histograms[model, tree]):
-                    np.add.at(cells, node_starts + offsets[feature], amounts)
+                    in_use = set(plan.bundles.of_feature[plan.features])
+                    histograms[model, tree] = {bundle: np.zeros(2**level * MAX_BINS, complex) for bundle in in_use}
+                for part in plan.sample(hashes):
+                    node_starts = nodes[part] * MAX_BINS
+                    for bundle, histogram in histograms[model, tree].items():
+                        np.add.at(histogram, node_starts + cells[bundle, part], amounts[part])
                 squared_errors[model, tree] += residuals @ residuals
             residuals -= step.recent.value[index, level_nodes(level)].take(nodes)
 
     for model, count in rows.items():
         summaries = []
         for tree, plan in steps[model].growing.items():
-            in_use = np.arange(plan.bins.max()) < plan.bins[:, None]
-            cells = histograms.pop((model, tree)).reshape(len(plan.bins), -1, in_use.shape[1]).swapaxes(0, 1)[:, in_use]
-            summaries.append(_summary(model, tree, count, squared_errors[model, tree], cells, plan))
+            by_bundle = histograms.pop((model, tree))
+            by_bin = np.concatenate([plan.bundles.by_bin(by_bundle, feature) for feature in plan.features], axis=1)
+            summaries.append(_summary(model, tree, count, squared_errors[model, tree], by_bin, plan))
         yield pa.RecordBatch.from_pylist(summaries, SUMMARY)
 
 
@@ -180,9 +213,10 @@ def _summary(model: int, tree: int, rows: int, squared_error: float, cells: np.n
 
 def _split_leaves(cells: np.ndarray, plan: TreePlan) -> np.ndarray:
     """The arrays of `Splits`: per leaf, the cut that most reduces the squared error."""
-    owner = np.repeat(np.arange(len(plan.bins)), plan.bins)
+    bins = plan.bundles.bins[plan.features]
+    owner = np.repeat(np.arange(len(bins)), bins)
     cells = cells.reshape(-1, len(owner))
-    leaf = cells[:, : plan.bins[0]].sum(axis=1, keepdims=True)
+    leaf = cells[:, : bins[0]].sum(axis=1, keepdims=True)
     # Each feature's bins add up to the whole leaf, so one running sum serves all features.
     left_rows = cells.imag.cumsum(axis=1) - owner * leaf.imag
     right_rows = leaf.imag - left_rows
@@ -192,5 +226,5 @@ def _split_leaves(cells: np.ndarray, plan: TreePlan) -> np.ndarray:
     gain = excess * (left_shift - right_shift)
     # Cuts that separate the same matches differ only by summation noise; single precision makes them tie.
     cut = (gain * plan.appeal[owner]).astype(np.float32).argmax(axis=1)
-    best, first_cut = (np.arange(len(cells)), cut), plan.bins.cumsum() - plan.bins
-    return np.stack([plan.features[owner[cut]], cut - first_cut[owner[cut]], gain[best], left_shift[best], right_shift[best]])
+    best, cut_bin = (np.arange(len(cells)), cut), cut - (bins.cumsum() - bins)[owner[cut]]
+    return np.stack([plan.features[owner[cut]], cut_bin, gain[best], left_shift[best], right_shift[best]])

@@ -77,11 +77,11 @@ class TreeEnsemble:
         """
         inner = 2**levels - 1
         goes_right = matrix[self.split_feature[tree, :inner]] > self.threshold[tree, :inner, None]
-        reached = np.zeros((2**levels, 1), np.uint8)
+        reached = np.arange(2**levels, dtype=np.uint8)[:, None]
         for level in reversed(range(levels)):
-            left, right = reached[0::2], reached[1::2] + np.uint8(2 ** (levels - level - 1))
+            left, right = reached[0::2], reached[1::2]
             reached = left + goes_right[level_nodes(level)].view(np.uint8) * (right - left)
-        return np.broadcast_to(reached[0], matrix.shape[1]).astype(np.intp)
+        return np.full(matrix.shape[1], reached[0], np.intp)
 
     def tree_total(self, matrix: np.ndarray) -> np.ndarray:
         """What the trees add to `base` for each match."""

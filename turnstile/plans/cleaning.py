@@ -37,7 +37,7 @@ def write_clean_outputs(raw: DataFrame, rivalries: DataFrame, output: OutputFold
     validate(clean)
     written, *_ = concurrently(
         output.spark,
-        lambda: output.write_table(CLEAN_MATCHES, clean),
+        lambda: output.write_table(CLEAN_MATCHES, clean, partition_by="season"),
         lambda: output.write_table(FEATURE_TABLE, feature_table(clean)),
         lambda: _write_quarantine(screened, output),
         lambda: _write_dictionary(clean, output),

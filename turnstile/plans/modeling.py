@@ -108,7 +108,9 @@ def boosted_forecast(spark: SparkSession, data_dir: str, settings: BoostingSetti
     return forecasts.drop("is_alternate_venue")
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """An 80% band for every match of the test season, and whether the crowd fell inside it."""
     data = _prepared(spark, data_dir)
     [forecaster] = intervals.fit_forecasters(data, [IS_TRAIN], settings)
@@ -174,7 +176,9 @@ def error_by_segment(spark: SparkSession, data_dir: str, settings: BoostingSetti
     return evaluation.errors_by_venue_kind(_held_out_forecasts(_prepared(spark, data_dir), settings))
 
 
-def away_feature_ablation(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def away_feature_ablation(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """What knowing the visitor is worth: the boosted model with and without the away-team features."""
     return attribution.ablate_away_team(_prepared(spark, data_dir), settings)
 

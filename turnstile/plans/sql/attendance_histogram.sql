@@ -8,5 +8,6 @@ WITH bounds AS (
 SELECT bin_index, low + span * bin_index / 60 AS lower_edge, low + span * (bin_index + 1) / 60 AS upper_edge,
     count(attendance) AS matches
 FROM bins LEFT JOIN kept_matches
-    ON (attendance - low) * 60 >= span * bin_index AND ((attendance - low) * 60 < span * (bin_index + 1) OR bin_index = 59)
+    ON (attendance - low) * 60 >= span * bin_index
+        AND ((attendance - low) * 60 < span * (bin_index + 1) OR bin_index = 59)
 GROUP BY ALL

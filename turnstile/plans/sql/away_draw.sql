@@ -4,7 +4,8 @@ WITH hosted AS (
     ) AS host_prior_avg
     FROM kept_matches
 ), rated AS (
-    SELECT *, CASE WHEN host_prior_avg IS NOT NULL THEN least(attendance / host_prior_avg, 4) END AS crowd_ratio FROM hosted
+    SELECT *, CASE WHEN host_prior_avg IS NOT NULL THEN least(attendance / host_prior_avg, 4) END AS crowd_ratio
+    FROM hosted
 )
 SELECT match_id, host_prior_avg, crowd_ratio,
     CASE WHEN count(crowd_ratio) OVER last_ten >= 3 THEN round_even(avg(crowd_ratio) OVER last_ten * 10000, 0) / 10000

@@ -1,5 +1,7 @@
-SELECT count(*) AS total_rows, min(year(match_date))::INTEGER AS first_year, max(year(match_date))::INTEGER AS last_year,
-    count(attendance) AS with_attendance, count(venue_name) AS venue_matched, count(DISTINCT venue_name) AS distinct_venues,
+SELECT count(*) AS total_rows, min(year(match_date))::INTEGER AS first_year,
+    max(year(match_date))::INTEGER AS last_year,
+    count(attendance) AS with_attendance, count(venue_name) AS venue_matched,
+        count(DISTINCT venue_name) AS distinct_venues,
     (SELECT count(*) FROM feed_deliveries WHERE stadium_id IS NULL) AS without_stadium_id,
     count(*) FILTER (weather_source = 'open_meteo') AS with_weather,
     count(*) FILTER (weather_source = 'missing') AS without_weather,

@@ -9,7 +9,8 @@ WITH named AS (
 )
 SELECT feed_seq, game_id AS match_id,
     coalesce(
-        CASE WHEN regexp_full_match(season_name, ' *[+-]?[0-9]+(\.0+)? *') THEN TRY_CAST(trim(season_name) AS INTEGER) END,
+        CASE WHEN regexp_full_match(season_name, ' *[+-]?[0-9]+(\.0+)? *')
+            THEN TRY_CAST(trim(season_name) AS INTEGER) END,
         year(match_date)::INTEGER
     ) AS season,
     match_date, strftime(kickoff, '%Y-%m-%d %H:%M') AS kickoff_utc, home_team, away_team, home_score AS home_goals,

@@ -3,7 +3,8 @@ SELECT count(*) AS matches, min(season) AS first_season, max(season) AS last_sea
     (SELECT season FROM season_peak_and_recovery WHERE is_peak) AS peak_season,
     (SELECT home_team FROM team_profile ORDER BY avg_attendance DESC, home_team LIMIT 1) AS top_team,
     (SELECT home_team FROM team_profile ORDER BY avg_attendance, home_team LIMIT 1) AS bottom_team,
-    (SELECT home_team FROM team_profile WHERE is_active ORDER BY avg_attendance, home_team LIMIT 1) AS bottom_active_team,
+    (SELECT home_team FROM team_profile WHERE is_active ORDER BY avg_attendance, home_team LIMIT 1)
+        AS bottom_active_team,
     (SELECT max(as_home) - min(as_home) FROM home_vs_away_draw) AS home_spread,
     (SELECT max(as_away) - min(as_away) FROM home_vs_away_draw) AS away_spread,
     (SELECT team FROM home_vs_away_draw ORDER BY as_away DESC, team LIMIT 1) AS best_road_team,

@@ -6,7 +6,8 @@ WITH pages AS (
     QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY page_title)
 ), cells AS (
     SELECT *, regexp_extract(list_filter(
-        string_split(infobox, '<tr'), lambda line: regexp_matches(line, '(?is)<th.*capacity.*</th>') AND line LIKE '%<td%'
+        string_split(infobox, '<tr'), lambda line: regexp_matches(line, '(?is)<th.*capacity.*</th>')
+            AND line LIKE '%<td%'
     )[1], '(?s)<td[^>]*>(.*?)</td>', 1) AS cell
     FROM pages
 ), numbers AS (

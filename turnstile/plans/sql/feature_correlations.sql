@@ -4,6 +4,7 @@ WITH correlations AS (
     GROUP BY feature, position
     HAVING count(DISTINCT amount) > 1 AND count(DISTINCT attendance) > 1
 )
-SELECT feature, (row_number() OVER (ORDER BY round(abs(correlation), 11) DESC, listed))::INTEGER AS position, correlation
+SELECT feature, (row_number() OVER (ORDER BY round(abs(correlation), 11) DESC, listed))::INTEGER AS position,
+    correlation
 FROM correlations
 QUALIFY position <= 15

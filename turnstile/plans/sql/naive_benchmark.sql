@@ -4,7 +4,8 @@ WITH labelled AS (
     SELECT attendance, host_mean,
         attendance - coalesce(host_mean, (SELECT avg(attendance) FROM labelled WHERE split = 'train')) AS miss
     FROM labelled
-    LEFT JOIN (SELECT home_team, avg(attendance) AS host_mean FROM labelled WHERE split = 'train' GROUP BY ALL) USING (home_team)
+    LEFT JOIN (SELECT home_team, avg(attendance) AS host_mean FROM labelled WHERE split = 'train' GROUP BY ALL)
+        USING (home_team)
     WHERE split = 'test'
 )
 SELECT (SELECT max(test_season) FROM time_split) AS test_season,

@@ -8,7 +8,8 @@ WITH answers AS (
         TRY_CAST(unnest(daily ->> '$.wind_speed_10m_max[*]') AS DOUBLE) AS wind
     FROM answers
 )
-SELECT weather_key, temperature_max, coalesce(rain, 0) AS precipitation_sum, coalesce(wind, 0) AS windspeed_max, response_id
+SELECT weather_key, temperature_max, coalesce(rain, 0) AS precipitation_sum, coalesce(wind, 0) AS windspeed_max,
+    response_id
 FROM readings
 WHERE weather_key IS NOT NULL AND temperature_max IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY weather_key ORDER BY response_id DESC, position DESC) = 1

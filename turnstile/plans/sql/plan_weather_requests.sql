@@ -5,7 +5,8 @@ WITH RECURSIVE needed AS (
 ), starts AS (
     SELECT place, min(match_date) AS start_date FROM needed GROUP BY place
     UNION ALL
-    SELECT place, min(match_date) FROM starts JOIN needed USING (place) WHERE match_date >= start_date + 14 GROUP BY place
+    SELECT place, min(match_date) FROM starts JOIN needed USING (place) WHERE match_date >= start_date + 14
+    GROUP BY place
 )
 SELECT place, start_date, max(match_date) AS end_date, count(*)::INTEGER AS needed_days
 FROM starts JOIN needed USING (place)

@@ -1,5 +1,6 @@
 WITH hosts AS (
-    SELECT home_team, count(*) FILTER (is_rivalry = 1) AS rivals, sum(attendance) FILTER (is_rivalry = 1) AS rival_crowd,
+    SELECT home_team, count(*) FILTER (is_rivalry = 1) AS rivals,
+        sum(attendance) FILTER (is_rivalry = 1) AS rival_crowd,
         count(*) FILTER (is_rivalry = 0) AS rest, sum(attendance) FILTER (is_rivalry = 0) AS rest_crowd
     FROM clean_matches
     WHERE is_playoff = 0

@@ -2,7 +2,8 @@
 WITH numbers AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(season, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN trim(season)::DOUBLE END AS season,
-        CASE WHEN regexp_full_match(attendance, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN trim(attendance)::DOUBLE END AS attendance,
+        CASE WHEN regexp_full_match(attendance, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+            THEN trim(attendance)::DOUBLE END AS attendance,
         CASE WHEN regexp_full_match(temperature_max, ' *[+-]?[0-9]+(\.[0-9]+)? *')
             THEN trim(temperature_max)::DOUBLE END AS temperature_max,
         CASE WHEN regexp_full_match(match_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND match_date >= '0001'

@@ -4,7 +4,8 @@ WITH regular AS (
     WHERE is_playoff = 0
 )
 SELECT 'temperature' AS factor,
-    CASE WHEN degrees < 40 THEN '<40°F' WHEN degrees >= 90 THEN '90°F+' ELSE floor(degrees / 10)::INTEGER || '0s' END AS band,
+    CASE WHEN degrees < 40 THEN '<40°F' WHEN degrees >= 90
+        THEN '90°F+' ELSE floor(degrees / 10)::INTEGER || '0s' END AS band,
     count(*) AS matches, 100 * avg(rel_attendance) AS effect_pct
 FROM regular
 WHERE degrees >= -60 AND degrees < 160

@@ -10,6 +10,7 @@ WITH slices(condition_type, condition_value) AS (
     FROM clean_matches
     WHERE is_playoff = 0
 )
-SELECT condition_type, condition_value, count(attendance) AS sample_count, round(avg(attendance))::BIGINT AS avg_attendance
+SELECT condition_type, condition_value, count(attendance) AS sample_count,
+    round(avg(attendance))::BIGINT AS avg_attendance
 FROM slices LEFT JOIN members USING (condition_value)
 GROUP BY ALL

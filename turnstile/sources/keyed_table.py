@@ -53,6 +53,8 @@ class KeyedTable:
         rows = self._scan(folders)
         if matching is None or not folders:
             current = self._winners(rows) if len(folders) > 1 else rows
+        elif len(folders) == 1:
+            current = _only(rows, matching)
         elif set(matching.columns) <= set(self.key):
             current = self._winners(_only(rows, matching))
         else:

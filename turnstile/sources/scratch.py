@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-"))
     return context.getCheckpointDir()
@@ -23,9 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder under `spark.checkpoint.dir`. It is removed when the application ends."""
-    path = f"{_shared_folder(spark)}/turnstile-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -34,7 +33,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives lost executors, later readers fetch only the columns they
     use, and Spark plans their joins from its real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, so that a loop does not pile up tables."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, _shared_folder(spark), f"turnstile-{label}")
+
+
+def _store(rows: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

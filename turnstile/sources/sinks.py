@@ -36,10 +36,10 @@ class OutputFolder:
         """The location of a named output."""
         return f"{self.root}/{name}"
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return a scan of what was written."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.read_table(name, rows.schema)
+    def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a Parquet table, with a folder per value of `partition_by`, and return a scan of what was written."""
+        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partition_by)
+        return self.read_table(name, rows.schema).selectExpr(*rows.columns)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a Parquet table, refusing one whose writer did not finish."""

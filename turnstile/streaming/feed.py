@@ -9,7 +9,7 @@ from turnstile.cleaning.screening import MIN_PLAUSIBLE_ATTENDANCE
 from turnstile.collection.games import FINISHED, GAME_VERSION, kickoff, newest_games
 from turnstile.functions.times import utc_week_start
 from turnstile.sources.keyed_table import KeyedTable
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialized
 from turnstile.sources.sinks import OutputFolder
 from turnstile.streaming.batches import drain
 
@@ -64,7 +64,8 @@ def watch_quality(feed: DataFrame, output: OutputFolder) -> KeyedTable:
 
     def apply(batch: DataFrame, number: int) -> None:
         # The state advances only if the batch is computed, even when a restart finds it already committed.
-        weeks.upsert(materialize(batch, "weeks"), number)
+        with materialized(batch, "weeks") as changed:
+            weeks.upsert(changed, number)
 
     drain(weekly_quality(feed), output.path("checkpoints/feed_quality"), apply, mode="update")
     return weeks

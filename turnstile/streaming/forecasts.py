@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from turnstile.sources.keyed_table import KeyedTable
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialized
 from turnstile.sources.sinks import OutputFolder
 from turnstile.streaming.batches import drain
 
@@ -22,7 +22,8 @@ def answer_requests(requests: DataFrame, respond: Callable[[DataFrame], DataFram
     answers = KeyedTable(output.spark, output.path("forecast_answers"), ANSWERS_SCHEMA, ["request_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        answers.upsert(respond(materialize(batch, "requests")), number)
+        with materialized(batch, "requests") as arrived:
+            answers.upsert(respond(arrived), number)
 
     drain(requests.dropDuplicates(["request_id"]), output.path("checkpoints/forecast_answers"), apply)
     return answers

@@ -14,7 +14,7 @@ from turnstile.collection.games import FINISHED, GAME_VERSION, kickoff
 from turnstile.functions.times import as_instant
 from turnstile.operators.keyed import newest, top_per_key
 from turnstile.sources.keyed_table import KeyedTable
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialized
 from turnstile.sources.sinks import OutputFolder
 from turnstile.streaming.batches import drain
 
@@ -45,9 +45,9 @@ class TeamForm:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Apply one batch. Repeating it, even after only one table was committed, changes nothing."""
-        changes = materialize(self._version_changes(batch, number), "result-changes")
-        self._results.upsert(changes.where("n = 1"), number)
-        self.hosts.upsert(self._updated_hosts(changes.where("kickoff IS NOT NULL"), number), number)
+        with materialized(self._version_changes(batch, number), "result-changes") as changes:
+            self._results.upsert(changes.where("n = 1"), number)
+            self.hosts.upsert(self._updated_hosts(changes.where("kickoff IS NOT NULL"), number), number)
 
     def _version_changes(self, batch: DataFrame, number: int) -> DataFrame:
         """The versions that become a game's newest (`n` is 1) and those they replace (`n` is -1)."""
