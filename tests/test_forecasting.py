@@ -146,6 +146,12 @@ def test_the_diagnostics_agree_with_the_forecasts(spark, odd_dir, output, monkey
     assert list(bands.is_covered) == list(bands.eval("lower_bound <= attendance <= upper_bound"))
 
 
+def test_training_sees_a_season_as_complete_once_its_playoff_flag_is_repaired(spark, tmp_path):
+    archive = [raw_match(season, season=str(season), knockout_game=True) for season in (2022, 2023)]
+    summary = training.train_attendance_models(spark, write_tables(tmp_path, matches_raw=archive)).first()
+    assert (summary.test_season, summary.n_later) == (2023, 0)
+
+
 @pytest.mark.parametrize(("seasons", "n_train"), [([], 0), ([2023], 0), ([2021, 2022, 2023], 1)])
 def test_training_copes_with_next_to_no_matches(spark, tmp_path, seasons, n_train):
     folder = write_tables(tmp_path, matches_raw=[raw_match(season, season=str(season)) for season in seasons])

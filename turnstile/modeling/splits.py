@@ -25,13 +25,18 @@ POST_SEASON_MONTH = 11
 FOLDS = 5
 
 
+def has_playoffs(matches: DataFrame) -> bool:
+    """Whether some match is marked as a playoff."""
+    return bool(matches.agg(F.sum("is_playoff")).first()[0])
+
+
 def repair_playoff_flag(matches: DataFrame, vendor_flags: DataFrame) -> DataFrame:
     """Rebuild `is_playoff` from the vendor's `knockout_game` if no match has it set, and add `was_repaired`.
 
     Older data sets have the flag at zero everywhere, which would make every season look unfinished.
     `vendor_flags` has one row per match_id, and is not read unless the repair is needed.
     """
-    if "knockout_game" not in vendor_flags.columns or matches.agg(F.sum("is_playoff")).first()[0]:
+    if "knockout_game" not in vendor_flags.columns or has_playoffs(matches):
         return matches.withColumn("was_repaired", F.lit(False))
     log.warning("No match is marked as a playoff; the flag is rebuilt from knockout_game.")
     knockouts = vendor_flags.where("knockout_game").select("match_id", F.lit(True).alias("_knockout"))

@@ -11,6 +11,7 @@ from turnstile.cleaning.clean_table import CLEAN_INPUTS, clean_table, feature_ta
 from turnstile.operators.keyed import join_lookup
 from turnstile.operators.summaries import count_by_label
 from turnstile.plans import inputs
+from turnstile.plans.inputs import CLEAN_MATCHES, FEATURE_TABLE
 from turnstile.session import concurrently
 from turnstile.sources.scratch import materialize
 from turnstile.sources.sinks import OutputFolder
@@ -19,14 +20,12 @@ from turnstile.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-CLEAN_MATCHES = "clean_matches"
-FEATURE_TABLE = "feature_table"
 DATA_DICTIONARY = "data_dictionary.md"
 
 
 def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaning job: write the quarantine, clean table, feature table and data dictionary."""
-    raw, rivalries = read_table(spark, data_dir, "matches_raw"), read_table(spark, data_dir, "rivalries")
+    raw, rivalries = inputs.raw_matches(spark, data_dir), read_table(spark, data_dir, "rivalries")
     return write_clean_outputs(raw, rivalries, OutputFolder(spark, output_dir))
 
 
@@ -48,7 +47,7 @@ def write_clean_outputs(raw: DataFrame, rivalries: DataFrame, output: OutputFold
 def screen_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every raw row its outcome under the quality rules, and write the rejects to a quarantine."""
     columns = ["row_id", "match_id", "season", "match_date", "attendance", "outcome"]
-    screened = screening.screen(read_table(spark, data_dir, "matches_raw"))
+    screened = screening.screen(inputs.raw_matches(spark, data_dir))
     screened = materialize(screened.select(*columns, "raw"), "screened")
     _write_quarantine(screened, OutputFolder(spark, output_dir))
     return screened.select(*columns)
@@ -56,7 +55,7 @@ def screen_matches(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def quarantined_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected rows exactly as they were delivered, each with its reason, for whoever repairs them."""
-    return screening.quarantine(screening.screen(read_table(spark, data_dir, "matches_raw")))
+    return screening.quarantine(screening.screen(inputs.raw_matches(spark, data_dir)))
 
 
 def export_model_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +70,7 @@ def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row by season and outcome."""
-    return audits.outcomes_by_season(screening.screen(read_table(spark, data_dir, "matches_raw")))
+    return audits.outcomes_by_season(screening.screen(inputs.raw_matches(spark, data_dir)))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

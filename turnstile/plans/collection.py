@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.collection import archive, games, market, matches, venues, weather
 from turnstile.operators.summaries import count_by_label
 from turnstile.plans import inputs
+from turnstile.plans.inputs import COLLECTED_MATCHES, STADIUM_MARKET
 from turnstile.session import concurrently, on_all_cores
 from turnstile.sources import match_csv
 from turnstile.sources.keyed_table import KeyedTable
@@ -19,10 +20,8 @@ from turnstile.sources.tables import read_optional_table, read_table, read_table
 
 log = logging.getLogger(__name__)
 
-STADIUM_MARKET = "stadium_market"
 MARKET_PROVENANCE = "stadium_market_provenance"
 WEATHER_CACHE = "weather_cache"
-COLLECTED_MATCHES = "collected_matches"
 REFERENCE_GAPS = "reference_gaps"
 MATCH_ARCHIVE = "match_archive"
 TYPED_MATCHES = "typed_matches"

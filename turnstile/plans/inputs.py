@@ -1,21 +1,40 @@
-"""The starting points that most plans share."""
+"""The starting points that most plans share.
+
+They are computed from a folder's input tables. Where it lacks those, but an earlier job has written
+its outputs there, these are read instead, so that one job can carry on from another.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.cleaning import screening
-from turnstile.cleaning.clean_table import CLEAN_INPUTS, clean_table, feature_table
+from turnstile.cleaning.clean_table import CLEAN_COLUMNS, CLEAN_INPUTS, CLEAN_SCHEMA, clean_table, feature_table
 from turnstile.cleaning.weather import WEATHER_INPUTS, with_weather
 from turnstile.collection.market import market_table
 from turnstile.session import on_all_cores
+from turnstile.sources import files
 from turnstile.sources.scratch import materialize
-from turnstile.sources.tables import read_table, read_tables
+from turnstile.sources.sinks import OutputFolder
+from turnstile.sources.tables import read_table, read_tables, table_path
+
+# Outputs of one job that others can start from.
+STADIUM_MARKET = "stadium_market"
+COLLECTED_MATCHES = "collected_matches"
+CLEAN_MATCHES = "clean_matches"
+FEATURE_TABLE = "feature_table"
+
+
+def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match archive, or else the rows of the collection job."""
+    if _has_only_output(spark, data_dir, "matches_raw", COLLECTED_MATCHES):
+        return OutputFolder(spark, data_dir).read_table(COLLECTED_MATCHES)
+    return read_table(spark, data_dir, "matches_raw")
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's matches that pass the quality rules, for plans that read them once."""
-    return screening.kept_matches(read_table(spark, data_dir, "matches_raw"))
+    """The raw matches that pass the quality rules, for plans that read them once."""
+    return screening.kept_matches(raw_matches(spark, data_dir))
 
 
 def stored_matches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -29,16 +48,31 @@ def matches_with_weather(spark: SparkSession, data_dir: str, *columns: str) -> D
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, computed from the archive."""
+    """The clean table, computed from the raw matches."""
     return clean_table(stored_matches(spark, data_dir, *CLEAN_INPUTS), read_table(spark, data_dir, "rivalries"))
 
 
+def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table, computed from the archive and stored, or else that of the cleaning job."""
+    if _has_only_output(spark, data_dir, "matches_raw", CLEAN_MATCHES):
+        return OutputFolder(spark, data_dir).read_table(CLEAN_MATCHES, CLEAN_SCHEMA).selectExpr(*CLEAN_COLUMNS)
+    return materialize(clean(spark, data_dir), "clean")
+
+
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, computed from the archive and stored."""
+    """The feature table, computed from the archive and stored, or else that of the cleaning job."""
+    if _has_only_output(spark, data_dir, "matches_raw", FEATURE_TABLE):
+        return OutputFolder(spark, data_dir).read_table(FEATURE_TABLE)
     return materialize(feature_table(clean(spark, data_dir)), "features")
 
 
 def market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The club market table, computed from the club list and the fetched pages and census answers."""
+    """The club market table, from the club list, pages and census answers, or else that of the collection job."""
+    if _has_only_output(spark, data_dir, "clubs", STADIUM_MARKET):
+        return OutputFolder(spark, data_dir).read_table(STADIUM_MARKET)
     clubs, pages, census = read_tables(spark, data_dir, "clubs", "stadium_pages", "census_responses")
     return market_table(clubs, on_all_cores(pages), census)
+
+
+def _has_only_output(spark: SparkSession, folder: str, table: str, output: str) -> bool:
+    return not files.exists(spark, table_path(folder, table)) and files.is_complete(spark, f"{folder}/{output}")

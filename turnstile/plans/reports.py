@@ -28,7 +28,7 @@ def run_named_reports(
     """
     clean, market = concurrently(
         spark,
-        lambda: materialize(inputs.clean(spark, data_dir), "clean"),
+        lambda: inputs.stored_clean(spark, data_dir),
         lambda: materialize(inputs.market(spark, data_dir), "market"),
     )
     rivalries = read_table(spark, data_dir, "rivalries")
@@ -118,7 +118,7 @@ def form_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean match with its features and readable labels, for analysts."""
-    return reports.model_features(materialize(inputs.clean(spark, data_dir), "clean"))
+    return reports.model_features(inputs.stored_clean(spark, data_dir))
 
 
 def attendance_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
