@@ -15,6 +15,12 @@ def test_a_plan_runs_with_its_options_and_saves_its_result(spark, small_dir, out
     assert not output.read_table("quarantine").isEmpty()
 
 
+def test_a_missing_table_is_named_without_a_traceback(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="matches_raw.parquet"):
+        cli.main(["attendance_by_team", str(tmp_path)])
+
+
 def test_the_help_lists_every_plan():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.runnable_plans())
@@ -30,6 +36,8 @@ def test_settings_are_read_from_json():
     [
         ["attendance_by_team", "tables", "--season", "2024"],
         ["boosted_forecast", "tables", "--settings", '{"max_depth": 0}'],
+        ["boosted_forecast", "tables", "--settings", '{"trees": 3}'],
+        ["run_named_reports", "tables", "--extra-sql", "no such folder"],
         ["fetch_sources", "tables"],
     ],
 )

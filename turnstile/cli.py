@@ -8,8 +8,10 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from turnstile.collection.fetching import Endpoints
@@ -31,8 +33,8 @@ from turnstile.session import build_session
 PLAN_MODULES = (refresh, fetching, collection, cleaning, reports, exploration, modeling, training, serving, streams)
 
 
-def _settings(text: str) -> BoostingSettings | None:
-    return None if text == "tuned" else BoostingSettings(**json.loads(text))
+def _settings(text: str) -> BoostingSettings:
+    return BoostingSettings(**json.loads(text))
 
 
 def _endpoints(path: str) -> Endpoints:
@@ -43,11 +45,18 @@ def _sql_reports(folder: str) -> dict[str, str]:
     return {file.stem: file.read_text() for file in sorted(Path(folder).iterdir()) if file.suffix == ".sql"}
 
 
+def _read_option(reader: Callable[[str], object], text: str) -> object:
+    try:
+        return reader(text)
+    except (OSError, TypeError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
+
+
 # Parameters of plans that can be set from the command line: name -> (reader, help).
 OPTIONS = {
     "output_dir": (str, "folder for the outputs; without it they last only as long as this run"),
     "model_dir": (str, "output folder of a training run; without it models are fitted first"),
-    "settings": (_settings, 'boosting settings as JSON, such as {"n_trees": 400}; the training jobs also take "tuned"'),
+    "settings": (_settings, 'boosting settings as JSON, such as {"n_trees": 400}'),
     "endpoints": (_endpoints, "JSON file with the URL of each input table's service"),
     "target_dir": (str, "folder of the tables that fetched rows are added to; by default the input folder"),
     "extra_sql": (_sql_reports, "local folder of NAME.sql reports over the views matches and teams"),
@@ -74,19 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="PLAN", required=True)
     for name, plan in runnable_plans().items():
         description = inspect.getdoc(plan)
-        command = commands.add_parser(
-            name, help=description.splitlines()[0].replace("%", "%%"), description=description
-        )
-        command.set_defaults(plan=plan)
-        command.add_argument("input_dir", help="folder of the input tables")
-        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
-        command.add_argument("--save-as", help="new folder to write the result to, as Parquet")
-        for option, parameter in inspect.signature(plan).parameters.items():
-            if option in OPTIONS:
-                reader, text = OPTIONS[option]
-                required = parameter.default is inspect.Parameter.empty
-                flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, type=reader, help=text, required=required, default=argparse.SUPPRESS)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=description), plan)
     return parser
 
 
@@ -95,6 +93,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("turnstile").setLevel(logging.INFO)
+    try:
+        _run(arguments)
+    except (FileNotFoundError, AnalysisException) as fault:
+        raise SystemExit(f"turnstile: {fault}") from fault
+
+
+def _add_arguments(command: argparse.ArgumentParser, plan: Callable[..., DataFrame]) -> None:
+    command.set_defaults(plan=plan)
+    command.add_argument("input_dir", help="folder of the input tables, or of an earlier job's outputs")
+    command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    command.add_argument("--save-as", help="new folder to write the result to, as Parquet")
+    for option, parameter in inspect.signature(plan).parameters.items():
+        if option in OPTIONS:
+            reader, text = OPTIONS[option]
+            command.add_argument(
+                "--" + option.replace("_", "-"),
+                type=partial(_read_option, reader),
+                help=text,
+                required=parameter.default is inspect.Parameter.empty,
+                default=argparse.SUPPRESS,
+            )
+
+
+def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
     result = arguments.plan(spark, arguments.input_dir, **options)
