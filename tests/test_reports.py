@@ -80,14 +80,19 @@ def test_the_overview_uses_a_saved_report_and_recomputes_a_corrupt_one(spark, od
     assert_same_rows(overview.where("panel != 'month'"), expected.where("panel != 'month'"))
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def scopes(medium_dir):
-    matches = run_statement("kept_matches", medium_dir).to_pandas()
+def scopes(data_dir):
+    matches = run_statement("kept_matches", data_dir).to_pandas()
     return {"all": matches} | {str(season): rows for season, rows in matches.groupby("season")}
 
 
-def test_estimated_quantiles_are_within_one_percentile(spark, medium_dir, scopes):
-    estimates = exploration.approx_attendance_quantiles(spark, medium_dir).collect()
+def test_estimated_quantiles_are_within_one_percentile(spark, data_dir, scopes):
+    estimates = exploration.approx_attendance_quantiles(spark, data_dir).collect()
     assert len(estimates) == 5 * len(scopes)
     for scope, percentile, matches, estimate in estimates:
         crowds = scopes[scope].attendance.to_numpy()
@@ -95,8 +100,8 @@ def test_estimated_quantiles_are_within_one_percentile(spark, medium_dir, scopes
         assert np.mean(crowds < estimate) * 100 - 1 <= percentile <= np.mean(crowds <= estimate) * 100 + 1
 
 
-def test_estimated_reach_is_within_five_percent(spark, medium_dir, scopes):
-    estimates = exploration.approx_distinct_reach(spark, medium_dir).collect()
+def test_estimated_reach_is_within_five_percent(spark, data_dir, scopes):
+    estimates = exploration.approx_distinct_reach(spark, data_dir).collect()
     assert {row.scope for row in estimates} == set(scopes)
     for row in estimates:
         rows = scopes[row.scope]

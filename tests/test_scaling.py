@@ -29,6 +29,14 @@ def test_copies_of_a_match_are_dropped_before_the_shuffle(spark, small_dir, caps
     assert re.search(r"Exchange hashpartitioning\(match_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_the_clean_table_shuffles_its_matches_twice_when_no_club_lookup_can_be_broadcast(spark, medium_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        plan = plan_of(inputs.clean(spark, medium_dir), capsys)
+    path_to_matches = plan[: plan.index("FileScan")]
+    assert path_to_matches.count("SortMergeJoin") == 3
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", path_to_matches) == ["away_team", "home_team"]
+
+
 def test_clubs_and_areas_are_not_compared_pair_by_pair(spark, small_dir, capsys):
     plan = plan_of(collection.match_metro_population(spark, small_dir), capsys)
     assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -58,10 +58,13 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
     """Fill the gaps of stored, screened matches and add every feature.
 
     Lookups are aggregated from narrow scans of `matches`. The wide rows move once by host and once
-    by visitor, and each side's windows and lookup join share that shuffle.
+    by visitor, and each side's windows and lookup joins share that shuffle.
     """
-    steps = (_describe_hosts, weather.league_climate, history.home_matches, history.away_matches, history.visits)
-    hosts, climate, home, away, visits = concurrently(matches.sparkSession, *(partial(step, matches) for step in steps))
+    lookups = (_describe_hosts, weather.league_climate, features.season_starts)
+    timelines = (history.home_matches, history.away_matches, history.visits)
+    hosts, climate, starts, home, away, visits = concurrently(
+        matches.sparkSession, *(partial(prepare, matches) for prepare in lookups + timelines)
+    )
     hosted = history.add(matches, home, history.FORM, history.CROWD_RATIO, history.REST_DAYS)
 
     return (
@@ -70,10 +73,10 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
         .transform(features.with_alternate_venue)
         .transform(history.add, visits, history.AWAY_DRAW, source=hosted)
         .transform(visits.join, encoding.visitor_codes(hosts))
-        .fillna({"away_team_enc": encoding.NEVER_HOSTED})
+        .transform(visits.join, features.rival_fixtures(rivalries), "home_team")
+        .fillna({"away_team_enc": encoding.NEVER_HOSTED, "is_rivalry": 0})
         .transform(history.add, away, history.AWAY_QUALITY)
-        .transform(features.with_rivalry, rivalries)
-        .transform(features.with_season_progress, features.season_starts(matches))
+        .transform(features.with_season_progress, starts)
         .transform(features.with_calendar)
         .transform(features.with_economics)
         .transform(features.with_goals)

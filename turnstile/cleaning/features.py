@@ -9,6 +9,7 @@ from turnstile.defaults import DEFAULT_CAPACITY, DEFAULT_POPULATION, DEFAULT_TIC
 from turnstile.functions.measures import flag
 from turnstile.functions.rounding import round_scaled
 from turnstile.operators.keyed import join_lookup, most_frequent
+from turnstile.sources.scratch import materialize
 
 RESTRICTED_SEASON = 2021
 SATURDAY = 5
@@ -32,14 +33,15 @@ def with_calendar(matches: DataFrame) -> DataFrame:
 
 
 def season_starts(matches: DataFrame) -> DataFrame:
-    """The day of each season's first match, over all hosts."""
-    return matches.groupBy("season").agg(F.min("match_date").alias("season_start"))
+    """The day of each season's first match, over all hosts. It is stored, so that Spark sees how small it is."""
+    starts = matches.groupBy("season").agg(F.min("match_date").alias("season_start"))
+    return materialize(starts, "season-starts")
 
 
 def with_season_progress(matches: DataFrame, starts: DataFrame) -> DataFrame:
     """Add the days since the season's entry in `season_starts`."""
     days = F.datediff("match_date", "season_start")
-    return join_lookup(matches, starts, "season").withColumn("days_since_season_start", days).drop("season_start")
+    return matches.join(starts, "season", "left").withColumn("days_since_season_start", days).drop("season_start")
 
 
 def with_economics(matches: DataFrame) -> DataFrame:
@@ -95,11 +97,15 @@ def with_market_tier(matches: DataFrame) -> DataFrame:
     return matches.withColumns({"metro_population": population, "market_size_tier": tier})
 
 
+def rival_fixtures(rivalries: DataFrame) -> DataFrame:
+    """Each listed pair once in either order of host and visitor, with `is_rivalry` set."""
+    both_orders = "stack(2, team_a, team_b, team_b, team_a) AS (home_team, away_team)"
+    return rivalries.selectExpr(both_orders).distinct().withColumn("is_rivalry", F.lit(1))
+
+
 def with_rivalry(fixtures: DataFrame, rivalries: DataFrame) -> DataFrame:
     """Add `is_rivalry`: whether host and visitor are a listed pair, in either order."""
-    both_orders = "stack(2, team_a, team_b, team_b, team_a) AS (home_team, away_team)"
-    pairs = rivalries.selectExpr(both_orders).distinct().withColumn("is_rivalry", F.lit(1))
-    return join_lookup(fixtures, pairs, ["home_team", "away_team"]).fillna({"is_rivalry": 0})
+    return join_lookup(fixtures, rival_fixtures(rivalries), ["home_team", "away_team"]).fillna({"is_rivalry": 0})
 
 
 def usual_venues(matches: DataFrame) -> DataFrame:

@@ -12,10 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from turnstile.functions.vectors import from_matrix, to_matrix, vector
-from turnstile.operators.summaries import collect_bounded
-
-# Statistics are grouped by a season or a split, never by anything that grows with the data.
-MAX_GROUPS = 10_000
+from turnstile.operators.summaries import MAX_GROUPS, collect_bounded
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str], by: str) -> dict[Hashable, dict[str, Row]]:

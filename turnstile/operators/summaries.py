@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Results per season or per split are taken to be small. With more groups than this, a job fails instead.
+MAX_GROUPS = 10_000
+
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole table, as a scalar subquery to use beside any other table's rows."""

@@ -82,12 +82,12 @@ class Timeline:
             rows = rows.unionByName(context, allowMissingColumns=True)
         return rows.withColumns(windows).where("_is_real").drop("_is_real")
 
-    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key, using the lane as salt."""
+    def join(self, rows: DataFrame, lookup: DataFrame, *also_on: str) -> DataFrame:
+        """Left-join a table with one row per key and `also_on` columns, using the lane as salt."""
         if self._cuts is not None:
             lanes = F.explode(F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0))))
             lookup = lookup.join(self._cuts, self._key, "left").withColumn(self._lane, lanes).drop("_cuts")
-        return self._in_lanes(rows).join(lookup, self._lane_key, "left")
+        return self._in_lanes(rows).join(lookup, [*self._lane_key, *also_on], "left")
 
     def _totals_of_other_lanes(self, rows: DataFrame, sums: Mapping[str, Sum]) -> Iterator[DataFrame]:
         """Per lane, what the others add to its unbounded sums. With nulls as its order, this row comes first."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,10 +90,18 @@ def upsert_match_archive(spark: SparkSession, data_dir: str, output_dir: str | N
     table = KeyedTable(spark, path, archive.ARCHIVE_SCHEMA, ["match_id"])
     table.replace(archive.initial_archive(read_table(spark, data_dir, "matches_raw")), commit=0)
     incoming = games.newest_games(*read_tables(spark, data_dir, "game_feed", "feed_teams", "clubs"))
-    merged = materialize(archive.merge(table.read(), incoming), "merged")
-    table.upsert(merged.where(merged["action"].isin(*archive.CHANGING_ACTIONS)))
-    log.info("Matches by action: %s", count_by_label(merged, "action"))
-    return merged
+    incoming = materialize(incoming, "incoming")
+    merged = materialize(archive.merge(table.read(matching=incoming.select("match_id")), incoming), "merged")
+    before = table.read()
+    counts, archived, _ = concurrently(
+        spark,
+        lambda: Counter(count_by_label(merged, "action")),
+        before.count,
+        lambda: table.upsert(merged.where(merged["action"] != archive.STALE)),
+    )
+    counts[archive.UNTOUCHED] = archived - counts[archive.UPDATED] - counts[archive.STALE]
+    log.info("Matches by action: %s", dict(counts))
+    return archive.with_untouched(merged, before)
 
 
 def ingest_match_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from turnstile.defaults import DEFAULT_CAPACITY, DEFAULT_TICKET_PRICE
 from turnstile.functions.measures import celsius, flag
 from turnstile.functions.parsing import nan_to_null
 from turnstile.modeling.intervals import Forecaster
-from turnstile.operators.keyed import join_lookup
 from turnstile.operators.summaries import overall
 from turnstile.serving.lookups import Lookups
 
@@ -40,7 +41,10 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def model_input(checked: DataFrame, lookups: Lookups, rivalries: DataFrame) -> DataFrame:
-    """Every candidate feature for each valid request: the host's defaults, overridden by what is known."""
+    """Every candidate feature for each valid request: the host's defaults, overridden by what is known.
+
+    Any further columns of `lookups.defaults` are passed on.
+    """
     months = lookups.months.withColumnRenamed("month", "match_month")
     requests = (
         features.with_rivalry(checked.where(IS_VALID), rivalries)
@@ -66,7 +70,7 @@ def model_input(checked: DataFrame, lookups: Lookups, rivalries: DataFrame) -> D
     }
     sources = {name: name if name in known else f"defaults.{name}" for name in CANDIDATE_FEATURES}
     values = [f"coalesce(double({source}), 0D) AS {name}" for name, source in sources.items()]
-    return requests.withColumns(known).selectExpr("request_id", "home_team", *values)
+    return requests.withColumns(known).selectExpr("request_id", *lookups.defaults.drop("defaults").columns, *values)
 
 
 def answer(
@@ -74,29 +78,27 @@ def answer(
 ) -> DataFrame:
     """One row per request: its crowd, band, gate revenue and share of capacity, or why it was rejected."""
     checked = check_requests(requests)
-    scored = forecaster.transform(model_input(checked, lookups, rivalries))
+    # Spark splits a hot key only in a join of two tables, so all that is known of a host is joined at once.
     prices = by_host(clubs, "avg_ticket_price_usd AS listed_price")
+    hosts = lookups.defaults.join(lookups.venues, "home_team").join(prices, "home_team", "full")
+    scored = forecaster.transform(model_input(checked, replace(lookups, defaults=hosts), rivalries))
 
     crowd = F.greatest("prediction", F.lit(0.0))
     price = F.coalesce(nan_to_null("listed_price"), F.lit(DEFAULT_TICKET_PRICE))
     capacity = F.coalesce("current_capacity", F.lit(DEFAULT_CAPACITY))
     filled = F.zeroifnull(F.try_divide(crowd * 100, capacity))
     fill_class = F.when(filled > HIGH_FILL_ABOVE_PCT, "high").when(filled >= MEDIUM_FILL_FROM_PCT, "medium")
-    answers = (
-        join_lookup(scored, prices, "home_team")
-        .join(lookups.venues, "home_team", "left")
-        .select(
-            "request_id",
-            F.lit("ok").alias("status"),
-            crowd.alias("prediction"),
-            F.greatest(F.least("lower_bound", crowd), F.lit(0.0)).alias("lower_bound"),
-            F.greatest("upper_bound", crowd).alias("upper_bound"),
-            price.alias("ticket_price"),
-            capacity.alias("capacity"),
-            (crowd * price).alias("estimated_revenue"),
-            filled.alias("capacity_pct"),
-            fill_class.otherwise("low").alias("fill_class"),
-        )
+    answers = scored.select(
+        "request_id",
+        F.lit("ok").alias("status"),
+        crowd.alias("prediction"),
+        F.greatest(F.least("lower_bound", crowd), F.lit(0.0)).alias("lower_bound"),
+        F.greatest("upper_bound", crowd).alias("upper_bound"),
+        price.alias("ticket_price"),
+        capacity.alias("capacity"),
+        (crowd * price).alias("estimated_revenue"),
+        filled.alias("capacity_pct"),
+        fill_class.otherwise("low").alias("fill_class"),
     )
     rejected = checked.where(f"NOT {IS_VALID}").select("request_id", "status")
     return answers.unionByName(rejected, allowMissingColumns=True)

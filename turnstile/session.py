@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a join on host and visitor use rows that are already shuffled by visitor.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # One job generates more classes than the default of 100, and an evicted class has to warm up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
