@@ -16,6 +16,7 @@ from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.evaluation import score
 from turnstile.modeling.settings import BoostingSettings
 from turnstile.modeling.splits import IS_TEST, IS_TRAIN, with_folds
+from turnstile.modeling.trees import NO_SPLIT
 from turnstile.sources.scratch import materialize
 
 SMALL = BoostingSettings(learning_rate=0.1, max_depth=3, n_trees=40)
@@ -87,10 +88,10 @@ def test_trees_that_do_not_overlap_are_those_of_an_exhaustive_search(data, train
     for _ in range(3):
         expected += 0.5 * best_tree(matrix, crowds - expected, 1)
     stumps = fit(data, replace(WHOLE, learning_rate=0.5, max_depth=1, n_trees=3))
-    assert stumps.base + stumps.tree_total(matrix) == pytest.approx(expected)
+    assert stumps.predict(matrix) == pytest.approx(expected)
 
     deep = fit(data, replace(WHOLE, learning_rate=1.0, max_depth=4, n_trees=1))
-    assert deep.tree_total(matrix) == pytest.approx(best_tree(matrix, crowds, 4))
+    assert deep.predict(matrix) - deep.base == pytest.approx(best_tree(matrix, crowds, 4))
 
 
 def test_overlapping_trees_fit_as_well_as_one_tree_after_another(data, train):
@@ -99,7 +100,7 @@ def test_overlapping_trees_fit_as_well_as_one_tree_after_another(data, train):
     for _ in range(WHOLE.n_trees):
         residuals -= WHOLE.learning_rate * best_tree(matrix, residuals, WHOLE.max_depth)
     overlapping = fit(data, WHOLE)
-    assert np.abs(crowds - overlapping.base - overlapping.tree_total(matrix)).mean() < 1.03 * np.abs(residuals).mean()
+    assert np.abs(crowds - overlapping.predict(matrix)).mean() < 1.03 * np.abs(residuals).mean()
 
 
 def test_overlapping_trees_forecast_as_well_as_spark_ml(data):
@@ -122,7 +123,7 @@ def test_a_model_is_the_same_however_its_work_is_divided(data, train, model, mon
     monkeypatch.setattr(histograms, "MAX_FAN_IN", 2)
     fits = [Fit("season = 2010", replace(SMALL, n_trees=5)), Fit(IS_TRAIN, SMALL), Fit("false", SMALL)]
     _, shared, without_matches = fit_ensembles(data.rows, data.features, fits)
-    assert shared.tree_total(train[0]) == pytest.approx(model.tree_total(train[0]))
+    assert shared.predict(train[0]) == pytest.approx(model.predict(train[0]))
     assert without_matches is None
 
 
@@ -140,7 +141,7 @@ def test_bands_hold_for_four_in_five_and_ignore_held_out_crowds(data, train):
 
     rewritten = data.rows.selectExpr("* EXCEPT (attendance)", f"if({IS_TRAIN}, attendance, 1e6) AS attendance")
     [other] = intervals.fit_forecasters(replace(data, rows=rewritten), [IS_TRAIN], SMALL)
-    assert other.model.tree_total(train[0]) == pytest.approx(forecaster.model.tree_total(train[0]))
+    assert other.model.predict(train[0]) == pytest.approx(forecaster.model.predict(train[0]))
     assert other.band.usual_venue == pytest.approx(forecaster.band.usual_venue)
 
 
@@ -160,7 +161,8 @@ def expected_output(model, tree, background, match, known, node=0):
     """A tree's output if only the `known` features are followed, and other splits divide as the background does."""
     if node >= model.threshold.shape[1]:
         return model.value[tree, node]
-    feature, threshold = model.split_feature[tree, node], model.threshold[tree, node]
+    feature, last_left_bin = model.split_feature[tree, node], model.threshold[tree, node]
+    threshold = math.inf if last_left_bin == NO_SPLIT else model.edges[feature][last_left_bin]
     total = 0.0
     for child, goes_right in enumerate((False, True), start=2 * node + 1):
         side = (background[feature] > threshold) == goes_right

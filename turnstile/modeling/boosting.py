@@ -20,7 +20,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -29,17 +29,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnstile.cleaning.clean_table import LABEL
 from turnstile.functions.vectors import to_matrix, vector
 from turnstile.modeling import histograms
 from turnstile.modeling.histograms import MAX_BINS, Bundles, Splits, Step, TreePlan, pack_bins
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
-from turnstile.modeling.trees import TreeEnsemble, level_nodes
+from turnstile.modeling.trees import NO_SPLIT, TreeEnsemble, level_nodes, to_bins
 from turnstile.session import concurrently
 from turnstile.sources.scratch import materialized
 
-NO_SPLIT = np.iinfo(np.uint8).max
 HASHES = np.iinfo(np.int64)
 MIN_GAIN = 1e-6
 EDGE_ACCURACY = 1000
@@ -57,7 +57,7 @@ KINDS_PER_CORE = 2
 # Each model has its own copy of its matches; models share passes while their copies fit this many rows per core.
 SHARED_ROWS_PER_CORE = 20_000_000
 
-EXAMPLE_SCHEMA = "model int, row_hash bigint, residual double, bins binary"
+EXAMPLE = pa.schema({"model": pa.int32(), "row_hash": pa.int64(), "residual": pa.float64(), "bins": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class _Subset(NamedTuple):
 
     rows: int
     mean: float
-    edges: list[np.ndarray]
+    edges: list[list[float]]
 
 
 def fit_ensembles(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit]) -> list[TreeEnsemble | None]:
@@ -99,7 +99,7 @@ def fit_ensembles(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit])
             _grow(rows, features, dict(some), cores)
 
     concurrently(rows.sparkSession, *(partial(grow_kind, kind) for kind in kinds.values()))
-    return [models[number].result() if number in models else None for number in range(len(fits))]
+    return [models[number].ensemble if number in models else None for number in range(len(fits))]
 
 
 def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel], cores: int) -> None:
@@ -139,7 +139,7 @@ def _describe_subsets(rows: DataFrame, features: Sequence[str], conditions: Iter
     grouped = _once_per_condition(rows, numbered, "subset").groupBy("subset")
     described = grouped.agg(F.count("*"), F.avg(LABEL), F.expr(f"array({quantiles})").alias("quantiles")).collect()
     return {
-        numbered[number]: _Subset(count, mean, [np.unique(values)[:-1] for values in per_feature])
+        numbered[number]: _Subset(count, mean, [sorted(set(values))[:-1] for values in per_feature])
         for number, count, mean, per_feature in described
     }
 
@@ -149,22 +149,18 @@ def _binned_examples(rows: DataFrame, features: Sequence[str], models: Mapping[i
     subsets = {model.fit.where: model.subset for model in models.values()}
     users = {where: [number for number, model in models.items() if model.fit.where == where] for where in subsets}
 
-    def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, (where, subset) in enumerate(subsets.items()):
                 if members := batch.filter(batch[f"in_subset{index}"]):
-                    bins = pack_bins(np.array(list(map(np.searchsorted, subset.edges, to_matrix(members["values"])))))
-                    shared = {"row_hash": members["row_hash"], "residual": members[LABEL].to_numpy() - subset.mean}
+                    bins = pack_bins(to_bins(subset.edges, to_matrix(members["values"])))
+                    columns = [members["row_hash"], members[LABEL].to_numpy() - subset.mean, bins]
                     for number in users[where]:
-                        yield pa.record_batch(
-                            {"model": np.full(len(members), number, np.int32), **shared, "bins": bins}
-                        )
+                        yield pa.record_batch([np.full(len(members), number, np.int32), *columns], schema=EXAMPLE)
 
     memberships = [F.expr(where).alias(f"in_subset{index}") for index, where in enumerate(subsets)]
-    matches = rows.select(
-        F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values"), *memberships
-    )
-    return matches.mapInArrow(to_bins, EXAMPLE_SCHEMA)
+    content = [F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values")]
+    return rows.select(*content, *memberships).mapInArrow(to_examples, from_arrow_schema(EXAMPLE))
 
 
 def _model_by_model(examples: DataFrame, sizes: Mapping[int, int], tasks: int) -> DataFrame:
@@ -198,14 +194,13 @@ def _hash_ranges(share: float, random: np.random.Generator) -> list[tuple[int, i
 
 
 class _GrowingModel:
-    """A model in the making. Until `result`, its thresholds are bin numbers."""
+    """An `ensemble` in the making, and how deep each of its trees has grown."""
 
     def __init__(self, fit: Fit, features: Sequence[str], subset: _Subset) -> None:
         self.fit, self.subset = fit, subset
         self._depth = fit.settings.max_depth
         self._plans = _plan_trees(fit, features, subset)
-        unsplit = TreeEnsemble.unsplit(features, subset.mean, len(self._plans), self._depth)
-        self._trees = replace(unsplit, threshold=np.full(unsplit.threshold.shape, NO_SPLIT, np.uint8))
+        self.ensemble = TreeEnsemble.unsplit(features, subset.edges, subset.mean, len(self._plans), self._depth)
         self._levels = np.zeros(len(self._plans), int)
         self._subtracted = 0
         self._overlap = self._depth * fit.settings.trees_per_pass
@@ -230,14 +225,14 @@ class _GrowingModel:
         stop = min(len(self._levels), self._finished + self._overlap, started + math.ceil(self._overlap / self._depth))
         self._youngest = stop - 1
         return Step(
-            recent=self._trees.trees(self._subtracted, stop),
+            recent=self.ensemble.trees(self._subtracted, stop),
             levels={tree: int(self._levels[tree]) for tree in range(self._subtracted, stop)},
             growing={tree: self._plans[tree] for tree in range(self._finished, stop)},
         )
 
     def deepen(self, splits: Splits) -> None:
         """Add a level to one tree. Children start from their parent's value, which is never revised."""
-        trees, tree, level = self._trees, splits.tree, int(self._levels[splits.tree])
+        trees, tree, level = self.ensemble, splits.tree, int(self._levels[splits.tree])
         leaves, useful = level_nodes(level), splits.gain > MIN_GAIN
         trees.split_feature[tree, leaves] = splits.feature
         trees.threshold[tree, leaves] = np.where(useful, splits.bin, NO_SPLIT)
@@ -256,11 +251,4 @@ class _GrowingModel:
     def take_finished(self) -> TreeEnsemble:
         """The finished trees that the stored residuals lack. From now on they are assumed to have them."""
         start, self._subtracted = self._subtracted, self._finished
-        return self._trees.trees(start, self._finished)
-
-    def result(self) -> TreeEnsemble:
-        """The finished ensemble, with thresholds in the features' own units."""
-        edges = np.full((len(self.subset.edges), NO_SPLIT + 1), np.inf)
-        for feature, values in enumerate(self.subset.edges):
-            edges[feature, : len(values)] = values
-        return replace(self._trees, threshold=edges[self._trees.split_feature, self._trees.threshold])
+        return self.ensemble.trees(start, self._finished)

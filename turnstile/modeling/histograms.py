@@ -101,8 +101,8 @@ class Splits(NamedTuple):
 class Step:
     """What the tasks of one pass need to know about one model.
 
-    `recent` holds the trees that the stored residuals do not account for yet, with bin numbers as
-    thresholds. `levels` says for each, by tree number, how deep it has grown.
+    `recent` holds the trees that the stored residuals do not account for yet.
+    `levels` says for each, by tree number, how deep it has grown.
     """
 
     recent: TreeEnsemble

@@ -15,7 +15,8 @@ from turnstile.functions.vectors import to_matrix, vector
 
 # Leaf numbers are held in one byte.
 MAX_DEPTH = 8
-NODE_ARRAYS = ("split_feature", "threshold", "gain", "value")
+NO_SPLIT = np.iinfo(np.uint8).max
+NODE_ARRAYS = {"split_feature": np.int16, "threshold": np.uint8, "gain": np.float64, "value": np.float64}
 
 
 def level_nodes(level: int) -> slice:
@@ -23,15 +24,21 @@ def level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
+def to_bins(edges: Sequence[Sequence[float]], values: np.ndarray) -> np.ndarray:
+    """For each feature (row) and match (column), how many of the feature's edges lie below its value."""
+    return np.array(list(map(np.searchsorted, edges, values)), np.uint8).reshape(values.shape)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Complete binary trees, one per row of each array, with their nodes in breadth-first order.
 
-    A match goes right where its value of `split_feature` exceeds `threshold`; a node that does not
-    split has an infinite threshold. The prediction is `base` plus the `value` of each tree's leaf.
+    A match goes right where its bin of `split_feature` exceeds `threshold`, which no bin does at a node
+    that does not split. The prediction is `base` plus the `value` of each tree's leaf.
     """
 
     features: tuple[str, ...]
+    edges: Sequence[Sequence[float]]
     base: float
     split_feature: np.ndarray
     threshold: np.ndarray
@@ -39,21 +46,24 @@ class TreeEnsemble:
     value: np.ndarray
 
     @classmethod
-    def unsplit(cls, features: Sequence[str], base: float, n_trees: int, depth: int) -> TreeEnsemble:
+    def unsplit(
+        cls, features: Sequence[str], edges: Sequence[Sequence[float]], base: float, n_trees: int, depth: int
+    ) -> TreeEnsemble:
         """An ensemble that predicts `base`, with room for the given trees."""
         inner, nodes = (n_trees, 2**depth - 1), (n_trees, 2 ** (depth + 1) - 1)
-        split_feature = np.zeros(inner, np.int16)
-        return cls(tuple(features), base, split_feature, np.full(inner, np.inf), np.zeros(inner), np.zeros(nodes))
+        splits = np.zeros(inner, np.int16), np.full(inner, NO_SPLIT, np.uint8), np.zeros(inner)
+        return cls(tuple(features), edges, base, *splits, np.zeros(nodes))
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> TreeEnsemble:
         """The reverse of `to_document`."""
-        return cls(tuple(document["features"]), document["base"], *(np.array(document[name]) for name in NODE_ARRAYS))
+        arrays = {name: np.array(document[name], data_type) for name, data_type in NODE_ARRAYS.items()}
+        return cls(tuple(document["features"]), document["edges"], document["base"], **arrays)
 
     def to_document(self) -> dict[str, Any]:
         """The ensemble as plain JSON values."""
         arrays = {name: getattr(self, name).tolist() for name in NODE_ARRAYS}
-        return {"features": list(self.features), "base": self.base, **arrays}
+        return {"features": self.features, "edges": self.edges, "base": self.base, **arrays}
 
     @property
     def n_trees(self) -> int:
@@ -69,32 +79,36 @@ class TreeEnsemble:
         """The ensemble with only a range of its trees."""
         return replace(self, **{name: getattr(self, name)[start:stop] for name in NODE_ARRAYS})
 
-    def route(self, matrix: np.ndarray, tree: int, levels: int) -> np.ndarray:
-        """Which node each match (a column of `matrix`) reaches after `levels` splits, counted from the left.
+    def route(self, bins: np.ndarray, tree: int, levels: int) -> np.ndarray:
+        """Which node each match (a column of `bins`) reaches after `levels` splits, counted from the left.
 
         All splits are evaluated at once and then combined from the bottom up, which in numpy is
         about three times as fast as following each match's own path.
         """
         inner = 2**levels - 1
-        goes_right = matrix[self.split_feature[tree, :inner]] > self.threshold[tree, :inner, None]
+        goes_right = bins[self.split_feature[tree, :inner]] > self.threshold[tree, :inner, None]
         reached = np.arange(2**levels, dtype=np.uint8)[:, None]
         for level in reversed(range(levels)):
             left, right = reached[0::2], reached[1::2]
             reached = left + goes_right[level_nodes(level)].view(np.uint8) * (right - left)
-        return np.full(matrix.shape[1], reached[0], np.intp)
+        return np.full(bins.shape[1], reached[0], np.intp)
 
-    def tree_total(self, matrix: np.ndarray) -> np.ndarray:
+    def tree_total(self, bins: np.ndarray) -> np.ndarray:
         """What the trees add to `base` for each match."""
-        total = np.zeros(matrix.shape[1])
+        total = np.zeros(bins.shape[1])
         for tree in range(self.n_trees):
-            total += self.value[tree, level_nodes(self.depth)].take(self.route(matrix, tree, self.depth))
+            total += self.value[tree, level_nodes(self.depth)].take(self.route(bins, tree, self.depth))
         return total
 
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The forecast for each match (column), from its value of each feature (row)."""
+        return self.base + self.tree_total(to_bins(self.edges, values))
+
     def prediction(self) -> Column:
         """The forecast for rows that carry the ensemble's features, computed on Arrow batches."""
 
         def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.base + self.tree_total(to_matrix(vectors)))
+            return pa.array(self.predict(to_matrix(vectors)))
 
         return F.arrow_udf(predict, "double")(vector(self.features))
 
