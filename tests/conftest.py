@@ -12,13 +12,13 @@ from turnstile.sources.sinks import OutputFolder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session that is deliberately not in UTC, since no result may depend on its time zone."""
+    """A session that retries a failed task. It is not in UTC, since no result may depend on its time zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
@@ -127,6 +128,18 @@ def test_a_model_is_the_same_however_its_work_is_divided(data, train, model, mon
     assert without_matches is None
 
 
+def test_a_model_is_the_same_when_every_task_fails_once(data, train, model, monkeypatch):
+    sum_residuals = histograms._sum_residuals
+
+    def lost_on_the_first_attempt(steps, batches):
+        yield from sum_residuals(steps, batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test.")
+
+    monkeypatch.setattr(histograms, "_sum_residuals", lost_on_the_first_attempt)
+    assert fit(data, SMALL).predict(train[0]) == pytest.approx(model.predict(train[0]))
+
+
 def test_a_hidden_feature_is_never_split_on(data):
     [blind] = fit_ensembles(data.rows, data.features, [Fit(IS_TRAIN, SMALL, without=("stadium_capacity",))])
     assert blind.importances()["stadium_capacity"] == 0

@@ -1,6 +1,7 @@
 """The training job on held-out seasons, and the forecasts made from what it saved."""
 
 from dataclasses import asdict, replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tests import odd_league
 from tests.support import QUICK, assert_same_rows, column_by, deliver, raw_match, run_statement, write_tables
 from turnstile.plans import inputs, modeling, serving, streams, training
 from turnstile.serving import model_store
+from turnstile.session import concurrently
 from turnstile.sources.sinks import OutputFolder
 
 REQUEST_TABLES = ("forecast_requests", "clubs", "rivalries", "matches_raw")
@@ -152,6 +154,23 @@ def test_training_sees_a_season_as_complete_once_its_playoff_flag_is_repaired(sp
     assert (summary.test_season, summary.n_later) == (2023, 0)
 
 
+@pytest.mark.parametrize("matches", [0, 2])
+def test_without_training_matches_the_diagnostics_are_empty(spark, tmp_path, monkeypatch, matches):
+    folder = write_tables(tmp_path, matches_raw=[raw_match(row_id, is_playoff=1) for row_id in range(matches)])
+    table = inputs.stored_features(spark, folder)
+    monkeypatch.setattr(inputs, "stored_features", lambda *_: table)
+    plans = (
+        modeling.vif_prune, modeling.linear_baseline, modeling.walk_forward_backtest, modeling.tune_boosted_model,
+        modeling.boosted_forecast, modeling.prediction_intervals, modeling.explain_predictions,
+        modeling.feature_attribution, modeling.model_comparison, modeling.feature_importance_top15,
+        modeling.residual_histogram, modeling.error_by_segment,
+    )
+    results = concurrently(spark, *(partial(plan, spark, folder) for plan in plans))
+    assert [result.count() for result in results] == [0] * len(plans)
+    assert column_by(modeling.away_feature_ablation(spark, folder), "n_test", "mae") == {matches: None}
+    assert {row.status for row in modeling.prune_redundant_features(spark, folder).collect()} == {"constant"}
+
+
 @pytest.mark.parametrize(("seasons", "n_train"), [([], 0), ([2023], 0), ([2021, 2022, 2023], 1)])
 def test_training_copes_with_next_to_no_matches(spark, tmp_path, seasons, n_train):
     folder = write_tables(tmp_path, matches_raw=[raw_match(season, season=str(season)) for season in seasons])

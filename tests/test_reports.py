@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.support import assert_same_rows, column_by, run_statement
+from tests.support import assert_same_rows, column_by, raw_match, run_statement, write_tables
 from turnstile.analysis.reports import REPORT_NAMES
 from turnstile.operators.summaries import summary_frame
 from turnstile.plans import exploration, reports
@@ -61,6 +61,12 @@ def test_reports_come_in_reading_order(spark, small_dir, plan, column, descendin
     assert values == sorted(values, reverse=descending)
 
 
+def test_a_record_crowd_without_weather_gets_the_mean_of_all_its_hosts_matches(spark, tmp_path):
+    ordinary = [raw_match(row_id, temperature_max=str(row_id)) for row_id in range(1, 21)]
+    folder = write_tables(tmp_path, matches_raw=[raw_match(0, attendance="90000"), *ordinary])
+    assert reports.top_10_attended_matches(spark, folder).first().temp_c == 10.5
+
+
 def test_the_overview_is_the_same_from_saved_reports(spark, odd_dir, published):
     assert_same_rows(
         reports.league_overview(spark, odd_dir, published[0].root), run_statement("league_overview", odd_dir)

@@ -91,6 +91,10 @@ def test_of_perfectly_collinear_features_the_earliest_goes():
     assert verdicts[1].vif is None
 
 
+def test_a_lone_feature_has_the_factor_one():
+    assert selection.prune_collinear(["alone"], np.ones((1, 1))) == [("alone", None, 1)]
+
+
 def test_the_linear_forecast_is_the_least_squares_fit_of_the_training_matches(local, data):
     train, test = local[local.split == "train"], local[local.split == "test"]
     expected = least_squares(filled(train, train, data.features), train.attendance, filled(test, train, data.features))

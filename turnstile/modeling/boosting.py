@@ -49,9 +49,7 @@ OVERSHOOT = 1.25
 # Finished trees are taken off the stored residuals once a model has this many of them pending.
 TREES_PER_REWRITE = 96
 
-MIN_TASK_ROWS = 8_000
-TASKS_PER_CORE = 4
-ROWS_PER_WAVE = 2_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 8_000, 4_000_000
 # While one kind of model is between passes, another has work for the core.
 KINDS_PER_CORE = 2
 # Each model has its own copy of its matches; models share passes while their copies fit this many rows per core.
@@ -121,22 +119,18 @@ def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _Growin
 
 
 def _task_count(examples: int, cores: int) -> int:
-    """Every task emits whole histograms, so there are only as many as it takes to keep the cores busy."""
-    waves = min(TASKS_PER_CORE, math.ceil(examples / (cores * ROWS_PER_WAVE)))
+    """Every task emits whole histograms, so tasks are large, but not so large that losing one hurts."""
+    waves = math.ceil(examples / (cores * MAX_TASK_ROWS))
     return min(cores * waves, math.ceil(examples / MIN_TASK_ROWS))
 
 
-def _once_per_condition(rows: DataFrame, conditions: Mapping[int, str], name: str) -> DataFrame:
-    met = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in conditions.items())
-    return rows.withColumn(name, F.expr(f"explode(array({met}))")).dropna(subset=name)
-
-
 def _describe_subsets(rows: DataFrame, features: Sequence[str], conditions: Iterable[str]) -> dict[str, _Subset]:
     """Each subset gets its own bin edges, so that a fold learns nothing from the matches after it."""
     numbered = dict(enumerate(sorted(conditions)))
     levels = ", ".join(f"{level}D" for level in np.linspace(0, 1, MAX_BINS))
     quantiles = ", ".join(f"percentile_approx(double({name}), array({levels}), {EDGE_ACCURACY})" for name in features)
-    grouped = _once_per_condition(rows, numbered, "subset").groupBy("subset")
+    met = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in numbered.items())
+    grouped = rows.withColumn("subset", F.expr(f"explode(array({met}))")).dropna(subset="subset").groupBy("subset")
     described = grouped.agg(F.count("*"), F.avg(LABEL), F.expr(f"array({quantiles})").alias("quantiles")).collect()
     return {
         numbered[number]: _Subset(count, mean, [sorted(set(values))[:-1] for values in per_feature])

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnstile.analysis import headlines, publishing, reports
 from turnstile.cleaning import features, history, weather
@@ -95,10 +94,11 @@ def rivalry_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_10_attended_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest crowds of all time. Weather and rivalry are looked up for those ten only."""
     context = ["match_id", "away_team", "season", "matchweek", "is_playoff"]
-    matches = inputs.stored_matches(spark, data_dir, *context, *weather.WEATHER_INPUTS, *GATE_INPUTS)
+    matches = inputs.matches(spark, data_dir).select(*context, *weather.WEATHER_INPUTS, *GATE_INPUTS)
     largest = materialize(reports.largest_crowds(matches), "largest")
-    climates = weather.host_climates(matches.join(F.broadcast(largest), "home_team", "left_semi"))
-    largest = weather.fill(largest.join(climates, "home_team", "left"), weather.league_climate(matches))
+    has_gaps = not largest.where("temperature_max IS NULL").isEmpty()
+    observed = inputs.stored_matches(spark, data_dir, *weather.WEATHER_INPUTS) if has_gaps else largest
+    largest = weather.with_weather(largest, observed)
     largest = features.with_rivalry(features.with_economics(largest), read_table(spark, data_dir, "rivalries"))
     return reports.top_10_attended_matches(largest)
 
