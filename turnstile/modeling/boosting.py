@@ -37,7 +37,7 @@ from turnstile.modeling import histograms
 from turnstile.modeling.histograms import MAX_BINS, Bundles, Splits, Step, TreePlan, pack_bins
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.trees import NO_SPLIT, TreeEnsemble, level_nodes, to_bins
-from turnstile.session import concurrently
+from turnstile.session import concurrently, task_count
 from turnstile.sources.scratch import materialized
 
 HASHES = np.iinfo(np.int64)
@@ -49,6 +49,7 @@ OVERSHOOT = 1.25
 # Finished trees are taken off the stored residuals once a model has this many of them pending.
 TREES_PER_REWRITE = 96
 
+# Every task emits whole histograms, so tasks are large, but not so large that losing one hurts.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 8_000, 4_000_000
 # While one kind of model is between passes, another has work for the core.
 KINDS_PER_CORE = 2
@@ -102,7 +103,8 @@ def fit_ensembles(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit])
 
 def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel], cores: int) -> None:
     sizes = {number: model.subset.rows for number, model in models.items()}
-    tasks = _task_count(sum(sizes.values()), cores)
+    total = sum(sizes.values())
+    tasks = min(task_count(total, MAX_TASK_ROWS, cores), math.ceil(total / MIN_TASK_ROWS))
     examples = _model_by_model(_binned_examples(rows, features, models), sizes, tasks)
     with ExitStack() as stored:
         examples = stored.enter_context(materialized(examples, "examples"))
@@ -118,12 +120,6 @@ def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _Growin
                     examples = stored.enter_context(rewritten)
 
 
-def _task_count(examples: int, cores: int) -> int:
-    """Every task emits whole histograms, so tasks are large, but not so large that losing one hurts."""
-    waves = math.ceil(examples / (cores * MAX_TASK_ROWS))
-    return min(cores * waves, math.ceil(examples / MIN_TASK_ROWS))
-
-
 def _describe_subsets(rows: DataFrame, features: Sequence[str], conditions: Iterable[str]) -> dict[str, _Subset]:
     """Each subset gets its own bin edges, so that a fold learns nothing from the matches after it."""
     numbered = dict(enumerate(sorted(conditions)))

@@ -13,11 +13,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.operators.keyed import top_per_key
-from turnstile.session import parallelism
 
 MIN_LANE_ROWS = 25_000
 LANES_PER_PARTITION = 4
@@ -54,7 +53,7 @@ class Timeline:
         self._stored, self._key, self._order = rows, list(key), list(order)
         self._lane = "_".join(["_lane", *key, *order])
         total = rows.count()
-        lane_rows = lane_rows or max(MIN_LANE_ROWS, total // (parallelism(rows.sparkSession) * LANES_PER_PARTITION))
+        lane_rows = lane_rows or _even_lane_size(rows.sparkSession, total)
         cuts = self._choose_cuts(lane_rows) if total > lane_rows else None
         self._cuts = F.broadcast(rows.sparkSession.createDataFrame(cuts)) if cuts else None
         self._search_steps = max(map(len, cuts["_cuts"])).bit_length() if cuts else 0
@@ -138,3 +137,8 @@ class Timeline:
             passed = f"get(_cuts, {self._lane} + {stride - 1}) <= struct({', '.join(self._order)})"
             rows = rows.withColumn(self._lane, F.expr(f"{self._lane} + if({passed}, {stride}, 0)"))
         return rows.drop("_cuts")
+
+
+def _even_lane_size(spark: SparkSession, total: int) -> int:
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(MIN_LANE_ROWS, total // (partitions * LANES_PER_PARTITION))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -33,9 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread costly rows over: one per shuffle partition, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(rows: int, rows_per_task: int, cores: int) -> int:
+    """The fewest full waves of tasks that leave each at most `rows_per_task`."""
+    return cores * max(1, math.ceil(rows / (cores * rows_per_task)))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
