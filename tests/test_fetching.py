@@ -1,6 +1,10 @@
 """The fetch job against made-up services that answer in-process. Nothing here touches a network."""
 
+import io
 import json
+import urllib.error
+import urllib.request
+import urllib.response
 from collections import Counter
 from functools import partial
 
@@ -98,3 +102,20 @@ def test_a_list_is_followed_to_its_last_page_and_stored_entries_stay(spark, tmp_
     assert stored.count() == len(teams)
     assert column_by(stored, "team_id", "team_name") == dict(team.values() for team in teams) | {"t0": "Alder"}
     assert column_by(output.read_table("vendor_revisions/feed_teams"), "team_id", "team_name") == {"t0": "Team 0"}
+
+
+def test_a_list_that_ignores_the_offset_is_not_followed_for_ever(spark, tmp_path):
+    page = json.dumps([{"team_id": f"t{number}"} for number in range(1000)])
+    fetch = partial(remote.fetch, policy=NO_WAITING, transport=lambda request: (200, page))
+    outcomes = fetch_sources(spark, write_tables(tmp_path), ENDPOINTS, fetch=fetch)
+    assert column_by(outcomes, "source", "requests")["feed_teams"] == 3
+
+
+def test_a_refusal_comes_back_as_a_status_like_any_answer(monkeypatch):
+    def open_url(request, timeout):
+        if request.full_url == "test:busy":
+            raise urllib.error.HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"later"))
+        return urllib.response.addinfourl(io.BytesIO("Cédre".encode()), {}, request.full_url, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", open_url)
+    assert [remote.http_get({"url": url}) for url in ("test:page", "test:busy")] == [(200, "Cédre"), (429, "later")]

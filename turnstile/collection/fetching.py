@@ -65,10 +65,11 @@ def document_requests(endpoints: Endpoints, clubs: DataFrame, weather_windows: D
 
 
 def lists_with_more_pages(responses: DataFrame) -> list[str]:
-    """The vendor lists of which every requested page came back full."""
+    """The vendor lists of which every requested page came back full. One that repeats a page would never end."""
     is_full = (F.col("http_status") == OK) & (F.json_array_length("payload") == PAGE_ROWS)
+    goes_on = F.every(is_full.eqNullSafe(True)) & (F.count_distinct(F.xxhash64("payload")) == F.count("*"))
     lists = responses.where(F.col("source").isin(*VENDOR_LISTS)).groupBy("source")
-    return [table for table, all_full in lists.agg(F.every(is_full.eqNullSafe(True))).collect() if all_full]
+    return [table for table, has_more in lists.agg(goes_on).collect() if has_more]
 
 
 def unseen_records(responses: DataFrame, table: str, stored: DataFrame) -> DataFrame:

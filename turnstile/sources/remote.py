@@ -73,9 +73,8 @@ def fetch(requests: DataFrame, policy: FetchPolicy = POLITE, transport: Transpor
         for batch in batches:
             for start in range(0, len(batch), ANSWERS_IN_MEMORY):
                 asked = batch.slice(start, ANSWERS_IN_MEMORY)
-                added = pa.RecordBatch.from_pylist(
-                    [respond(row, failures) for row in asked.to_pylist()], RESPONSE_FIELDS
-                )
+                responses = [respond(request, failures) for request in asked.to_pylist()]
+                added = pa.RecordBatch.from_pylist(responses, RESPONSE_FIELDS)
                 yield pa.record_batch(asked.columns + added.columns, asked.column_names + added.column_names)
 
     schema = f"{requests.schema.toDDL()}, http_status int, payload string, outcome string"
