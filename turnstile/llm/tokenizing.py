@@ -113,9 +113,11 @@ def _words(content: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     An empty word follows each text. Also returns the number of words up to each text's end.
     """
     kinds = np.frombuffer(content.translate(BYTE_KINDS), np.uint8)
+    # The shift lines the next byte's NO_SPACE up with SPACE, and its STOP with LETTER.
+    pairs = kinds[:-1] & (kinds[1:] >> 2)
     opens = np.zeros(len(content) + 1, bool)
-    # The shift lines NO_SPACE up with SPACE, and STOP with LETTER.
-    opens[1:-1] = kinds[:-1] & (kinds[1:] >> 2)
+    opens[:-2] = pairs == SPACE
+    opens[1:-1] |= pairs == LETTER
     opens[bounds] = True
     starts = np.flatnonzero(opens)
     ends = np.searchsorted(starts, bounds[1:])
