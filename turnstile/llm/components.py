@@ -7,6 +7,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.operators.keyed import join_lookup
 from turnstile.sources.scratch import materialize, materialized
 
 
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    known = links.join(lowest, "node").join(lowest.toDF("parent", "grandparent"), "parent", "left")
+    known = join_lookup(join_lookup(links, lowest, "node"), lowest.toDF("parent", "grandparent"), "parent")
     is_lowest = F.col("parent") == F.col("lowest")
     one, other = F.when(is_lowest, F.col("node")).otherwise(F.col("lowest")), F.coalesce("grandparent", "parent")
     return (

@@ -24,6 +24,7 @@ from turnstile.llm.batches import map_groups, map_texts
 from turnstile.llm.components import connected_components
 from turnstile.llm.documents import document_key, keyed_rows
 from turnstile.llm.sketches import SUMMARY, Similarity
+from turnstile.operators.keyed import join_lookup, top_per_key
 from turnstile.sources.scratch import materialize, materialized
 
 BLOCK_SIZE = 256
@@ -46,7 +47,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` for each group of near copies: the one with the smallest id."""
     dropped = materialize(_judge(docs, similarity, BLOCK_SIZE).where("doc != first").select("doc"), "near-copies")
-    return keyed_rows(docs).join(dropped, "doc", "left_anti").dropDuplicates(["doc"]).select("row.*")
+    return top_per_key(keyed_rows(docs), ["doc"], ["doc"], 1).join(dropped, "doc", "left_anti").select("row.*")
 
 
 def _judge(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -70,7 +71,7 @@ def _judge(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFram
         roots = connected_components(materialize(at_home.union(abroad).select("label", "leader"), "forests"))
 
     rooted = nodes.join(roots, "node", "left").select("digest", "doc", F.coalesce("root", "node").alias("root"))
-    firsts = rooted.drop("doc").join(rooted.groupBy("root").agg(F.min("doc").alias("first")), "root")
+    firsts = join_lookup(rooted.drop("doc"), rooted.groupBy("root").agg(F.min("doc").alias("first")), "root")
     judged = members.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "doc"))
     component_id = F.col("first.doc_id")
     return judged.withColumns({"component_id": component_id, "kept": component_id.eqNullSafe(F.col("doc.doc_id"))})
@@ -92,7 +93,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     frequencies = postings.groupBy("value").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     return (
-        postings.join(frequencies.hint("shuffle_hash"), "value")
+        postings.join(frequencies.hint("rebalance").hint("shuffle_hash"), "value")
         .withColumns({"place": F.row_number().over(commonest_first), "rarer": F.lead("value").over(commonest_first)})
         .where("place >= overlap")
         .select("value", "node", "rarer")
@@ -113,12 +114,12 @@ def _all_of(parts: str) -> Column:
 
 def _settle(lists: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
     anchors = lists.groupBy("value").agg(F.min("node").alias("anchor"), F.count("*").alias("size")).where("size > 1")
-    homes = lists.join(anchors, "value").groupBy("node").agg(F.min("anchor").alias("home"))
+    homes = join_lookup(lists, anchors, "value", "inner").groupBy("node").agg(F.min("anchor").alias("home"))
     homes = materialize(homes.join(nodes.drop("digest"), "node"), "homes")
     scouts = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(SCOUTS)))
     plans = homes.groupBy("home").agg(_parts_needed(block_size).alias("parts"), scouts.alias("scouts"))
     places = {"block": F.xxhash64("home", _one_of("parts")), "is_scout": F.array_contains("scouts", F.col("node"))}
-    return homes.join(plans, "home").withColumns(places).drop("scouts")
+    return join_lookup(homes, plans, "home", "inner").withColumns(places).drop("scouts")
 
 
 def _home_blocks(candidates: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def _visits(lists: DataFrame, labelled: DataFrame, similarity: Similarity, block
     strays, part = F.col("stray_parts"), F.col("part")
     own_part = F.when(F.col("label") == F.col("main"), strays + _one_of("main_parts")).otherwise(_one_of(strays))
     tiled = (
-        members.join(unsettled.where("is_scattered and stray_parts > 0"), "value")
+        join_lookup(members, unsettled.where("is_scattered and stray_parts > 0"), "value", "inner")
         .join(labelled.select("node", "sketch"), "node")
         .withColumn("part", own_part)
         .withColumn("partners", F.when(part < strays, strays + F.col("main_parts")).otherwise(strays))
@@ -168,9 +169,9 @@ def _visits(lists: DataFrame, labelled: DataFrame, similarity: Similarity, block
 def _visited_blocks(labelled: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
     """A block receives its guests in shifts of one block's size."""
     guests = labelled.drop("block").join(visits, "node")
-    shifts = guests.groupBy("block").agg(_parts_needed(block_size).alias("shifts"))
-    columns = ["block", "label", "sketch", "text"]
-    arriving = guests.join(shifts, "block").select(*columns, _one_of("shifts").alias("shift"), F.lit(True).alias("seeks"))
+    shifts = guests.groupBy("block").agg(_parts_needed(block_size).alias("shifts")).hint("rebalance")
+    columns, shift = ["block", "label", "sketch", "text"], _one_of("shifts").alias("shift")
+    arriving = guests.join(shifts, "block").select(*columns, shift, F.lit(True).alias("seeks"))
     hosting = labelled.join(shifts, "block").select(*columns, F.explode(_all_of("shifts")), F.lit(False))
     return arriving.union(hosting).withColumns({"resident": ~F.col("seeks"), "leads": F.col("seeks")})
 

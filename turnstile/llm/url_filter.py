@@ -14,10 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.operators.keyed import join_lookup
 from turnstile.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 STEPS_PER_TABLE = 5
+# A host in one of the two walks, which are named by the verdict of their seeds.
+WALKER = ["verdict", "host"]
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*+=\s*+["']?(?:https?:)?//([^/?#\s"'<>]+)"""
@@ -84,15 +87,16 @@ def host_edges(pages: DataFrame) -> DataFrame:
         F.transform(F.regexp_extract_all("html", F.lit(pattern)), _lower) for pattern in (LINKED_HOST, NAMED_HOST)
     )
     found = pages.where("host != ''").select(F.col("host").alias("source"), linked.alias("links"), named.alias("names"))
+    targets = F.concat(_marked("links", True), _marked(F.array_except("names", "links"), False))
     counted = (
-        found.select("source", F.inline(F.concat(_marked("links", True), _marked(F.array_except("names", "links"), False))))
+        found.select("source", F.inline(targets))
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("references"), F.count_if("is_link").alias("links"))
     )
     crawled = pages.select(F.col("host").alias("target"), F.lit(True).alias("crawled")).distinct()
     weight = F.when(F.col("crawled"), F.col("references")).otherwise(F.col("links")).alias("weight")
-    return counted.join(crawled, "target", "left").select("source", "target", weight).where("weight > 0")
+    return join_lookup(counted, crawled, "target").select("source", "target", weight).where("weight > 0")
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
@@ -103,14 +107,14 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
     """
     forward = edges.select(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), "target", "weight")
     arcs = forward.union(edges.select(F.lit(BLOCK), "target", "source", "weight"))
-    outflow = arcs.groupBy("verdict", "host").agg(F.sum("weight").alias("outflow"))
+    outflow = arcs.groupBy(*WALKER).agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    arcs = materialize(arcs.join(outflow, ["verdict", "host"]).select("verdict", "host", "target", share), "arcs")
+    arcs = materialize(join_lookup(arcs, outflow, WALKER).select(*WALKER, "target", share), "arcs")
 
     scores = restart = materialize(seeds.select("verdict", "host", F.col("weight").alias("score")), "seeds")
     for step in range(1, steps + 1):
-        flows = arcs.join(scores, ["verdict", "host"]).select("verdict", "target", F.col("score") * F.col("share"))
-        scores = restart.union(flows).groupBy("verdict", "host").agg(F.sum("score").alias("score"))
+        flows = join_lookup(arcs, scores, WALKER, "inner").select("verdict", "target", F.col("score") * F.col("share"))
+        scores = restart.union(flows).groupBy(*WALKER).agg(F.sum("score").alias("score"))
         if step % STEPS_PER_TABLE == 0 or step == steps:
             scores = materialize(scores, "host-scores")
 
@@ -127,7 +131,8 @@ def _lower(text: Column) -> Column:
 
 
 def _marked(hosts: Column | str, is_link: bool) -> Column:
-    return F.transform(F.array_distinct(hosts), lambda to: F.struct(to.alias("target"), F.lit(is_link).alias("is_link")))
+    mark = F.lit(is_link).alias("is_link")
+    return F.transform(F.array_distinct(hosts), lambda host: F.struct(host.alias("target"), mark))
 
 
 def _best_rule(rules: Sequence[Rule]) -> Column:
