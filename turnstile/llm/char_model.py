@@ -87,7 +87,7 @@ def fit_char_models(counts: DataFrame, models: int, order: int, max_ngrams: int
         endings = levels[-1].groupBy("model", F.shiftrightunsigned("ngram", SYMBOL_BITS).alias("ngram"))
         levels.append(endings.agg(F.count("n").alias("n")).withColumn("order", F.lit(shorter)))
     context = F.expr(f"ngram & (shiftleft(1L, {SYMBOL_BITS} * (`order` - 1)) - 1)")
-    adjusted = reduce(DataFrame.unionByName, levels).withColumns({"context": context, "scale": F.length(F.bin(F.col("n")))})
+    adjusted = reduce(DataFrame.unionByName, levels).withColumns({"context": context, "scale": F.length(F.bin("n"))})
 
     with materialized(adjusted, "ngrams") as ngrams:
         histograms = defaultdict(list)
@@ -108,7 +108,8 @@ def fit_char_models(counts: DataFrame, models: int, order: int, max_ngrams: int
     for own in (model == number for number in range(models)):
         contexts, which = np.unique(context[own].view(np.uint64), return_inverse=True)
         backoffs = np.maximum(1 - np.bincount(which, weight[own]), np.finfo(float).eps)
-        fitted.append(CharModel(order, HashArray(ngram[own].view(np.uint64), weight[own]), HashArray(contexts, backoffs)))
+        weights = HashArray(ngram[own].view(np.uint64), weight[own])
+        fitted.append(CharModel(order, weights, HashArray(contexts, backoffs)))
     return fitted
 
 

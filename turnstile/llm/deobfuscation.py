@@ -110,7 +110,8 @@ class Deobfuscator:
 
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         alarms = np.concatenate([leet, thrice[kinds[thrice] == LETTER], middle])
-        return (edges.reshape(-1, 2)[np.unique(np.searchsorted(edges, alarms, side="right") // 2)] - len(margin)).tolist()
+        words = np.unique(np.searchsorted(edges, alarms, side="right") // 2)
+        return (edges.reshape(-1, 2)[words] - len(margin)).tolist()
 
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:

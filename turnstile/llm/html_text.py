@@ -24,7 +24,8 @@ from turnstile.llm.batches import map_texts
 from turnstile.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse
 
 NEVER_SHOWN = frozenset(
-    "audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 PREFORMATTED = frozenset(["listing", "pre", "textarea", "xmp"])
 # Line ends that an element needs before and after it; two leave a blank line.

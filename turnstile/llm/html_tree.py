@@ -115,7 +115,7 @@ class _Builder:
             if tag in CELLS and (self.open[-1].tag == "table" or self.open[-1].tag in ROW_GROUPS):
                 self.start("tr")
         found = reversed(ATTRIBUTE.findall(source)) if source else ()
-        element = Element(tag, {name.lower(): _unescape(double or single or bare) for name, double, single, bare in found})
+        element = Element(tag, {name.lower(): _unescape("".join(value)) for name, *value in found})
         del self.open[MAX_DEPTH:]
         self.open[-1].children.append(element)
         if tag in VOID or (source.endswith("/") and any(each.tag in FOREIGN for each in [*self.open, element])):

@@ -39,7 +39,7 @@ class LanguageIdentifier:
     sharpness: float
 
     def identify(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """Per row: `doc_id`, `closest`, its `cross_entropy` in bits per character, its probability as `score`, and `lang`.
+        """Per row: `doc_id`, `closest`, its `cross_entropy` in bits per symbol, its probability `score`, and `lang`.
 
         `lang` is `closest`, or "und" if that is rejected: the score is below `min_score` or the
         cross-entropy above the ceiling. A null text, one without a letter, or any text if no language
@@ -101,8 +101,8 @@ def cross_entropies(symbols: Symbols, models: Sequence[CharModel]) -> tuple[np.n
     codes, distinct = pd.factorize(ngrams)
     filled, entropies = lengths > 0, np.zeros((len(lengths), len(models)))
     for number, model in enumerate(models):
-        bits = -np.log2(model.probabilities(distinct))
-        entropies[filled, number] = np.add.reduceat(bits.take(codes), offsets_of(lengths[filled])[:-1]) / lengths[filled]
+        bits = (-np.log2(model.probabilities(distinct))).take(codes)
+        entropies[filled, number] = np.add.reduceat(bits, offsets_of(lengths[filled])[:-1]) / lengths[filled]
     return lengths, entropies
 
 

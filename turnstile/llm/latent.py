@@ -78,7 +78,7 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """`projection` maps term counts to latent vectors; its row 0 is zero and serves all terms outside the vocabulary."""
+    """`projection` maps term counts to latent vectors; its row 0 is zero, for terms outside the vocabulary."""
 
     row_of_term: np.ndarray
     projection: np.ndarray

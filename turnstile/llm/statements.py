@@ -20,7 +20,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), shingles AS (
     SELECT DISTINCT doc_id, concat_ws(
-        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along, lead(word, 4) OVER along
+        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along,
+        lead(word, 3) OVER along, lead(word, 4) OVER along
     ) AS shingle
     FROM placed
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)

@@ -76,9 +76,7 @@ class SuffixArray:
         Pairs of neighbours that follow one another in both documents reach the same mismatch, so
         only the last pair of such a chain is compared and a long repeat costs no more than its length.
         """
-        before = entries.select(
-            (F.col("rank") + F.col("copies")).alias("rank"), F.col("first").alias("other"), F.col("length").alias("room")
-        )
+        before = entries.selectExpr("rank + copies AS rank", "first AS other", "length AS room")
         pairs = entries.where("parted_at > 2").join(before, "rank").select(
             "rank",
             "first.*",
