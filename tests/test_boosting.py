@@ -10,12 +10,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from tests.support import column_by
 from turnstile.modeling import attribution, boosting, dataset, histograms, intervals, tuning
 from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.evaluation import score
-from turnstile.modeling.settings import BoostingSettings
+from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.splits import IS_TEST, IS_TRAIN, with_folds
 from turnstile.modeling.trees import NO_SPLIT
 from turnstile.sources.scratch import materialize
@@ -140,6 +141,31 @@ def test_a_model_is_the_same_when_every_task_fails_once(data, train, model, monk
     assert fit(data, SMALL).predict(train[0]) == pytest.approx(model.predict(train[0]))
 
 
+def test_a_model_is_the_same_however_its_input_is_partitioned(data):
+    rows = data.rows.withColumn("stadium_capacity", F.expr("stadium_capacity + pmod(xxhash64(match_id), 999)"))
+    one, other = (fit(replace(data, rows=materialize(rows.repartition(n), "rows")), SMALL) for n in (1, 7))
+    matrix = rows.toPandas()[data.features].to_numpy(float).T
+    assert one.edges == other.edges and max(map(len, one.edges)) == SMALL.max_bins - 1
+    assert one.predict(matrix) == pytest.approx(other.predict(matrix))
+    assert max(map(len, fit(replace(data, rows=rows), replace(SMALL, n_trees=2, max_bins=255)).edges)) == 254
+
+
+def test_gains_add_up_to_the_real_error_reduction_at_the_default_settings(data, train):
+    matrix, crowds = train
+    fitted = fit(data, DEFAULT_SETTINGS)
+    errors = (((crowds - forecast) ** 2).sum() for forecast in (crowds.mean(), fitted.predict(matrix)))
+    assert fitted.gain.sum() == pytest.approx(next(errors) - next(errors))
+
+
+def test_without_overlap_each_tree_is_finished_before_the_next_starts(data, train):
+    matrix, crowds = train
+    expected = np.full(len(crowds), crowds.mean())
+    for _ in range(4):
+        expected += 0.5 * best_tree(matrix, crowds - expected, 2)
+    sequential = fit(data, replace(WHOLE, learning_rate=0.5, max_depth=2, n_trees=4, overlap=0))
+    assert sequential.predict(matrix) == pytest.approx(expected)
+
+
 def test_a_hidden_feature_is_never_split_on(data):
     [blind] = fit_ensembles(data.rows, data.features, [Fit(IS_TRAIN, SMALL, without=("stadium_capacity",))])
     assert blind.importances()["stadium_capacity"] == 0
@@ -148,14 +174,20 @@ def test_a_hidden_feature_is_never_split_on(data):
 
 def test_bands_hold_for_four_in_five_and_ignore_held_out_crowds(data, train):
     [forecaster] = intervals.fit_forecasters(data, [IS_TRAIN], SMALL)
+    relative_widths = []
     for moved in (0, 1):
         scored = forecaster.transform(data.rows.where(f"{IS_TEST} AND is_alternate_venue = {moved}"))
-        assert 0.7 < intervals.coverage_and_width(scored)[0] < 0.9
+        coverage, width = intervals.coverage_and_width(scored)
+        assert 0.7 < coverage < 0.9 and width < np.ptp(np.quantile(train[1], [0.1, 0.9]))
+        relative_widths.append(scored.toPandas().eval("(upper_bound - lower_bound) / prediction"))
+    usual, moved = relative_widths
+    assert moved.mean() > 1.2 * usual.mean() and usual.quantile(0.9) > 1.05 * usual.quantile(0.1)
 
     rewritten = data.rows.selectExpr("* EXCEPT (attendance)", f"if({IS_TRAIN}, attendance, 1e6) AS attendance")
     [other] = intervals.fit_forecasters(replace(data, rows=rewritten), [IS_TRAIN], SMALL)
     assert other.model.predict(train[0]) == pytest.approx(forecaster.model.predict(train[0]))
-    assert other.band.usual_venue == pytest.approx(forecaster.band.usual_venue)
+    assert other.band.weights == pytest.approx(forecaster.band.weights)
+    assert other.band.multiples == pytest.approx(forecaster.band.multiples)
 
 
 def test_the_search_equals_fitting_each_fold_and_setting_alone(data):
@@ -170,6 +202,23 @@ def test_the_search_equals_fitting_each_fold_and_setting_alone(data):
     assert trials[0].mean_mae == pytest.approx(np.mean(errors))
 
 
+def test_the_whole_grid_is_numbered_in_order_and_stores_each_fold_once(data, monkeypatch):
+    stored_rows = set()
+
+    def counting(examples, *arguments, grow=boosting._grow_until_rewrite):
+        stored_rows.add(examples.count())
+        grow(examples, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow_until_rewrite", counting)
+    few = replace(data, rows=materialize(data.rows.where("match_id < 'm0600'"), "rows"))
+    trials = tuning.trials_frame(data.spark, tuning.search(few)).collect()
+    combinations = itertools.product((0.8, 1.0), (0.05, 0.1), (4, 6), (200, 400), (0.8, 1.0))
+    assert [trial[:7] for trial in trials] == [(number, *values, 5) for number, values in enumerate(combinations, 1)]
+    assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda trial: trial.mean_mae)]
+    assert len({trial.mean_mae for trial in trials}) == 32
+    assert stored_rows == {100 + 200 + 300 + 400 + 500}
+
+
 def expected_output(model, tree, background, match, known, node=0):
     """A tree's output if only the `known` features are followed, and other splits divide as the background does."""
     if node >= model.threshold.shape[1]:
@@ -213,7 +262,10 @@ def test_equal_crowds_give_a_model_without_splits(data):
     assert set(column_by(data.rows.withColumn("p", flat.prediction()), "match_id", "p").values()) == {5000}
 
 
-@pytest.mark.parametrize("change", [{"max_depth": 9}, {"n_trees": 0}, {"row_share": 0}, {"learning_rate": 1.5}])
+@pytest.mark.parametrize(
+    "change",
+    [{"max_depth": 9}, {"n_trees": 0}, {"row_share": 0}, {"learning_rate": 1.5}, {"max_bins": 256}, {"overlap": -1}],
+)
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         BoostingSettings(**change)

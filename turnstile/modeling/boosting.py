@@ -7,8 +7,9 @@ default model and 160,000 for the tuning grid. Two things bring that to about 18
   A tree learns from the residuals of the trees before it, as deep as they have grown by then.
   Trees that start together would all pick the same splits, so each discounts every feature's gain
   as if some of the others had already used it. Should the training error climb all the same, the
-  overlap is halved, down to strictly one tree after another.
-* Models share passes. Folds, settings and feature subsets are all fitted by the same jobs.
+  overlap is halved with a warning. `BoostingSettings.overlap` bounds it, or turns it off.
+* Models share passes and examples. Folds, settings and feature subsets are all fitted by the same
+  jobs, and a fold's binned matches are stored once, with a column of residuals for each of its models.
 
 Every match takes part in every pass. Between passes the only state is the stored table of examples
 and the trees so far, so a lost executor costs nothing but its running tasks.
@@ -16,13 +17,14 @@ and the trees so far, so a lost executor costs nothing but its running tasks.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,15 +36,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from turnstile.cleaning.clean_table import LABEL
 from turnstile.functions.vectors import to_matrix, vector
 from turnstile.modeling import histograms
-from turnstile.modeling.histograms import MAX_BINS, Bundles, Splits, Step, TreePlan, pack_bins
+from turnstile.modeling.gains import with_measured_gains
+from turnstile.modeling.histograms import EXAMPLE_KEYS, Bundles, Splits, Step, TreePlan, pack_bins
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.trees import NO_SPLIT, TreeEnsemble, level_nodes, to_bins
+from turnstile.operators.distributions import cut_points, value_counts
 from turnstile.session import concurrently, task_count
 from turnstile.sources.scratch import materialized
 
+log = logging.getLogger(__name__)
+
 HASHES = np.iinfo(np.int64)
 MIN_GAIN = 1e-6
-EDGE_ACCURACY = 1000
 
 # Overlapping trees overshoot if the squared error climbs to this multiple of its lowest value.
 OVERSHOOT = 1.25
@@ -53,24 +58,25 @@ TREES_PER_REWRITE = 96
 MIN_TASK_ROWS, MAX_TASK_ROWS = 8_000, 4_000_000
 # While one kind of model is between passes, another has work for the core.
 KINDS_PER_CORE = 2
-# Each model has its own copy of its matches; models share passes while their copies fit this many rows per core.
-SHARED_ROWS_PER_CORE = 20_000_000
-
-EXAMPLE = pa.schema({"model": pa.int32(), "row_hash": pa.int64(), "residual": pa.float64(), "bins": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to fit: on the rows that meet the SQL condition `where`, ignoring the features in `without`."""
+    """A model to fit: on the rows that meet the SQL condition `where`, ignoring the features in `without`.
+
+    Its splits' `gains`, which importances need, cost one more pass.
+    """
 
     where: str = "true"
     settings: BoostingSettings = DEFAULT_SETTINGS
     without: tuple[str, ...] = ()
+    gains: bool = True
 
 
 class _Subset(NamedTuple):
-    """The matches that one condition selects: their number, mean crowd and bin edges per feature."""
+    """The matches that one condition selects: how many there are, their mean crowd and bin edges per feature."""
 
+    number: int
     rows: int
     mean: float
     edges: list[list[float]]
@@ -78,87 +84,106 @@ class _Subset(NamedTuple):
 
 def fit_ensembles(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit]) -> list[TreeEnsemble | None]:
     """Fit several models of attendance on stored, filled rows. A fit that selects no rows gives None."""
-    subsets = _describe_subsets(rows, features, {fit.where for fit in fits})
-    models = {
-        number: _GrowingModel(fit, features, subsets[fit.where])
-        for number, fit in enumerate(fits)
-        if fit.where in subsets
-    }
-    # Tasks are even if their models cost the same per match, so each kind of model has passes of its own.
-    kinds = defaultdict(dict)
+    subsets = _describe_subsets(rows, features, fits)
+    models, users = {}, Counter()
+    for number, fit in enumerate(fits):
+        if subset := subsets.get((fit.where, fit.settings.max_bins)):
+            models[number] = _GrowingModel(fit, features, subset, f"residual{users[subset.number]}")
+            users[subset.number] += 1
+    if growing := {number: model for number, model in models.items() if not model.is_done}:
+        _grow(rows, features, growing)
+
+    def finish(model: _GrowingModel | None) -> TreeEnsemble | None:
+        if model is None or not model.fit.gains:
+            return model and model.ensemble
+        return with_measured_gains(model.ensemble, rows.where(model.fit.where))
+
+    return concurrently(rows.sparkSession, *(partial(finish, models.get(number)) for number in range(len(fits))))
+
+
+def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel]) -> None:
+    # Models that need the same passes are of one kind. The kinds read the shared examples at their own pace.
+    spark, kinds = rows.sparkSession, defaultdict(dict)
     for number, model in models.items():
-        if not model.is_done:
-            kinds[model.fit.settings.max_depth, model.fit.settings.trees_per_pass][number] = model
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    cores = math.ceil(cores / max(1, len(kinds) / KINDS_PER_CORE))
-    together = max(1, cores * SHARED_ROWS_PER_CORE // max((subset.rows for subset in subsets.values()), default=1))
-
-    def grow_kind(kind: Mapping[int, _GrowingModel]) -> None:
-        for some in batched(kind.items(), together):
-            _grow(rows, features, dict(some), cores)
-
-    concurrently(rows.sparkSession, *(partial(grow_kind, kind) for kind in kinds.values()))
-    return [models[number].ensemble if number in models else None for number in range(len(fits))]
-
-
-def _grow(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel], cores: int) -> None:
-    sizes = {number: model.subset.rows for number, model in models.items()}
-    total = sum(sizes.values())
-    tasks = min(task_count(total, MAX_TASK_ROWS, cores), math.ceil(total / MIN_TASK_ROWS))
-    examples = _model_by_model(_binned_examples(rows, features, models), sizes, tasks)
+        kinds[model.fit.settings.max_depth, model.fit.settings.trees_per_pass][number] = model
+    cores = math.ceil(spark.sparkContext.defaultParallelism / max(1, len(kinds) / KINDS_PER_CORE))
+    sizes = {model.subset.number: model.subset.rows for model in models.values()}
+    examples, tasks = _subset_by_subset(_binned_examples(rows, features, models), sizes, cores)
     with ExitStack() as stored:
-        examples = stored.enter_context(materialized(examples, "examples"))
-        while models:
-            steps = {number: model.next_step() for number, model in models.items()}
-            for splits in histograms.best_splits(examples, steps, tasks):
-                models[splits.model].deepen(splits)
-            models = {number: model for number, model in models.items() if not model.is_done}
-            if any(model.is_due_for_rewrite for model in models.values()):
-                finished = {number: model.take_finished() for number, model in models.items()}
-                rewritten = materialized(histograms.subtract_trees(examples, finished), "examples")
-                with stored.pop_all():
-                    examples = stored.enter_context(rewritten)
-
-
-def _describe_subsets(rows: DataFrame, features: Sequence[str], conditions: Iterable[str]) -> dict[str, _Subset]:
-    """Each subset gets its own bin edges, so that a fold learns nothing from the matches after it."""
-    numbered = dict(enumerate(sorted(conditions)))
-    levels = ", ".join(f"{level}D" for level in np.linspace(0, 1, MAX_BINS))
-    quantiles = ", ".join(f"percentile_approx(double({name}), array({levels}), {EDGE_ACCURACY})" for name in features)
-    met = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in numbered.items())
-    grouped = rows.withColumn("subset", F.expr(f"explode(array({met}))")).dropna(subset="subset").groupBy("subset")
-    described = grouped.agg(F.count("*"), F.avg(LABEL), F.expr(f"array({quantiles})").alias("quantiles")).collect()
-    return {
-        numbered[number]: _Subset(count, mean, [sorted(set(values))[:-1] for values in per_feature])
-        for number, count, mean, per_feature in described
-    }
+        while True:
+            with stored.pop_all():
+                examples = stored.enter_context(materialized(examples, "examples"))
+            concurrently(spark, *(partial(_grow_until_rewrite, examples, kind, tasks) for kind in kinds.values()))
+            if not (unfinished := [model for model in models.values() if not model.is_done]):
+                return
+            finished = {(model.subset.number, model.residual): model.take_finished() for model in unfinished}
+            examples = histograms.subtract_trees(examples, finished)
+
+
+def _grow_until_rewrite(examples: DataFrame, models: Mapping[int, _GrowingModel], tasks: int) -> None:
+    while not any(model.is_due_for_rewrite for model in models.values()):
+        if not (steps := {number: model.next_step() for number, model in models.items() if not model.is_done}):
+            return
+        for splits in histograms.best_splits(examples, steps, tasks):
+            models[splits.model].deepen(splits)
+
+
+def _describe_subsets(rows: DataFrame, features: Sequence[str], fits: Sequence[Fit]) -> dict[tuple[str, int], _Subset]:
+    """By condition and number of bins. Each has its own edges, so that a fold learns nothing from later matches.
+
+    The edges are exact quantiles, so a model does not depend on how its rows are partitioned.
+    """
+    conditions = sorted({fit.where for fit in fits})
+    met = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in enumerate(conditions))
+    members = rows.withColumn("condition", F.expr(f"explode(array({met}))")).dropna(subset="condition")
+
+    def find_edges() -> dict[tuple[int, int, str], list[float]]:
+        edges, counts = defaultdict(list), value_counts(members, features, ["condition"]) if features else None
+        for bins in {fit.settings.max_bins for fit in fits} if features else ():
+            for condition, name, value in sorted(cut_points(counts, bins, ["condition"]).collect()):
+                edges[condition, bins, name].append(value)
+        return edges
+
+    sizes = members.groupBy("condition").agg(F.count("*"), F.avg(LABEL))
+    described, edges = concurrently(rows.sparkSession, sizes.collect, find_edges)
+    subsets = {}
+    for condition, count, mean in sorted(described):
+        for bins in sorted({fit.settings.max_bins for fit in fits if fit.where == conditions[condition]}):
+            per_feature = [edges[condition, bins, name] for name in features]
+            subsets[conditions[condition], bins] = _Subset(len(subsets), count, mean, per_feature)
+    return subsets
 
 
 def _binned_examples(rows: DataFrame, features: Sequence[str], models: Mapping[int, _GrowingModel]) -> DataFrame:
-    """One narrow row per model and match. Models of the same matches share the binning."""
-    subsets = {model.fit.where: model.subset for model in models.values()}
-    users = {where: [number for number, model in models.items() if model.fit.where == where] for where in subsets}
+    """One narrow row per subset and match, however many models learn from it."""
+    subsets = {f"in_subset{model.subset.number}": (model.fit.where, model.subset) for model in models.values()}
+    residuals = dict.fromkeys(sorted({model.residual for model in models.values()}), pa.float64())
+    schema = pa.schema(EXAMPLE_KEYS | residuals)
 
     def to_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, (where, subset) in enumerate(subsets.items()):
-                if members := batch.filter(batch[f"in_subset{index}"]):
+            for membership, (_, subset) in subsets.items():
+                if members := batch.filter(batch[membership]):
                     bins = pack_bins(to_bins(subset.edges, to_matrix(members["values"])))
-                    columns = [members["row_hash"], members[LABEL].to_numpy() - subset.mean, bins]
-                    for number in users[where]:
-                        yield pa.record_batch([np.full(len(members), number, np.int32), *columns], schema=EXAMPLE)
+                    keys = [np.full(len(members), subset.number, np.int32), members["row_hash"], bins]
+                    unexplained = members[LABEL].to_numpy() - subset.mean
+                    yield pa.record_batch(keys + [unexplained] * len(residuals), schema=schema)
 
-    memberships = [F.expr(where).alias(f"in_subset{index}") for index, where in enumerate(subsets)]
+    memberships = [F.expr(where).alias(name) for name, (where, _) in subsets.items()]
     content = [F.xxhash64("match_id").alias("row_hash"), LABEL, vector(features).alias("values")]
-    return rows.select(*content, *memberships).mapInArrow(to_examples, from_arrow_schema(EXAMPLE))
+    return rows.select(*content, *memberships).mapInArrow(to_examples, from_arrow_schema(schema))
 
 
-def _model_by_model(examples: DataFrame, sizes: Mapping[int, int], tasks: int) -> DataFrame:
-    """Spread examples evenly over the tasks, so that each model spans as few of them as it can."""
-    stretches = zip(sizes, pairwise(np.cumsum([0, *sizes.values()]) * tasks / sum(sizes.values())))
+def _subset_by_subset(examples: DataFrame, sizes: Mapping[int, int], cores: int) -> tuple[DataFrame, int]:
+    """Spread examples over tasks, so that each subset spans as few as it can. Also returns the number of tasks."""
+    counts = np.array(list(sizes.values()))
+    tasks = min(task_count(counts.sum(), MAX_TASK_ROWS, cores), math.ceil(counts.sum() / MIN_TASK_ROWS))
+    shares = counts * tasks / counts.sum() if tasks > len(counts) else np.ceil(counts / MAX_TASK_ROWS)
+    tasks, stretches = round(shares.sum()), zip(sizes, pairwise(np.cumsum([0, *shares])))
     share = "(row_hash / pow(2, 64) + 0.5)"
-    places = " ".join(f"WHEN {model} THEN {start}D + {stop - start}D * {share}" for model, (start, stop) in stretches)
-    return examples.repartitionById(tasks, F.expr(f"int(CASE model {places} END)")).sortWithinPartitions("model")
+    places = " ".join(f"WHEN {subset} THEN {start}D + {stop - start}D * {share}" for subset, (start, stop) in stretches)
+    spread = examples.repartitionById(tasks, F.expr(f"int(CASE subset {places} END)"))
+    return spread.sortWithinPartitions("subset"), tasks
 
 
 def _plan_trees(fit: Fit, features: Sequence[str], subset: _Subset) -> list[TreePlan]:
@@ -186,14 +211,14 @@ def _hash_ranges(share: float, random: np.random.Generator) -> list[tuple[int, i
 class _GrowingModel:
     """An `ensemble` in the making, and how deep each of its trees has grown."""
 
-    def __init__(self, fit: Fit, features: Sequence[str], subset: _Subset) -> None:
-        self.fit, self.subset = fit, subset
+    def __init__(self, fit: Fit, features: Sequence[str], subset: _Subset, residual: str) -> None:
+        self.fit, self.subset, self.residual = fit, subset, residual
         self._depth = fit.settings.max_depth
         self._plans = _plan_trees(fit, features, subset)
         self.ensemble = TreeEnsemble.unsplit(features, subset.edges, subset.mean, len(self._plans), self._depth)
         self._levels = np.zeros(len(self._plans), int)
         self._subtracted = 0
-        self._overlap = self._depth * fit.settings.trees_per_pass
+        self._overlap = self._depth * fit.settings.trees_per_pass if fit.settings.overlap else 1
         self._youngest, self._lowest_error = 0, math.inf
 
     @property
@@ -215,6 +240,8 @@ class _GrowingModel:
         stop = min(len(self._levels), self._finished + self._overlap, started + math.ceil(self._overlap / self._depth))
         self._youngest = stop - 1
         return Step(
+            subset=self.subset.number,
+            residual=self.residual,
             recent=self.ensemble.trees(self._subtracted, stop),
             levels={tree: int(self._levels[tree]) for tree in range(self._subtracted, stop)},
             growing={tree: self._plans[tree] for tree in range(self._finished, stop)},
@@ -226,7 +253,6 @@ class _GrowingModel:
         leaves, useful = level_nodes(level), splits.gain > MIN_GAIN
         trees.split_feature[tree, leaves] = splits.feature
         trees.threshold[tree, leaves] = np.where(useful, splits.bin, NO_SPLIT)
-        trees.gain[tree, leaves] = useful * splits.gain
         shifts = self.fit.settings.learning_rate * useful * [splits.left_shift, splits.right_shift]
         trees.value[tree, level_nodes(level + 1)] = (trees.value[tree, leaves] + shifts).T.ravel()
         self._levels[tree] += 1
@@ -234,8 +260,9 @@ class _GrowingModel:
             self._watch_error(splits.squared_error)
 
     def _watch_error(self, error: float) -> None:
-        if error > self._lowest_error * OVERSHOOT:
-            self._overlap, self._lowest_error = max(1, self._overlap // 2), error
+        if error > self._lowest_error * OVERSHOOT and self._overlap > 1:
+            self._overlap, self._lowest_error = self._overlap // 2, error
+            log.warning("The training error rose, so only %d trees grow at once for %s.", self._overlap, self.fit)
         self._lowest_error = min(self._lowest_error, error)
 
     def take_finished(self) -> TreeEnsemble:

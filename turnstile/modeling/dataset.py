@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnstile.cleaning.clean_table import MAY_BE_NULL
 from turnstile.modeling import selection
 from turnstile.modeling.selection import FilledColumn, Inflation
 from turnstile.modeling.splits import IS_TRAIN, LATER, TEST, TRAIN, last_complete_season, with_split
@@ -22,6 +23,11 @@ class Candidates:
     columns: dict[str, FilledColumn]
     status: dict[str, str]
 
+    @property
+    def fill_values(self) -> dict[str, float]:
+        """The training medians of the features that have or can have gaps."""
+        return {name: column.median for name, column in self.columns.items() if column.median is not None}
+
 
 @dataclass(frozen=True)
 class ModelData(Candidates):
@@ -41,7 +47,7 @@ class ModelData(Candidates):
 
 
 def screen_candidates(table: DataFrame, all_medians: bool = False) -> Candidates:
-    """Split and fill a stored feature table. Medians are taken only where there are gaps, unless asked for."""
+    """Split and fill a stored feature table. Medians are taken only where gaps can be, unless asked for."""
     names = selection.candidate_features(table)
     test_season = last_complete_season(table)
     rows = with_split(table, test_season)
@@ -50,7 +56,7 @@ def screen_candidates(table: DataFrame, all_medians: bool = False) -> Candidates
     sizes |= {split: columns[names[0]].values + columns[names[0]].gaps for split, columns in profiles.items()}
 
     with_gaps = [name for name in names if any(columns[name].gaps for columns in profiles.values())]
-    medians = selection.train_medians(rows, names if all_medians else with_gaps)
+    medians = selection.train_medians(rows, [n for n in names if all_medians or n in (*with_gaps, *MAY_BE_NULL)])
     rows = selection.fill_gaps(rows, {name: medians[name] for name in with_gaps if name in medians})
     columns = {name: FilledColumn.from_profile(profiles.get(TRAIN, {}).get(name), medians.get(name)) for name in names}
     return Candidates(rows, test_season, sizes, columns, selection.redundancy(rows.where(IS_TRAIN), columns))

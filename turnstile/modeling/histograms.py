@@ -21,12 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnstile.modeling.trees import TreeEnsemble, level_nodes
 
-MAX_BINS = 64
+BUNDLE_CELLS = 64
 # Leaf values shrink as if each leaf held this many extra matches with a residual of zero.
 LEAF_PRIOR = 1.0
 # With more tasks than this, their histograms are added up in two steps instead of one.
 MAX_FAN_IN = 64
 
+# An example is one match of one subset. Beside these columns it has a residual for each model of the subset.
+EXAMPLE_KEYS = {"subset": pa.int32(), "row_hash": pa.int64(), "bins": pa.binary()}
+
 # A tree's `cells` over some of its `rows`; once they cover all rows, the `splits` take their place.
 SUMMARY = pa.schema(
     {
@@ -44,10 +47,10 @@ class Bundles:
     """Features with few bins share one histogram over their joint values, so that one scatter-add serves them all."""
 
     def __init__(self, bins: Sequence[int]) -> None:
-        self.bins = np.array(bins, int)
+        self.bins, self.width = np.array(bins, int), max([BUNDLE_CELLS, *bins])
         self.of_feature, self._strides, self._sizes = np.zeros_like(self.bins), np.ones_like(self.bins), [1] * len(bins)
         for feature in np.argsort(-self.bins):
-            bundle = next(index for index, size in enumerate(self._sizes) if size * bins[feature] <= MAX_BINS)
+            bundle = next(index for index, size in enumerate(self._sizes) if size * bins[feature] <= self.width)
             self.of_feature[feature], self._strides[feature] = bundle, self._sizes[bundle]
             self._sizes[bundle] *= bins[feature]
 
@@ -61,7 +64,7 @@ class Bundles:
     def by_bin(self, histograms: Mapping[int, np.ndarray], feature: int) -> np.ndarray:
         """One feature's histogram per node, from those of the bundles."""
         bundle, bins = self.of_feature[feature], self.bins[feature]
-        joint = histograms[bundle].reshape(-1, MAX_BINS)[:, : self._sizes[bundle]]
+        joint = histograms[bundle].reshape(-1, self.width)[:, : self._sizes[bundle]]
         if bins == self._sizes[bundle]:
             return joint
         return np.einsum("nobi->nb", joint.reshape(len(joint), -1, bins, self._strides[feature]))
@@ -101,10 +104,13 @@ class Splits(NamedTuple):
 class Step:
     """What the tasks of one pass need to know about one model.
 
+    Its examples are those of `subset`, and their column `residual` is its own.
     `recent` holds the trees that the stored residuals do not account for yet.
     `levels` says for each, by tree number, how deep it has grown.
     """
 
+    subset: int
+    residual: str
     recent: TreeEnsemble
     levels: dict[int, int]
     growing: dict[int, TreePlan]
@@ -114,7 +120,9 @@ def best_splits(examples: DataFrame, steps: Mapping[int, Step], tasks: int) -> l
     """Run one pass over all examples in at most `tasks` tasks. The result has one entry per growing tree."""
     plans = {(model, tree): plan for model, step in steps.items() for tree, plan in step.growing.items()}
     schema, add_up = from_arrow_schema(SUMMARY), partial(_add_up, plans)
-    summaries = _of_models(examples, steps).coalesce(tasks).mapInArrow(partial(_sum_residuals, steps), schema)
+    subsets, residuals = {step.subset for step in steps.values()}, sorted({step.residual for step in steps.values()})
+    needed = examples.where(f"subset IN ({', '.join(map(str, subsets))})").selectExpr(*EXAMPLE_KEYS, *residuals)
+    summaries = needed.coalesce(tasks).mapInArrow(partial(_sum_residuals, steps), schema)
     if tasks > MAX_FAN_IN:
         relayed = summaries.withColumn("relay", F.floor(F.spark_partition_id() / math.isqrt(tasks)))
         summaries = relayed.repartition("model", "tree", "relay").mapInArrow(add_up, schema)
@@ -124,15 +132,18 @@ def best_splits(examples: DataFrame, steps: Mapping[int, Step], tasks: int) -> l
     ]
 
 
-def subtract_trees(examples: DataFrame, finished: Mapping[int, TreeEnsemble]) -> DataFrame:
-    """The examples of the given models, with finished trees taken off their residuals."""
+def subtract_trees(examples: DataFrame, finished: Mapping[tuple[int, str], TreeEnsemble]) -> DataFrame:
+    """The examples with finished trees taken off their residuals. The trees are given by subset and residual column."""
 
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for model, batch in _by_model(batches):
-            residuals = batch["residual"].to_numpy() - finished[model].tree_total(_bins(batch))
-            yield batch.set_column(batch.schema.get_field_index("residual"), "residual", pa.array(residuals))
+        for subset, batch in _by_subset(batches):
+            bins, columns = _bins(batch), dict(zip(batch.column_names, batch.columns))
+            for (owner, residual), trees in finished.items():
+                if owner == subset:
+                    columns[residual] = batch[residual].to_numpy() - trees.tree_total(bins)
+            yield pa.record_batch(columns)
 
-    return _of_models(examples, finished).mapInArrow(subtract, examples.schema)
+    return examples.mapInArrow(subtract, examples.schema)
 
 
 def pack_bins(bins: np.ndarray) -> pa.Array:
@@ -142,17 +153,13 @@ def pack_bins(bins: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), length, [None, packed]).cast(pa.binary())
 
 
-def _by_model(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches into runs of rows that belong to one model."""
+def _by_subset(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches into runs of rows that belong to one subset."""
     for batch in batches:
-        models = batch["model"].to_numpy()
-        starts = np.flatnonzero(np.diff(models, prepend=-1))
-        for start, stop in zip(starts, [*starts[1:], len(models)]):
-            yield int(models[start]), batch.slice(start, stop - start)
-
-
-def _of_models(examples: DataFrame, models: Iterable[int]) -> DataFrame:
-    return examples.where(f"model IN ({', '.join(map(str, models))})")
+        subsets = batch["subset"].to_numpy()
+        starts = np.flatnonzero(np.diff(subsets, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(subsets)]):
+            yield int(subsets[start]), batch.slice(start, stop - start)
 
 
 def _bins(batch: pa.RecordBatch) -> np.ndarray:
@@ -164,24 +171,31 @@ def _bins(batch: pa.RecordBatch) -> np.ndarray:
 def _sum_residuals(steps: Mapping[int, Step], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a partition of any size to one summary per growing tree."""
     histograms, squared_errors, rows = {}, defaultdict(float), Counter()
-    for model, batch in _by_model(batches):
-        step, batch = steps[model], batch.sort_by("row_hash")
-        bins, hashes, amounts = _bins(batch), batch["row_hash"].to_numpy(), batch["residual"].to_numpy() + 1j
-        cells, residuals = next(iter(step.growing.values())).bundles.cells(bins), amounts.real
-        rows[model] += len(batch)
+
+    def add(model: int, step: Step, hashes: np.ndarray, bins: np.ndarray, amounts: np.ndarray) -> None:
+        bundles = next(iter(step.growing.values())).bundles
+        cells, residuals = bundles.cells(bins), amounts.real
         for index, (tree, level) in enumerate(step.levels.items()):
             nodes = step.recent.route(bins, index, level)
             if plan := step.growing.get(tree):
                 if (model, tree) not in histograms:
-                    in_use = set(plan.bundles.of_feature[plan.features])
-                    histograms[model, tree] = {bundle: np.zeros(2**level * MAX_BINS, complex) for bundle in in_use}
+                    in_use = set(bundles.of_feature[plan.features].tolist())
+                    histograms[model, tree] = {bundle: np.zeros(2**level * bundles.width, complex) for bundle in in_use}
                 for part in plan.sample(hashes):
-                    node_starts = nodes[part] * MAX_BINS
+                    node_starts, sampled = nodes[part] * bundles.width, amounts[part]
                     for bundle, histogram in histograms[model, tree].items():
-                        np.add.at(histogram, node_starts + cells[bundle, part], amounts[part])
+                        np.add.at(histogram, node_starts + cells[bundle, part], sampled)
                 squared_errors[model, tree] += residuals @ residuals
             residuals -= step.recent.value[index, level_nodes(level)].take(nodes)
 
+    for subset, batch in _by_subset(batches):
+        batch = batch.sort_by("row_hash")
+        hashes, bins = batch["row_hash"].to_numpy(), _bins(batch)
+        for model, step in steps.items():
+            if step.subset == subset:
+                add(model, step, hashes, bins, batch[step.residual].to_numpy() + 1j)
+                rows[model] += len(batch)
+
     for model, count in rows.items():
         summaries = []
         for tree, plan in steps[model].growing.items():

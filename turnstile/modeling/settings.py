@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from turnstile.modeling.trees import MAX_DEPTH
+from turnstile.modeling.trees import MAX_BINS, MAX_DEPTH
 
 # The trees that start in one pass have learning rates that add up to at most this.
 MAX_JOINT_RATE = 0.8
-MAX_TREES_PER_PASS = 16
 # However few trees there are, later ones get this many chances to correct earlier ones.
 MIN_PASSES = 12
 
 
 @dataclass(frozen=True, order=True)
 class BoostingSettings:
-    """Each tree sees a random `column_share` of the features and `row_share` of the matches."""
+    """Each tree sees a random `column_share` of the features and `row_share` of the matches.
+
+    A feature's values fall into `max_bins` bins at most, between which trees can split. Up to `overlap`
+    trees start in one pass over the data. With an overlap of 0, each tree is finished before the next
+    starts, which takes a pass for every level of every tree.
+    """
 
     column_share: float = 0.8
     learning_rate: float = 0.05
@@ -23,17 +27,21 @@ class BoostingSettings:
     n_trees: int = 200
     row_share: float = 0.8
     seed: int = 42
+    max_bins: int = 64
+    overlap: int = 16
 
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.column_share, self.learning_rate, self.row_share)):
             raise ValueError("column_share, learning_rate and row_share must be above 0 and at most 1.")
         if not 1 <= self.max_depth <= MAX_DEPTH or self.n_trees < 1:
             raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, and n_trees at least 1.")
+        if not 2 <= self.max_bins <= MAX_BINS or self.overlap < 0:
+            raise ValueError(f"max_bins must be between 2 and {MAX_BINS}, and overlap at least 0.")
 
     @property
     def trees_per_pass(self) -> int:
         """How many trees may start from the same residuals."""
-        return max(1, min(MAX_TREES_PER_PASS, int(MAX_JOINT_RATE / self.learning_rate), self.n_trees // MIN_PASSES))
+        return max(1, min(self.overlap, int(MAX_JOINT_RATE / self.learning_rate), self.n_trees // MIN_PASSES))
 
     def is_start_of(self, other: BoostingSettings) -> bool:
         """Whether these settings give the first trees of a model with the others."""

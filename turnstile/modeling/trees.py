@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.vectors import to_matrix, vector
 
-# Leaf numbers are held in one byte.
+# Leaf and bin numbers are held in one byte.
 MAX_DEPTH = 8
-NO_SPLIT = np.iinfo(np.uint8).max
+MAX_BINS = NO_SPLIT = np.iinfo(np.uint8).max
 NODE_ARRAYS = {"split_feature": np.int16, "threshold": np.uint8, "gain": np.float64, "value": np.float64}
 
 
@@ -113,6 +113,6 @@ class TreeEnsemble:
         return F.arrow_udf(predict, "double")(vector(self.features))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the error reduction that all splits achieved."""
-        gains = [float(self.gain[self.split_feature == index].sum()) for index in range(len(self.features))]
+        """Each feature's share of the error reduction that all splits achieved. One that did net harm has none."""
+        gains = [max(0.0, float(self.gain[self.split_feature == index].sum())) for index in range(len(self.features))]
         return {name: gain / (sum(gains) or 1.0) for name, gain in zip(self.features, gains)}

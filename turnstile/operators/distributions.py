@@ -33,8 +33,7 @@ def quantiles(counts: DataFrame, levels: Mapping[str, float], by: Sequence[str]
     The quantile at level p lies at position p × (n − 1) of the sorted values, interpolated linearly.
     """
     group = [*by, "measure"]
-    counts = counts.where(F.col("value").isNotNull())
-    ranked = Timeline(counts, group, ["value"]).with_sums(counts, {"below": Sum("n"), "total": Sum("n", ALL)})
+    ranked = _ranked(counts, group)
 
     def quantile(level: float) -> Column:
         position, below = (F.col("total") - 1) * level, F.zeroifnull("below")
@@ -46,6 +45,18 @@ def quantiles(counts: DataFrame, levels: Mapping[str, float], by: Sequence[str]
     return ranked.groupBy(*group).agg(F.sum("n").alias("n"), *results)
 
 
+def cut_points(counts: DataFrame, bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and measure of `value_counts`, the values after which one of `bins` evenly filled bins ends.
+
+    They are the values at `bins` evenly spaced ranks, from the least on and without the greatest.
+    """
+    ranks_per_bin = (F.col("total") - 1) / (bins - 1)
+    before, own_last = F.zeroifnull("below") - 1, F.zeroifnull("below") + F.col("n") - 1
+    holds_a_cut = F.floor(F.try_divide(own_last, ranks_per_bin)) > F.floor(F.try_divide(before, ranks_per_bin))
+    cuts = _ranked(counts, [*by, "measure"]).where(holds_a_cut & (own_last < F.col("total") - 1))
+    return cuts.select(*by, "measure", "value")
+
+
 def medians(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The exact `median` per group and `measure`. A measure without values has no row."""
     return quantiles(value_counts(rows, measures, by), {"median": 0.5}, by).drop("n")
@@ -72,3 +83,8 @@ def histogram(rows: DataFrame, column: str, bins: int, weight: str | None = None
         (low + span * (F.col("id") + 1) / bins).alias("upper_edge"),
         "n",
     ).orderBy("bin_index")
+
+
+def _ranked(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    counts = counts.where(F.col("value").isNotNull())
+    return Timeline(counts, group, ["value"]).with_sums(counts, {"below": Sum("n"), "total": Sum("n", ALL)})

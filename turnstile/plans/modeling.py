@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +24,15 @@ from turnstile.sources.sinks import OutputFolder
 
 log = logging.getLogger(__name__)
 
-BEST_SETTINGS = "best_settings.json"
 RESIDUALS = "residuals"
 RESIDUAL_BINS = 40
 
 FORECAST_SCHEMA = "match_id string, split string, is_alternate_venue int, attendance double, prediction double"
 INTERVAL_SCHEMA = "match_id string, attendance double, lower_bound double, upper_bound double, is_covered boolean"
+CALIBRATION_SCHEMA = """
+    segment string, matches bigint, avg_attendance double, share_below double, coverage double, share_above double,
+    mean_width double, relative_width_p10 double, relative_width_p90 double
+"""
 COMPARISON_SCHEMA = """
     split string, model string, matches bigint, mae double, r2 double, revenue_mae double, mae_reduction_pct double
 """
@@ -90,9 +92,7 @@ def tune_boosted_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[BoostingSettings] = tuning.GRID
 ) -> DataFrame:
     """Search the grid of boosting settings, and record the best for a training job with the same folder."""
-    trials = tuning.search(_prepared(spark, data_dir), grid)
-    if trials:
-        OutputFolder(spark, output_dir).write_json(BEST_SETTINGS, asdict(tuning.best_settings(trials)))
+    trials = tuning.search_and_record(_prepared(spark, data_dir), OutputFolder(spark, output_dir), grid)
     return tuning.trials_frame(spark, trials)
 
 
@@ -122,6 +122,17 @@ def prediction_intervals(
     return intervals.with_coverage(bands)
 
 
+def interval_calibration(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How often the 80% band holds in the test season, and how wide it is, by kind of venue and of host."""
+    data = _prepared(spark, data_dir)
+    [forecaster] = intervals.fit_forecasters(data, [IS_TRAIN], settings)
+    if forecaster is None:
+        return summary_frame(spark, [], CALIBRATION_SCHEMA)
+    return intervals.calibration_by_segment(forecaster.transform(data.rows.where(IS_TEST)), data.rows.where(IS_TRAIN))
+
+
 def explain_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Split every forecast of the test season into one additive contribution per feature."""
     explained = materialize(_test_contributions(_prepared(spark, data_dir), settings), "contributions")

@@ -81,9 +81,9 @@ def answer(
     # Spark splits a hot key only in a join of two tables, so all that is known of a host is joined at once.
     prices = by_host(clubs, "avg_ticket_price_usd AS listed_price")
     hosts = lookups.defaults.join(lookups.venues, "home_team").join(prices, "home_team", "full")
-    scored = forecaster.transform(model_input(checked, replace(lookups, defaults=hosts), rivalries))
+    scored = forecaster.serve(model_input(checked, replace(lookups, defaults=hosts), rivalries))
 
-    crowd = F.greatest("prediction", F.lit(0.0))
+    crowd = F.col("prediction")
     price = F.coalesce(nan_to_null("listed_price"), F.lit(DEFAULT_TICKET_PRICE))
     capacity = F.coalesce("current_capacity", F.lit(DEFAULT_CAPACITY))
     filled = F.zeroifnull(F.try_divide(crowd * 100, capacity))
@@ -91,9 +91,9 @@ def answer(
     answers = scored.select(
         "request_id",
         F.lit("ok").alias("status"),
-        crowd.alias("prediction"),
-        F.greatest(F.least("lower_bound", crowd), F.lit(0.0)).alias("lower_bound"),
-        F.greatest("upper_bound", crowd).alias("upper_bound"),
+        "prediction",
+        "lower_bound",
+        "upper_bound",
         price.alias("ticket_price"),
         capacity.alias("capacity"),
         (crowd * price).alias("estimated_revenue"),
