@@ -57,22 +57,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-class TemporaryFolder:
-    """A newly made folder with a random name inside `parent`. It lasts until the application ends at most."""
+class NewFolder:
+    """A newly made folder with a random name inside `parent`. Only such a folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
 
 
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._file_system.deleteOnExit(self._location)
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest that changes when one of the paths appears, grows or is rewritten."""
     digest = hashlib.sha256()

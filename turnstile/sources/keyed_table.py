@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnstile.operators.keyed import join_lookup, newest
 from turnstile.sources import files
+from turnstile.sources.sinks import OutputFolder
 
 CHANGES_PER_SNAPSHOT = 16
-SNAPSHOT, CHANGES = "snapshot", "changes"
+COMMITS, DATA = "commits", "data"
+
+
+class _Commit(NamedTuple):
+    """For each hash bucket, the folders that hold its rows."""
+
+    number: int | None
+    buckets: list[list[str]]
+
+    def folders(self, chosen: Iterable[int] | None = None) -> list[str]:
+        chains = self.buckets if chosen is None else [self.buckets[bucket] for bucket in chosen]
+        return [folder for chain in chains for folder in chain]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders of Parquet files: a snapshot, then the rows that later commits changed.
+    """Rows in hash buckets, each a snapshot followed by the rows that later commits changed.
+
+    An upsert writes only its own rows, and a fresh snapshot of those buckets whose chain has grown
+    long. A lookup reads only the buckets that it touches. With `bucket_by`, a part of the key, there
+    are as many buckets as the session had shuffle partitions at the first commit; otherwise one.
 
-    An upsert writes only its own rows, and every so often a fresh snapshot. A folder counts once
-    Spark has marked it complete and is never touched again, so readers see the old table or the
-    new one, and repeating a commit number changes nothing. Folders before the latest snapshot are
-    not read any more and can be left to the storage's retention rule. There is one writer at a time.
+    A commit counts once its small list of folders is written, so readers see the old table or the new
+    one, and repeating a commit number changes nothing. The last two commits can be read. Folders that
+    neither needs are removed by the run that wrote them; `unused_folders` lists those of earlier runs.
+    There is one writer at a time.
 
     Of a key's rows the one with the greatest `version` columns counts, then the latest committed.
     Rows that fail the SQL condition `live` mark deleted keys. With `tolerate_corruption`, files
@@ -37,11 +54,12 @@ class KeyedTable:
     version: Sequence[str] = ()
     live: str = "true"
     tolerate_corruption: bool = False
+    bucket_by: Sequence[str] = ()
+    _written: list[files.NewFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def last_commit(self) -> int | None:
         """The number of the latest complete commit; None for a table that was never written."""
-        folders = self._folders()
-        return int(folders[0].partition("-")[0]) if folders else None
+        return self._find().number
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was after commit `as_of`.
@@ -49,11 +67,13 @@ class KeyedTable:
         With `matching`, only rows that agree with one of its rows are returned, and the other keys
         are dropped before their versions are merged.
         """
-        folders = self._folders(as_of)
-        rows = self._scan(folders)
-        if matching is None or not folders:
-            current = self._winners(rows) if len(folders) > 1 else rows
-        elif len(folders) == 1:
+        commit, chosen = self._find(as_of), None
+        if matching is not None and len(commit.buckets) > 1 and set(self.bucket_by) <= set(matching.columns):
+            chosen = [row[0] for row in matching.select(self._bucket(len(commit.buckets))).distinct().collect()]
+        rows, has_changes = self._scan(commit.folders(chosen)), any(len(chain) > 1 for chain in commit.buckets)
+        if matching is None or commit.number is None:
+            current = self._winners(rows) if has_changes else rows
+        elif not has_changes:
             current = _only(rows, matching)
         elif set(matching.columns) <= set(self.key):
             current = self._winners(_only(rows, matching))
@@ -70,36 +90,67 @@ class KeyedTable:
         """Make rows that have distinct keys the whole table."""
         self._commit(rows, commit, keep_others=False)
 
-    def _commit(self, rows: DataFrame, commit: int | None, keep_others: bool) -> None:
-        last = self.last_commit()
-        upcoming = 0 if last is None else last + 1
-        commit = upcoming if commit is None else commit
-        if commit < upcoming:
+    def unused_folders(self) -> list[str]:
+        """The folders that a retention job may remove while nothing writes to the table."""
+        latest = self._find()
+        before = latest if latest.number is None else self._find(latest.number - 1)
+        used = {folder.partition("/")[0] for folder in latest.folders() + before.folders()}
+        return [f"{self._data}/{name}" for name in files.list_names(self.spark, self._data) if name not in used]
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/{DATA}"
+
+    def _commit(self, rows: DataFrame, number: int | None, keep_others: bool) -> None:
+        last = self._find()
+        upcoming = 0 if last.number is None else last.number + 1
+        number = upcoming if number is None else number
+        if number < upcoming:
             return
-        rows = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"{commit}L AS _commit")
-        earlier = self._folders() if keep_others else []
-        kind = CHANGES if 0 < len(earlier) <= CHANGES_PER_SNAPSHOT else SNAPSHOT
-        if earlier and kind == SNAPSHOT:
-            rows = self._winners(self._scan(earlier).unionByName(rows)).where(self.live)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{commit:012d}-{kind}")
-
-    def _folders(self, as_of: int | None = None) -> list[str]:
-        """The complete folders that make up the table, from the latest back to its snapshot."""
-        folders = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            if kind not in (SNAPSHOT, CHANGES) or (as_of is not None and int(number) > as_of):
-                continue
-            if files.is_complete(self.spark, f"{self.path}/{name}"):
-                folders.append(name)
-                if kind == SNAPSHOT:
-                    break
-        return folders
+        count = len(last.buckets) or (int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucket_by else 1)
+        commit = _Commit(number, (keep_others and last.buckets) or [[] for _ in range(count)])
+        rows = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"{number}L AS _commit")
+        for bucket, folder in self._write(rows, f"{number}-changes", count).items():
+            commit.buckets[bucket].append(folder)
+
+        if due := [bucket for bucket, chain in enumerate(commit.buckets) if len(chain) > CHANGES_PER_SNAPSHOT + 1]:
+            merged = self._winners(self._scan(commit.folders(due))).where(self.live)
+            snapshots = self._write(merged, f"{number}-snapshot", count)
+            for bucket in due:
+                commit.buckets[bucket] = [snapshots[bucket]] if bucket in snapshots else []
+        OutputFolder(self.spark, self.path).write_json(f"{COMMITS}/{number:012d}.json", commit.buckets)
+
+        unused = set(self.unused_folders())
+        for folder in [folder for folder in self._written if folder.path in unused]:
+            folder.remove()
+            self._written.remove(folder)
+
+    def _write(self, rows: DataFrame, label: str, buckets: int) -> dict[int, str]:
+        folder = files.NewFolder(self.spark, self._data, label)
+        self._written.append(folder)
+        rows = rows.withColumn("bucket", self._bucket(buckets))
+        (rows.hint("rebalance", "bucket") if buckets > 1 else rows).write.parquet(folder.path, "append", "bucket")
+        names = [name for name in files.list_names(self.spark, folder.path) if name.startswith("bucket=")]
+        return {int(name.removeprefix("bucket=")): f"{folder.name}/{name}" for name in names}
+
+    def _bucket(self, buckets: int) -> Column:
+        types = StructType.fromDDL(self.schema)
+        values = [F.col(name).cast(types[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*values), F.lit(buckets)) if values else F.lit(0)
+
+    def _find(self, as_of: int | None = None) -> _Commit:
+        """The latest commit up to `as_of` whose list was written to its end."""
+        for name in reversed(files.list_names(self.spark, f"{self.path}/{COMMITS}")):
+            number = int(name.removesuffix(".json"))
+            if as_of is None or number <= as_of:
+                if buckets := OutputFolder(self.spark, self.path).read_json(f"{COMMITS}/{name}"):
+                    return _Commit(number, buckets)
+        return _Commit(None, [])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _commit bigint")
-        reader = reader.option("ignoreCorruptFiles", self.tolerate_corruption)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        reader = reader.options(ignoreCorruptFiles=self.tolerate_corruption, recursiveFileLookup=True)
+        return reader.parquet(*(f"{self._data}/{name}" for name in folders))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self.key, [*map(F.expr, self.version), "_commit"])

@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 
 from turnstile.sources.keyed_table import KeyedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Apply every batch that has arrived since the checkpoint was last used, then stop."""
+    """Apply every batch that has arrived since the checkpoint was last used, then stop.
+
+    Unless the session names a state store, state is kept in RocksDB, where it can outgrow the heap.
+    """
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE, None) is None:
+        settings.set(STATE_STORE, ROCKSDB)
+        settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer.trigger(availableNow=True).start().awaitTermination()
 

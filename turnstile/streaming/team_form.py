@@ -6,6 +6,8 @@ Only when a correction withdraws one of those five is the history read to find w
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ RESULT = ["kickoff", "game_id", "points"]
 RESULTS_SCHEMA = """
     game_id string, feed_seq bigint, last_updated_utc timestamp, home_team_id string, kickoff timestamp, points int
 """
+PLAYED_SCHEMA = "home_team_id string, kickoff timestamp, game_id string, points int, n bigint"
 FORM_SCHEMA = """
     home_team_id string, games_played bigint, last_kickoff timestamp, current_form int,
     last_games array<struct<kickoff: timestamp, game_id: string, points: int>>
@@ -35,19 +38,23 @@ class TeamForm:
     """`hosts` holds one row per host that has played."""
 
     def __init__(self, output: OutputFolder) -> None:
-        self.hosts = KeyedTable(output.spark, output.path("team_form"), FORM_SCHEMA, [HOST], live="games_played > 0")
-        self._results = KeyedTable(output.spark, output.path("state/results"), RESULTS_SCHEMA, ["game_id"])
-        self._checkpoint = output.path("checkpoints/team_form")
+        table, path = partial(KeyedTable, output.spark), output.path
+        self.hosts = table(path("team_form"), FORM_SCHEMA, [HOST], live="games_played > 0", bucket_by=[HOST])
+        self._results = table(path("state/results"), RESULTS_SCHEMA, ["game_id"], bucket_by=["game_id"])
+        self._played = table(path("state/played"), PLAYED_SCHEMA, [HOST, "game_id"], live="n = 1", bucket_by=[HOST])
+        self._checkpoint = path("checkpoints/team_form")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Apply the feed rows that have arrived."""
         drain(feed, self._checkpoint, self.apply)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Apply one batch. Repeating it, even after only one table was committed, changes nothing."""
+        """Apply one batch. Repeating it, even after only some tables were committed, changes nothing."""
         with materialized(self._version_changes(batch, number), "result-changes") as changes:
+            played = changes.where("kickoff IS NOT NULL")
             self._results.upsert(changes.where("n = 1"), number)
-            self.hosts.upsert(self._updated_hosts(changes.where("kickoff IS NOT NULL"), number), number)
+            self._played.upsert(newest(played, self._played.key, ["n"]), number)
+            self.hosts.upsert(self._updated_hosts(played, number), number)
 
     def _version_changes(self, batch: DataFrame, number: int) -> DataFrame:
         """The versions that become a game's newest (`n` is 1) and those they replace (`n` is -1)."""
@@ -82,4 +89,4 @@ class TeamForm:
 
     def _history(self, hosts: DataFrame, number: int) -> DataFrame:
         """All games that the given hosts have played, in their newest versions."""
-        return self._results.read(as_of=number, matching=hosts).where("kickoff IS NOT NULL").select(HOST, *RESULT)
+        return self._played.read(as_of=number, matching=hosts).select(HOST, *RESULT)
