@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from turnstile.cleaning.clean_table import CANDIDATE_FEATURES
 from turnstile.functions.measures import correlation, fahrenheit, varies
-from turnstile.functions.vectors import vector
 from turnstile.operators.keyed import join_lookup
 from turnstile.operators.summaries import summary_frame
 
@@ -97,9 +96,9 @@ def temperature_trend(matches: DataFrame) -> DataFrame:
 
 def strongest_correlates(features: DataFrame, count: int = TOP_CORRELATES) -> DataFrame:
     """Rank the pre-match features by the size of their correlation with attendance."""
-    values = F.posexplode(vector(CANDIDATE_FEATURES)).alias("index", "value")
-    per_feature = features.select(values, "attendance").dropna().groupBy("index")
-    remaining = dict(per_feature.agg(correlation("value", "attendance").alias("r")).dropna().collect())
+    values = [F.col(name).cast("double") for name in CANDIDATE_FEATURES]
+    found = features.agg(*(correlation(value, F.when(value.isNotNull(), F.col("attendance"))) for value in values))
+    remaining = {index: r for index, r in enumerate(found.first()) if r is not None}
     ranking = []
     while remaining and len(ranking) < count:
         strongest = max(map(abs, remaining.values()))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.parsing import iso_date, nan_to_null, plain_decimal, whole_number
-from turnstile.operators.keyed import top_per_key
+from turnstile.operators.keyed import join_lookup, top_per_key
+from turnstile.sources.scratch import materialize
 
 CLOSED_DOORS_SEASON = 2020
 MIN_PLAUSIBLE_ATTENDANCE = 2000
@@ -97,12 +98,12 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
 def mark_first_deliveries(rows: DataFrame) -> DataFrame:
     """Every row, with `is_first` on those that `first_deliveries` keeps.
 
-    Copies collapse to their first `row_id` before the shuffle, and that joins back on a unique key,
-    so a match that was delivered a billion times overloads no task. Both sides are about equally
-    long, which Spark cannot tell from one narrow column, hence the hint against a broadcast.
+    Copies collapse to their first `row_id` before the shuffle, and only the few repeated matches are
+    joined back, so the wide rows need not move while those fit a broadcast.
     """
-    firsts = rows.groupBy("match_id").agg(F.min("row_id").alias("row_id")).selectExpr("row_id", "true AS is_first")
-    return rows.join(firsts.hint("merge"), "row_id", "left").fillna({"is_first": False})
+    copies = rows.groupBy("match_id").agg(F.min("row_id").alias("first_row"), F.count("*").alias("copies"))
+    marked = join_lookup(rows, materialize(copies.where("copies > 1").drop("copies"), "repeated"), "match_id")
+    return marked.select(*rows.columns, (F.coalesce("first_row", "row_id") == F.col("row_id")).alias("is_first"))
 
 
 def _outcome(is_duplicate: Column, debut_must_be_known: bool) -> Column:

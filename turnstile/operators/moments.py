@@ -11,24 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from turnstile.functions.vectors import from_matrix, to_matrix, vector
+from turnstile.functions.vectors import from_matrix, to_matrix
 from turnstile.operators.summaries import MAX_GROUPS, collect_bounded
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str], by: str) -> dict[Hashable, dict[str, Row]]:
     """Per group and column, its numbers of `values` and `gaps`, and its `least`, `greatest` and `total`."""
-    values = rows.select(by, F.posexplode(vector(columns)).alias("position", "value"))
-    profiles = values.groupBy(by, "position").agg(
-        F.count("value").alias("values"),
-        F.count_if(F.col("value").isNull()).alias("gaps"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-        F.zeroifnull(F.sum("value")).alias("total"),
-    )
-    result = defaultdict(dict)
-    for profile in collect_bounded(profiles, MAX_GROUPS * len(columns), f"profiles by {by}"):
-        result[profile[by]][columns[profile.position]] = profile
-    return dict(result)
+    profile = """struct(
+        count({0}) AS values, count(*) - count({0}) AS gaps, min({0}) AS least, max({0}) AS greatest,
+        zeroifnull(sum({0})) AS total
+    )"""
+    per_column = ", ".join(profile.format(f"double(`{name}`)") for name in columns)
+    profiles = rows.groupBy(by).agg(F.expr(f"array({per_column})"))
+    return {group: dict(zip(columns, own)) for group, own in collect_bounded(profiles, MAX_GROUPS, f"values of {by}")}
 
 
 def cross_products(rows: DataFrame, expressions: Sequence[str], by: str) -> dict[Hashable, np.ndarray]:
@@ -38,6 +33,7 @@ def cross_products(rows: DataFrame, expressions: Sequence[str], by: str) -> dict
     Shift each expression by a whole number near its mean first: that avoids cancellation, and
     keeps the sums of integer columns exact so that perfect collinearity is recognized as such.
     """
+    collect_bounded(rows.select(by).distinct(), MAX_GROUPS, f"values of {by}")
     width = len(expressions) + 1
     design = rows.selectExpr(by, f"array({', '.join(f'double({sql})' for sql in ['1', *expressions])}) AS x")
 
@@ -52,7 +48,7 @@ def cross_products(rows: DataFrame, expressions: Sequence[str], by: str) -> dict
     cells = design.mapInArrow(multiply, design.schema).select(by, F.posexplode("x").alias("cell", "product"))
     totals = cells.groupBy(by, "cell").sum("product")
     result = defaultdict(lambda: np.zeros((width, width)))
-    for group, cell, total in collect_bounded(totals, MAX_GROUPS * width**2, f"cross products by {by}"):
+    for group, cell, total in totals.collect():
         result[group].flat[cell] = total
     return dict(result)
 

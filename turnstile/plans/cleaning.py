@@ -13,7 +13,7 @@ from turnstile.operators.summaries import count_by_label
 from turnstile.plans import inputs
 from turnstile.plans.inputs import CLEAN_MATCHES, FEATURE_TABLE
 from turnstile.session import concurrently
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialize, materialized
 from turnstile.sources.sinks import OutputFolder
 from turnstile.sources.tables import read_table
 
@@ -31,16 +31,18 @@ def clean_matches(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def write_clean_outputs(raw: DataFrame, rivalries: DataFrame, output: OutputFolder) -> DataFrame:
     """Clean raw match rows and return the written table. No output is replaced unless it is valid."""
-    screened = materialize(screening.screen(raw).selectExpr(*CLEAN_INPUTS, "outcome", "raw"), "screened")
-    clean = materialize(clean_table(screening.kept(screened), rivalries), "clean")
-    validate(clean)
-    written, *_ = concurrently(
-        output.spark,
-        lambda: output.write_table(CLEAN_MATCHES, clean, partition_by="season"),
-        lambda: output.write_table(FEATURE_TABLE, feature_table(clean)),
-        lambda: _write_quarantine(screened, output),
-        lambda: _write_dictionary(clean, output),
-    )
+    with (
+        materialized(screening.screen(raw).selectExpr(*CLEAN_INPUTS, "outcome", "raw"), "screened") as screened,
+        materialized(clean_table(screening.kept(screened), rivalries), "clean") as clean,
+    ):
+        validate(clean)
+        written, *_ = concurrently(
+            output.spark,
+            lambda: output.write_table(CLEAN_MATCHES, clean, partition_by="season"),
+            lambda: output.write_table(FEATURE_TABLE, feature_table(clean)),
+            lambda: _write_quarantine(screened, output),
+            lambda: _write_dictionary(clean, output),
+        )
     return written
 
 

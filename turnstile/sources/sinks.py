@@ -19,6 +19,7 @@ CSV_DIALECT = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -38,7 +39,9 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table, with a folder per value of `partition_by`, and return a scan of what was written."""
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partition_by)
+        # Otherwise every task would write a file for every value.
+        grouped = rows.hint("rebalance", partition_by) if partition_by else rows
+        grouped.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", partition_by)
         return self.read_table(name, rows.schema).selectExpr(*rows.columns)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
