@@ -18,6 +18,9 @@ from turnstile.sources.tables import SCHEMAS
 
 STATEMENTS = statements()
 
+# The day on which the sample tables were taken, which the SQL statements take as today.
+TODAY = datetime.date(2026, 9, 28)
+
 # For tests of how the jobs fit together, where accuracy plays no part.
 QUICK = BoostingSettings(learning_rate=0.3, max_depth=2, n_trees=3)
 

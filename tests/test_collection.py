@@ -91,3 +91,20 @@ def test_merging_the_same_feed_again_changes_nothing(spark, odd_dir, output):
     second = collection.upsert_match_archive(spark, odd_dir, output.root)
     assert set(count_by_label(second, "action")) == {"stale", "untouched"}
     assert_same_rows(second.drop("action"), first)
+
+
+def test_a_string_that_looks_like_an_object_is_no_cache_entry(spark, tmp_path):
+    reading = {"temperature_max": 3}
+    later = json.dumps({"a": "{oops", "b": json.dumps(reading), 'c"\\': {"temperature_max": 4, "note": '\\"}'}})
+    shards = [json.dumps({"a": reading}), later, '{"a": "\\u007b}"}']
+    deliver(tmp_path, "weather_cache", [{"shard_id": n, "payload": payload} for n, payload in enumerate(shards)])
+    cache = collection.load_weather_cache(spark, str(tmp_path))
+    assert column_by(cache, "weather_key", "temperature_max") == {"a": 3, 'c"\\': 4}
+
+
+def test_weather_is_wanted_up_to_the_current_day_unless_another_is_given(spark, tmp_path):
+    days = [datetime.date.today() + datetime.timedelta(offset) for offset in (-2, 2)]
+    feed = [feed_row(number, date_time_utc=f"{day} 18:00:00 UTC") for number, day in enumerate(days)]
+    club = {"team_abbreviation": "A", "team_name": "t0", "latitude": 1.0, "longitude": 2.0}
+    needed = collection.uncached_days(spark, write_tables(tmp_path, game_feed=feed, clubs=[club]))
+    assert [row.match_date for row in needed.collect()] == days[:1]

@@ -9,13 +9,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import column_by, frame, raw_match
+from tests.support import assert_same_rows, column_by, frame, raw_match, run_statement, session_settings
 from turnstile.operators.summaries import summary_frame
+from turnstile.plans.cleaning import clean_matches
 from turnstile.plans.collection import ingest_match_csv
 from turnstile.sources import files, keyed_table
 from turnstile.sources.feed_files import read_feed_files
+from turnstile.sources.json_arrays import read_json_objects
 from turnstile.sources.keyed_table import KeyedTable
+from turnstile.sources.match_csv import read_raw_csv
 from turnstile.sources.scratch import materialize, materialized
+from turnstile.sources.tables import read_table
 
 SCHEMA = "key string, version int, value string"
 
@@ -45,6 +49,46 @@ def test_unreadable_csv_values_become_null_and_are_counted(spark, output):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text("\ufeffrow_id,match_id,home_team,away_team,home_goals\n0,m,Alder,Birch,two\n")
+    lines = "".join(f"x,Birch,Alder,m,{number},{number}\n" for number in range(1, 500))
+    (tmp_path / "b.csv").write_text("note,away_team,home_team,match_id,home_goals,row_id\n" + lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        raw = read_raw_csv(spark, str(tmp_path), multi_line)
+    found = sorted(raw.select("row_id", "home_team", "away_team", "home_goals", "season").collect())
+    assert found == [(number, "Alder", "Birch", number or None, None) for number in range(500)]
+
+
+def test_a_csv_file_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "bare.csv").write_text("1,m,Alder,Birch\n")
+    with pytest.raises(ValueError, match="bare.csv needs a header"):
+        read_raw_csv(spark, str(tmp_path))
+
+
+def test_cleaning_can_start_from_ingested_csv_files(spark, small_dir, output):
+    output.write_csv("raw", read_table(spark, small_dir, "matches_raw"))
+    output.write_table("rivalries.parquet", read_table(spark, small_dir, "rivalries"))
+    ingest_match_csv(spark, output.path("raw"), output.root)
+    assert_same_rows(clean_matches(spark, output.root), run_statement("clean_matches", small_dir))
+
+
+def test_a_large_json_file_is_read_in_splits_whatever_its_strings_hold(spark, tmp_path):
+    notes = ["plain", "}", '"},{"', "\\", {"goals": [{"minute": 1}, {}]}, "{ ] é"]
+    games = [{"feed_seq": number, "note": notes[number % 6]} for number in range(3000)] + [{}]
+    (tmp_path / "large.json").write_text(json.dumps([None, *games, None], indent=1, ensure_ascii=False))
+    (tmp_path / "none.json").write_text("[]\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        found = [json.loads(row.json) for row in read_json_objects(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=lambda game: game.get("feed_seq", 3000)) == games
+
+
+def test_a_cut_off_json_file_is_refused(spark, tmp_path):
+    (tmp_path / "cut.json").write_text('[{"feed_seq": 1}, {"feed_seq": 23')
+    with pytest.raises(ValueError, match="cut.json does not hold one whole JSON array"):
+        read_feed_files(spark, str(tmp_path))
+
+
 def test_feed_files_of_both_layouts_read_into_one_schema(spark, tmp_path, caplog):
     current = [
         {"feed_seq": 1, "game_id": "g1", "date_time_utc": "a", "matchday": 3, "home_score": 2, "away_score": None},
@@ -128,6 +172,26 @@ class TestKeyedTable:
         assert column_by(table.read(), "key", "value") == {"b": "y", "c": "z"}
         assert all("3-snapshot" in file for file in table.read().inputFiles())
 
+    def test_a_run_removes_its_own_outdated_folders_and_only_lists_others(self, spark, tmp_path, rows):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).replace(rows(("a", 0, "earlier run")))
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+        for version in range(1, 5):
+            table.replace(rows(("a", version, "this run")))
+        assert sorted(folder.name[0] for folder in (tmp_path / "data").iterdir()) == ["0", "3", "4"]
+        assert [Path(folder).name[0] for folder in table.unused_folders()] == ["0"]
+        assert table.read(as_of=3).first().version == 3
+
+    def test_one_key_reads_and_compacts_only_its_own_bucket(self, spark, tmp_path, rows, monkeypatch):
+        monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 1)
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by=["key"])
+        table.upsert(rows(*((f"k{number}", 0, "old") for number in range(200))))
+        before = set(table.read().inputFiles())
+        for version in (1, 2):
+            table.upsert(rows(("k7", version, "new")))
+        found = table.read(matching=rows(("k7", None, None)).select("key"))
+        assert (found.collect(), len(found.inputFiles())) == ([("k7", 2, "new")], 1)
+        assert (len(before), len(before - set(table.read().inputFiles())), table.read().count()) == (8, 1, 200)
+
     def test_matching_on_a_value_ignores_outdated_versions(self, spark, tmp_path, rows):
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
         table.upsert(rows(("a", 1, "x"), ("b", 1, "x")))

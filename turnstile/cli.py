@@ -58,11 +58,12 @@ OPTIONS = {
     "model_dir": (str, "output folder of a training run; without it models are fitted first"),
     "settings": (_settings, 'boosting settings as JSON, such as {"n_trees": 400}'),
     "endpoints": (_endpoints, "JSON file with the URL of each input table's service"),
-    "target_dir": (str, "folder of the tables that fetched rows are added to; by default the input folder"),
+    "csv_dir": (str, "folder of the raw match CSV files that the archive starts from"),
+    "multi_line": (json.loads, "false if no value holds a line break, which lets large files be split"),
     "extra_sql": (_sql_reports, "local folder of NAME.sql reports over the views matches and teams"),
     "files_per_batch": (int, "most files to take into one batch"),
     "season": (int, "season to export"),
-    "today": (datetime.date.fromisoformat, "request weather for the days before this one"),
+    "today": (datetime.date.fromisoformat, "the first day that is not past; by default the current one"),
 }
 
 

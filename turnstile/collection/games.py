@@ -12,7 +12,7 @@ from turnstile.functions.times import is_known_zone, local_day, read_kickoff, to
 from turnstile.operators.keyed import join_lookup, newest
 
 DEFAULT_ZONE = "America/New_York"
-FINISHED = "FullTime"
+SCHEDULED, FINISHED = "PreMatch", "FullTime"
 
 # A game's versions are ordered by the vendor's edit time, then by delivery.
 GAME_VERSION = ("last_updated_utc", "feed_seq")
@@ -71,6 +71,13 @@ def newest_games(feed: DataFrame, feed_teams: DataFrame, clubs: DataFrame) -> Da
     return newest(conform_games(feed, feed_teams, clubs), ["match_id"], GAME_VERSION)
 
 
+def newest_collected(collected: DataFrame, feed: DataFrame) -> DataFrame:
+    """The collected row of each game's newest version, with that version's edit time, status and knockout flag."""
+    versions = feed.select("game_id", *GAME_VERSION, "game_status", "knockout_game")
+    current = newest(versions, ["game_id"], GAME_VERSION).drop("game_id").withColumnRenamed("feed_seq", "row_id")
+    return collected.join(current, "row_id")
+
+
 def _with_team_name(games: DataFrame, feed_teams: DataFrame, side: str) -> DataFrame:
     """Resolve `<side>_id` to a name. The id stands in for a team that is unlisted or nameless."""
     names = feed_teams.selectExpr(f"team_id AS {side}_id", f"team_name AS {side}").distinct()

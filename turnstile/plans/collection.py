@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.collection import archive, games, market, matches, venues, weather
 from turnstile.operators.summaries import count_by_label
 from turnstile.plans import inputs
-from turnstile.plans.inputs import COLLECTED_MATCHES, STADIUM_MARKET
+from turnstile.plans.inputs import COLLECTED_MATCHES, STADIUM_MARKET, TYPED_MATCHES
 from turnstile.session import concurrently, on_all_cores
 from turnstile.sources import match_csv
 from turnstile.sources.keyed_table import KeyedTable
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import materialize, materialized
 from turnstile.sources.sinks import OutputFolder
 from turnstile.sources.tables import read_optional_table, read_table, read_tables
 
@@ -25,10 +25,6 @@ MARKET_PROVENANCE = "stadium_market_provenance"
 WEATHER_CACHE = "weather_cache"
 REFERENCE_GAPS = "reference_gaps"
 MATCH_ARCHIVE = "match_archive"
-TYPED_MATCHES = "typed_matches"
-
-# The day the input tables were taken. Weather is requested only for the days before it.
-SNAPSHOT_DAY = datetime.date(2026, 9, 28)
 
 
 def collect_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,12 +85,16 @@ def upsert_match_archive(spark: SparkSession, data_dir: str, output_dir: str | N
     path = OutputFolder(spark, output_dir).path(MATCH_ARCHIVE)
     table = KeyedTable(spark, path, archive.ARCHIVE_SCHEMA, ["match_id"])
     table.replace(archive.initial_archive(read_table(spark, data_dir, "matches_raw")), commit=0)
-    incoming = games.newest_games(*read_tables(spark, data_dir, "game_feed", "feed_teams", "clubs"))
-    incoming = materialize(incoming, "incoming")
-    merged = materialize(archive.merge(table.read(matching=incoming.select("match_id")), incoming), "merged")
+    return merge_into(table, games.newest_games(*read_tables(spark, data_dir, "game_feed", "feed_teams", "clubs")))
+
+
+def merge_into(table: KeyedTable, incoming: DataFrame) -> DataFrame:
+    """Commit the incoming matches that are new or newer, and return the whole archive with each match's `action`."""
+    with materialized(incoming, "incoming") as arrived:
+        merged = materialize(archive.merge(table.read(matching=arrived.select("match_id")), arrived), "merged")
     before = table.read()
     counts, archived, _ = concurrently(
-        spark,
+        table.spark,
         lambda: Counter(count_by_label(merged, "action")),
         before.count,
         lambda: table.upsert(merged.where(merged["action"] != archive.STALE)),
@@ -104,12 +104,14 @@ def upsert_match_archive(spark: SparkSession, data_dir: str, output_dir: str | N
     return archive.with_untouched(merged, before)
 
 
-def ingest_match_csv(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read raw match CSV files and write them as a typed table, without losing a row."""
-    typed = match_csv.with_unreadable_count(match_csv.read_raw_csv(spark, csv_dir))
+def ingest_match_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read raw match CSV files and write all their columns as a typed table that the cleaning job can start from."""
+    typed = match_csv.with_unreadable_count(match_csv.read_raw_csv(spark, csv_dir, multi_line))
     names = ["row_id", "match_id", "home_team", "away_team", "stadium_name"]
     values = ["season", "match_date", "attendance", "temperature_max", "precipitation_sum", "unreadable_fields"]
-    return OutputFolder(spark, output_dir).write_table(TYPED_MATCHES, typed.select(*names, *values))
+    return OutputFolder(spark, output_dir).write_table(TYPED_MATCHES, typed).select(*names, *values)
 
 
 def extract_stadium_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,15 +170,15 @@ def load_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncached_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date | None = None
 ) -> DataFrame:
-    """The places and past game days that the saved weather lacks, with the feed rows waiting for each."""
+    """The places and game days before `today` that the saved weather lacks, with the feed rows waiting for each."""
     saved = _saved_weather(spark, data_dir, OutputFolder(spark, output_dir) if output_dir else None)
-    return weather.uncached_days(_located_games(spark, data_dir), saved, today)
+    return weather.uncached_days(_located_games(spark, data_dir), saved, today or datetime.date.today())
 
 
 def plan_weather_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: datetime.date | None = None
 ) -> DataFrame:
     """The windows of days still to fetch per place, given the cache of earlier runs in `output_dir`."""
     return weather.request_windows(uncached_days(spark, data_dir, output_dir, today))

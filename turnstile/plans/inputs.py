@@ -14,6 +14,7 @@ from turnstile.cleaning.weather import WEATHER_INPUTS, with_weather
 from turnstile.collection.market import market_table
 from turnstile.session import on_all_cores
 from turnstile.sources import files
+from turnstile.sources.match_csv import with_empty_names
 from turnstile.sources.scratch import materialize
 from turnstile.sources.sinks import OutputFolder
 from turnstile.sources.tables import read_table, read_tables, table_path
@@ -21,12 +22,15 @@ from turnstile.sources.tables import read_table, read_tables, table_path
 # Outputs of one job that others can start from.
 STADIUM_MARKET = "stadium_market"
 COLLECTED_MATCHES = "collected_matches"
+TYPED_MATCHES = "typed_matches"
 CLEAN_MATCHES = "clean_matches"
 FEATURE_TABLE = "feature_table"
 
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match archive, or else the rows of the collection job."""
+    """The match archive, or else the rows that were ingested from CSV files or collected."""
+    if _has_only_output(spark, data_dir, "matches_raw", TYPED_MATCHES):
+        return with_empty_names(OutputFolder(spark, data_dir).read_table(TYPED_MATCHES))
     if _has_only_output(spark, data_dir, "matches_raw", COLLECTED_MATCHES):
         return OutputFolder(spark, data_dir).read_table(COLLECTED_MATCHES)
     return read_table(spark, data_dir, "matches_raw")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.measures import flag
-from turnstile.functions.parsing import evaluated_once
+from turnstile.operators.keyed import join_lookup
 from turnstile.operators.numbering import with_position
 from turnstile.operators.summaries import count_by_label
+from turnstile.sources.json_arrays import read_json_objects
 from turnstile.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,19 +37,15 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     A file's layout is the set of fields its records have. Records are read as maps, since a fixed
     struct cannot tell a field the layout lacks, which gets a default, from a null, which stays.
     """
-    records = F.from_json("value", "array<map<string, string>>", {"mode": "FAILFAST"})
-    no_fields = F.array().cast("array<string>")
-    fields = F.aggregate("records", no_fields, lambda seen, record: F.array_union(seen, F.map_keys(record)))
-    games = (
-        spark.read.text(path, wholetext=True)
-        .select(evaluated_once(F.array_compact(records)).alias("records"))
-        .withColumn("fields", fields)
-        .select("fields", F.explode("records").alias("record"))
-        .select(
-            F.when(F.array_contains("fields", "game_id"), "current").otherwise("old").alias("layout"),
-            F.array_contains("fields", "knockout_game").alias("has_playoff_flag"),
-            *(_read_field(*spec).alias(name) for name, spec in FIELDS.items()),
-        )
+    record = F.from_json("json", "map<string, string>", {"mode": "FAILFAST"})
+    records = read_json_objects(spark, path).select("file", record.alias("record"))
+    names = records.select("file", F.explode(F.map_keys("record")).alias("name"))
+    known = names.where(F.col("name").isin([alias for aliases, _, _ in FIELDS.values() for alias in aliases]))
+    layouts = known.groupBy("file").agg(F.collect_set("name").alias("fields"))
+    games = join_lookup(records, layouts, "file").select(
+        F.when(F.array_contains("fields", "game_id"), "current").otherwise("old").alias("layout"),
+        F.array_contains("fields", "knockout_game").eqNullSafe(True).alias("has_playoff_flag"),
+        *(_read_field(*spec).alias(name) for name, spec in FIELDS.items()),
     )
     games = materialize(games, "feed-files")
     for layout, count in count_by_label(games.where("NOT has_playoff_flag"), "layout").items():

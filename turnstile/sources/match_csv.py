@@ -4,16 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnstile.cleaning.screening import TEXT_COLUMNS, with_types
 from turnstile.functions.measures import flag
+from turnstile.operators.keyed import join_lookup
+from turnstile.sources.scratch import materialize
 from turnstile.sources.sinks import CSV_DIALECT
 from turnstile.sources.tables import SCHEMAS
 
+# A file may have other columns besides the declared ones, as long as it has fewer than this in all.
+MAX_COLUMNS = 48
+NAMES = ("match_id", "home_team", "away_team")
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with a header and the columns of `matches_raw`. An unreadable value never costs its row."""
-    return spark.read.schema(SCHEMAS["matches_raw"]).options(**CSV_DIALECT, mode="PERMISSIVE").csv(path)
+
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read files into the columns of `matches_raw`, each file by the names in its own header.
+
+    A column that a file lacks is null, and an unreadable value never costs its row. Quoted line
+    breaks make a file one task's work, so that task only cuts it into cells; they are stored, and all
+    else runs on splits of that table. Without such values, `multi_line=False` splits the files too.
+    """
+    columns = [f"cell{number}" for number in range(MAX_COLUMNS)]
+    options = CSV_DIALECT | {"header": False, "multiLine": multi_line, "mode": "PERMISSIVE"}
+    cut = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(**options).csv(path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
+    lines = materialize(cut.select("_metadata.file_path", place, *columns), "csv-cells")
+
+    firsts = lines.groupBy("file_path").agg(F.min("place").alias("place"))
+    names = F.transform(F.array(*columns), lambda name: F.btrim(name, F.lit(" \N{ZERO WIDTH NO-BREAK SPACE}")))
+    labelled = lines.where(F.col("place.file_block_start") == 0).select("file_path", "place", names.alias("names"))
+    headers = labelled.where(F.size(F.array_except(F.lit(["row_id", *NAMES]), "names")) == 0)
+    headers = materialize(firsts.join(headers, ["file_path", "place"], "left"), "csv-headers")
+    if unfit := headers.where(F.col("names").isNull() | F.element_at("names", -1).isNotNull()).first():
+        raise ValueError(f"{unfit.file_path} needs a header of under {MAX_COLUMNS} names, with row_id and {NAMES}.")
+
+    schema = StructType.fromDDL(SCHEMAS["matches_raw"])
+    positions = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in schema.names]
+    bound = join_lookup(lines, headers.select("file_path", F.col("place").alias("header"), *positions), "file_path")
+    values = [F.get("cells", F.col(field.name)).try_cast(field.dataType).alias(field.name) for field in schema]
+    return bound.where("place != header").withColumn("cells", F.array(*columns)).select(*values)
+
+
+def with_empty_names(raw: DataFrame) -> DataFrame:
+    """CSV cannot tell empty text from null. Ids and club names are never null, so there it was empty."""
+    return raw.fillna("", NAMES)
 
 
 def with_unreadable_count(raw: DataFrame) -> DataFrame:
