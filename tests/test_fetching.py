@@ -6,56 +6,87 @@ import urllib.error
 import urllib.request
 import urllib.response
 from collections import Counter
-from functools import partial
 
-from tests.support import column_by, feed_row, write_tables
+import pytest
+from pyspark.errors import PythonException
+
+from tests.support import column_by, deliver, write_tables
 from turnstile.collection.fetching import Endpoints
 from turnstile.operators.summaries import count_by_label, summary_frame
-from turnstile.plans.collection import collect_matches
-from turnstile.plans.fetching import fetch_sources
+from turnstile.plans.fetching import fetch_sources, first_collection
 from turnstile.sources import remote
-from turnstile.sources.remote import FetchPolicy
+from turnstile.sources.remote import Client, FetchLog
 from turnstile.sources.tables import read_table
 
-NO_WAITING = FetchPolicy(connections=1, pause_seconds=0, retry_seconds=0, rate_limited_seconds=0)
-ENDPOINTS = Endpoints("test:games", "test:teams", "test:stadia", "test:census", "test:pages/", "test:weather")
+ENDPOINTS = Endpoints("test:games/", "test:teams/", "test:stadia/", "test:census", "test:pages/", "test:weather")
+LEAGUES = [{"league_id": 1, "league_code": "north"}]
+
+
+def client(transport, **settings):
+    """The default client, four connections included, but without waiting."""
+    return Client(pause_seconds=0, retry_seconds=0, rate_limited_seconds=0, transport=transport, **settings)
+
+
+def recording(path, service):
+    """A service that also writes down each URL that it is asked for."""
 
+    def record(request):
+        with path.open("a") as calls:
+            calls.write(request["url"] + "\n")
+        return service(request)
 
-def requests_for(spark, *pairs):
-    return summary_frame(spark, pairs, "source string, url string")
+    return record
 
 
-def test_passing_faults_are_retried_and_a_missing_page_is_not(spark):
+def fetched(spark, folder, by, *pairs):
+    rows = [(source, url, url, "json") for source, url in pairs]
+    answers = FetchLog(spark, str(folder / "log"), by)
+    answers.fetch(summary_frame(spark, rows, "source string, subject string, url string, format string"), ["subject"])
+    return answers
+
+
+def test_passing_faults_are_retried_and_refusals_are_not(spark, tmp_path):
     calls = Counter()
 
     def flaky(request):
-        calls[request["url"]] += 1
-        if request["url"] == "unreachable":
+        url = request["url"]
+        calls[url] += 1
+        if url == "unreachable":
             raise ConnectionError
-        statuses = {"limited": [429, 503, 200], "missing": [404, 200], "broken": [500] * 9}[request["url"]]
-        return statuses[calls[request["url"]] - 1], f"call {calls[request['url']]}"
-
-    urls = ["broken", "limited", "missing", "unreachable"]
-    responses = remote.fetch(requests_for(spark, *(("pages", url) for url in urls)), NO_WAITING, flaky)
-    assert [row[2:] for row in sorted(responses.collect())] == [
-        (500, "call 3", "failed"),
-        (200, "call 3", "answered"),
-        (404, "call 1", "answered"),
+        statuses = {"limited": [429, 503, 200], "missing": [404, 200], "broken": [500] * 9, "cut": [200] * 2}[url]
+        return statuses[calls[url] - 1], "[1" if (url, calls[url]) == ("cut", 1) else f"[{calls[url]}]"
+
+    urls = ["broken", "cut", "limited", "missing", "unreachable"]
+    responses = fetched(spark, tmp_path, client(flaky), *(("pages", url) for url in urls)).responses()
+    assert responses.orderBy("subject").select("http_status", "payload", "outcome").collect() == [
+        (500, "[4]", "failed"),
+        (200, "[2]", "answered"),
+        (200, "[3]", "answered"),
+        (404, "[1]", "failed"),
         (0, None, "failed"),
     ]
 
 
-def test_a_source_is_given_up_after_eight_failures_in_a_row(spark):
-    requests = requests_for(spark, *((source, f"{source}/{n}") for source in ("down", "up") for n in range(20)))
-    responses = remote.fetch(requests, NO_WAITING, lambda request: (503 if request["source"] == "down" else 200, ""))
-    assert count_by_label(responses, "outcome") == {"answered": 20, "failed": 8, "skipped": 12}
+def test_a_source_is_given_up_after_eight_refusals_in_a_row_across_connections_and_waves(spark, tmp_path):
+    def service(request):
+        is_refused = request["source"] == "closed" or int(request["url"][-2:]) % 8
+        return (403 if is_refused else 200), "[]"
+
+    requests = [(source, f"{source}/{n:02d}") for source in ("closed", "shaky") for n in range(24)]
+    answers = fetched(spark, tmp_path, client(recording(tmp_path / "calls", service), wave_requests=7), *requests)
+    closed, shaky = (answers.responses().where(f"source = '{source}'") for source in ("closed", "shaky"))
+    assert count_by_label(closed, "outcome") == {"failed": 8, "skipped": 16}
+    assert count_by_label(shaky, "outcome") == {"answered": 3, "failed": 21}
+    assert (tmp_path / "calls").read_text().count("closed") == 8
+    assert answers.stopped_sources() == {"closed"}
 
 
-def test_fetched_tables_feed_the_collection_job_and_cached_days_are_not_fetched_again(spark, tmp_path, output):
-    game = {"game_id": "new", "home_team_id": "t0", "away_team_id": "t1", "last_updated_utc": "2024-06-01T10:00:00Z"}
+def test_a_first_collection_brings_games_with_their_weather_and_resumes_after_a_stop(spark, tmp_path, output):
+    game = {"feed_seq": 7, "game_id": "g", "home_team_id": "t0", "away_team_id": "t1", "attendance": "mistyped"}
+    games = [game | {"date_time_utc": "2024-05-04 23:30:00 UTC"}, game, {"feed_seq": 8}, "no record"]
     answers = {
-        "test:games?limit=1000&offset=0": json.dumps([game]),
-        "test:stadia?limit=1000&offset=0": json.dumps([{"stadium_id": "s1", "capacity": 12000}]),
+        "test:games/north/1": json.dumps(games),
+        "test:teams/north/1": json.dumps([{"team_id": "t0", "team_name": "Alder"}]),
         "test:census": json.dumps([["NAME", "POP_2023"], ["Alderton", "750000"]]),
         "test:pages/Oak%20%26%20Ash": "<table class=infobox><tr><th>Capacity<td>18,000</table>",
         "test:weather?latitude=1.000&longitude=2.000&start_date=2024-05-04&end_date=2024-05-04": json.dumps(
@@ -65,52 +96,58 @@ def test_fetched_tables_feed_the_collection_job_and_cached_days_are_not_fetched_
 
     def service(request):
         body = answers.get(request["url"].partition("&daily")[0])
-        return (200, body) if body else (500, None)
+        return (200, body) if body else (404, None)
+
+    def dying(request):
+        if "/north/" not in request["url"]:
+            raise RuntimeError("stopped for the test")
+        return service(request)
+
+    def collect(transport):
+        by = client(recording(tmp_path / "calls", transport), max_failures_in_a_row=2)
+        (tmp_path / "calls").write_text("")
+        return first_collection(spark, str(tmp_path / "kept"), ENDPOINTS, output.root, client=by).collect()
 
     club = {"team_abbreviation": "A", "team_name": "Alder", "page_title": "Oak & Ash", "metro_hint": "alder"}
-    data_dir = write_tables(
-        tmp_path / "data",
-        game_feed=[feed_row(7)],
-        feed_teams=[{"team_id": "t0", "team_name": "Alder"}],
-        clubs=[club | {"latitude": 1.0, "longitude": 2.0}],
-    )
-    fetch = partial(remote.fetch, policy=NO_WAITING, transport=service)
-    first = fetch_sources(spark, data_dir, ENDPOINTS, output.root, fetch=fetch)
-    assert {source for source, failed in column_by(first, "source", "failed").items() if failed} == {"feed_teams"}
-    assert column_by(read_table(spark, data_dir, "game_feed"), "game_id", "feed_seq") == {"g0007": 7, "new": 8}
-    assert column_by(read_table(spark, data_dir, "stadia"), "stadium_id", "capacity") == {"s1": "12000"}
-
-    match = collect_matches(spark, data_dir, output.root).where("row_id = 7").first()
-    assert (match.home_team, match.stadium_capacity, match.metro_population) == ("Alder", 18_000, 750_000)
-    assert match.temperature_max == 21.5
-    second = fetch_sources(spark, data_dir, ENDPOINTS, output.root, fetch=fetch)
-    assert "weather_responses" not in column_by(second, "source", "requests")
-    assert read_table(spark, data_dir, "game_feed").count() == 2
-
-
-def test_a_list_is_followed_to_its_last_page_and_stored_entries_stay(spark, tmp_path, output):
-    teams = [{"team_id": f"t{number}", "team_name": f"Team {number}"} for number in range(3000)]
+    hand_kept = {"leagues": LEAGUES, "clubs": [club | {"latitude": 1.0, "longitude": 2.0}], "venue_reference": []}
+    for name, rows in hand_kept.items():
+        deliver(tmp_path / "kept", name, rows)
+    with pytest.raises(PythonException, match="stopped for the test"):
+        collect(dying)
+
+    [match] = collect(service)
+    assert "/north/" not in (tmp_path / "calls").read_text()
+    assert (match.row_id, match.home_team, match.attendance, match.temperature_max) == (7, "Alder", None, 21.5)
+    assert (match.stadium_capacity, match.metro_population) == (18_000, 750_000)
+
+    assert collect(service) == [match]
+    assert "weather" not in (tmp_path / "calls").read_text()
+
+
+def test_a_lost_page_costs_no_later_page_and_stored_entries_stay(spark, tmp_path, output, caplog):
+    teams = [{"team_id": f"t{number}", "team_name": f"Team {number}"} for number in range(300)]
+    same_venues = [{"stadium_id": f"s{number}"} for number in range(100)]
 
     def service(request):
-        start = int(request["url"].rpartition("=")[2]) if request["source"] == "feed_teams" else len(teams)
-        return 200, json.dumps(teams[start : start + 1000])
+        if request["source"] != "feed_teams":
+            return 200, json.dumps(same_venues if request["source"] == "stadia" else [])
+        page = int(request["url"].rpartition("/")[2])
+        return (503, None) if page == 2 else (200, json.dumps(teams[100 * page - 100 : 100 * page]))
+
+    known = [{"team_id": "t0", "team_name": "Alder"}, teams[1]]
+    data_dir = write_tables(tmp_path / "data", leagues=LEAGUES, feed_teams=known)
+    outcomes = fetch_sources(spark, data_dir, ENDPOINTS, output.root, client=client(service))
+    by_source = {row.source: (row.requests, row.failed, row.incomplete_lists) for row in outcomes.collect()}
+    assert by_source.items() >= {"feed_teams": (4, 1, 1), "game_feed": (1, 0, 0), "stadia": (2, 0, 1)}.items()
+    assert "1 lists of feed_teams are incomplete" in caplog.text
 
-    data_dir = write_tables(tmp_path / "data", feed_teams=[{"team_id": "t0", "team_name": "Alder"}, teams[1]])
-    fetch = partial(remote.fetch, policy=NO_WAITING, transport=service)
-    fetch_sources(spark, data_dir, ENDPOINTS, output.root, fetch=fetch)
     stored = read_table(spark, data_dir, "feed_teams")
-    assert stored.count() == len(teams)
-    assert column_by(stored, "team_id", "team_name") == dict(team.values() for team in teams) | {"t0": "Alder"}
+    assert stored.count() == 200
+    expected = dict(team.values() for team in teams[:100] + teams[200:]) | {"t0": "Alder"}
+    assert column_by(stored, "team_id", "team_name") == expected
     assert column_by(output.read_table("vendor_revisions/feed_teams"), "team_id", "team_name") == {"t0": "Team 0"}
 
 
-def test_a_list_that_ignores_the_offset_is_not_followed_for_ever(spark, tmp_path):
-    page = json.dumps([{"team_id": f"t{number}"} for number in range(1000)])
-    fetch = partial(remote.fetch, policy=NO_WAITING, transport=lambda request: (200, page))
-    outcomes = fetch_sources(spark, write_tables(tmp_path), ENDPOINTS, fetch=fetch)
-    assert column_by(outcomes, "source", "requests")["feed_teams"] == 3
-
-
 def test_a_refusal_comes_back_as_a_status_like_any_answer(monkeypatch):
     def open_url(request, timeout):
         if request.full_url == "test:busy":

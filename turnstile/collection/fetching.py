@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from turnstile.functions.parsing import whole_json
-from turnstile.operators.numbering import with_position
-from turnstile.sources.remote import ANSWERED, FAILED, OK, SKIPPED
+from turnstile.operators.keyed import top_per_key
+from turnstile.sources.remote import ANSWERED, FAILED, HTML, JSON, SKIPPED
 from turnstile.sources.tables import SCHEMAS
 
 DAILY_READINGS = "temperature_2m_max,precipitation_sum,wind_speed_10m_max"
-
-# The vendor's lists come in pages, so that no answer grows with the league.
-PAGE_ROWS = 1000
-# Vendor list -> the column that identifies an entry.
-VENDOR_LISTS = {"game_feed": "game_id", "feed_teams": "team_id", "stadia": "stadium_id"}
-# Table that keeps every delivery -> the column in which a higher number means a later one.
-DELIVERY_NUMBERS = {
-    "game_feed": "feed_seq",
-    "stadium_pages": "fetch_id",
-    "census_responses": "response_id",
-    "weather_responses": "response_id",
+ALL_AREAS = "metros"
+
+# The vendor's lists come league by league in pages, so that no answer grows with the data.
+PAGE_ROWS = 100
+# Vendor list -> the values that a record must have. The first identifies it.
+VENDOR_LISTS = {
+    "game_feed": ["feed_seq", "game_id", "home_team_id", "away_team_id"],
+    "feed_teams": ["team_id"],
+    "stadia": ["stadium_id"],
 }
+# Table that keeps answers as they came -> the column in which a higher number means a later one.
+DOCUMENT_TABLES = {"stadium_pages": "fetch_id", "census_responses": "response_id", "weather_responses": "response_id"}
+# Column type -> the JSON type that a record's member must have.
+MEMBER_TYPES = {"string": "STRING", "timestamp": "STRING", "int": "BIGINT", "bigint": "BIGINT", "boolean": "BOOLEAN"}
 
 
 @dataclass(frozen=True)
 class Endpoints:
-    """The URL that feeds each input table. Page ranges, page titles and weather parameters are appended."""
+    """The URL that feeds each input table. League and page, page titles and weather parameters are appended."""
 
     game_feed: str
     feed_teams: str
@@ -40,65 +42,101 @@ class Endpoints:
     weather_responses: str
 
 
-def list_requests(spark: SparkSession, endpoints: Endpoints, table: str, pages: range) -> DataFrame:
-    """One request for each of the given pages of a vendor list."""
-    query = F.format_string(f"?limit={PAGE_ROWS}&offset=%d", F.col("page") * PAGE_ROWS)
-    return _as_requests(spark.range(pages.start, pages.stop).toDF("page"), endpoints, table, query)
+def list_progress(leagues: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per vendor list and league: the `pages` asked for, whether it `goes_on`, and whether it `is_complete`.
+
+    Only a good page that is not full ends a list, so a lost page costs no later ones. A list is
+    given up when its source has been stopped, or when it repeats a page and so would never end.
+    """
+    size = F.when(F.col("outcome") == ANSWERED, F.json_array_length("payload"))
+    league = F.regexp_extract("subject", "(?s)^(.*)/", 1).alias("league_code")
+    pages = responses.where(F.col("source").isin(*VENDOR_LISTS)).select(
+        "source", league, "outcome", size.alias("size"), F.xxhash64("payload").alias("content")
+    )
+    has_ended = F.count_if(F.col("size") < PAGE_ROWS) > 0
+    repeats = F.count_distinct(F.when(F.col("size").isNotNull(), F.col("content"))) < F.count("size")
+    seen = pages.groupBy("source", "league_code").agg(
+        F.count("*").alias("pages"),
+        (~(has_ended | repeats | F.bool_or(F.col("outcome") == SKIPPED))).alias("goes_on"),
+        (has_ended & (F.count("size") == F.count("*"))).alias("is_complete"),
+    )
+    codes = leagues.groupBy("league_code").agg(F.min("league_id").alias("league_id"))
+    lists = codes.withColumn("source", F.explode(F.lit(list(VENDOR_LISTS))))
+    not_begun = {"pages": 0, "goes_on": True, "is_complete": False}
+    return lists.join(seen, ["source", "league_code"], "left").fillna(not_begun)
+
+
+def next_page_requests(endpoints: Endpoints, progress: DataFrame) -> DataFrame:
+    """One request for each list of `list_progress` that goes on."""
+    page = F.col("pages") + 1
+    subject, suffix = (F.concat_ws("/", code, page) for code in ("league_code", _quoted("league_code")))
+    return _as_requests(progress.where("goes_on"), endpoints, F.col("source"), subject, suffix, "league_id")
 
 
-def document_requests(endpoints: Endpoints, clubs: DataFrame, weather_windows: DataFrame) -> list[DataFrame]:
-    """The requests for the census, for each club's stadium page and for each window of weather."""
+def document_requests(endpoints: Endpoints, clubs: DataFrame, weather_windows: DataFrame) -> DataFrame:
+    """The requests for the census, for each club's stadium page and for each window of weather.
+
+    Weather subjects sort by day, so that the latest days, which the archive may not have yet, come last.
+    """
     titles = clubs.select("page_title").dropna().distinct()
-    path = F.replace(F.url_encode("page_title"), F.lit("+"), F.lit("%20"))
-    place = {"latitude": F.substring_index("place", ",", 1), "longitude": F.substring_index("place", ",", -1)}
-    windows = weather_windows.withColumns({name: text.cast("double") for name, text in place.items()})
+    first_day, last_day = (F.col(name).cast("string") for name in ("start_date", "end_date"))
     query = F.format_string(
         f"?latitude=%s&longitude=%s&start_date=%s&end_date=%s&daily={DAILY_READINGS}&timezone=auto",
-        *place.values(),
-        *(F.col(name).cast("string") for name in ("start_date", "end_date")),
+        *(F.substring_index("place", ",", side) for side in (1, -1)),
+        first_day,
+        last_day,
+    )
+    window = F.concat_ws(",", first_day, "place")
+    return (
+        _as_requests(clubs.sparkSession.range(1), endpoints, F.lit("census_responses"), F.lit(ALL_AREAS), F.lit(""))
+        .union(_as_requests(titles, endpoints, F.lit("stadium_pages"), F.col("page_title"), _quoted("page_title")))
+        .union(_as_requests(weather_windows, endpoints, F.lit("weather_responses"), window, query))
     )
-    return [
-        _as_requests(clubs.sparkSession.range(1).drop("id"), endpoints, "census_responses", F.lit("")),
-        _as_requests(titles, endpoints, "stadium_pages", path),
-        _as_requests(windows, endpoints, "weather_responses", query),
-    ]
 
 
-def lists_with_more_pages(responses: DataFrame) -> list[str]:
-    """The vendor lists of which every requested page came back full. One that repeats a page would never end."""
-    is_full = (F.col("http_status") == OK) & (F.json_array_length("payload") == PAGE_ROWS)
-    goes_on = F.every(is_full.eqNullSafe(True)) & (F.count_distinct(F.xxhash64("payload")) == F.count("*"))
-    lists = responses.where(F.col("source").isin(*VENDOR_LISTS)).groupBy("source")
-    return [table for table, has_more in lists.agg(goes_on).collect() if has_more]
+def records(responses: DataFrame, table: str) -> DataFrame:
+    """The records on a vendor list's pages, the first of each id. An absent or mistyped member is null."""
+    listed = F.posexplode(whole_json(F.col("payload"), "array<string>")).alias("place", "text")
+    parsed = _answered(responses, table).select("sequence", listed).withColumn("record", F.try_parse_json("text"))
+    schema = StructType.fromDDL(SCHEMAS[table])
+    typed = parsed.select("sequence", "place", *map(_member, schema)).dropna(subset=VENDOR_LISTS[table])
+    return top_per_key(typed, VENDOR_LISTS[table][:1], ["sequence", "place"], 1).select(*schema.names)
+
 
+def documents(responses: DataFrame, table: str, first_id: int) -> DataFrame:
+    """The answers for a table that keeps them as they came, with ids that rise with the request order."""
+    latitude, longitude = (F.get(F.split("subject", ","), part).try_cast("double") for part in (1, 2))
+    columns = {"page_title": F.col("subject"), "html": F.col("payload"), "latitude": latitude, "longitude": longitude}
+    numbered = _answered(responses, table).withColumn(DOCUMENT_TABLES[table], F.col("sequence") + first_id)
+    return numbered.withColumns(columns).select(*StructType.fromDDL(SCHEMAS[table]).names)
 
-def unseen_records(responses: DataFrame, table: str, stored: DataFrame) -> DataFrame:
-    """The distinct records on the pages of a vendor list that equal no stored row."""
-    pages = responses.where((F.col("source") == table) & (F.col("http_status") == OK))
-    texts = pages.select(F.explode(whole_json(F.col("payload"), "array<string>")).alias("text"))
-    records = texts.select(F.inline(F.array(F.from_json("text", SCHEMAS[table])))).dropna(subset=VENDOR_LISTS[table])
-    content = [name for name in stored.columns if name != DELIVERY_NUMBERS.get(table)]
-    return records.select(*content).subtract(stored.select(*content))
 
+def outcomes(responses: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per source, the requests answered, failed after every retry and skipped, and the lists that lack pages."""
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (ANSWERED, FAILED, SKIPPED)]
+    lacking = progress.groupBy("source").agg(F.count_if(~F.col("is_complete")).alias("incomplete_lists"))
+    requests = responses.groupBy("source").agg(F.count("*").alias("requests"), *counts)
+    return requests.join(lacking, "source", "left").fillna({"incomplete_lists": 0})
 
-def documents(responses: DataFrame, table: str) -> DataFrame:
-    """The answers for a table that keeps them as they came, failures included."""
-    attempted = responses.where((F.col("source") == table) & (F.col("outcome") != SKIPPED))
-    return attempted.withColumns({"html": F.col("payload"), "fetched_at": F.current_timestamp()})
 
+def _answered(responses: DataFrame, table: str) -> DataFrame:
+    return responses.where((F.col("source") == table) & (F.col("outcome") == ANSWERED))
 
-def as_deliveries(rows: DataFrame, table: str, order: list[str], stored: DataFrame) -> DataFrame:
-    """Rows in the schema of a table that keeps every delivery, numbered on from the stored ones."""
-    number = DELIVERY_NUMBERS[table]
-    latest = stored.agg(F.max(number)).first()[0] or 0
-    return with_position(rows, order, number, latest + 1).select(*StructType.fromDDL(SCHEMAS[table]).names)
 
+def _member(field: StructField) -> Column:
+    value = F.try_variant_get("record", f"$.{field.name}", "variant")
+    fits = F.schema_of_variant(value) == MEMBER_TYPES[field.dataType.simpleString()]
+    return F.when(fits, value.try_cast(field.dataType)).alias(field.name)
 
-def outcomes(responses: DataFrame) -> DataFrame:
-    """Per source, how many requests were answered, failed after every retry, or were skipped."""
-    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (ANSWERED, FAILED, SKIPPED)]
-    return responses.groupBy("source").agg(F.count("*").alias("requests"), *counts)
+
+def _quoted(column: str) -> Column:
+    return F.replace(F.url_encode(column), F.lit("+"), F.lit("%20"))
 
 
-def _as_requests(rows: DataFrame, endpoints: Endpoints, table: str, suffix: Column) -> DataFrame:
-    return rows.withColumns({"source": F.lit(table), "url": F.concat(F.lit(getattr(endpoints, table)), suffix)})
+def _as_requests(
+    rows: DataFrame, endpoints: Endpoints, source: Column, subject: Column, suffix: Column, *kept: str
+) -> DataFrame:
+    bases = F.create_map(*(F.lit(text) for entry in asdict(endpoints).items() for text in entry))
+    body_format = F.when(source == "stadium_pages", HTML).otherwise(JSON)
+    request = {"source": source, "subject": subject, "url": F.concat(bases[source], suffix), "format": body_format}
+    return rows.withColumns(request).select(*request, *kept)

@@ -1,27 +1,31 @@
-"""The fetch job, which adds what is new at the remote services to the input tables."""
+"""The fetch job, which adds what is new at the remote services to the input tables, and a first collection."""
 
 from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.collection import fetching
-from turnstile.collection.fetching import PAGE_ROWS, VENDOR_LISTS, Endpoints
-from turnstile.plans.collection import plan_weather_requests
+from turnstile.collection.fetching import DOCUMENT_TABLES, VENDOR_LISTS, Endpoints
+from turnstile.operators.summaries import summary_frame
+from turnstile.plans.collection import collect_matches, plan_weather_requests
 from turnstile.session import concurrently
-from turnstile.sources import remote
-from turnstile.sources.scratch import materialize
+from turnstile.sources import files
+from turnstile.sources.remote import Client, FetchLog
+from turnstile.sources.scratch import materialize, materialized
 from turnstile.sources.sinks import OutputFolder
-from turnstile.sources.tables import read_optional_table, read_table, table_path
+from turnstile.sources.tables import SCHEMAS, read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
+FETCH_LOG = "fetch_log"
 REVISIONS = "vendor_revisions"
+FETCHED_TABLES = "tables"
+HAND_KEPT = ("leagues", "clubs", "venue_reference")
 
 
 def fetch_sources(
@@ -29,55 +33,103 @@ def fetch_sources(
     data_dir: str,
     endpoints: Endpoints,
     output_dir: str | None = None,
-    target_dir: str | None = None,
     today: datetime.date | None = None,
-    fetch: Callable[[DataFrame], DataFrame] = remote.fetch,
+    client: Client = Client(),
 ) -> DataFrame:
-    """Fetch every source into the tables of `target_dir`, by default `data_dir`, and return how each fared.
+    """Fetch every source into the tables of `data_dir`, and return how each fared.
 
-    The tables must be folders, and only ever grow. Teams and venues that the vendor has revised are
-    written to `output_dir` for review. Weather is requested for the games known so far whose day is
-    past and is not in the cache in `output_dir`; games that arrive now get theirs in the next run.
+    Only the hand-kept tables need to be there; the others are folders that only ever grow. The
+    vendor's lists come first, and then the weather of all past game days that are not in the cache in
+    `output_dir`. Teams and venues that the vendor has revised are written there for review. Every
+    wave of answers is stored there too, and a run that was stopped carries on after its last.
     """
-    windows = plan_weather_requests(spark, data_dir, output_dir, today or datetime.date.today())
-    requests = fetching.document_requests(endpoints, read_table(spark, data_dir, "clubs"), windows)
-
-    # The stored size of a list is the first guess at its pages. Ever longer runs follow until one ends short.
-    pages = {table: range(read_table(spark, data_dir, table).count() // PAGE_ROWS + 1) for table in VENDOR_LISTS}
-    waves = []
-    while pages:
-        requests += [fetching.list_requests(spark, endpoints, table, run) for table, run in pages.items()]
-        waves.append(fetch(_union(requests)))
-        ends = {table: pages[table].stop for table in fetching.lists_with_more_pages(waves[-1])}
-        requests, pages = [], {table: range(end, end + 2 ** len(waves)) for table, end in ends.items()}
-
-    responses, output = _union(waves), OutputFolder(spark, output_dir)
-    store = partial(_store, responses, target_dir or data_dir, output)
-    concurrently(spark, *(partial(store, table) for table in asdict(endpoints)))
-    return fetching.outcomes(responses)
-
-
-def _store(responses: DataFrame, target_dir: str, output: OutputFolder, table: str) -> None:
-    stored = read_optional_table(output.spark, target_dir, table)
-    if table not in VENDOR_LISTS:
-        rows = fetching.as_deliveries(fetching.documents(responses, table), table, ["url"], stored)
-    else:
-        rows = materialize(fetching.unseen_records(responses, table, stored), "records")
-        if table in fetching.DELIVERY_NUMBERS:
-            rows = fetching.as_deliveries(rows, table, rows.columns, stored)
-        else:
-            rows = _set_revisions_aside(rows, table, stored, output)
-    rows.write.mode("append").parquet(table_path(target_dir, table))
-
-
-def _set_revisions_aside(records: DataFrame, table: str, stored: DataFrame, output: OutputFolder) -> DataFrame:
-    """Return one record per new entry of a list, and write those that would change a stored entry."""
-    key = VENDOR_LISTS[table]
-    revised = output.write_table(f"{REVISIONS}/{table}", records.join(stored, key, "left_semi"))
-    if count := revised.count():
-        log.warning("The vendor has revised %d rows of %s; see %s.", count, table, output.path(REVISIONS))
-    return records.join(stored, key, "left_anti").dropDuplicates([key])
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    output = OutputFolder(spark, output_dir)
+    tables = [*VENDOR_LISTS, *DOCUMENT_TABLES]
+    concurrently(spark, *(partial(_create_if_missing, spark, data_dir, name) for name in tables))
+    run, first_id = _open_run(data_dir, output)
+    answers = FetchLog(spark, output.path(run), client)
+    leagues, clubs = read_tables(spark, data_dir, "leagues", "clubs")
+
+    while True:
+        progress = materialize(fetching.list_progress(leagues, answers.responses()), "lists")
+        if progress.where("goes_on").isEmpty():
+            break
+        answers.fetch(fetching.next_page_requests(endpoints, progress), ["source", "league_id"])
+    concurrently(spark, *(partial(_add_records, answers.responses(), name, data_dir, output) for name in VENDOR_LISTS))
+
+    with materialized(plan_weather_requests(spark, data_dir, output.root, today), "windows") as windows:
+        answers.fetch(fetching.document_requests(endpoints, clubs, windows), ["source", "subject"])
+    fetched = {name: fetching.documents(answers.responses(), name, first_id) for name in DOCUMENT_TABLES}
+    concurrently(spark, *(partial(_add_new_ids, rows, name, data_dir) for name, rows in fetched.items()))
+
+    outcomes = materialize(fetching.outcomes(answers.responses(), progress), "outcomes")
+    _warn_of_losses(outcomes, answers.stopped_sources())
+    output.write_json(f"{run}/run.json", {"first_id": first_id, "finished": True})
+    return outcomes
+
+
+def first_collection(
+    spark: SparkSession,
+    data_dir: str,
+    endpoints: Endpoints,
+    output_dir: str | None = None,
+    today: datetime.date | None = None,
+    client: Client = Client(),
+) -> DataFrame:
+    """Collect from nothing: from the hand-kept tables and the services to raw match rows, in one run.
+
+    The folder `tables` in `output_dir` receives the hand-kept tables and all that is fetched, and is
+    the input folder for later runs. A run that was stopped carries on where it was.
+    """
+    output = OutputFolder(spark, output_dir)
+    tables, marker = OutputFolder(spark, output.path(FETCHED_TABLES)), "progress/first_collection.json"
+    if output.read_json(marker) != "fetched":
+        for name in HAND_KEPT:
+            tables.write_table(f"{name}.parquet", read_table(spark, data_dir, name))
+        fetch_sources(spark, tables.root, endpoints, output.root, today, client)
+        output.write_json(marker, "fetched")
+    collected = collect_matches(spark, tables.root, output.root)
+    output.write_json(marker, "collected")
+    return collected
+
+
+def _create_if_missing(spark: SparkSession, data_dir: str, table: str) -> None:
+    if not files.exists(spark, table_path(data_dir, table)):
+        summary_frame(spark, [], SCHEMAS[table]).write.parquet(table_path(data_dir, table))
+
+
+def _open_run(data_dir: str, output: OutputFolder) -> tuple[str, int]:
+    """The folder of the unfinished run or else of a new one, and the id from which it numbers its documents."""
+    runs = len(files.list_names(output.spark, output.path(FETCH_LOG)))
+    latest = output.read_json(f"{FETCH_LOG}/{runs:06d}/run.json")
+    if latest and not latest["finished"]:
+        return f"{FETCH_LOG}/{runs:06d}", latest["first_id"]
+    highest = (read_table(output.spark, data_dir, name).agg(F.max(key)).first for name, key in DOCUMENT_TABLES.items())
+    first_id = 1 + max(row[0] or 0 for row in concurrently(output.spark, *highest))
+    output.write_json(f"{FETCH_LOG}/{runs + 1:06d}/run.json", {"first_id": first_id, "finished": False})
+    return f"{FETCH_LOG}/{runs + 1:06d}", first_id
+
+
+def _add_records(responses: DataFrame, table: str, data_dir: str, output: OutputFolder) -> None:
+    """A new version of a game is a new delivery. A changed team or venue would replace a row, so it is set aside."""
+    with materialized(fetching.records(responses, table), "records") as records:
+        if table != "game_feed":
+            stored = read_table(output.spark, data_dir, table)
+            changed = records.subtract(stored).join(stored, VENDOR_LISTS[table], "left_semi")
+            if count := output.write_table(f"{REVISIONS}/{table}", changed).count():
+                log.warning("The vendor has revised %d rows of %s; see %s.", count, table, output.path(REVISIONS))
+        _add_new_ids(records, table, data_dir)
+
+
+def _add_new_ids(rows: DataFrame, table: str, data_dir: str) -> None:
+    """Append the rows whose first column is not stored yet, which makes it safe to repeat."""
+    new = rows.join(read_table(rows.sparkSession, data_dir, table), rows.columns[0], "left_anti")
+    new.write.mode("append").parquet(table_path(data_dir, table))
+
+
+def _warn_of_losses(outcomes: DataFrame, stopped: set[str]) -> None:
+    for row in outcomes.collect():
+        if row.incomplete_lists:
+            log.warning("%d lists of %s are incomplete.", row.incomplete_lists, row.source)
+        if row.source in stopped:
+            log.warning("%s was stopped after too many failures; %d requests were skipped.", row.source, row.skipped)

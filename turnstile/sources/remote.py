@@ -1,48 +1,44 @@
-"""Fetching a table of URLs from rate-limited services."""
+"""Fetching tables of requests from rate-limited services, in stored waves."""
 
 from __future__ import annotations
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.request
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from turnstile.sources.scratch import materialize
+from turnstile.operators.numbering import with_position
+from turnstile.sources import files
 
-Transport = Callable[[Mapping[str, Any]], tuple[int, str | None]]
+Request = dict[str, Any]
 
 OK, TOO_MANY_REQUESTS, SERVER_ERROR = 200, 429, 500
 NO_ANSWER = 0
 TIMEOUT_SECONDS = 30
-ANSWERS_IN_MEMORY = 64
+ANSWERS_IN_MEMORY = 256
 
+JSON, HTML = "json", "html"
 ANSWERED, FAILED, SKIPPED = "answered", "failed", "skipped"
-RESPONSE_FIELDS = pa.schema([("http_status", pa.int32()), ("payload", pa.string()), ("outcome", pa.string())])
+RESPONSE_SCHEMA = """
+    sequence bigint, source string, subject string, http_status int, payload string, outcome string, failures_in_a_row int
+"""
 
 
-@dataclass(frozen=True)
-class FetchPolicy:
-    """How politely to fetch. The whole cluster sends at most `connections / pause_seconds` requests a second."""
-
-    connections: int = 4
-    pause_seconds: float = 0.5
-    attempts: int = 3
-    retry_seconds: float = 2.0
-    rate_limited_seconds: float = 20.0
-    max_failures_in_a_row: int = 8
-
-
-POLITE = FetchPolicy()
-
-
-def http_get(request: Mapping[str, Any]) -> tuple[int, str | None]:
+def http_get(request: Request) -> tuple[int, str | None]:
     """The status and body of a GET request to the row's `url`."""
     query = urllib.request.Request(request["url"], headers={"User-Agent": "turnstile"})
     try:
@@ -52,45 +48,118 @@ def http_get(request: Mapping[str, Any]) -> tuple[int, str | None]:
         return refusal.code, refusal.read().decode(errors="replace")
 
 
-def fetch(requests: DataFrame, policy: FetchPolicy = POLITE, transport: Transport = http_get) -> DataFrame:
-    """Add `http_status`, `payload` and `outcome` to rows with a `source` and a `url`.
+@dataclass(frozen=True)
+class Client:
+    """How to fetch. The whole cluster sends a source at most `connections / pause_seconds` requests a second.
 
-    The services' limits, not the cluster, set the pace: there is one task per connection. After too
-    many failures in a row a connection skips its remaining requests to that source, leaving them
-    for a later run. The result is stored, so that using it twice does not fetch twice.
+    `prepare` may add columns to the requests that the `transport` needs, such as credentials.
     """
 
-    def respond(request: Mapping[str, Any], failures: Counter) -> dict[str, Any]:
-        source = request["source"]
-        if failures[source] >= policy.max_failures_in_a_row:
-            return {"outcome": SKIPPED}
-        response = _request_with_retries(request, policy, transport)
-        failures[source] = failures[source] + 1 if response["outcome"] == FAILED else 0
-        return response
-
-    def fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures = Counter()
-        for batch in batches:
-            for start in range(0, len(batch), ANSWERS_IN_MEMORY):
-                asked = batch.slice(start, ANSWERS_IN_MEMORY)
-                responses = [respond(request, failures) for request in asked.to_pylist()]
-                added = pa.RecordBatch.from_pylist(responses, RESPONSE_FIELDS)
-                yield pa.record_batch(asked.columns + added.columns, asked.column_names + added.column_names)
-
-    schema = f"{requests.schema.toDDL()}, http_status int, payload string, outcome string"
-    return materialize(requests.repartition(policy.connections, "url").mapInArrow(fetch_partition, schema), "responses")
-
-
-def _request_with_retries(request: Mapping[str, Any], policy: FetchPolicy, transport: Transport) -> dict[str, Any]:
-    """Retry what may pass: no answer, a rate limit or a server error. A 404 is an answer."""
-    for attempt in range(1, policy.attempts + 1):
+    connections: int = 4
+    pause_seconds: float = 0.5
+    attempts: int = 4
+    retry_seconds: float = 2.0
+    rate_limited_seconds: float = 20.0
+    max_failures_in_a_row: int = 8
+    wave_requests: int = 500
+    transport: Callable[[Request], tuple[int, str | None]] = http_get
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+
+class FetchLog:
+    """The responses of one run, stored wave by wave. A run that is started again asks only for what is not here.
+
+    A request has a `source`, a `subject` that is unique there, a `url` and the `format` of its answer.
+    It is answered by status 200 with a whole body; all else is a failure. After too many failures in
+    a row, counted in request order across connections, waves and restarts, a source's other requests
+    are skipped. The services' limits, not the cluster, set the pace, so a wave has one task per source.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, client: Client) -> None:
+        self._spark, self._folder, self._client = spark, folder, client
+        waves = (f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("wave-"))
+        self._waves = [wave for wave in waves if files.is_complete(spark, wave)]
+
+    def responses(self) -> DataFrame:
+        """Every response so far, numbered by `sequence` in request order."""
+        return self._read(self._waves)
+
+    def stopped_sources(self) -> set[str]:
+        """The sources that have been given up."""
+        limit = self._client.max_failures_in_a_row
+        return {source for source, failures in _failures_in_a_row(self.responses()).items() if failures >= limit}
+
+    def fetch(self, requests: DataFrame, order: Sequence[str]) -> None:
+        """Send, in the given order, the requests that have no response yet."""
+        earlier = self.responses()
+        start, failures = earlier.count(), _failures_in_a_row(earlier)
+        pending = with_position(requests.join(earlier, ["source", "subject"], "left_anti"), order, "sequence", start)
+        size = self._client.wave_requests
+        for first in range(start, start + pending.count(), size):
+            wave = pending.where(F.col("sequence").between(first, first + size - 1))
+            # A wave that was cut off keeps its folder, so the next one takes a new name.
+            path = f"{self._folder}/wave-{len(files.list_names(self._spark, self._folder)):08d}"
+            _send(wave, self._client, failures).withColumn("fetched_at", F.current_timestamp()).write.parquet(path)
+            self._waves.append(path)
+            failures = failures | _failures_in_a_row(self._read([path]))
+
+    def _read(self, waves: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(f"{RESPONSE_SCHEMA}, fetched_at timestamp").parquet(*waves)
+
+
+def _failures_in_a_row(responses: DataFrame) -> dict[str, int]:
+    return dict(responses.groupBy("source").agg(F.max_by("failures_in_a_row", "sequence")).collect())
+
+
+def _send(requests: DataFrame, client: Client, failures: Mapping[str, int]) -> DataFrame:
+    prepared = client.prepare(requests) if client.prepare else requests
+    client, schema = Client(**vars(client) | {"prepare": None}), to_arrow_schema(StructType.fromDDL(RESPONSE_SCHEMA))
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("source")):
+            for some in batched(_respond_in_order(own, client, failures.get(source, 0)), ANSWERS_IN_MEMORY):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    by_source = prepared.repartition(requests.sparkSession.sparkContext.defaultParallelism, "source")
+    return by_source.sortWithinPartitions("source", "sequence").mapInArrow(send, RESPONSE_SCHEMA)
+
+
+def _respond_in_order(requests: Iterator[Request], client: Client, failures: int) -> Iterator[Request]:
+    """No more requests are under way than may still fail, so none is sent after the last failure allowed."""
+    under_way = deque()
+    with ThreadPoolExecutor(client.connections) as pool:
+        while True:
+            room = min(client.connections, client.max_failures_in_a_row - failures)
+            while len(under_way) < room and (request := next(requests, None)):
+                under_way.append(pool.submit(_request_with_retries, request, client))
+            if not under_way:
+                break
+            response = under_way.popleft().result()
+            failures = failures + 1 if response["outcome"] == FAILED else 0
+            yield response | {"failures_in_a_row": failures}
+    yield from (request | {"outcome": SKIPPED, "failures_in_a_row": failures} for request in requests)
+
+
+def _request_with_retries(request: Request, client: Client) -> Request:
+    """Retry what may pass: no answer, a broken one, a rate limit or a server error. A refusal is final."""
+    for attempt in range(1, client.attempts + 1):
         try:
-            status, payload = transport(request)
+            status, payload = client.transport(request)
         except (OSError, http.client.HTTPException):
             status, payload = NO_ANSWER, None
-        time.sleep(policy.pause_seconds)
-        if status not in (NO_ANSWER, TOO_MANY_REQUESTS) and status < SERVER_ERROR:
-            return {"http_status": status, "payload": payload, "outcome": ANSWERED}
-        if attempt < policy.attempts:
-            time.sleep(attempt * (policy.rate_limited_seconds if status == TOO_MANY_REQUESTS else policy.retry_seconds))
-    return {"http_status": status, "payload": payload, "outcome": FAILED}
+        time.sleep(client.pause_seconds)
+        is_answered = status == OK and _is_whole(payload or "", request["format"])
+        may_pass = status in (OK, NO_ANSWER, TOO_MANY_REQUESTS) or status >= SERVER_ERROR
+        if is_answered or not may_pass or attempt == client.attempts:
+            break
+        time.sleep(attempt * (client.rate_limited_seconds if status == TOO_MANY_REQUESTS else client.retry_seconds))
+    return request | {"http_status": status, "payload": payload, "outcome": ANSWERED if is_answered else FAILED}
+
+
+def _is_whole(body: str, body_format: str) -> bool:
+    if body_format == HTML:
+        return "</html>" in body.lower() if "<html" in body.lower() else body.rstrip().endswith(">")
+    try:
+        return isinstance(json.loads(body), (dict, list))
+    except (ValueError, RecursionError):
+        return False

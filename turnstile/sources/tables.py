@@ -22,6 +22,7 @@ SCHEMAS = {
         home_manager_id string, away_manager_id string, expanded_minutes int, extra_time boolean,
         home_penalties int, away_penalties int, game_status string, last_updated_utc timestamp
     """,
+    "leagues": "league_id bigint, league_code string, league_name string",
     "feed_teams": "team_id string, team_name string, team_short_name string",
     "stadia": "stadium_id string, stadium_name string, capacity string, latitude string, longitude string, city string",
     "venue_reference": "venue_name string, corrected_capacity int, capacity int, latitude double, longitude double",
