@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_league
-from tests.support import QUICK, assert_same_rows, column_by, deliver, raw_match, run_statement, write_tables
+from tests.support import QUICK, TODAY, assert_same_rows, column_by, deliver, raw_match, run_statement, write_tables
+from turnstile.modeling import dataset, tuning
+from turnstile.modeling.settings import DEFAULT_SETTINGS
 from turnstile.plans import inputs, modeling, serving, streams, training
 from turnstile.serving import model_store
 from turnstile.session import concurrently
@@ -21,7 +23,7 @@ REQUEST_TABLES = ("forecast_requests", "clubs", "rivalries", "matches_raw")
 def trained(spark, medium_dir, tmp_path_factory):
     """The output folder of a training run with the standard settings."""
     folder = OutputFolder(spark, str(tmp_path_factory.mktemp("trained")))
-    summary = training.train_with_standard_settings(spark, medium_dir, folder.root).first()
+    summary = training.train_attendance_models(spark, medium_dir, folder.root, DEFAULT_SETTINGS).first()
     assert summary.asDict().items() <= folder.read_json(training.METRICS).items()
     return folder
 
@@ -112,6 +114,28 @@ def test_training_uses_the_settings_that_tuning_recorded(spark, odd_dir, output)
     assert output.read_json(training.METRICS)["settings"] == asdict(grid[best.combination - 1])
 
 
+def test_training_records_its_own_search_and_repeats_it_only_for_other_matches(spark, odd_dir, output, monkeypatch):
+    searches = []
+    trials = [tuning.Trial(DEFAULT_SETTINGS, 2.0), tuning.Trial(QUICK, 1.0)]
+    monkeypatch.setattr(tuning, "search", lambda data, grid: searches.append(len(grid)) or trials)
+    data = dataset.prepare(inputs.stored_features(spark, odd_dir))
+    corrected = replace(data, rows=data.rows.selectExpr("* EXCEPT (attendance)", "attendance + 1 AS attendance"))
+    for matches, expected in ((data, [32]), (data, [32]), (corrected, [32, 32])):
+        assert (training._tuned_settings(matches, output), searches) == (QUICK, expected)
+
+
+def test_every_scheduled_game_is_forecast_from_the_saved_models(spark, medium_dir, trained, output):
+    rows = serving.forecast_fixtures(spark, medium_dir, output.root, trained.root, TODAY).toPandas()
+    feed = pq.read_table(Path(medium_dir) / "game_feed.parquet").to_pandas()
+    games = run_statement("stream_game_upserts", medium_dir).to_pandas().dropna(subset="match_date")
+    ahead = games[games.feed_seq.isin(feed.feed_seq[feed.game_status == "PreMatch"]) & (games.match_date >= TODAY)]
+    played = run_statement("kept_matches", medium_dir)["match_id"].to_pylist()
+    assert sorted(rows.match_id) == sorted(set(ahead.match_id) - set(played))
+    assert rows.eval("0 <= lower_bound <= prediction <= upper_bound").all()
+    assert rows.estimated_revenue.values == pytest.approx(rows.prediction * rows.avg_ticket_price_usd)
+    assert rows.prediction.corr(rows.stadium_capacity) > 0.7
+
+
 def test_the_diagnostics_agree_with_the_forecasts(spark, odd_dir, output, monkeypatch):
     table = inputs.stored_features(spark, odd_dir)
     monkeypatch.setattr(inputs, "stored_features", lambda *_: table)
@@ -147,6 +171,19 @@ def test_the_diagnostics_agree_with_the_forecasts(spark, odd_dir, output, monkey
     assert sorted(bands.match_id) == sorted(test.index)
     assert list(bands.is_covered) == list(bands.eval("lower_bound <= attendance <= upper_bound"))
 
+    calibration = modeling.interval_calibration(spark, odd_dir, QUICK).toPandas().set_index("segment")
+    matches = table.toPandas().set_index("match_id")
+    sellouts = (matches.attendance_pct >= 0.98)[split == "train"].groupby(matches.home_team).mean()
+    bands = bands.join(matches[["home_team", "is_alternate_venue"]], "match_id")
+    hosts = bands.home_team.map(sellouts.ge(0.5).map({True: "sellout_host", False: "other_host"})).fillna("new_host")
+    venues = bands.is_alternate_venue.map({0: "usual_venue", 1: "alternate_venue"})
+    assert set(calibration.index) == {*hosts, *venues}
+    for segment, own in [*bands.groupby(hosts), *bands.groupby(venues)]:
+        shares = own.eval("attendance < lower_bound"), own.is_covered, own.eval("attendance > upper_bound")
+        means = [each.mean() for each in (own.attendance, *shares, own.upper_bound - own.lower_bound)]
+        relative = own.eval("2 * (upper_bound - lower_bound) / (upper_bound + lower_bound)").quantile([0.1, 0.9])
+        assert list(calibration.loc[segment]) == pytest.approx([len(own), *means, *relative])
+
 
 def test_training_sees_a_season_as_complete_once_its_playoff_flag_is_repaired(spark, tmp_path):
     archive = [raw_match(season, season=str(season), knockout_game=True) for season in (2022, 2023)]
@@ -163,7 +200,7 @@ def test_without_training_matches_the_diagnostics_are_empty(spark, tmp_path, mon
         modeling.vif_prune, modeling.linear_baseline, modeling.walk_forward_backtest, modeling.tune_boosted_model,
         modeling.boosted_forecast, modeling.prediction_intervals, modeling.explain_predictions,
         modeling.feature_attribution, modeling.model_comparison, modeling.feature_importance_top15,
-        modeling.residual_histogram, modeling.error_by_segment,
+        modeling.residual_histogram, modeling.error_by_segment, modeling.interval_calibration,
     )
     results = concurrently(spark, *(partial(plan, spark, folder) for plan in plans))
     assert [result.count() for result in results] == [0] * len(plans)

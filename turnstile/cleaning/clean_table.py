@@ -86,12 +86,12 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(clean: DataFrame) -> DataFrame:
+def feature_table(clean: DataFrame, *also: str) -> DataFrame:
     """The clean table's ids, targets and numeric features, with 0/1 columns in place of its categories."""
     indicators = {}
     for attribute in encoding.MODEL_LEVELS:
         indicators |= encoding.indicators(attribute, F.col(attribute))
-    return clean.withColumns(indicators).selectExpr(*FEATURE_TABLE_COLUMNS)
+    return clean.withColumns(indicators).selectExpr(*FEATURE_TABLE_COLUMNS, *also)
 
 
 def validate(clean: DataFrame) -> None:

@@ -2,33 +2,60 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnstile.cleaning import encoding, features, history
-from turnstile.plans import inputs, training
-from turnstile.serving import lookups, model_store, profiles, scenarios
+from turnstile.cleaning import encoding, features, history, screening
+from turnstile.cleaning.clean_table import CLEAN_INPUTS
+from turnstile.collection import games
+from turnstile.plans import collection, inputs, training
+from turnstile.serving import fixtures, lookups, model_store, profiles, scenarios
 from turnstile.serving.lookups import Lookups
+from turnstile.session import concurrently
 from turnstile.sources.scratch import materialize
 from turnstile.sources.sinks import OutputFolder
 from turnstile.sources.tables import read_table
 
+FIXTURE_FORECASTS = "fixture_forecasts"
+
 
 def forecast_scenarios(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The forecast job: answer every what-if request with the models that were saved in `model_dir`."""
     return load_responder(spark, data_dir, model_dir)(read_table(spark, data_dir, "forecast_requests"))
 
 
+def forecast_fixtures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    today: datetime.date | None = None,
+) -> DataFrame:
+    """Write the crowd, 80% band and gate revenue of every game that is scheduled from `today` on."""
+    store, collected, played = concurrently(
+        spark,
+        lambda: _saved_models(spark, data_dir, model_dir),
+        lambda: collection.collect_matches(spark, data_dir),
+        lambda: inputs.stored_matches(spark, data_dir, *CLEAN_INPUTS),
+    )
+    is_ahead = (F.col("game_status") == games.SCHEDULED) & (F.col("match_date") >= (today or datetime.date.today()))
+    ahead = games.newest_collected(collected, read_table(spark, data_dir, "game_feed")).where(is_ahead)
+    scheduled = materialize(screening.with_types(ahead.join(played, "match_id", "left_anti")), "fixtures")
+    described = fixtures.fixture_features(scheduled, played, read_table(spark, data_dir, "rivalries"))
+    forecasts = fixtures.forecast(described, model_store.load_forecaster(store))
+    return OutputFolder(spark, output_dir).write_table(FIXTURE_FORECASTS, forecasts)
+
+
 def load_responder(spark: SparkSession, data_dir: str, model_dir: str | None) -> Callable[[DataFrame], DataFrame]:
     """Load saved models and lookups as a function from requests to answers.
 
     Without a `model_dir`, models are first fitted on the archive and saved to a scratch folder.
     """
-    store = OutputFolder(spark, model_dir)
-    if model_dir is None:
-        training.deploy(inputs.stored_features(spark, data_dir), store)
+    store = _saved_models(spark, data_dir, model_dir)
     return partial(
         scenarios.answer,
         forecaster=model_store.load_forecaster(store),
@@ -73,3 +100,10 @@ def month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = inputs.stored_matches(spark, data_dir, "season", "match_date", "matchweek", "is_playoff")
     dated = features.with_calendar(features.with_season_progress(matches, features.season_starts(matches)))
     return profiles.month_profiles(dated)
+
+
+def _saved_models(spark: SparkSession, data_dir: str, model_dir: str | None) -> OutputFolder:
+    store = OutputFolder(spark, model_dir)
+    if model_dir is None:
+        training.deploy(inputs.stored_features(spark, data_dir), store)
+    return store
