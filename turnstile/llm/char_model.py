@@ -82,14 +82,7 @@ def fit_char_models(counts: DataFrame, models: int, order: int, max_ngrams: int
     from its numbers of n-grams seen once and twice. All statistics cover all counts. The models store
     `max_ngrams` n-grams in all at most; the mass of the rarest beyond that goes to their backoffs.
     """
-    levels = [counts.withColumn("order", F.lit(order))]
-    for shorter in range(order - 1, 0, -1):
-        endings = levels[-1].groupBy("model", F.shiftrightunsigned("ngram", SYMBOL_BITS).alias("ngram"))
-        levels.append(endings.agg(F.count("n").alias("n")).withColumn("order", F.lit(shorter)))
-    context = F.expr(f"ngram & (shiftleft(1L, {SYMBOL_BITS} * (`order` - 1)) - 1)")
-    adjusted = reduce(DataFrame.unionByName, levels).withColumns({"context": context, "scale": F.length(F.bin("n"))})
-
-    with materialized(adjusted, "ngrams") as ngrams:
+    with materialized(counts, "counts") as stored, materialized(_all_orders(stored, order), "ngrams") as ngrams:
         histograms = defaultdict(list)
         sizes = F.count("*").alias("size"), F.count_if(F.col("n") == 2).alias("twice")
         for row in ngrams.groupBy("model", "order", "scale").agg(*sizes).collect():
@@ -113,6 +106,16 @@ def fit_char_models(counts: DataFrame, models: int, order: int, max_ngrams: int
     return fitted
 
 
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every order, each with its `context` and as `scale` the binary digits of its count."""
+    levels = [counts.withColumn("order", F.lit(order))]
+    for shorter in range(order - 1, 0, -1):
+        endings = levels[-1].groupBy("model", F.shiftrightunsigned("ngram", SYMBOL_BITS).alias("ngram"))
+        levels.append(endings.agg(F.count("*").alias("n")).withColumn("order", F.lit(shorter)))
+    context = F.expr(f"ngram & (shiftleft(1L, {SYMBOL_BITS} * (`order` - 1)) - 1)")
+    return reduce(DataFrame.unionByName, levels).withColumns({"context": context, "scale": F.length(F.bin("n"))})
+
+
 def _smallest_scale(histogram: list[Row], room: int) -> int:
     """The fewest binary digits that a count needs for its n-gram to be among those that fit."""
     for row in sorted(histogram, key=lambda row: -row.scale):
