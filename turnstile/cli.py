@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -67,31 +68,31 @@ OPTIONS = {
 }
 
 
-def runnable_plans() -> dict[str, Callable[..., DataFrame]]:
+def runnable_plans(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the plan modules that turns a session and an input folder into a DataFrame."""
     return {
         name: function
-        for module in PLAN_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in function.__annotations__ and function.__annotations__["return"] == "DataFrame"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = PLAN_MODULES) -> argparse.ArgumentParser:
     """One subcommand per plan, with the options that the plan takes."""
     parser = argparse.ArgumentParser(prog="turnstile", description="Match attendance analytics on Spark.")
     commands = parser.add_subparsers(metavar="PLAN", required=True)
-    for name, plan in runnable_plans().items():
+    for name, plan in runnable_plans(modules).items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), plan)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = PLAN_MODULES) -> None:
     """Run one plan and print the start of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("turnstile").setLevel(logging.INFO)
     try:
