@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.sources.tables import table_path
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the corpus tables, with whatever columns it has."""
+    return spark.read.parquet(table_path(data_dir, name))
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The id as a bigint and the text, which is empty where it was null."""

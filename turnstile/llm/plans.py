@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.decontamination import find_leaks
+from turnstile.llm.documents import read_corpus_table
 from turnstile.llm.exact_dedup import exact_duplicates
 from turnstile.llm.html_text import extract_text
 from turnstile.llm.language_id import train_language_identifier
@@ -23,7 +24,6 @@ from turnstile.llm.token_files import read_token_files, write_token_files
 from turnstile.llm.toxicity import ToxicityModel, train_toxicity_model
 from turnstile.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from turnstile.sources.scratch import scratch_folder
-from turnstile.sources.tables import table_path
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -36,11 +36,6 @@ TOXICITY_THRESHOLD = 0.5
 SEQUENCE_TOKENS = 1024
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def is_held_out() -> Column:
     """One document in five, whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -40,11 +40,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Write every text's ids and `end_id` in ascending `doc_id` order, and return the manifest.
 
     `folder` is a path or URI that all executors share; it must not hold a manifest yet. A null text
-    is empty. Every row is written, repeated ones too; equal ids go by text, and null ids come first.
+    is empty. Every row is written, repeated ones too; equal ids go by a hash of the text, and null ids first.
     """
     spark = docs.sparkSession
     encoder = share(spark, TextEncoder(tokenizer_file, end_id))
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(lambda batches: _write_shard(batches, folder, encoder.value), SHARDS)
     with materialized(written, "shards") as shards:
         band = F.floor(F.col("shard") / SHARDS_PER_BAND)
