@@ -19,7 +19,7 @@ ALPHABETS = {"north": "aeinrst", "south": "aeioulm", "east": "абвгеор"}
 def kneser_ney(counts, ngram):
     """P(last symbol | the others), from the counts of the n-grams as long as it."""
     if not ngram:
-        return 2.0**-16
+        return 1 / 65_535
     frequencies = Counter(counts.values())
     discount = (1 + frequencies[1]) / (3 + frequencies[1] + 2 * frequencies[2])
     shorter = kneser_ney(Counter(seen[1:] for seen in counts), ngram[1:])
@@ -44,7 +44,7 @@ def test_probabilities_follow_the_formula_and_add_up_to_one_even_if_pruned(spark
 
     [pruned] = fit_char_models(counts, 1, 3, max_ngrams=90)
     assert len(pruned.weights.hashes) <= 90 < len(whole.weights.hashes)
-    after_ab = np.arange(1 << 16, dtype=np.uint64) << 32 | ord("b") << 16 | ord("a")
+    after_ab = np.arange(1, 1 << 16, dtype=np.uint64) << 32 | ord("b") << 16 | ord("a")
     assert [model.probabilities(after_ab).sum() for model in (whole, pruned, unseen)] == pytest.approx([1, 1, 1])
 
 

@@ -19,6 +19,8 @@ from turnstile.sources.scratch import materialized
 
 MAX_NGRAMS = 2_000_000
 COUNTING_CHUNK_BYTES = 1 << 21
+# No symbol is 0, so packed n-grams of different orders never coincide and can share one array.
+ALPHABET_SIZE = (1 << SYMBOL_BITS) - 1
 
 
 class HashArray:
@@ -50,7 +52,7 @@ class CharModel:
         """The chance of each packed n-gram's last symbol after the others. It is never zero."""
         order = self.order if order is None else order
         if order == 0:
-            return np.full(len(ngrams), 2.0**-SYMBOL_BITS)
+            return np.full(len(ngrams), 1 / ALPHABET_SIZE)
         shorter, which = np.unique(ngrams >> SYMBOL_BITS, return_inverse=True)
         contexts = ngrams & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1)
         backed_off = self.probabilities(shorter, order - 1)[which]
