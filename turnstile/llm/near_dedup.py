@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.batches import map_groups, map_texts
 from turnstile.llm.components import connected_components
 from turnstile.llm.documents import document_key, keyed_rows
-from turnstile.llm.sketches import SUMMARY, Similarity
+from turnstile.llm.sketches import SUMMARY, UNUSED, Similarity
 from turnstile.operators.keyed import join_lookup, top_per_key
 from turnstile.sources.scratch import materialize, materialized
 
@@ -31,6 +31,8 @@ BLOCK_SIZE = 256
 # A longer text takes up more than one place in a block.
 SHINGLES_PER_PLACE = 1000
 SCOUTS = 4
+# A pair is searched in the rarest list that it shares, as far as this many rarer values of each node can tell.
+RARER_VALUES = 4
 FOREST = "label long, leader long, resident boolean"
 
 
@@ -82,7 +84,7 @@ def _summary(similarity: Similarity) -> Column:
 
 
 def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """`value`, `node` and the node's next rarer value, for the values under which a node has to be listed.
+    """`value`, `node` and the node's next `rarer` values, for the values under which a node has to be listed.
 
     If two sketches share n values, the rarest of them has n - 1 commoner ones in both.
     """
@@ -92,9 +94,10 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     postings = sketches.select("node", overlap.alias("overlap"), F.explode("sketch").alias("value"))
     frequencies = postings.groupBy("value").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
+    rarer = F.collect_list("value").over(commonest_first.rowsBetween(1, RARER_VALUES))
     return (
         postings.join(frequencies.hint("rebalance").hint("shuffle_hash"), "value")
-        .withColumns({"place": F.row_number().over(commonest_first), "rarer": F.lead("value").over(commonest_first)})
+        .withColumns({"place": F.row_number().over(commonest_first), "rarer": rarer})
         .where("place >= overlap")
         .select("value", "node", "rarer")
     )
@@ -104,8 +107,8 @@ def _parts_needed(block_size: int) -> Column:
     return F.ceil(F.sum(F.greatest("n_shingles", F.lit(SHINGLES_PER_PLACE))) / (block_size * SHINGLES_PER_PLACE))
 
 
-def _one_of(parts: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node"), parts)
+def _one_of(parts: Column | str, by: str = "node") -> Column:
+    return F.pmod(F.xxhash64(by), parts)
 
 
 def _all_of(parts: str) -> Column:
@@ -152,7 +155,9 @@ def _visits(lists: DataFrame, labelled: DataFrame, similarity: Similarity, block
         (F.min("low") != F.max("high")).alias("is_scattered"),
     )
     strays, part = F.col("stray_parts"), F.col("part")
-    own_part = F.when(F.col("label") == F.col("main"), strays + _one_of("main_parts")).otherwise(_one_of(strays))
+    # Housemates share a part, so that a seeker meets each block in one tile.
+    in_main = strays + _one_of("main_parts", by="block")
+    own_part = F.when(F.col("label") == F.col("main"), in_main).otherwise(_one_of(strays, by="block"))
     tiled = (
         join_lookup(members, unsettled.where("is_scattered and stray_parts > 0"), "value", "inner")
         .join(labelled.select("node", "sketch"), "node")
@@ -178,15 +183,14 @@ def _visited_blocks(labelled: DataFrame, visits: DataFrame, block_size: int) ->
 
 def _search_tile(tile: pa.Table, *, similarity: Similarity) -> pa.Table:
     part, node, label, block = (tile[name].to_numpy() for name in ("part", "node", "label", "block"))
-    rarer, is_rarest = tile["rarer"].fill_null(0).to_numpy(), tile["rarer"].is_null().to_numpy()
+    rarer = similarity.stack(tile["rarer"])[:, :RARER_VALUES]
     sketches, least_shared = similarity.stack(tile["sketch"]), similarity.least_shared()
     down, across = tile["down"][0].as_py(), tile["across"][0].as_py()
     visits = []
     for seeker in np.flatnonzero(part == down):
         opposite = node < node[seeker] if down == across else part == across
-        # Two nodes with the same rarer value have met in that value's list.
-        unmet = is_rarest | (rarer != rarer[seeker])
-        others = np.flatnonzero(opposite & unmet & (label != label[seeker]) & (block != block[seeker]))
+        others = np.flatnonzero(opposite & (label != label[seeker]) & (block != block[seeker]))
+        others = others[~(rarer[others, :, None] == rarer[seeker, rarer[seeker] != UNUSED]).any(axis=(1, 2))]
         if len(others):
             found = others[similarity.plausible(sketches[seeker], sketches[others], least_shared)]
             visits += [(node[seeker], target) for target in set(block[found].tolist())]
