@@ -64,12 +64,15 @@ def _judge(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFram
             lists = materialize(_inverted_lists(sketches, similarity), "lists")
 
     verify = partial(_link_block, similarity=similarity)
-    housed = _settle(lists, nodes, block_size).join(texts, "doc").dropDuplicates(["doc"]).drop("doc")
+    # The candidates grow with the corpus, so they are never broadcast, and a hash join spares the texts a sort.
+    settled = _settle(lists, nodes, block_size).hint("shuffle_hash")
+    housed = settled.join(texts, "doc").dropDuplicates(["doc"]).drop("doc")
     with materialized(housed.withColumn("sketch", _summary(similarity)["sketch"]), "candidates") as candidates:
         at_home = materialize(map_groups(_home_blocks(candidates), ["block"], verify, FOREST), "home-links")
         labelled = candidates.join(at_home.where("resident").select("label", "leader").toDF("node", "label"), "node")
         visits = materialize(_visits(lists, labelled, similarity, block_size), "visits")
-        abroad = map_groups(_visited_blocks(labelled, visits, block_size), ["block", "shift"], verify, FOREST)
+        meetings = _meetings(labelled, visits, block_size).join(candidates.select("node", "sketch", "text"), "node")
+        abroad = map_groups(meetings, ["block", "shift"], verify, FOREST)
         roots = connected_components(materialize(at_home.union(abroad).select("label", "leader"), "forests"))
 
     rooted = nodes.join(roots, "node", "left").select("digest", "doc", F.coalesce("root", "node").alias("root"))
@@ -171,11 +174,11 @@ def _visits(lists: DataFrame, labelled: DataFrame, similarity: Similarity, block
     return map_groups(tiled, ["value", "down", "across"], search, "node long, block long").distinct()
 
 
-def _visited_blocks(labelled: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
-    """A block receives its guests in shifts of one block's size."""
+def _meetings(labelled: DataFrame, visits: DataFrame, block_size: int) -> DataFrame:
+    """Who is in which block when. A block receives its guests in shifts of one block's size."""
     guests = labelled.drop("block").join(visits, "node")
     shifts = guests.groupBy("block").agg(_parts_needed(block_size).alias("shifts")).hint("rebalance")
-    columns, shift = ["block", "label", "sketch", "text"], _one_of("shifts").alias("shift")
+    columns, shift = ["node", "label", "block"], F.pmod(F.xxhash64("node", "block"), "shifts").alias("shift")
     arriving = guests.join(shifts, "block").select(*columns, shift, F.lit(True).alias("seeks"))
     hosting = labelled.join(shifts, "block").select(*columns, F.explode(_all_of("shifts")), F.lit(False))
     return arriving.union(hosting).withColumns({"resident": ~F.col("seeks"), "leads": F.col("seeks")})
