@@ -44,18 +44,20 @@ class Passages:
         self.text = owner[self._opening]
         self.start = (self._opening - first_half[self.text]) * stride
 
-    def sorted_terms(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    def sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
         """One row of sorted terms per passage, and a mask of the first occurrence of each."""
-        opening = self._opening[chosen]
-        terms = np.sort(np.hstack([self._halves[opening], self._halves[opening + 1]]), axis=1)
+        terms = np.sort(np.hstack([self._halves[self._opening], self._halves[self._opening + 1]]), axis=1)
         return terms, np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
 
-    def norms(self, idf: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The lengths of the passages' TF-IDF vectors. The odd numbers up to a term's count add up to its square."""
-        terms, is_first = self.sorted_terms(chosen)
+    def norms(self, idf: np.ndarray, counted_once: np.ndarray | None = None) -> np.ndarray:
+        """The lengths of the passages' TF-IDF vectors, in which the terms marked `counted_once` have no repeats."""
+        terms, is_first = self.sorted_terms()
         column = np.arange(terms.shape[1], dtype=np.int32)
-        seen_before = column - np.maximum.accumulate(is_first * column, axis=1)
-        return np.sqrt(((2 * seen_before + 1) * idf[terms] ** 2).sum(axis=1))
+        # A term's occurrences weigh 1, 3, 5 and so on, which adds up to the square of its count.
+        weights = 2 * (column - np.maximum.accumulate(is_first * column, axis=1)) + 1
+        if counted_once is not None:
+            weights *= is_first | ~counted_once[terms]
+        return np.sqrt((weights * idf[terms] ** 2).sum(axis=1))
 
     def times(self, row_of_term: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The sparse matrix of term counts times a dense one, in which each term has some row."""
