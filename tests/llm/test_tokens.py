@@ -1,6 +1,7 @@
 """Encoding, token files and packing, against the tokenizer library and plain best-fit."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -47,18 +48,25 @@ def test_remembered_words_give_the_ids_of_the_whole_text(any_tokenizer_file, tex
 
 
 def test_every_plain_letter_is_spelled_as_the_library_spells_it(any_tokenizer_file):
-    letters = [letter for letter in map(chr, range(0x500)) if tokenizing.PLAIN_WORD.fullmatch(letter)]
+    letters = [letter for letter in map(chr, range(0x500)) if re.fullmatch(tokenizing.PLAIN_WORD, letter)]
     texts = [f"{letter} a{letter} {letter}{letter}z" for letter in letters]
     expected = [library_ids(any_tokenizer_file, text, 1) for text in texts]
     assert encoded(encoder(any_tokenizer_file, 1), texts) == expected
 
 
 def test_forgetting_words_changes_no_id(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 50)
     for seed in range(3):
         assert encoded(encoder(tokenizer_file, 1), [prose(seed, 9)]) == [library_ids(tokenizer_file, prose(seed, 9), 1)]
 
 
+def test_words_whose_hashes_collide_keep_their_own_ids(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_hashes", lambda words: np.zeros(len(words), np.uint64))
+    colliding = TextEncoder(tokenizer_file, 1)
+    for seed in (0, 1, 0):
+        assert encoded(colliding, [prose(seed, 9)]) == [library_ids(tokenizer_file, prose(seed, 9), 1)]
+
+
 def test_an_unknown_kind_of_tokenizer_sees_whole_texts_and_large_ids_get_32_bits(spark, tmp_path):
     phrases = Tokenizer(models.WordLevel({"?": 0, "two words": 70_000}, "?"))
     phrases.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(",")

@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import string
 from array import array
+from codecs import charmap_decode
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from turnstile.llm.batches import pack, unpack
+from turnstile.llm.symbols import span_hashes
 
 ENCODING_CHUNK_BYTES = 1 << 21
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_BYTES = 1 << 24
+MAX_REMEMBERED_BYTES = 40_000_000
 WORDS_PER_CALL = 2048
 
 # The two pre-tokenizers that are known to split at least wherever `_words` does.
@@ -31,6 +33,12 @@ WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
+# Both pass a word of these letters to the model in one piece, and the normalizers at most lower its case.
+PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+"
+# Byte-level vocabularies spell the bytes that are blank or unprintable in Latin-1 with the characters from 256 on.
+UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_SPELLING = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
+
 # Kinds of bytes, as bits. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
 SPACE, LETTER, NO_SPACE, STOP = 1, 2, 4, 8
 BYTE_KINDS = bytes(
@@ -57,12 +65,18 @@ class TextEncoder:
         self.dtype = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
         self._end = array(self.dtype.char, [end_id]).tobytes()
         self._by_word = _encodes_word_by_word(settings)
+        self._drops_spaces = settings["pre_tokenizer"] == WORD_LEVEL
+        self._lowers_case = {"type": "Lowercase"} in _normalizers(settings)
         self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
         self._tokenizer: Tokenizer | None = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets that divide it by text."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         data, bounds = unpack(texts)
         content = data.tobytes()
         if not self._by_word or any(token in content for token in self._added_tokens):
@@ -72,36 +86,63 @@ class TextEncoder:
         ids, offsets = unpack(self._look_up(coded.dictionary).take(coded.indices), self.dtype)
         return ids, offsets[np.append(0, text_ends)]
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A hash only proposes a remembered word; their bytes decide."""
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._ask([words[index].decode() for index in missing])):
-            found[index] = self._known[words[index]] = ids
-            self._known_bytes += len(words[index])
-        return pa.array(found, pa.large_binary())
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        # Row 0 is the empty word, which stands for the end of a text.
+        rows = self._rows[np.minimum(slots, len(self._rows) - 1)] * (pc.binary_length(words).to_numpy() > 0)
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._rows = np.insert(self._rows, slots[new], rows[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new).cast(pa.string()))])
+        rows[order] = rows.copy()
+        return self._ids.take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the library's model, which is five times as fast as its whole pipeline."""
+        is_plain = pc.match_substring_regex(words, f"^{PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+        plain = "\n".join(words.filter(is_plain).to_numpy(zero_copy_only=False))
+        plain = plain.replace(" ", "") if self._drops_spaces else plain
+        spelled, _ = charmap_decode((plain.lower() if self._lowers_case else plain).encode(), "strict", BYTE_SPELLING)
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in spelled.split(BYTE_SPELLING[ord("\n")]) if spelled else ():
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        others = pa.array(self._ask(words.filter(~is_plain).to_pylist()), pa.binary())
+        both = pa.concat_arrays([pack(np.array(ids, self.dtype), np.array(ends)), others])
+        return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def _forget(self) -> None:
-        self._known, self._known_bytes = {b"": self._end}, 0
+        self._words, self._ids = pa.array([b""]), pa.array([self._end])
+        self._hashes, self._rows = _hashes(self._words), np.zeros(1, np.int32)
 
     def _ask(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        code = self.dtype.char
         return [
-            array(code, encoding.ids).tobytes()
+            array(self.dtype.char, encoding.ids).tobytes()
             for some in batched(texts, WORDS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = unpack(words)
+    return span_hashes(data, bounds[:-1], bounds[1:])
+
+
+def _normalizers(settings: dict) -> list[dict]:
+    normalizer = settings["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
-    normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"]
-    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    steps, splitter = _normalizers(settings), settings["pre_tokenizer"]
     if settings["model"].get("dropout") or any(token["normalized"] for token in settings["added_tokens"]):
         return False
     return not steps if splitter == BYTE_LEVEL else splitter == WORD_LEVEL and all(s in WORD_NORMALIZERS for s in steps)
