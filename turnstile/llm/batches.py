@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
+RETAINED_BYTES = 31 << 20
 SUM_SLICE = 1 << 15
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part's `text` holds `limit` bytes plus one text at most."""
+    # Once it has freed a block this large, the C allocator keeps a chunk's work arrays for the next chunk
+    # instead of handing them back to the system, which would cost a page fault for every page.
+    np.empty(RETAINED_BYTES, np.uint8)
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)[:-1]
         cuts = np.flatnonzero(np.diff(before // limit, prepend=-1)).tolist()
