@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.documents import document_key, keyed_rows
 from turnstile.llm.suffix_array import SuffixArray, position
+from turnstile.operators.keyed import join_lookup
 from turnstile.sources.scratch import materialize, materialized
 
 MIN_CHARS = 100
@@ -85,7 +86,7 @@ def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     count, and a longer one is covered by these and the runs from the next line. That is two per line on average.
     """
     repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
-    shared = lines.join(repeated, "symbol", "left_semi").repartition("doc").distinct()
+    shared = join_lookup(lines, repeated, "symbol", "left_semi").repartition("doc").distinct()
     in_doc = Window.partitionBy("doc").orderBy("at")
     placed = shared.withColumns(
         {"stretch": F.col("at") - F.row_number().over(in_doc), "offset": F.sum("chars").over(in_doc) - F.col("chars")}

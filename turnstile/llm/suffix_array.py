@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.scans import with_max_so_far, with_sum_before
+from turnstile.operators.keyed import join_lookup
 from turnstile.sources.scratch import materialize
 
 
@@ -55,7 +56,7 @@ class SuffixArray:
         band = F.shiftright("rank", self._band_bits)
         cells = materialize(with_max_so_far(cells, "opening", "opens", "depth", "rank", band), "intervals")
         earliest = cells.groupBy("depth", "opening").agg(F.min("first").alias("earliest"))
-        return cells.join(earliest, ["depth", "opening"]).select("rank", "first", "depth", "earliest")
+        return join_lookup(cells, earliest, ["depth", "opening"]).select("rank", "first", "depth", "earliest")
 
     def _sort_by_doubling(self, longest: int) -> DataFrame:
         """The ranks of a suffix and of the one `depth` further on order it by twice that depth."""
