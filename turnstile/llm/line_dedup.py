@@ -115,7 +115,9 @@ def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 def _with_removed_runs(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     runs = F.array_sort(F.collect_list(F.struct("first_line", "n_lines", "source_doc_id"))).alias("removed")
     removed = materialize(repeated_runs(docs, min_chars, min_lines).groupBy("doc").agg(runs), "removed-runs")
-    return keyed_rows(docs).join(removed, "doc", "left").withColumn("lines", F.split("row.text", "\n"))
+    # The runs grow with the corpus, so they are never broadcast, and a hash join spares the texts a sort.
+    joined = keyed_rows(docs).join(removed.hint("shuffle_hash"), "doc", "left")
+    return joined.withColumn("lines", F.split("row.text", "\n"))
 
 
 def _removed_count() -> Column:
