@@ -145,24 +145,24 @@ def _home_blocks(candidates: DataFrame) -> DataFrame:
 def _visits(lists: DataFrame, labelled: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """`node` and `block`, wherever a block houses a plausible partner that the node is not yet linked with.
 
-    A list's largest linked group is not compared with itself: only strays seek, and only tiles with strays exist.
+    Nodes that are linked, share a block or share their next rarer value have nothing left to find
+    out about each other. So a list's largest such circle stays put, and only the strays outside it seek.
     """
-    members = lists.join(labelled.select("node", "label", "block"), "node")
-    groups = members.groupBy("value", "label").agg(
-        F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
-    )
-    unsettled = groups.groupBy("value").agg(
-        F.max(F.struct("size", "label"))["label"].alias("main"),
-        F.ceil((F.sum("size") - F.max("size")) / block_size).alias("stray_parts"),
-        F.ceil(F.max("size") / block_size).alias("main_parts"),
-        (F.min("low") != F.max("high")).alias("is_scattered"),
+    circles = F.array(F.xxhash64("label", F.lit("linked")), "block", F.coalesce(F.get("rarer", 0), F.xxhash64("node")))
+    members = lists.join(labelled.select("node", "label", "block"), "node").withColumn("circles", circles)
+    sizes = members.select("value", F.posexplode("circles").alias("kind", "circle")).groupBy("value", "kind", "circle")
+    everyone, largest = F.sum(F.when(F.col("kind") == 0, F.col("count"))), F.max("count")
+    unsettled = sizes.count().groupBy("value").agg(
+        F.max(F.struct("count", "circle"))["circle"].alias("main"),
+        F.ceil((everyone - largest) / block_size).alias("stray_parts"),
+        F.ceil(largest / block_size).alias("main_parts"),
     )
     strays, part = F.col("stray_parts"), F.col("part")
     # Housemates share a part, so that a seeker meets each block in one tile.
     in_main = strays + _one_of("main_parts", by="block")
-    own_part = F.when(F.col("label") == F.col("main"), in_main).otherwise(_one_of(strays, by="block"))
+    own_part = F.when(F.array_contains("circles", F.col("main")), in_main).otherwise(_one_of(strays, by="block"))
     tiled = (
-        join_lookup(members, unsettled.where("is_scattered and stray_parts > 0"), "value", "inner")
+        join_lookup(members, unsettled.where("stray_parts > 0"), "value", "inner")
         .join(labelled.select("node", "sketch"), "node")
         .withColumn("part", own_part)
         .withColumn("partners", F.when(part < strays, strays + F.col("main_parts")).otherwise(strays))
