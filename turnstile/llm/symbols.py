@@ -32,6 +32,18 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
+def span_hashes(units: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the content of each span, wherever it lies.
+
+    A difference of prefix sums is the span's polynomial times a power that its place fixes. That power is undone.
+    """
+    powers = np.multiply.accumulate(np.broadcast_to(np.uint64(GOLDEN), len(units) + 1))
+    sums = np.zeros(len(powers), np.uint64)
+    np.cumsum(powers[:-1] * units, out=sums[1:])
+    aligned = (sums[stops] - sums[starts]) * powers[len(units) - starts]
+    return scramble(aligned * np.uint64(pow(GOLDEN, -len(units), 1 << 64)))
+
+
 class Symbols:
     """Several texts, each as two start marks and a gap, and then its words with one gap after each."""
 
@@ -61,10 +73,5 @@ class Symbols:
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each word, and the place where it starts."""
         in_word = self.units > GAP
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-        before, last = edges[::2], edges[1::2]
-        # A difference of prefix sums is a word's polynomial times a power that its place fixes; that power is undone.
-        powers = np.multiply.accumulate(np.broadcast_to(np.uint64(GOLDEN), len(in_word)))
-        sums = np.cumsum(powers * self.units)
-        aligned = (sums[last] - sums[before]) * powers[len(powers) - 1 - before]
-        return scramble(aligned * np.uint64(pow(GOLDEN, -len(powers), 1 << 64))), before + 1
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        return span_hashes(self.units, edges[::2], edges[1::2]), edges[::2]
