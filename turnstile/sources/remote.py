@@ -34,7 +34,8 @@ ANSWERS_IN_MEMORY = 256
 JSON, HTML = "json", "html"
 ANSWERED, FAILED, SKIPPED = "answered", "failed", "skipped"
 RESPONSE_SCHEMA = """
-    sequence bigint, source string, subject string, http_status int, payload string, outcome string, failures_in_a_row int
+    sequence bigint, source string, subject string, http_status int, payload string, outcome string,
+    failures_in_a_row int
 """
 
 
