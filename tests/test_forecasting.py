@@ -1,14 +1,26 @@
 """The training job on held-out seasons, and the forecasts made from what it saved."""
 
+import re
 from dataclasses import asdict, replace
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_league
-from tests.support import QUICK, TODAY, assert_same_rows, column_by, deliver, raw_match, run_statement, write_tables
+from tests.support import (
+    QUICK,
+    TODAY,
+    assert_same_rows,
+    column_by,
+    deliver,
+    raw_match,
+    run_statement,
+    session_settings,
+    write_tables,
+)
 from turnstile.modeling import dataset, tuning
 from turnstile.modeling.settings import DEFAULT_SETTINGS
 from turnstile.plans import inputs, modeling, serving, streams, training
@@ -86,6 +98,32 @@ def test_every_request_is_answered_once_or_rejected_with_a_reason(request_dir, a
     ]
 
 
+def test_a_hot_fixture_is_split_in_every_club_join_and_keeps_its_answers(spark, medium_dir, trained, capsys):
+    host, visitor = pq.read_table(Path(medium_dir) / "clubs.parquet")["team_name"].drop_null().to_pylist()[:2]
+    is_hot = F.col("id") % 10 > 0
+    requests = spark.range(20_000, numPartitions=8).select(
+        F.col("id").alias("request_id"),
+        F.when(is_hot, host).otherwise(F.expr("'Host ' || id % 997")).alias("home_team"),
+        F.when(is_hot, visitor).otherwise(F.expr("'Visitor ' || id % 991")).alias("away_team"),
+        *map(F.expr, ["int(id % 12 + 1) AS match_month", "5 AS day_of_week", "0 AS is_playoff", "id / 250 AS temp_f"]),
+    )
+    respond = serving.load_responder(spark, medium_dir, trained.root)
+    large_lookups = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, large_lookups):
+        answered = respond(requests)
+        split = answered.toArrow()
+        answered.explain()
+    keys = re.findall(r"Join\(skew=true\) \[(.*?)\]", re.sub(r"#\d+", "", capsys.readouterr().out))
+    assert {"home_team", "away_team", "home_team, away_team"} <= set(keys)
+    assert split.num_rows == 20_000
+    assert_same_rows(split, respond(requests))
+
+
 def test_streamed_answers_equal_those_of_the_batch_job(spark, request_dir, trained, answers, output):
     for _ in range(2):
         streamed = streams.stream_forecast_requests(spark, request_dir, output.root, 1, trained.root)
