@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.batches import map_groups, map_texts
 from turnstile.llm.components import connected_components
 from turnstile.llm.documents import document_key, keyed_rows
-from turnstile.llm.sketches import SUMMARY, UNUSED, Similarity
+from turnstile.llm.sketches import SUMMARY, UNUSED, ShingleSets, Similarity
 from turnstile.operators.keyed import join_lookup, top_per_key
 from turnstile.sources.scratch import materialize, materialized
 
@@ -33,6 +33,8 @@ SHINGLES_PER_PLACE = 1000
 SCOUTS = 4
 # A pair is searched in the rarest list that it shares, as far as this many rarer values of each node can tell.
 RARER_VALUES = 4
+# One link settles a partner's whole group, so partners are verified in batches that start at one and grow this fast.
+BATCH_GROWTH = 32
 FOREST = "label long, leader long, resident boolean"
 
 
@@ -203,17 +205,19 @@ def _search_tile(tile: pa.Table, *, similarity: Similarity) -> pa.Table:
 def _link_block(block: pa.Table, *, similarity: Similarity) -> pa.Table:
     """Compare each seeker with all that it is not linked with so far, and name the leader of everyone's group."""
     block = block.sort_by([("leads", "descending"), ("label", "ascending")])
-    label, texts = block["label"].to_numpy(), block["text"].cast(pa.large_binary())
+    label, sets = block["label"].to_numpy(), ShingleSets(block["text"], similarity)
     sketches, least_shared = similarity.stack(block["sketch"]), similarity.least_shared()
-    shingles = cache(lambda row: similarity.shingles(texts[row].as_py()))
     _, first_rows, known = np.unique(label, return_index=True, return_inverse=True)
     leader = first_rows[known]
     for seeker in np.flatnonzero(block["seeks"].to_numpy()).tolist():
         others = seeker + np.flatnonzero(leader[seeker:] != leader[seeker])
         if not len(others):
             continue
-        for other in others[similarity.plausible(sketches[seeker], sketches[others], least_shared)].tolist():
-            earlier, later = sorted((leader[seeker], leader[other]))
-            if earlier != later and similarity.links(shingles(seeker), shingles(other)):
-                leader[leader == later] = earlier
+        waiting, batch = others[similarity.plausible(sketches[seeker], sketches[others], least_shared)], 1
+        while len(waiting):
+            tried, waiting, batch = waiting[:batch], waiting[batch:], batch * BATCH_GROWTH
+            if len(linked := tried[sets.links(seeker, tried)]):
+                joined = np.append(leader[linked], leader[seeker])
+                leader[np.isin(leader, joined)] = joined.min()
+                waiting = waiting[leader[waiting] != leader[seeker]]
     return pa.table({"label": label, "leader": label[leader], "resident": block["resident"]})

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -60,11 +61,6 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))
 
-    def links(self, one: set, other: set) -> bool:
-        """The exact test."""
-        common = len(one & other)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
-
     def stack(self, sketches: pa.ChunkedArray) -> np.ndarray:
         """Sketches as the rows of a matrix, short ones filled up with `UNUSED`."""
         sketches = sketches.combine_chunks()
@@ -85,3 +81,29 @@ class Similarity:
         agreeing = (shared & (np.arange(1, size + 1) + below - shared_so_far < size)).sum(axis=1)
         union = used.sum(axis=1) + np.count_nonzero(sketch != UNUSED) - shared_so_far[:, -1]
         return np.where(union < size, 100 * agreeing >= self.percent * union, agreeing >= least_shared)
+
+
+class ShingleSets:
+    """The full sets of a block of texts with words, each built when it is first needed.
+
+    Shingles are numbered by their words, not hashed, so comparing the numbers is exact.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, similarity: Similarity) -> None:
+        self._texts, self._similarity = texts.cast(pa.large_binary()), similarity
+        self._numbers, self._sets = defaultdict(count().__next__), {}
+
+    def links(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Which of the rows `others` reach the Jaccard threshold with `row`."""
+        own, theirs = self._set(row), [self._set(other) for other in others.tolist()]
+        is_own = np.zeros(len(self._numbers), bool)
+        is_own[own] = True
+        sizes = np.fromiter(map(len, theirs), np.int64, len(theirs))
+        common = np.add.reduceat(is_own.take(np.concatenate(theirs)), sizes.cumsum() - sizes, dtype=np.int64)
+        return 100 * common >= self._similarity.percent * (len(own) + sizes - common)
+
+    def _set(self, row: int) -> np.ndarray:
+        if row not in self._sets:
+            shingles = self._similarity.shingles(self._texts[row].as_py())
+            self._sets[row] = np.fromiter(map(self._numbers.__getitem__, shingles), np.intp, len(shingles))
+        return self._sets[row]
