@@ -12,16 +12,22 @@ from turnstile.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from turnstile.llm.suffix_array import SuffixArray
 
 
+def every_run(lines, min_lines):
+    for start in range(len(lines)):
+        for stop in range(start + min_lines, len(lines) + 1):
+            yield start, tuple(lines[start:stop])
+
+
 def brute_force(texts, min_chars, min_lines):
+    copies = Counter(run for text in texts for _, run in every_run(text.split("\n"), min_lines))
     seen, results = set(), []
     for text in texts:
         lines, removed = text.split("\n"), set()
-        for start in range(len(lines)):
-            for stop in range(start + min_lines, len(lines) + 1):
-                run = tuple(lines[start:stop])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
-                    removed.update(range(start, stop))
-                seen.add(run)
+        for start, run in every_run(lines, min_lines):
+            repeated = (copies[run] - 1) * sum(len(line) + 1 for line in run if line.strip())
+            if run in seen and max(sum(len(line) + 1 for line in run), repeated) >= min_chars:
+                removed.update(range(start, start + len(run)))
+            seen.add(run)
         results.append(("\n".join(line for at, line in enumerate(lines) if at not in removed), len(removed)))
     return results
 
@@ -41,7 +47,7 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     assert bag(array.entries, "rank", "lcp") == prefixes
 
 
-@pytest.mark.parametrize(("min_chars", "min_lines"), [(20, 1), (1, 3)])
+@pytest.mark.parametrize(("min_chars", "min_lines"), [(20, 1), (1, 3), (60, 2), (250, 1)])
 def test_exactly_the_lines_in_later_copies_go(spark, min_chars, min_lines):
     rng = random.Random(min_chars)
     pool = ["", "a", "bb", "a middling one", "a line that is long enough alone"]
@@ -58,6 +64,16 @@ def test_exactly_the_lines_in_later_copies_go(spark, min_chars, min_lines):
     assert rows[-1].removed == [(1, 14, len(texts) - 1)]
 
 
+def test_a_frequent_short_line_goes_while_rare_ones_and_paragraph_breaks_stay(spark):
+    # The footer and the short replies are made up for the test.
+    bodies = [f"opening {n}\n\nclosing {n}" for n in range(3000)]
+    texts = [f"{body}\nAll rights reserved." for body in bodies]
+    rare = [f"question {n}\nYes.\nanswer {n}" for n in range(3)]
+    rows = sorted(deduplicate_lines(documents(spark, list(enumerate(texts + rare)))).collect())
+    assert [row.text for row in rows] == [texts[0], *bodies[1:], *rare]
+    assert {run.source_doc_id for row in rows for run in row.removed} == {0}
+
+
 def test_odd_rows_stay_and_a_document_of_nothing_but_copies_goes(spark):
     passage = prose("passage", 60)
     rows = [(1, f"start\n{passage}"), (2, f"{passage}\nend"), (3, passage), (None, f"unnamed\n{passage}")]

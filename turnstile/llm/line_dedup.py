@@ -1,10 +1,12 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
 Lines end at a line feed and compare exactly. A run counts if it has at least `min_lines` lines and
-`min_chars` characters, one line feed per line included, so a long paragraph counts alone while short
-lines that meet by chance do not. A line is deleted if it lies in a run that counts and that also
-starts earlier in the corpus, by `doc_id` and then by line, null ids last. The first copy of every
-line therefore stays. Everything here is built-in DataFrame functions.
+its later copies together have `min_chars` characters, one line feed per line included. So a long
+paragraph counts from its second copy and a short line once it is frequent, while short lines that meet
+by chance do not. Blank lines are layout: in a run shorter than `min_chars` they weigh nothing.
+A line is deleted if it lies in a run that counts and that also starts earlier in the corpus, by
+`doc_id` and then by line, null ids last. The first copy of every line therefore stays.
+Everything here is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -51,14 +53,17 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
     if min(min_chars, min_lines) < 1:
         raise ValueError("min_chars and min_lines must be at least 1")
     with materialized(_line_ids(docs), "lines") as lines:
-        array = SuffixArray(_sequences(lines, min_chars, min_lines), carried=["shortest", "longest"])
-
-    firsts = array.entries.where(F.col("shortest").isNotNull() & (F.col("copies") > 1)).select("rank", "first")
-    whole = array.suffixes.join(firsts, "rank").where(position() != F.col("first"))
-    partial = array.intervals(F.sequence("shortest", "longest")).where(F.col("earliest") != F.col("first"))
-    copies = whole.select("doc", "at", "stop", F.col("first.doc.doc_id").alias("source")).union(
-        partial.select("first.doc", "first.at", F.col("first.at") + F.col("depth"), "earliest.doc.doc_id")
-    )
+        array = SuffixArray(_sequences(lines, min_chars, min_lines), carried=["shortest", "longest", "long", "weights"])
+
+    depth, source = F.col("depth"), F.min("earliest")["doc"]["doc_id"].alias("source")
+    is_frequent = F.get("weights", depth - 1) * (F.col("occurrences") - 1) >= min_chars
+    runs = array.intervals(F.sequence("shortest", "longest")).where((depth >= F.col("long")) | is_frequent)
+    # The first of several equal suffixes is a later copy only as far as it agrees with some earlier suffix.
+    first_depth = F.max(F.when(F.col("earliest") != F.col("first"), depth)).alias("first_depth")
+    reach = runs.groupBy("rank", "first").agg(F.max(depth).alias("depth"), first_depth, source)
+    copied = F.when(position() == F.col("first"), F.col("first_depth")).otherwise(depth)
+    matched = join_lookup(array.suffixes, reach, "rank", "inner")
+    copies = matched.select("doc", "at", (F.col("at") + copied).alias("stop"), "source").dropna(subset="stop")
 
     in_order = Window.partitionBy("doc").orderBy("at")
     reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
@@ -72,24 +77,32 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
 
 
 def _line_ids(docs: DataFrame) -> DataFrame:
-    """Each line's place, size and 128-bit id."""
+    """Each line's place, size and 128-bit id, and as `weight` its size unless it is blank."""
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     symbol = F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
-    return lines.select("doc", "at", (F.length("line") + 1).alias("chars"), symbol.alias("symbol"))
+    sized = lines.withColumn("chars", F.length("line") + 1)
+    weight = F.when(F.col("line").rlike(r"(?U)\S"), F.col("chars")).otherwise(0)
+    return sized.select("doc", "at", "chars", weight.alias("weight"), symbol.alias("symbol"))
 
 
 def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """The stretches between lines that occur only once, which no repeated run can cross.
 
-    From each line, only the runs of `shortest` to `longest` lines need a look: a shorter one does not
-    count, and a longer one is covered by these and the runs from the next line. That is two per line on average.
+    From each line, a run of `long` lines or more counts with a single later copy, and `weights` has what each
+    copy of a shorter one adds. Only the runs of `shortest` to `longest` lines need a look: a shorter one
+    would not count even with as many copies as its first line has, and a longer one is covered by these and
+    the runs from the next line.
     """
-    repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
-    shared = join_lookup(lines, repeated, "symbol", "left_semi").repartition("doc").distinct()
+    repeated = lines.groupBy("symbol").agg((F.count("*") - 1).alias("repeats")).where("repeats > 0")
+    shared = join_lookup(lines, repeated, "symbol", "inner").repartition("doc").distinct()
     in_doc = Window.partitionBy("doc").orderBy("at")
     placed = shared.withColumns(
-        {"stretch": F.col("at") - F.row_number().over(in_doc), "offset": F.sum("chars").over(in_doc) - F.col("chars")}
+        {
+            "stretch": F.col("at") - F.row_number().over(in_doc),
+            "offset": F.sum("chars").over(in_doc) - F.col("chars"),
+            "weight_so_far": F.sum("weight").over(in_doc),
+        }
     )
     along = Window.partitionBy("doc", "stretch").orderBy("offset")
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -98,17 +111,23 @@ def _sequences(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
             "start": F.min("at").over(whole),
             "stop": F.max("at").over(whole) + 1,
             "chars_left": F.max(F.col("offset") + F.col("chars")).over(whole) - F.col("offset"),
-            "needed": F.greatest(F.count("*").over(along.rangeBetween(0, min_chars - 1)).cast("int"), F.lit(min_lines)),
+            "ahead": F.collect_list("weight_so_far").over(along.rangeBetween(0, min_chars - 1)),
         }
     )
+    weights = F.transform("ahead", lambda so_far: so_far - F.col("weight_so_far") + F.col("weight"))
     lines_left = F.col("stop") - F.col("at")
-    shortest = F.when((F.col("chars_left") >= min_chars) & (F.col("needed") <= lines_left), F.col("needed"))
-    longest = F.greatest("shortest", F.coalesce(F.lead("shortest").over(along), lines_left))
+    needed = F.greatest(F.array_size("ahead"), F.lit(min_lines))
+    long = F.when((F.col("chars_left") >= min_chars) & (needed <= lines_left), needed)
+    too_light = F.array_size(F.filter("weights", lambda weight: weight * F.col("repeats") < min_chars))
+    frequent = F.greatest(too_light + 1, F.lit(min_lines))
+    shortest = F.least("long", F.when(frequent <= F.array_size("weights"), frequent))
+    longest = F.greatest("long", F.coalesce(F.lead("long").over(along), lines_left))
     return (
-        measured.withColumn("shortest", shortest)
+        measured.withColumns({"weights": weights, "long": long})
+        .withColumn("shortest", shortest)
         .withColumns({"longest": longest, "runs": F.count("shortest").over(whole)})
         .where("runs > 0")
-        .select("doc", "at", "symbol", "start", "stop", "shortest", "longest")
+        .select("doc", "at", "symbol", "start", "stop", "shortest", "longest", "long", "weights")
     )
 
 

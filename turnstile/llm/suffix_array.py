@@ -37,7 +37,7 @@ class SuffixArray:
     """
 
     def __init__(self, positions: DataFrame, carried: Sequence[str] = ()) -> None:
-        self._positions = materialize(positions, "positions")
+        self._positions, self._carried = materialize(positions, "positions"), carried
         count, longest = self._positions.agg(F.count("*"), F.max(F.col("stop") - F.col("start"))).first()
         self._band_bits = max(1, math.isqrt(count).bit_length())
         self.suffixes = self._sort_by_doubling(longest or 0)
@@ -46,17 +46,18 @@ class SuffixArray:
         self.entries = materialize(self._with_lcp(materialize(distinct, "suffixes")), "suffix-array")
 
     def intervals(self, depths: Column) -> DataFrame:
-        """Per entry and each `depth` of its array: the `earliest` position of all that share so long a prefix.
+        """Per entry and each `depth` of its array: the `occurrences` of so long a prefix, and the `earliest` one.
 
-        Such entries are neighbours, and their interval opens where `lcp` falls below the depth. If
+        Entries that share it are neighbours, and their interval opens where `lcp` falls below the depth. If
         one entry asks for a depth, all that share the prefix must ask for it too.
         """
-        cells = self.entries.select("rank", "first", "lcp", F.explode(depths).alias("depth"))
+        cells = self.entries.select("rank", "first", "copies", "lcp", *self._carried, F.explode(depths).alias("depth"))
         cells = cells.withColumn("opens", F.when(F.col("lcp") < F.col("depth"), F.col("rank")))
         band = F.shiftright("rank", self._band_bits)
         cells = materialize(with_max_so_far(cells, "opening", "opens", "depth", "rank", band), "intervals")
-        earliest = cells.groupBy("depth", "opening").agg(F.min("first").alias("earliest"))
-        return join_lookup(cells, earliest, ["depth", "opening"]).select("rank", "first", "depth", "earliest")
+        totals = F.min("first").alias("earliest"), F.sum("copies").alias("occurrences")
+        joined = join_lookup(cells, cells.groupBy("depth", "opening").agg(*totals), ["depth", "opening"])
+        return joined.select("rank", "first", "depth", "earliest", "occurrences", *self._carried)
 
     def _sort_by_doubling(self, longest: int) -> DataFrame:
         """The ranks of a suffix and of the one `depth` further on order it by twice that depth."""
