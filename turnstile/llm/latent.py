@@ -49,21 +49,20 @@ class Passages:
         terms = np.sort(np.hstack([self._halves[self._opening], self._halves[self._opening + 1]]), axis=1)
         return terms, np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
 
-    def norms(self, idf: np.ndarray, counted_once: np.ndarray | None = None) -> np.ndarray:
-        """The lengths of the passages' TF-IDF vectors, in which the terms marked `counted_once` have no repeats."""
+    def norms(self, idf: np.ndarray, binary: bool = False) -> np.ndarray:
+        """The lengths of the passages' TF-IDF vectors. If `binary`, a term counts once however often it occurs."""
         terms, is_first = self.sorted_terms()
         column = np.arange(terms.shape[1], dtype=np.int32)
         # A term's occurrences weigh 1, 3, 5 and so on, which adds up to the square of its count.
-        weights = 2 * (column - np.maximum.accumulate(is_first * column, axis=1)) + 1
-        if counted_once is not None:
-            weights *= is_first | ~counted_once[terms]
+        weights = is_first if binary else 2 * (column - np.maximum.accumulate(is_first * column, axis=1)) + 1
         return np.sqrt((weights * idf[terms] ** 2).sum(axis=1))
 
-    def times(self, row_of_term: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """The sparse matrix of term counts times a dense one, in which each term has some row."""
-        sums = np.zeros((len(self._halves), matrix.shape[1]), matrix.dtype)
-        for rows in row_of_term[self._halves].T:
-            sums += matrix.take(rows, axis=0)
+    def times(self, row_of_term: np.ndarray, matrix: np.ndarray, binary: bool = False) -> np.ndarray:
+        """The sparse matrix of term counts, or if `binary` of presence, times a dense one with a row for each term."""
+        if binary:
+            terms, is_first = self.sorted_terms()
+            return _row_sums(matrix, row_of_term[np.where(is_first, terms, NO_TERM)])
+        sums = _row_sums(matrix, row_of_term[self._halves])
         return sums[self._opening] + sums[self._opening + 1]
 
     def add_transposed(self, total: np.ndarray, row_of_term: np.ndarray, vectors: np.ndarray) -> None:
@@ -85,9 +84,16 @@ class LatentSpace:
     row_of_term: np.ndarray
     projection: np.ndarray
 
-    def embed(self, passages: Passages) -> np.ndarray:
+    def embed(self, passages: Passages, binary: bool = False) -> np.ndarray:
         """The passages' TF-IDF vectors, projected on the leading right singular vectors."""
-        return passages.times(self.row_of_term, self.projection)
+        return passages.times(self.row_of_term, self.projection, binary)
+
+
+def _row_sums(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(chosen), matrix.shape[1]), matrix.dtype)
+    for rows in chosen.T:
+        sums += matrix.take(rows, axis=0)
+    return sums
 
 
 def term_of(words: np.ndarray) -> np.ndarray:
