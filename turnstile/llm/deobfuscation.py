@@ -7,6 +7,7 @@ under a character language model add up to the least. All other text has one rea
 
 from __future__ import annotations
 
+import re
 import string
 from itertools import groupby
 
@@ -22,6 +23,7 @@ LEET = {
 }
 MASK, MASKED_LETTERS = "*", "aeiou"
 SPACERS = " .-_*/"
+SPACING = re.compile(f"[{re.escape(SPACERS)}]+")
 
 # Channel costs in nats.
 SUBSTITUTED = 1.0
@@ -90,7 +92,10 @@ class Deobfuscator:
         return self._surprises[ngram]
 
     def _suspicious(self, text: str) -> list[list[int]]:
-        """Words with a sign next to a letter or a letter thrice in a row, and three or more spaced-out characters."""
+        """Words with a sign next to a letter, a letter thrice in a row or several doubled letters.
+
+        Also three or more lone characters with nothing but spacers between them.
+        """
         margin = "\n\n\n"
         points = np.frombuffer(f"{margin}{text}{margin}".encode("utf-32-le"), "<u4")
         kinds = self._kinds.take(points, mode="clip")
@@ -99,26 +104,36 @@ class Deobfuscator:
         signs = np.flatnonzero((kinds & SIGN) > 0)
         follows_letter = (kinds[signs - 1] == LETTER) & ((kinds[signs] & EXCLAMATION) == 0)
         leet = signs[(kinds[signs + 1] == LETTER) | follows_letter]
-        same = points[1:] == points[:-1]
-        thrice = np.flatnonzero(same[1:] & same[:-1])
+        doubled = np.flatnonzero((points[1:] == points[:-1]) & (kinds[1:] == LETTER))
 
         lone = np.flatnonzero(in_word[1:-1] & ~(in_word[:-2] | in_word[2:])) + 1
-        chained = (np.diff(lone) == 2) & ((kinds[lone[:-1] + 1] & SPACER) > 0)
-        middle = lone[1:-1][chained[1:] & chained[:-1]]
-        middle = middle[((kinds[middle - 2] | kinds[middle] | kinds[middle + 2]) & LETTER) > 0]
-        in_word[middle - 1] = in_word[middle + 1] = True
+        solid = (kinds & SPACER) == 0
+        solid[lone] = False
+        chained = ~np.logical_or.reduceat(solid, lone)[:-1]
+        before, middle, after = lone[:-2], lone[1:-1], lone[2:]
+        spaced = chained[1:] & chained[:-1] & (((kinds[before] | kinds[middle] | kinds[after]) & LETTER) > 0)
+        for start, stop in zip(before[spaced].tolist(), after[spaced].tolist()):
+            in_word[start:stop] = True
 
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        alarms = np.concatenate([leet, thrice[kinds[thrice] == LETTER], middle])
+        # A letter thrice in a row is doubled twice.
+        doubled_again = doubled[1:][np.diff(np.searchsorted(edges, doubled, side="right")) == 0]
+        alarms = np.concatenate([leet, doubled_again, middle[spaced]])
         words = np.unique(np.searchsorted(edges, alarms, side="right") // 2)
         return (edges.reshape(-1, 2)[words] - len(margin)).tolist()
 
 
 def lattice(stretch: str) -> list[list[tuple[str, float]]]:
-    """For each run of one character, its readings and their channel costs. A blank reads as a word boundary."""
-    steps = []
-    for character, run in groupby(stretch.lower()):
+    """For each run of one character, its readings and their channel costs.
+
+    A blank reads as a word boundary, which costs nothing where the spacing is wider than elsewhere in the stretch.
+    """
+    steps, stretch, stop = [], stretch.lower(), 0
+    widths = {gap.end(): len(gap[0]) for gap in SPACING.finditer(stretch)}
+    narrowest = min(widths.values(), default=0)
+    for character, run in groupby(stretch):
         count = len(list(run))
+        stop += count
         letters = MASKED_LETTERS if character == MASK else LEET.get(character, "")
         if letters or character in SPACERS:
             readings = [(letter, SUBSTITUTED) for letter in letters]
@@ -128,7 +143,7 @@ def lattice(stretch: str) -> list[list[tuple[str, float]]]:
             once, twice = (DOUBLE_DROPPED, 0.0) if count == 2 else (REPEAT_DROPPED, REPEAT_DROPPED)
             readings = [(letter * n, cost + more) for letter, cost in readings for n, more in ((1, once), (2, twice))]
         if character in SPACERS:
-            readings += [("", SPACER_DROPPED), (" ", SPACER_KEPT)]
+            readings += [("", SPACER_DROPPED), (" ", 0.0 if widths.get(stop, 0) > narrowest else SPACER_KEPT)]
         elif letters:
             readings.append((" ", 0.0 if character == "!" or count > 2 else LITERAL_SIGN))
         steps.append(readings)
