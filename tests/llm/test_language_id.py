@@ -72,6 +72,17 @@ def test_new_texts_get_their_language_and_an_unknown_language_is_rejected(spark,
     assert {row.lang for row in found[3::4]} == {"und"}
 
 
+def test_models_too_large_for_one_shard_lose_no_ngram(spark):
+    texts = [(n, prose(n, 12, ALPHABETS[name]), name) for n, name in enumerate(["north", "east"] * 3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    sharded = train_language_identifier(docs, order=3, max_ngrams=130)
+    for row, (_, text, name) in zip(sorted(sharded.identify(docs).collect()), texts, strict=True):
+        seen = Counter(ngram for _, other, lang in texts if lang == name for ngram in trigrams(other))
+        assert row.closest == name
+        assert row.cross_entropy == pytest.approx(-np.log2([kneser_ney(seen, n) for n in trigrams(text)]).mean())
+    assert len(sharded.models.shards()) > 2
+
+
 def test_texts_without_letters_are_undetermined(identifier, odd_docs):
     found = identifier.identify(odd_docs).collect()
     assert len(found) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in found)

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.batches import chunks
 from turnstile.llm.symbols import MAX_ORDER, SYMBOL_BITS, Symbols, folding, scramble
-from turnstile.sources.scratch import materialized
+from turnstile.sources.scratch import materialize, materialized
 
 MAX_NGRAMS = 2_000_000
 COUNTING_CHUNK_BYTES = 1 << 21
 # No symbol is 0, so packed n-grams of different orders never coincide and can share one array.
 ALPHABET_SIZE = (1 << SYMBOL_BITS) - 1
+SLICES = 256
 
 
 class HashArray:
@@ -59,6 +61,61 @@ class CharModel:
         return self.weights.get(ngrams, 0.0) + self.backoffs.get(contexts, 1.0) * backed_off
 
 
+@dataclass(frozen=True)
+class ModelPart:
+    """As much of model `number` as the n-grams of some `slices` need."""
+
+    number: int
+    slices: range
+    model: CharModel
+
+    def bits(self, ngrams: np.ndarray) -> np.ndarray:
+        """The surprise at each n-gram of these slices, and 0 at the others."""
+        previous = (ngrams << SYMBOL_BITS) >> SYMBOL_BITS * (self.model.order - 1)
+        own = (previous % SLICES >= self.slices.start) & (previous % SLICES < self.slices.stop)
+        bits = np.zeros(len(ngrams))
+        bits[own] = -np.log2(self.model.probabilities(ngrams[own]))
+        return bits
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The models `numbers` of a table that holds all their n-grams, to be loaded one shard at a time.
+
+    A model is sliced by the symbol before the predicted one. An n-gram shares that symbol with all it backs
+    off to but single symbols, which go with every part, so a part gives just the whole model's probabilities.
+    A shard takes slices up to `shard_ngrams` n-grams; a larger slice is a shard by itself.
+    """
+
+    table: DataFrame
+    sizes: dict[int, int]
+    order: int
+    numbers: range
+    shard_ngrams: int
+
+    def shards(self) -> list[range]:
+        """The slices of each shard, counted through all models. There is always one shard."""
+        bounds, stop, held = [self.numbers.start * SLICES], self.numbers.stop * SLICES, 0
+        for number in range(bounds[0], stop):
+            if (size := self.sizes.get(number, 0)) and held and held + size > self.shard_ngrams:
+                bounds.append(number)
+                held = 0
+            held += size
+        return [range(*pair) for pair in pairwise([*bounds, stop])]
+
+    def load(self, shard: range) -> list[ModelPart]:
+        """One part for each model that the shard reaches into."""
+        first, last = shard.start // SLICES, (shard.stop - 1) // SLICES
+        wanted = F.col("slice").between(shard.start, shard.stop - 1) | (F.col("context") == 0)
+        rows = self.table.where(F.col("model").between(first, last) & wanted).drop("slice").toArrow()
+        model, *columns = (column.to_numpy() for column in rows.sort_by("ngram").columns)
+        parts = []
+        for number in range(first, last + 1):
+            slices = range(max(0, shard.start - number * SLICES), min(SLICES, shard.stop - number * SLICES))
+            parts.append(ModelPart(number, slices, _model(self.order, *(each[model == number] for each in columns))))
+        return parts
+
+
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     """`model`, `ngram` and `n` over whole texts, from rows of an int `model` and a `text` that is not null."""
     if not 1 <= order <= MAX_ORDER:
@@ -99,13 +156,28 @@ def fit_char_models(counts: DataFrame, models: int, order: int, max_ngrams: int
     table = table.sort_by("ngram")
     model, slot, ngram, context, n, total = (column.to_numpy() for column in table.columns)
     weight = (n - np.array([_discount(histograms[slot]) for slot in slots])[slot]) / total
-    fitted = []
-    for own in (model == number for number in range(models)):
-        contexts, which = np.unique(context[own].view(np.uint64), return_inverse=True)
-        backoffs = np.maximum(1 - np.bincount(which, weight[own]), np.finfo(float).eps)
-        weights = HashArray(ngram[own].view(np.uint64), weight[own])
-        fitted.append(CharModel(order, weights, HashArray(contexts, backoffs)))
-    return fitted
+    owned = (model == number for number in range(models))
+    return [_model(order, ngram[own], context[own], weight[own]) for own in owned]
+
+
+def store_char_models(counts: DataFrame, models: int, order: int, shard_ngrams: int = MAX_NGRAMS) -> StoredModels:
+    """Like `fit_char_models`, but every n-gram is kept, in a scratch table that lasts as long as the application."""
+    with materialized(counts, "counts") as stored, materialized(_all_orders(stored, order), "ngrams") as ngrams:
+        once, twice = (1 + F.count_if(F.col("n") == times) for times in (1, 2))
+        discounts = ngrams.groupBy("model", "order").agg((once / (once + 2 * twice)).alias("discount"))
+        totals = ngrams.groupBy("model", "context").agg(F.sum("n").alias("total"))
+        previous = F.expr(f"shiftrightunsigned(context, {SYMBOL_BITS} * greatest(`order` - 2, 0))")
+        weight = ((F.col("n") - F.col("discount")) / F.col("total")).alias("weight")
+        joined = ngrams.join(totals, ["model", "context"]).join(F.broadcast(discounts), ["model", "order"])
+        sliced = joined.withColumn("slice", F.col("model") * SLICES + previous % SLICES)
+        table = materialize(sliced.select("slice", "model", "ngram", "context", weight), "models")
+    return StoredModels(table, dict(table.groupBy("slice").count().collect()), order, range(models), shard_ngrams)
+
+
+def _model(order: int, ngram: np.ndarray, context: np.ndarray, weight: np.ndarray) -> CharModel:
+    contexts, which = np.unique(context.view(np.uint64), return_inverse=True)
+    backoffs = np.maximum(1 - np.bincount(which, weight), np.finfo(float).eps)
+    return CharModel(order, HashArray(ngram.view(np.uint64), weight), HashArray(contexts, backoffs))
 
 
 def _all_orders(counts: DataFrame, order: int) -> DataFrame:

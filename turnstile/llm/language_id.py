@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.batches import map_texts, offsets_of, share
-from turnstile.llm.char_model import COUNTING_CHUNK_BYTES, MAX_NGRAMS, CharModel, count_ngrams, fit_char_models
+from turnstile.llm.char_model import (
+    COUNTING_CHUNK_BYTES,
+    MAX_NGRAMS,
+    ModelPart,
+    StoredModels,
+    count_ngrams,
+    store_char_models,
+)
 from turnstile.llm.documents import ids_and_texts
 from turnstile.llm.symbols import Symbols, folding
-from turnstile.sources.scratch import materialized
+from turnstile.sources.scratch import materialize, materialized
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -34,7 +43,7 @@ class LanguageIdentifier:
     """
 
     languages: Sequence[str]
-    models: Sequence[CharModel]
+    models: StoredModels | None
     ceilings: Sequence[float]
     sharpness: float
 
@@ -68,23 +77,25 @@ def train_language_identifier(
     One text in ten, chosen by its content so that copies stay together, is scored by models that
     have not seen it. That fixes the sharpness with the least log loss, and ceilings that reject
     `false_rejection_rate` of each language's own texts; a language with too few texts to show such a
-    rate gets no ceiling. The final models count all texts.
+    rate gets no ceiling. The final models count all texts and keep all n-grams. A worker holds about
+    `max_ngrams` of them at a time, so larger models cost further passes over the texts.
     """
     usable = examples.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     languages = sorted(row.lang for row in usable.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages.")
     if not (count := len(languages)):
-        return LanguageIdentifier([], [], [], SHARPNESS_GRID[0])
+        return LanguageIdentifier([], None, [], SHARPNESS_GRID[0])
 
     language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     set_aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     counts = count_ngrams(usable.withColumn("model", F.when(set_aside, language).otherwise(language + count)), order)
     # Models from `count` on lack the texts set aside; their counts also go to the final models below `count`.
     shared = counts.withColumn("model", F.explode(F.array_distinct(F.array("model", F.col("model") % count))))
-    models = fit_char_models(shared.groupBy("model", "ngram").agg(F.sum("n").alias("n")), 2 * count, order, max_ngrams)
+    summed = shared.groupBy("model", "ngram").agg(F.sum("n").alias("n"))
+    models = store_char_models(summed, 2 * count, order, max_ngrams)
 
-    trial = _with_entropies(usable.where(set_aside), models[count:])
+    trial = _with_entropies(usable.where(set_aside), replace(models, numbers=range(count, 2 * count)))
     own = F.col("entropies")[F.col("language")]
     with materialized(trial.select(language.alias("language"), "length", "entropies"), "calibration") as scored:
         losses = [F.sum(_log_loss(own, sharpness)) for sharpness in SHARPNESS_GRID]
@@ -92,30 +103,54 @@ def train_language_identifier(
         found = scored.groupBy("language").agg(ceiling.alias("ceiling"), F.array(*losses).alias("losses")).collect()
     ceilings = {row.language: row.ceiling for row in found}
     sharpness = SHARPNESS_GRID[np.argmin(np.sum([row.losses for row in found], axis=0))]
-    return LanguageIdentifier(languages, models[:count], [ceilings.get(n) or math.inf for n in range(count)], sharpness)
+    final = replace(models, numbers=range(count))
+    return LanguageIdentifier(languages, final, [ceilings.get(n) or math.inf for n in range(count)], sharpness)
 
 
-def cross_entropies(symbols: Symbols, models: Sequence[CharModel]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of symbols, and its bits per symbol under each model."""
-    ngrams, lengths = symbols.ngrams(models[0].order if models else 1)
+def cross_entropies(symbols: Symbols, parts: Sequence[ModelPart], numbers: range) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of symbols, and what the parts add to its bits per symbol under the models `numbers`."""
+    ngrams, lengths = symbols.ngrams(parts[0].model.order if parts else 1)
     codes, distinct = pd.factorize(ngrams)
-    filled, entropies = lengths > 0, np.zeros((len(lengths), len(models)))
-    for number, model in enumerate(models):
-        bits = (-np.log2(model.probabilities(distinct))).take(codes)
-        entropies[filled, number] = np.add.reduceat(bits, offsets_of(lengths[filled])[:-1]) / lengths[filled]
+    filled, entropies = lengths > 0, np.zeros((len(lengths), len(numbers)))
+    for part in parts:
+        bits = np.add.reduceat(part.bits(distinct).take(codes), offsets_of(lengths[filled])[:-1])
+        entropies[filled, numbers.index(part.number)] = bits / lengths[filled]
     return lengths, entropies
 
 
-def _with_entropies(rows: DataFrame, models: Sequence[CharModel]) -> DataFrame:
-    shared, letters = share(rows.sparkSession, models), folding()
+def _with_entropies(rows: DataFrame, models: StoredModels | None) -> DataFrame:
+    """Add `length` and `entropies`, in one pass per shard. Only one shard is in memory at a time."""
+    spark = rows.sparkSession
+    if models is None:
+        return _with_shard_added(rows, share(spark, []), range(0))
+    *earlier, last = models.shards()
+    with ExitStack() as stored:
+        for shard in earlier:
+            parts = share(spark, models.load(shard))
+            added = _with_shard_added(rows, parts, models.numbers)
+            with stored.pop_all():
+                if shard == earlier[-1]:
+                    rows = materialize(added, "entropies")
+                else:
+                    rows = stored.enter_context(materialized(added, "entropies"))
+            parts.destroy()
+    return _with_shard_added(rows, share(spark, models.load(last)), models.numbers)
+
+
+def _with_shard_added(rows: DataFrame, parts: Broadcast, numbers: range) -> DataFrame:
+    letters = folding()
 
     def measure(texts: pa.Array) -> pa.Array:
-        lengths, entropies = cross_entropies(Symbols(texts.to_pylist(), letters), shared.value)
+        lengths, entropies = cross_entropies(Symbols(texts.to_pylist(), letters), parts.value, numbers)
         columns = [lengths, pa.array(entropies.tolist(), pa.list_(pa.float64()))]
         return pa.StructArray.from_arrays(columns, ["length", "entropies"])
 
     measured = map_texts(F.col("text"), measure, "length long, entropies array<double>", COUNTING_CHUNK_BYTES)
-    return rows.withColumn("measured", measured).select(*rows.columns, "measured.*")
+    entropies = F.col("measured.entropies")
+    if "entropies" in rows.columns:
+        entropies = F.zip_with("entropies", entropies, lambda so_far, more: so_far + more)
+    totals = {"length": F.col("measured.length"), "entropies": entropies}
+    return rows.withColumn("measured", measured).withColumns(totals).drop("measured")
 
 
 def _log_loss(entropy: Column, sharpness: float) -> Column:
