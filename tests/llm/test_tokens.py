@@ -139,6 +139,17 @@ def test_pieces_rebuild_their_documents_and_fill_sequences_without_gaps(spark, t
     assert {row.sequence_id: as_ids(row.ids) for row in assemble_sequences(packed).collect()} == sequences
 
 
+def test_many_pools_pack_as_tightly_as_plain_best_fit_decreasing(spark, tokenizer_file):
+    rng, rooms = random.Random(9), []
+    rows = [(number, " a" * rng.randrange(50)) for number in range(400)]
+    for length in sorted((len(library_ids(tokenizer_file, text, 2)) for _, text in rows), reverse=True):
+        if max(rooms, default=0) < length:
+            rooms.append(64)
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+    packed = pack_documents(documents(spark, rows), tokenizer_file, 2, capacity=64, pool_documents=40)
+    assert sorted(64 - row.length for row in assemble_sequences(packed).collect()) == sorted(rooms)
+
+
 def test_the_packing_plan_wastes_under_one_percent(spark, medium_dir):
     sequences, tokens = plans.packed_pieces(spark, medium_dir).selectExpr(
         "count(DISTINCT sequence_id)", "sum(length)"

@@ -3,50 +3,78 @@
 from __future__ import annotations
 
 import math
-from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.batches import chunks, offsets_of, pack, share, unpack
 from turnstile.llm.documents import ids_and_texts
 from turnstile.llm.tokenizing import ENCODING_CHUNK_BYTES, TextEncoder
+from turnstile.sources.scratch import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-SEQUENCE_BITS = 36
+PLACED_PIECES = f"{PIECES}, sequence_id long, offset long"
 TOKENS_PER_BATCH = 1 << 20
 
 
+class Fill(NamedTuple):
+    """From piece number `first` on, pieces of one length go `each` at a time into `sequences`, starting at `offset`."""
+
+    first: int
+    sequences: range
+    each: int
+    offset: int
+
+
 class BestFit:
     """Open sequences by the room that they have left.
 
     Leaf `r` of a segment tree holds `r` if some sequence has exactly that room, and an inner node
-    the largest value below it. Finding the tightest fit and updating take one walk each.
+    the largest value below it. Finding the tightest fit and updating take one walk each. Sequences
+    that were filled alike are kept as one range, so the cost does not grow with the number of equal pieces.
     """
 
     def __init__(self, capacity: int) -> None:
         self._capacity = capacity
         self._first_leaf = 1 << capacity.bit_length()
         self._largest = [0] * (2 * self._first_leaf)
-        self._by_room = [array("q") for _ in range(capacity + 1)]
+        self._by_room = [[] for _ in range(capacity + 1)]
         self._opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Put a piece into the fullest sequence that has room, or a new one. Return its number and the offset."""
-        if self._largest[1] < length:
-            sequence, room = self._opened, self._capacity
-            self._opened += 1
-        else:
-            room = self._tightest(length)
-            sequence = self._by_room[room].pop()
-            self._refresh(room)
-        if room > length:
-            self._by_room[room - length].append(sequence)
-            self._refresh(room - length)
-        return sequence, self._capacity - room
+        [fill] = self.place_all(length, 1)
+        return fill.sequences[0], fill.offset
+
+    def place_all(self, length: int, count: int) -> list[Fill]:
+        """Place `count` pieces of one length. The sequence that takes one stays the tightest while it has room."""
+        fills, placed = [], 0
+        while left := count - placed:
+            is_new = self._largest[1] < length
+            room = self._capacity if is_new else self._tightest(length)
+            each = min(room // length, left)
+            if is_new:
+                taken = range(self._opened, self._opened + left // each)
+                self._opened = taken.stop
+            else:
+                sequences = self._by_room[room].pop()
+                taken = sequences[: left // each]
+                self._keep_open(sequences[len(taken) :], room)
+            self._keep_open(taken, room - each * length)
+            fills.append(Fill(placed, taken, each, self._capacity - room))
+            placed += each * len(taken)
+        return fills
+
+    def _keep_open(self, sequences: range, room: int) -> None:
+        if sequences and room:
+            self._by_room[room].append(sequences)
+        self._refresh(room)
 
     def _tightest(self, length: int) -> int:
         node = 1
@@ -70,9 +98,9 @@ def pack_documents(
     that exceeds `capacity` is cut: its first piece takes the remainder and the others are full.
     `ids` holds little-endian unsigned 32-bit integers. Every row is packed, whatever its id.
 
-    Pieces are dealt by hash into pools worth about `pool_documents` documents. Spark sorts each pool
-    by falling length and streams it past the tree, so a task holds only the numbers of open
-    sequences. Every pool has the corpus's mix of lengths and so packs almost as tightly as one would.
+    The whole corpus is one packing. Best-fit decreasing depends only on how many pieces have each length,
+    so it is planned from those counts. Pieces are dealt by hash into pools worth about `pool_documents`
+    documents, where each is numbered among all of its length and looks up its place in the plan.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -81,11 +109,19 @@ def pack_documents(
     pools = max(1, math.ceil(docs.count() / pool_documents))
     pieces = ids_and_texts(docs).mapInArrow(lambda batches: _cut(batches, shared.value, capacity), PIECES)
     pool = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)).cast("int")
+    pieces = materialize(pieces.withColumn("pool", pool), "pieces")
+    counts = materialize(pieces.groupBy("pool", "length").count(), "lengths")
+    totals = sorted(counts.groupBy("length").agg(F.sum("count")).collect(), reverse=True)
+    sequences = BestFit(capacity)
+    plan = share(docs.sparkSession, {length: sequences.place_all(length, count) for length, count in totals})
+
+    # Ahead of a pool's pieces of one length goes a row that tells how many such pieces the pools before it have.
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("pool")) - F.col("count")
     return (
-        pieces.withColumn("pool", pool)
+        pieces.unionByName(counts.select("pool", "length", before.alias("before")), allowMissingColumns=True)
         .repartitionById(pools, "pool")
-        .sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece", "ids")
-        .mapInArrow(lambda batches: _place(batches, capacity, dtype), f"{PIECES}, sequence_id long, offset long")
+        .sortWithinPartitions("pool", F.desc("length"), F.asc_nulls_last("before"), "doc_id", "piece", "ids")
+        .mapInArrow(lambda batches: _place(batches, plan.value, capacity, dtype), PLACED_PIECES)
     )
 
 
@@ -122,17 +158,24 @@ def _cut(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, capacity: int)
         )
 
 
-def _place(batches: Iterator[pa.RecordBatch], capacity: int, dtype: np.dtype) -> Iterator[pa.RecordBatch]:
-    current_pool, sequences = None, None
-    step = max(1, TOKENS_PER_BATCH // capacity)
+def _place(
+    batches: Iterator[pa.RecordBatch], plan: dict[int, list[Fill]], capacity: int, dtype: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    number, step = 0, max(1, TOKENS_PER_BATCH // capacity)
     for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
         sequence_ids, offsets = [], []
-        for pool, length in zip(rows["pool"].to_pylist(), rows["length"].to_pylist()):
-            if pool != current_pool:
-                current_pool, sequences = pool, BestFit(capacity)
-            sequence, offset = sequences.place(length)
-            sequence_ids.append(pool << SEQUENCE_BITS | sequence)
-            offsets.append(offset)
+        for before, length in zip(rows["before"].to_pylist(), rows["length"].to_pylist()):
+            if before is not None:
+                number = before
+                continue
+            fill = plan[length][bisect_right(plan[length], number, key=attrgetter("first")) - 1]
+            sequence, slot = divmod(number - fill.first, fill.each)
+            sequence_ids.append(fill.sequences[sequence])
+            offsets.append(fill.offset + slot * length)
+            number += 1
+        if not sequence_ids:
+            continue
+        rows = rows.filter(rows["before"].is_null())
         ids, bounds = unpack(rows["ids"], dtype)
         placed = {"ids": pack(ids.astype("<u4"), bounds), "sequence_id": sequence_ids, "offset": offsets}
         yield pa.record_batch({name: rows[name] for name in ("doc_id", "piece", "start", "length")} | placed)
