@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from turnstile.functions.parsing import whole_json
+from turnstile.functions.parsing import evaluated_once, whole_json
 from turnstile.operators.keyed import top_per_key
+from turnstile.session import task_count
 from turnstile.sources.remote import ANSWERED, FAILED, HTML, JSON, SKIPPED
 from turnstile.sources.tables import SCHEMAS
 
@@ -18,6 +19,7 @@ ALL_AREAS = "metros"
 
 # The vendor's lists come league by league in pages, so that no answer grows with the data.
 PAGE_ROWS = 100
+PAGES_PER_TASK = 2_000
 # Vendor list -> the values that a record must have. The first identifies it.
 VENDOR_LISTS = {
     "game_feed": ["feed_seq", "game_id", "home_team_id", "away_team_id"],
@@ -97,7 +99,11 @@ def document_requests(endpoints: Endpoints, clubs: DataFrame, weather_windows: D
 def records(responses: DataFrame, table: str) -> DataFrame:
     """The records on a vendor list's pages, the first of each id. An absent or mistyped member is null."""
     listed = F.posexplode(whole_json(F.col("payload"), "array<string>")).alias("place", "text")
-    parsed = _answered(responses, table).select("sequence", listed).withColumn("record", F.try_parse_json("text"))
+    # One task stored a whole wave of pages, and parsing them costs far more than moving them.
+    pages = _answered(responses, table).select("sequence", "payload")
+    tasks = task_count(pages.count(), PAGES_PER_TASK, pages.sparkSession.sparkContext.defaultParallelism)
+    texts = pages.repartition(tasks, "sequence").select("sequence", listed)
+    parsed = texts.withColumn("record", evaluated_once(F.try_parse_json("text")))
     schema = StructType.fromDDL(SCHEMAS[table])
     typed = parsed.select("sequence", "place", *map(_member, schema)).dropna(subset=VENDOR_LISTS[table])
     return top_per_key(typed, VENDOR_LISTS[table][:1], ["sequence", "place"], 1).select(*schema.names)

@@ -158,6 +158,8 @@ def _words(content: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     pairs = kinds[:-1] & (kinds[1:] >> 2)
     opens = np.zeros(len(content) + 1, bool)
     opens[:-2] = pairs == SPACE
+    # What follows the last byte of a text belongs to the next one.
+    opens[bounds - 1] = False
     opens[1:-1] |= pairs == LETTER
     opens[bounds] = True
     starts = np.flatnonzero(opens)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import http.client
 import json
+import threading
 import time
 import urllib.error
 import urllib.request
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,13 +16,14 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turnstile.operators.numbering import with_position
 from turnstile.sources import files
+from turnstile.sources.scratch import materialized
 
 Request = dict[str, Any]
 
@@ -53,7 +54,8 @@ def http_get(request: Request) -> tuple[int, str | None]:
 class Client:
     """How to fetch. The whole cluster sends a source at most `connections / pause_seconds` requests a second.
 
-    `prepare` may add columns to the requests that the `transport` needs, such as credentials.
+    `prepare` may add columns to the requests that the `transport` needs. It is called once for all
+    waves and its result waits in a scratch table, so secrets belong in the `transport` itself.
     """
 
     connections: int = 4
@@ -95,14 +97,24 @@ class FetchLog:
         earlier = self.responses()
         start, failures = earlier.count(), _failures_in_a_row(earlier)
         pending = with_position(requests.join(earlier, ["source", "subject"], "left_anti"), order, "sequence", start)
-        size = self._client.wave_requests
-        for first in range(start, start + pending.count(), size):
-            wave = pending.where(F.col("sequence").between(first, first + size - 1))
-            # A wave that was cut off keeps its folder, so the next one takes a new name.
-            path = f"{self._folder}/wave-{len(files.list_names(self._spark, self._folder)):08d}"
-            _send(wave, self._client, failures).withColumn("fetched_at", F.current_timestamp()).write.parquet(path)
-            self._waves.append(path)
-            failures = failures | _failures_in_a_row(self._read([path]))
+        prepared = self._client.prepare(pending) if self._client.prepare else pending
+        wave = F.expr(f"(sequence - {start}) div {self._client.wave_requests}")
+        waves = sorted(pending.groupBy(wave).agg(F.collect_set("source")).collect())
+        # A wave that was cut off keeps its folder, so the next one takes a new name.
+        taken = len(files.list_names(self._spark, self._folder))
+        with materialized(prepared.withColumn("_wave", wave).repartition("_wave"), "requests", "_wave") as queued:
+            for number, sources in waves:
+                responses = _send(queued.where(f"_wave = {number}").drop("_wave"), sources, self._client, failures)
+                failures = failures | self._store(responses, sources, f"{self._folder}/wave-{taken + number:08d}")
+
+    def _store(self, responses: DataFrame, sources: Sequence[str], path: str) -> dict[str, int]:
+        """Store one wave, and return the failures in a row with which each of its sources ends."""
+        own_sequences = (F.when(F.col("source") == source, F.col("sequence")) for source in sources)
+        ends, seen = F.array(*(F.max_by("failures_in_a_row", own) for own in own_sequences)), Observation()
+        observed = responses.observe(seen, F.to_json(ends).alias("ends"))
+        observed.withColumn("fetched_at", F.current_timestamp()).write.parquet(path)
+        self._waves.append(path)
+        return dict(zip(sources, json.loads(seen.get["ends"])))
 
     def _read(self, waves: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(f"{RESPONSE_SCHEMA}, fetched_at timestamp").parquet(*waves)
@@ -112,33 +124,70 @@ def _failures_in_a_row(responses: DataFrame) -> dict[str, int]:
     return dict(responses.groupBy("source").agg(F.max_by("failures_in_a_row", "sequence")).collect())
 
 
-def _send(requests: DataFrame, client: Client, failures: Mapping[str, int]) -> DataFrame:
-    prepared = client.prepare(requests) if client.prepare else requests
+def _send(requests: DataFrame, sources: Sequence[str], client: Client, failures: Mapping[str, int]) -> DataFrame:
     client, schema = Client(**vars(client) | {"prepare": None}), to_arrow_schema(StructType.fromDDL(RESPONSE_SCHEMA))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("source")):
-            for some in batched(_respond_in_order(own, client, failures.get(source, 0)), ANSWERS_IN_MEMORY):
-                yield pa.RecordBatch.from_pylist(some, schema)
-
-    by_source = prepared.repartition(requests.sparkSession.sparkContext.defaultParallelism, "source")
+        with ThreadPoolExecutor(client.connections) as pool:
+            for source, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("source")):
+                in_a_row = failures.get(source, 0)
+                for some in batched(own, ANSWERS_IN_MEMORY):
+                    responses = _respond_in_order(some, client, in_a_row, pool)
+                    in_a_row = responses[-1]["failures_in_a_row"]
+                    yield pa.RecordBatch.from_pylist(responses, schema)
+
+    if len(sources) == 1:
+        by_source = requests.coalesce(1)
+    else:
+        number = F.array_position(F.lit(list(sources)), F.col("source")) - 1
+        by_source = requests.repartitionById(len(sources), number.cast("int"))
     return by_source.sortWithinPartitions("source", "sequence").mapInArrow(send, RESPONSE_SCHEMA)
 
 
-def _respond_in_order(requests: Iterator[Request], client: Client, failures: int) -> Iterator[Request]:
-    """No more requests are under way than may still fail, so none is sent after the last failure allowed."""
-    under_way = deque()
-    with ThreadPoolExecutor(client.connections) as pool:
-        while True:
-            room = min(client.connections, client.max_failures_in_a_row - failures)
-            while len(under_way) < room and (request := next(requests, None)):
-                under_way.append(pool.submit(_request_with_retries, request, client))
-            if not under_way:
-                break
-            response = under_way.popleft().result()
-            failures = failures + 1 if response["outcome"] == FAILED else 0
-            yield response | {"failures_in_a_row": failures}
-    yield from (request | {"outcome": SKIPPED, "failures_in_a_row": failures} for request in requests)
+def _respond_in_order(
+    requests: Sequence[Request], client: Client, failures: int, pool: ThreadPoolExecutor
+) -> list[Request]:
+    """No more requests are under way than may still fail, so none is sent after the last failure allowed.
+
+    Each connection takes the next request itself, so a quick answer costs no change of threads.
+    """
+    responses, early, turn = [], {}, threading.Condition()
+    sent, limit = 0, client.max_failures_in_a_row
+
+    def is_over() -> bool:
+        return sent == len(requests) or failures >= limit
+
+    def connect() -> None:
+        nonlocal sent, failures
+        try:
+            while True:
+                with turn:
+                    turn.wait_for(lambda: sent - len(responses) < limit - failures or is_over())
+                    if is_over():
+                        return
+                    number, sent = sent, sent + 1
+                response = _request_with_retries(requests[number], client)
+                with turn:
+                    early[number] = response
+                    while response := early.pop(len(responses), None):
+                        failures = failures + 1 if response["outcome"] == FAILED else 0
+                        responses.append(response | {"failures_in_a_row": failures})
+                    turn.notify_all()
+        finally:
+            # A connection that raises must not leave the others waiting for its answer.
+            with turn:
+                sent = len(requests)
+                turn.notify_all()
+
+    for connection in [pool.submit(connect) for _ in range(client.connections)]:
+        connection.result()
+    skipped = {"outcome": SKIPPED, "failures_in_a_row": failures}
+    return responses + [request | skipped for request in requests[len(responses) :]]
+
+
+def _wait(seconds: float) -> None:
+    if seconds:
+        time.sleep(seconds)
 
 
 def _request_with_retries(request: Request, client: Client) -> Request:
@@ -148,12 +197,12 @@ def _request_with_retries(request: Request, client: Client) -> Request:
             status, payload = client.transport(request)
         except (OSError, http.client.HTTPException):
             status, payload = NO_ANSWER, None
-        time.sleep(client.pause_seconds)
+        _wait(client.pause_seconds)
         is_answered = status == OK and _is_whole(payload or "", request["format"])
         may_pass = status in (OK, NO_ANSWER, TOO_MANY_REQUESTS) or status >= SERVER_ERROR
         if is_answered or not may_pass or attempt == client.attempts:
             break
-        time.sleep(attempt * (client.rate_limited_seconds if status == TOO_MANY_REQUESTS else client.retry_seconds))
+        _wait(attempt * (client.rate_limited_seconds if status == TOO_MANY_REQUESTS else client.retry_seconds))
     return request | {"http_status": status, "payload": payload, "outcome": ANSWERED if is_answered else FAILED}
 
 
