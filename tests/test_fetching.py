@@ -81,6 +81,32 @@ def test_a_source_is_given_up_after_eight_refusals_in_a_row_across_connections_a
     assert answers.stopped_sources() == {"closed"}
 
 
+@pytest.mark.parametrize("refused", [range(0), range(10, 17), range(10, 18), range(8, 40), {*range(4, 10), 11, 12, 29}])
+def test_waves_without_a_rate_limit_go_out_together_and_leave_the_same_log(spark, tmp_path, refused):
+    def service(request):
+        return (403 if int(request["url"]) in refused else 200), "[]"
+
+    expected, in_a_row = [], 0
+    for number in range(30):
+        if in_a_row == 8:
+            expected.append((None, None, "skipped", 8))
+        else:
+            in_a_row = in_a_row + 1 if number in refused else 0
+            expected.append((403, "[]", "failed", in_a_row) if in_a_row else (200, "[]", "answered", 0))
+
+    answers = fetched(spark, tmp_path, client(service, wave_requests=3), *(("pages", f"{n:02d}") for n in range(30)))
+    log = answers.responses().orderBy("sequence").select("http_status", "payload", "outcome", "failures_in_a_row")
+    assert log.collect() == expected
+    assert len(list((tmp_path / "log").iterdir())) <= 4
+
+
+def test_under_a_rate_limit_nothing_is_sent_after_a_source_that_had_answered_is_given_up(spark, tmp_path):
+    service = recording(tmp_path / "calls", lambda request: (200 if int(request["url"]) < 5 else 403, "[]"))
+    by = Client(pause_seconds=0.001, wave_requests=5, transport=service)
+    fetched(spark, tmp_path, by, *(("pages", f"{n:02d}") for n in range(20)))
+    assert len((tmp_path / "calls").read_text().split()) == 5 + 8
+
+
 def test_a_first_collection_brings_games_with_their_weather_and_resumes_after_a_stop(spark, tmp_path, output):
     game = {"feed_seq": 7, "game_id": "g", "home_team_id": "t0", "away_team_id": "t1", "attendance": "mistyped"}
     games = [game | {"date_time_utc": "2024-05-04 23:30:00 UTC"}, game, {"feed_seq": 8}, "no record"]

@@ -11,12 +11,12 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, takewhile
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,8 @@ OK, TOO_MANY_REQUESTS, SERVER_ERROR = 200, 429, 500
 NO_ANSWER = 0
 TIMEOUT_SECONDS = 30
 ANSWERS_IN_MEMORY = 256
+# Waves that go out side by side are stored together, so this bounds the work that a stopped run loses.
+WAVES_PER_CORE = 4
 
 JSON, HTML = "json", "html"
 ANSWERED, FAILED, SKIPPED = "answered", "failed", "skipped"
@@ -75,7 +77,12 @@ class FetchLog:
     A request has a `source`, a `subject` that is unique there, a `url` and the `format` of its answer.
     It is answered by status 200 with a whole body; all else is a failure. After too many failures in
     a row, counted in request order across connections, waves and restarts, a source's other requests
-    are skipped. The services' limits, not the cluster, set the pace, so a wave has one task per source.
+    are skipped.
+
+    Under a rate limit the service sets the pace: waves go out one by one, with one task per source, and
+    nothing is sent after the last failure allowed. A client without a pause has no such limit, so once a
+    source has answered, its waves go out side by side. The log is the same, but the waves that were under
+    way beside the one in which the source stopped have then been sent in vain.
     """
 
     def __init__(self, spark: SparkSession, folder: str, client: Client) -> None:
@@ -99,16 +106,36 @@ class FetchLog:
         pending = with_position(requests.join(earlier, ["source", "subject"], "left_anti"), order, "sequence", start)
         prepared = self._client.prepare(pending) if self._client.prepare else pending
         wave = F.expr(f"(sequence - {start}) div {self._client.wave_requests}")
-        waves = sorted(pending.groupBy(wave).agg(F.collect_set("source")).collect())
+        waves = sorted(pending.groupBy(wave.alias("number")).agg(F.collect_set("source").alias("sources")).collect())
         # A wave that was cut off keeps its folder, so the next one takes a new name.
         taken = len(files.list_names(self._spark, self._folder))
         with materialized(prepared.withColumn("_wave", wave).repartition("_wave"), "requests", "_wave") as queued:
-            for number, sources in waves:
-                responses = _send(queued.where(f"_wave = {number}").drop("_wave"), sources, self._client, failures)
-                failures = failures | self._store(responses, sources, f"{self._folder}/wave-{taken + number:08d}")
+            while waves:
+                together = self._next_waves(waves, failures)
+                failures |= self._send_waves(queued, together, wave, failures, f"{self._folder}/wave-{taken:08d}")
+                waves, taken = waves[len(together) :], taken + 1
+
+    def _next_waves(self, waves: Sequence[Row], failures: Mapping[str, int]) -> Sequence[Row]:
+        """The first wave, or as many as may go out together. A source that is new or failing is tried alone."""
+        if self._client.pause_seconds:
+            return waves[:1]
+        settled = {source for source, count in failures.items() if not 0 < count < self._client.max_failures_in_a_row}
+        room = WAVES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        return list(takewhile(lambda wave: settled.issuperset(wave.sources), waves[:room])) or waves[:1]
+
+    def _send_waves(
+        self, queued: DataFrame, waves: Sequence[Row], wave: Column, failures: Mapping[str, int], path: str
+    ) -> dict[str, int]:
+        """Send and store consecutive waves, and return the failures in a row with which each source ends."""
+        first, sources = waves[0].number, sorted({source for each in waves for source in each.sources})
+        requests = queued.where(F.col("_wave").between(first, waves[-1].number)).drop("_wave")
+        if len(waves) == 1:
+            return self._store(_send(_by_source(requests, sources), self._client, failures), sources, path)
+        by_wave = requests.repartitionById(len(waves), (wave - first).cast("int"))
+        with materialized(_send(by_wave, self._client, failures), "responses") as responses:
+            return self._store(_in_one_line(responses, wave, self._client.max_failures_in_a_row), sources, path)
 
     def _store(self, responses: DataFrame, sources: Sequence[str], path: str) -> dict[str, int]:
-        """Store one wave, and return the failures in a row with which each of its sources ends."""
         own_sequences = (F.when(F.col("source") == source, F.col("sequence")) for source in sources)
         ends, seen = F.array(*(F.max_by("failures_in_a_row", own) for own in own_sequences)), Observation()
         observed = responses.observe(seen, F.to_json(ends).alias("ends"))
@@ -124,7 +151,40 @@ def _failures_in_a_row(responses: DataFrame) -> dict[str, int]:
     return dict(responses.groupBy("source").agg(F.max_by("failures_in_a_row", "sequence")).collect())
 
 
-def _send(requests: DataFrame, sources: Sequence[str], client: Client, failures: Mapping[str, int]) -> DataFrame:
+def _in_one_line(responses: DataFrame, wave: Column, limit: int) -> DataFrame:
+    """Stored waves that each counted their failures from 0, as if one had followed the other."""
+    rows, key, sequence = responses.withColumn("_wave", wave), ["source", "_wave"], F.col("sequence")
+    ends = rows.groupBy(*key).agg(
+        F.min(F.when(F.col("outcome") == ANSWERED, sequence)).alias("_first_answer"),
+        F.max_by("failures_in_a_row", sequence).alias("_end"),
+    )
+    # Failures add up from the last wave that had an answer.
+    in_order, in_run = (Window.partitionBy("source", *more).orderBy("_wave") for more in ([], ["_run"]))
+    ends = ends.withColumn("_run", F.count("_first_answer").over(in_order))
+    ends = ends.withColumn("_end", F.sum("_end").over(in_run))
+    starts = ends.select(*key, "_first_answer", F.lag("_end", 1, 0).over(in_order).alias("_carried"))
+
+    carried = F.when(sequence >= F.col("_first_answer"), 0).otherwise(F.col("_carried"))
+    counted = rows.join(F.broadcast(starts), key).withColumn("_count", F.col("failures_in_a_row") + carried)
+    stops = counted.where(F.col("_count") >= limit).groupBy("source").agg(F.min(sequence).alias("_stop"))
+    counts = F.col("_stop").isNull() | (sequence <= F.col("_stop"))
+    settled = {
+        "http_status": F.when(counts, F.col("http_status")),
+        "payload": F.when(counts, F.col("payload")),
+        "outcome": F.when(counts, F.col("outcome")).otherwise(SKIPPED),
+        "failures_in_a_row": F.when(counts, F.col("_count")).otherwise(limit).cast("int"),
+    }
+    return counted.join(F.broadcast(stops), "source", "left").withColumns(settled).select(*responses.columns)
+
+
+def _by_source(requests: DataFrame, sources: Sequence[str]) -> DataFrame:
+    if len(sources) == 1:
+        return requests.coalesce(1)
+    number = F.array_position(F.lit(list(sources)), F.col("source")) - 1
+    return requests.repartitionById(len(sources), number.cast("int"))
+
+
+def _send(requests: DataFrame, client: Client, failures: Mapping[str, int]) -> DataFrame:
     client, schema = Client(**vars(client) | {"prepare": None}), to_arrow_schema(StructType.fromDDL(RESPONSE_SCHEMA))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +196,7 @@ def _send(requests: DataFrame, sources: Sequence[str], client: Client, failures:
                     in_a_row = responses[-1]["failures_in_a_row"]
                     yield pa.RecordBatch.from_pylist(responses, schema)
 
-    if len(sources) == 1:
-        by_source = requests.coalesce(1)
-    else:
-        number = F.array_position(F.lit(list(sources)), F.col("source")) - 1
-        by_source = requests.repartitionById(len(sources), number.cast("int"))
-    return by_source.sortWithinPartitions("source", "sequence").mapInArrow(send, RESPONSE_SCHEMA)
+    return requests.sortWithinPartitions("source", "sequence").mapInArrow(send, RESPONSE_SCHEMA)
 
 
 def _respond_in_order(
