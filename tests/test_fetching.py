@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support import column_by, deliver, write_tables
+from turnstile.collection import fetching
 from turnstile.collection.fetching import Endpoints
 from turnstile.operators.summaries import count_by_label, summary_frame
 from turnstile.plans.fetching import fetch_sources, first_collection
@@ -174,6 +175,24 @@ def test_a_lost_page_costs_no_later_page_and_stored_entries_stay(spark, tmp_path
     assert column_by(output.read_table("vendor_revisions/feed_teams"), "team_id", "team_name") == {"t0": "Team 0"}
 
 
+def test_paging_looks_at_each_page_once(spark, tmp_path, output, monkeypatch):
+    digested, page_digests = Counter(), fetching.page_digests
+
+    def counting(responses):
+        digested.update((row.source, row.subject) for row in responses.collect())
+        return page_digests(responses)
+
+    def service(request):
+        is_full = request["url"] in ("test:teams/north/1", "test:teams/north/2")
+        return 200, json.dumps([{"team_id": f"{request['subject']}/{n}"} for n in range(100 * is_full)])
+
+    monkeypatch.setattr(fetching, "page_digests", counting)
+    data_dir = write_tables(tmp_path / "data", leagues=LEAGUES)
+    fetch_sources(spark, data_dir, ENDPOINTS, output.root, client=client(service))
+    assert list(digested.values()) == [1] * 5
+    assert read_table(spark, data_dir, "feed_teams").count() == 200
+
+
 def test_a_refusal_comes_back_as_a_status_like_any_answer(monkeypatch):
     def open_url(request, timeout):
         if request.full_url == "test:busy":

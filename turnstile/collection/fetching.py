@@ -44,20 +44,24 @@ class Endpoints:
     weather_responses: str
 
 
-def list_progress(leagues: DataFrame, responses: DataFrame) -> DataFrame:
+def page_digests(responses: DataFrame) -> DataFrame:
+    """Per page of a vendor list: its league and outcome, its `size` in records and a hash of its `content`."""
+    size = F.when(F.col("outcome") == ANSWERED, F.json_array_length("payload"))
+    league = F.regexp_extract("subject", "(?s)^(.*)/", 1).alias("league_code")
+    return responses.where(F.col("source").isin(*VENDOR_LISTS)).select(
+        "source", league, "outcome", size.alias("size"), F.xxhash64("payload").alias("content")
+    )
+
+
+def list_progress(leagues: DataFrame, digests: DataFrame) -> DataFrame:
     """Per vendor list and league: the `pages` asked for, whether it `goes_on`, and whether it `is_complete`.
 
     Only a good page that is not full ends a list, so a lost page costs no later ones. A list is
     given up when its source has been stopped, or when it repeats a page and so would never end.
     """
-    size = F.when(F.col("outcome") == ANSWERED, F.json_array_length("payload"))
-    league = F.regexp_extract("subject", "(?s)^(.*)/", 1).alias("league_code")
-    pages = responses.where(F.col("source").isin(*VENDOR_LISTS)).select(
-        "source", league, "outcome", size.alias("size"), F.xxhash64("payload").alias("content")
-    )
     has_ended = F.count_if(F.col("size") < PAGE_ROWS) > 0
     repeats = F.count_distinct(F.when(F.col("size").isNotNull(), F.col("content"))) < F.count("size")
-    seen = pages.groupBy("source", "league_code").agg(
+    seen = digests.groupBy("source", "league_code").agg(
         F.count("*").alias("pages"),
         (~(has_ended | repeats | F.bool_or(F.col("outcome") == SKIPPED))).alias("goes_on"),
         (has_ended & (F.count("size") == F.count("*"))).alias("is_complete"),

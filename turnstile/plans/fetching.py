@@ -50,11 +50,7 @@ def fetch_sources(
     answers = FetchLog(spark, output.path(run), client)
     leagues, clubs = read_tables(spark, data_dir, "leagues", "clubs")
 
-    while True:
-        progress = materialize(fetching.list_progress(leagues, answers.responses()), "lists")
-        if progress.where("goes_on").isEmpty():
-            break
-        answers.fetch(fetching.next_page_requests(endpoints, progress), ["source", "league_id"])
+    progress = _fetch_lists(answers, endpoints, leagues)
     concurrently(spark, *(partial(_add_records, answers.responses(), name, data_dir, output) for name in VENDOR_LISTS))
 
     with materialized(plan_weather_requests(spark, data_dir, output.root, today), "windows") as windows:
@@ -93,6 +89,17 @@ def first_collection(
     return collected
 
 
+def _fetch_lists(answers: FetchLog, endpoints: Endpoints, leagues: DataFrame) -> DataFrame:
+    """Page through all vendor lists, and return their final `list_progress`. Each page is digested once."""
+    digests = fetching.page_digests(answers.responses())
+    while True:
+        progress = materialize(fetching.list_progress(leagues, digests), "lists")
+        if progress.where("goes_on").isEmpty():
+            return progress
+        pages = answers.fetch(fetching.next_page_requests(endpoints, progress), ["source", "league_id"])
+        digests = materialize(digests.union(fetching.page_digests(pages)), "digests")
+
+
 def _create_if_missing(spark: SparkSession, data_dir: str, table: str) -> None:
     if not files.exists(spark, table_path(data_dir, table)):
         summary_frame(spark, [], SCHEMAS[table]).write.parquet(table_path(data_dir, table))

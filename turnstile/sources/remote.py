@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import math
 import threading
 import time
 import urllib.error
@@ -33,6 +34,8 @@ TIMEOUT_SECONDS = 30
 ANSWERS_IN_MEMORY = 256
 # Waves that go out side by side are stored together, so this bounds the work that a stopped run loses.
 WAVES_PER_CORE = 4
+# Waves are not cut below this size just to give every core one.
+MIN_WAVE_REQUESTS = 1_000
 
 JSON, HTML = "json", "html"
 ANSWERED, FAILED, SKIPPED = "answered", "failed", "skipped"
@@ -99,13 +102,13 @@ class FetchLog:
         limit = self._client.max_failures_in_a_row
         return {source for source, failures in _failures_in_a_row(self.responses()).items() if failures >= limit}
 
-    def fetch(self, requests: DataFrame, order: Sequence[str]) -> None:
-        """Send, in the given order, the requests that have no response yet."""
-        earlier = self.responses()
+    def fetch(self, requests: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Send, in the given order, the requests that have no response yet, and return their responses."""
+        earlier, stored = self.responses(), len(self._waves)
         start, failures = earlier.count(), _failures_in_a_row(earlier)
         pending = with_position(requests.join(earlier, ["source", "subject"], "left_anti"), order, "sequence", start)
         prepared = self._client.prepare(pending) if self._client.prepare else pending
-        wave = F.expr(f"(sequence - {start}) div {self._client.wave_requests}")
+        wave = F.expr(f"(sequence - {start}) div {self._wave_size(pending)}")
         waves = sorted(pending.groupBy(wave.alias("number")).agg(F.collect_set("source").alias("sources")).collect())
         # A wave that was cut off keeps its folder, so the next one takes a new name.
         taken = len(files.list_names(self._spark, self._folder))
@@ -114,6 +117,13 @@ class FetchLog:
                 together = self._next_waves(waves, failures)
                 failures |= self._send_waves(queued, together, wave, failures, f"{self._folder}/wave-{taken:08d}")
                 waves, taken = waves[len(together) :], taken + 1
+        return self._read(self._waves[stored:])
+
+    def _wave_size(self, pending: DataFrame) -> int:
+        if self._client.pause_seconds:
+            return self._client.wave_requests
+        per_core = math.ceil(pending.count() / self._spark.sparkContext.defaultParallelism)
+        return min(self._client.wave_requests, max(MIN_WAVE_REQUESTS, per_core))
 
     def _next_waves(self, waves: Sequence[Row], failures: Mapping[str, int]) -> Sequence[Row]:
         """The first wave, or as many as may go out together. A source that is new or failing is tried alone."""
