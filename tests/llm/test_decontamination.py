@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, sample_rows, with_clashing_columns, words
-from turnstile.llm import latent, plans
+from turnstile.llm import decontamination, latent, plans
 from turnstile.llm.decontamination import LeakSettings, common_subsequence, drop_contaminated, find_leaks
 from turnstile.llm.latent import Passages
 from turnstile.llm.symbols import folding
@@ -122,3 +122,27 @@ def test_the_plan_flags_the_documents_that_contain_an_item(spark, medium_dir):
     docs = sample_rows(medium_dir, "documents")
     expected = Counter((row["doc_id"], any(item in row["text"] for item in items)) for row in docs)
     assert bag(plans.benchmark_leaks(spark, medium_dir), "doc_id", "contaminated") == expected
+
+
+def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch):
+    seen = []
+
+    def counting(texts, *arguments):
+        seen.append(texts.count())
+        return latent.randomised_svd(texts, *arguments)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", counting)
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "concat('note ', id, ' of the day') AS text")
+    find_leaks(docs, spark.createDataFrame([(1, "which is the longest day of the year", None)], BENCHMARK))
+    assert seen == [45_001]
+
+
+@pytest.mark.parametrize("known", [0, 30])
+def test_the_transposed_product_equals_the_dense_one(known):
+    passages = Passages([" ".join(drawn(seed, seed * 7)) for seed in range(40)], folding(latent.WORD_CATEGORIES), 4)
+    terms, frequencies = np.unique(latent.term_of(passages.words), return_counts=True)
+    vocabulary, row_of_term = terms[np.argsort(-frequencies)[:known]], np.zeros(latent.NO_TERM + 1, np.int32)
+    row_of_term[vocabulary] = np.arange(1, known + 1)
+    vectors, total = np.random.default_rng(0).normal(size=(len(passages.text), 3)), np.zeros((known + 1, 3))
+    passages.add_transposed(total, row_of_term, vectors)
+    assert total[1:] == pytest.approx((passages.sorted_terms()[0][:, :, None] == vocabulary).sum(axis=1).T @ vectors)

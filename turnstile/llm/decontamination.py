@@ -35,7 +35,7 @@ from turnstile.llm.latent import (
     term_of,
 )
 from turnstile.llm.symbols import GOLDEN, folding
-from turnstile.sources.scratch import materialize, materialized
+from turnstile.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}\x{10000}-\x{10FFFF}]+"
 LEAKS = "array<struct<item_id long, start_word long, cosine double, overlap double, has_answer boolean>>"
@@ -63,8 +63,6 @@ class LeakSettings:
     # An item without an answer of its own is taken to end in it.
     closing_words: int = 3
     block_items: int = 1024
-    # The SVD sees a whole block and about this many corpus passages, which together weigh as much as the block.
-    sample_passages: int = 20_000
 
 
 class Item(NamedTuple):
@@ -134,14 +132,17 @@ class LiteralCopies:
 class BenchmarkIndex:
     """One block of items as latent vectors, with the words that the checks need."""
 
-    def __init__(self, rows: list[Row], fitted_on: DataFrame, idf: np.ndarray, settings: LeakSettings) -> None:
+    def __init__(
+        self, rows: list[Row], block: DataFrame, corpus: DataFrame, idf: np.ndarray, settings: LeakSettings
+    ) -> None:
         self._idf, self._settings, self._alphabet = idf, settings, folding(WORD_CATEGORIES)
         whole = Passages([row.text for row in rows], self._alphabet, settings.max_words)
         answers = Passages([row.answer for row in rows], self._alphabet, settings.max_words)
         words, answer_words = (np.split(each.words, each.word_bounds[1:-1]) for each in (whole, answers))
         self._items = [Item(rows[n].item_id, words[n], answer_words[n]) for n in whole.text]
         vocabulary = np.unique(term_of(whole.words))
-        self._space: LatentSpace = randomised_svd(fitted_on, vocabulary, idf, settings.stride, settings.rank)
+        fitted_on = corpus.union(block)
+        self._space: LatentSpace = randomised_svd(fitted_on, vocabulary, idf, settings.stride, settings.rank, block)
         self._literal = LiteralCopies([item.words for item in self._items], settings.min_words)
 
         # Scaled so that what the projection loses of an item does not lower the cosine of its copies.
@@ -190,21 +191,21 @@ def _contains(words: np.ndarray, phrase: np.ndarray) -> bool:
 
 
 def _searches(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Iterator[Column]:
-    """For each block of the benchmark, a column that lists its leaks in `text`."""
+    """For each block of the benchmark, a column that lists its leaks in `text`.
+
+    A block's latent space is fitted on the block and on all passages of the corpus, which together weigh as much.
+    """
     items = materialize(_parts(benchmark, settings), "items")
     if not (blocks := math.ceil(items.count() / settings.block_items)):
         return
     texts = ids_and_texts(docs)
     idf, passages = inverse_frequencies(texts, settings.stride)
-    one_in = max(1, math.ceil(passages / settings.sample_passages))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).select("text").distinct()
-    with materialized(drawn, "passages") as sample:
-        for number in range(blocks):
-            block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-            if rows := sorted(block.collect(), key=lambda row: (row.text, row.answer)):
-                background = sample.withColumn("weight", F.lit(len(rows) * one_in / max(1, passages)))
-                fitted_on = background.union(block.select("text", F.lit(1.0)))
-                yield _leaks(share(docs.sparkSession, BenchmarkIndex(rows, fitted_on, idf, settings)))
+    for number in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+        if rows := sorted(block.collect(), key=lambda row: (row.text, row.answer)):
+            corpus = texts.select("text", F.lit(len(rows) / max(1, passages)).alias("weight"))
+            weighted = block.select("text", F.lit(1.0).alias("weight"))
+            yield _leaks(share(docs.sparkSession, BenchmarkIndex(rows, weighted, corpus, idf, settings)))
 
 
 def _leaks(index: Broadcast) -> Column:

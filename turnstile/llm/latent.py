@@ -20,6 +20,11 @@ NO_TERM = 1 << TERM_BITS
 WORD_CATEGORIES = ("L", "M", "N", "Cs")
 OVERSAMPLING = 16
 POWER_STEPS = 2
+# An eigenvalue below this share of the largest is rounding noise of single precision.
+NEGLIGIBLE_SHARE = 1e-6
+SUMMED_AT_ONCE = 16
+# This many sums of latent vectors stay in the cache.
+SUMS_AT_ONCE = 512
 
 
 class Passages:
@@ -67,14 +72,18 @@ class Passages:
 
     def add_transposed(self, total: np.ndarray, row_of_term: np.ndarray, vectors: np.ndarray) -> None:
         """Add the transposed matrix of term counts times one vector per passage to `total`."""
-        by_half = np.zeros((len(self._halves), vectors.shape[1]))
-        by_half[self._opening] += vectors
+        by_half = np.zeros((len(self._halves) + 1, vectors.shape[1]), vectors.dtype)
+        by_half[self._opening] = vectors
         by_half[self._opening + 1] += vectors
-        rows = row_of_term[self._halves]
-        half, _ = np.nonzero(rows)
-        used = rows[rows > 0].astype(np.intp)
-        for column, values in enumerate(by_half.T):
-            total[:, column] += np.bincount(used, values[half], len(total))
+        rows = row_of_term[self._halves].ravel()
+        places = np.flatnonzero(rows)
+        used, counts = np.unique(rows[places], return_counts=True)
+        # Each term's occurrences are summed in lines of equal length, padded with the last, empty half.
+        first_line = offsets_of(-(-counts // SUMMED_AT_ONCE))
+        lines = np.full((first_line[-1], SUMMED_AT_ONCE), len(self._halves))
+        slots = np.arange(len(places)) + np.repeat(first_line[:-1] * SUMMED_AT_ONCE - offsets_of(counts)[:-1], counts)
+        lines.ravel()[slots] = places[np.argsort(rows[places])] // self._halves.shape[1]
+        total[used] += np.add.reduceat(_row_sums(by_half, lines), first_line[:-1])
 
 
 @dataclass(frozen=True)
@@ -91,8 +100,10 @@ class LatentSpace:
 
 def _row_sums(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(chosen), matrix.shape[1]), matrix.dtype)
-    for rows in chosen.T:
-        sums += matrix.take(rows, axis=0)
+    for start in range(0, len(chosen), SUMS_AT_ONCE):
+        some = sums[start : start + SUMS_AT_ONCE]
+        for rows in chosen[start : start + SUMS_AT_ONCE].T:
+            some += matrix.take(rows, axis=0)
     return sums
 
 
@@ -115,31 +126,37 @@ def inverse_frequencies(texts: DataFrame, stride: int) -> tuple[np.ndarray, int]
     return np.append(idf, 0).astype(np.float32), int(counts[-1])
 
 
-def randomised_svd(texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, stride: int, rank: int) -> LatentSpace:
+def randomised_svd(
+    texts: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, stride: int, rank: int, focus: DataFrame | None = None
+) -> LatentSpace:
     """The leading `rank` directions of the passages of `texts`, over the terms of `vocabulary`.
 
     A row of the matrix A is a passage's unit TF-IDF vector times the root of its text's `weight`.
     Each step multiplies a thin basis, random at first, by AᵀA where the texts lie, and orthonormalises
-    the product. The small eigenproblem within the last basis gives the singular vectors.
+    the product. The Nyström approximation of AᵀA from the last product gives the singular vectors.
+    If a few texts carry much of the weight, pass them as `focus`: the earlier steps, which only aim
+    the basis, then read just those, and the last step reads all texts.
     """
     alphabet = folding(WORD_CATEGORIES)
     row_of_term = np.zeros(NO_TERM + 1, np.int32)
     row_of_term[vocabulary] = np.arange(1, len(vocabulary) + 1)
     weights = np.append(0.0, idf[vocabulary])[:, None]
 
-    def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
-        weighted = weights * basis
+    def times_gram_matrix(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+        weighted = np.ascontiguousarray(weights * basis, np.float32)
 
         def add(total: np.ndarray, chunk: pa.RecordBatch) -> None:
             passages = Passages(chunk["text"].to_pylist(), alphabet, stride)
-            scale = chunk["weight"].to_numpy()[passages.text] / passages.norms(idf) ** 2
+            scale = (chunk["weight"].to_numpy()[passages.text] / passages.norms(idf) ** 2).astype(np.float32)
             passages.add_transposed(total, row_of_term, passages.times(row_of_term, weighted) * scale[:, None])
 
-        return weights * sum_over_texts(texts, add, basis.shape)
+        return weights * sum_over_texts(rows, add, basis.shape)
 
     product = np.random.default_rng(0).standard_normal((len(weights), min(len(weights), rank + OVERSAMPLING)))
-    for _ in range(POWER_STEPS + 1):
+    for rows in [texts if focus is None else focus] * POWER_STEPS + [texts]:
         basis, _ = np.linalg.qr(product)
-        product = times_gram_matrix(basis)
-    _, rotation = np.linalg.eigh(basis.T @ product)
-    return LatentSpace(row_of_term, (weights * (basis @ rotation[:, ::-1][:, :rank])).astype(np.float32))
+        product = times_gram_matrix(rows, basis)
+    values, rotation = np.linalg.eigh(basis.T @ product)
+    real = values > NEGLIGIBLE_SHARE * values[-1]
+    directions, _, _ = np.linalg.svd(product @ (rotation[:, real] / np.sqrt(values[real])), full_matrices=False)
+    return LatentSpace(row_of_term, np.ascontiguousarray(weights * directions[:, :rank], np.float32))
