@@ -18,7 +18,7 @@ from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.evaluation import score
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.splits import IS_TEST, IS_TRAIN, with_folds
-from turnstile.modeling.trees import NO_SPLIT
+from turnstile.modeling.trees import NO_SPLIT, Sides, TreeEnsemble
 from turnstile.sources.scratch import materialize
 
 SMALL = BoostingSettings(learning_rate=0.1, max_depth=3, n_trees=40)
@@ -269,3 +269,20 @@ def test_equal_crowds_give_a_model_without_splits(data):
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         BoostingSettings(**change)
+
+
+@pytest.mark.parametrize("depth", [1, 2, 6, 8])
+def test_one_lookup_per_twig_credits_what_its_leaves_would(depth):
+    rng = np.random.default_rng(depth)
+    tree = TreeEnsemble.unsplit("abcd", [range(7)] * 4, 0.0, 1, depth)
+    tree.split_feature[:], tree.threshold[:] = (rng.integers(high, size=tree.threshold.shape) for high in (4, 7))
+    tree.value[:], bins = rng.normal(size=tree.value.shape), rng.integers(8, size=(4, 300), dtype=np.uint8)
+    shares = np.bincount(next(tree.routes(Sides(bins), depth)), minlength=2**depth) / 300
+
+    expected, levels = np.zeros(bins.shape), np.arange(depth)
+    for leaf, (path, credits) in enumerate(zip(attribution._paths(depth), attribution._leaf_credits(tree, 0, shares))):
+        goes_right = bins[tree.split_feature[0, path]].T > tree.threshold[0, path]
+        satisfied = goes_right == (leaf >> levels[::-1] & 1)
+        np.add.at(expected, tree.split_feature[0, path], credits[satisfied @ 2**levels].T)
+    table = attribution._TwigTable(tree, 0, shares)
+    assert table.contributions(bins) == pytest.approx(expected[table.features], abs=1e-9)
