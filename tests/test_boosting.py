@@ -286,3 +286,8 @@ def test_one_lookup_per_twig_credits_what_its_leaves_would(depth):
         np.add.at(expected, tree.split_feature[0, path], credits[satisfied @ 2**levels].T)
     table = attribution._TwigTable(tree, 0, shares)
     assert table.contributions(bins) == pytest.approx(expected[table.features], abs=1e-9)
+
+
+def test_the_ablation_spends_no_pass_on_split_gains(data, monkeypatch):
+    monkeypatch.delattr(boosting, "with_measured_gains")
+    assert all(row.r2 > 0.8 for row in attribution.ablate_away_team(data, SMALL).collect())
