@@ -19,6 +19,7 @@ from turnstile.modeling.evaluation import score
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.splits import IS_TEST, IS_TRAIN, with_folds
 from turnstile.modeling.trees import NO_SPLIT, Sides, TreeEnsemble
+from turnstile.plans import modeling
 from turnstile.sources.scratch import materialize
 
 SMALL = BoostingSettings(learning_rate=0.1, max_depth=3, n_trees=40)
@@ -291,3 +292,10 @@ def test_one_lookup_per_twig_credits_what_its_leaves_would(depth):
 def test_the_ablation_spends_no_pass_on_split_gains(data, monkeypatch):
     monkeypatch.delattr(boosting, "with_measured_gains")
     assert all(row.r2 > 0.8 for row in attribution.ablate_away_team(data, SMALL).collect())
+
+
+@pytest.mark.parametrize("plan", [modeling.residual_histogram, modeling.prediction_intervals])
+def test_a_diagnostic_spends_no_pass_on_split_gains(spark, data, monkeypatch, plan):
+    monkeypatch.delattr(boosting, "with_measured_gains")
+    monkeypatch.setattr(modeling, "_prepared", lambda spark, data_dir: data)
+    assert not plan(spark, "", settings=replace(SMALL, n_trees=2)).isEmpty()
