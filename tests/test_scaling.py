@@ -58,3 +58,19 @@ def test_the_clean_table_is_the_same_with_clubs_cut_into_lanes_and_no_broadcasts
     monkeypatch.setattr(timeline, "MIN_LANE_ROWS", 1)
     with session_settings(spark, NO_BROADCASTS):
         assert_same_rows(inputs.clean(spark, odd_dir), run_statement("clean_matches", odd_dir))
+
+
+def test_visitors_cut_into_lanes_are_shuffled_once_in_an_untuned_session(spark, medium_dir, capsys, monkeypatch):
+    monkeypatch.setattr(timeline, "_even_lane_size", lambda spark, total: 100)
+    untuned = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    with session_settings(spark, untuned):
+        plan = plan_of(inputs.clean(spark, medium_dir), capsys)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan[: plan.index("FileScan")]) == ["away_team"]
+
+
+def test_a_long_timeline_is_sorted_in_more_partitions_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_PARTITION_ROWS", 100)
+    rows = spark.range(2000).selectExpr("id % 500 AS club", "id")
+    summed = timeline.Timeline(rows, ["club"], ["id"]).with_sums(rows, {"earlier": timeline.Sum("1")})
+    assert summed.rdd.getNumPartitions() == 20
+    assert {row.id: row.earlier for row in summed.collect()} == {n: n // 500 or None for n in range(2000)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.cleaning import encoding, features, history, weather
 from turnstile.session import concurrently
+from turnstile.sources.scratch import materialize
 
 CLEAN_INPUTS = (
     "match_id", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals", "attendance",
@@ -61,21 +62,22 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
     by visitor, and each side's windows and lookup joins share that shuffle.
     """
     lookups = (_describe_hosts, weather.league_climate, features.season_starts)
-    timelines = (history.home_matches, history.away_matches, history.visits)
-    hosts, climate, starts, home, away, visits = concurrently(
+    timelines = (history.home_matches, history.visiting_days)
+    hosts, climate, starts, home, visits = concurrently(
         matches.sparkSession, *(partial(prepare, matches) for prepare in lookups + timelines)
     )
     hosted = history.add(matches, home, history.FORM, history.CROWD_RATIO, history.REST_DAYS)
+    hosted = features.with_alternate_venue(weather.fill(home.join(hosted, hosts), climate))
+    if visits.is_cut:
+        # Otherwise each kind of context row for the visitors' lanes would repeat the shuffle by host.
+        hosted = materialize(hosted, "hosted")
 
     return (
-        home.join(hosted, hosts)
-        .transform(weather.fill, climate)
-        .transform(features.with_alternate_venue)
-        .transform(history.add, visits, history.AWAY_DRAW, source=hosted)
+        history.add(hosted, visits, history.AWAY_DRAW, history.AWAY_QUALITY, source=hosted)
         .transform(visits.join, encoding.visitor_codes(hosts))
-        .transform(visits.join, features.rival_fixtures(rivalries), "home_team")
-        .fillna({"away_team_enc": encoding.NEVER_HOSTED, "is_rivalry": 0})
-        .transform(history.add, away, history.AWAY_QUALITY)
+        .transform(visits.join, features.rival_hosts(rivalries))
+        .transform(features.with_rival_host_flag)
+        .fillna({"away_team_enc": encoding.NEVER_HOSTED})
         .transform(features.with_season_progress, starts)
         .transform(features.with_calendar)
         .transform(features.with_economics)

@@ -103,6 +103,17 @@ def rival_fixtures(rivalries: DataFrame) -> DataFrame:
     return rivalries.selectExpr(both_orders).distinct().withColumn("is_rivalry", F.lit(1))
 
 
+def rival_hosts(rivalries: DataFrame) -> DataFrame:
+    """Per visitor, the list of its `rival_hosts`."""
+    return rival_fixtures(rivalries).groupBy("away_team").agg(F.collect_list("home_team").alias("rival_hosts"))
+
+
+def with_rival_host_flag(matches: DataFrame) -> DataFrame:
+    """Add `is_rivalry` to matches that carry the column of `rival_hosts`."""
+    is_rivalry = flag(F.array_contains("rival_hosts", F.col("home_team")))
+    return matches.withColumn("is_rivalry", is_rivalry).drop("rival_hosts")
+
+
 def with_rivalry(fixtures: DataFrame, rivalries: DataFrame) -> DataFrame:
     """Add `is_rivalry`: whether host and visitor are a listed pair, in either order."""
     return join_lookup(fixtures, rival_fixtures(rivalries), ["home_team", "away_team"]).fillna({"is_rivalry": 0})

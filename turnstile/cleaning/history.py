@@ -18,6 +18,8 @@ MAX_CROWD_RATIO = 4.0
 NEUTRAL_DRAW = 1.0
 
 SAME_SEASON = ("season",)
+AS_PLAYED = ("match_date", "match_id")
+BY_DAY_AND_HOST = ("match_date", "home_team", "match_id")
 HOST_POINTS = "CASE sign(zeroifnull(home_goals) - zeroifnull(away_goals)) WHEN 1 THEN 3 WHEN 0 THEN 1 ELSE 0 END"
 VISITOR_WON = "int(zeroifnull(away_goals) > zeroifnull(home_goals))"
 
@@ -49,7 +51,10 @@ CROWD_RATIO = Feature(
 
 # The visitor's win rate in its earlier away matches of the season.
 AWAY_QUALITY = Feature(
-    {"_won": Sum(VISITOR_WON, within=SAME_SEASON), "_played": Sum("1", within=SAME_SEASON)},
+    {
+        "_won": Sum(VISITOR_WON, within=SAME_SEASON, order=AS_PLAYED),
+        "_played": Sum("1", within=SAME_SEASON, order=AS_PLAYED),
+    },
     {"away_team_quality": f"coalesce(_won / _played, {UNKNOWN_WIN_RATE}D)"},
 )
 
@@ -66,17 +71,22 @@ AWAY_DRAW = Feature(
 
 def home_matches(matches: DataFrame) -> Timeline:
     """Each host's stored home matches in the order they were played."""
-    return Timeline(matches, ["home_team"], ["match_date", "match_id"])
+    return Timeline(matches, ["home_team"], AS_PLAYED)
 
 
 def away_matches(matches: DataFrame) -> Timeline:
     """Each visitor's stored away matches in the order they were played."""
-    return Timeline(matches, ["away_team"], ["match_date", "match_id"])
+    return Timeline(matches, ["away_team"], AS_PLAYED)
 
 
 def visits(matches: DataFrame) -> Timeline:
     """The timeline of `AWAY_DRAW`: like `away_matches`, but visits on one day are ordered by host."""
-    return Timeline(matches, ["away_team"], ["match_date", "home_team", "match_id"])
+    return Timeline(matches, ["away_team"], BY_DAY_AND_HOST)
+
+
+def visiting_days(matches: DataFrame) -> Timeline:
+    """Like `visits`, but cut only between days, so that one shuffle serves `AWAY_QUALITY` too."""
+    return Timeline(matches, ["away_team"], BY_DAY_AND_HOST, cut_by=["match_date"])
 
 
 def add(matches: DataFrame, timeline: Timeline, *features: Feature, source: DataFrame | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ window, wherever the cuts fall, and where no key is oversized the plan is the pl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnstile.operators.keyed import top_per_key
@@ -21,6 +22,8 @@ from turnstile.operators.keyed import top_per_key
 MIN_LANE_ROWS = 25_000
 LANES_PER_PARTITION = 4
 PROBES_PER_LANE = 128
+# A task holds several sorts of its rows at once. Beyond about this many wide rows they would spill to disk.
+MAX_PARTITION_ROWS = 300_000
 
 EARLIER = (Window.unboundedPreceding, -1)
 ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -34,31 +37,47 @@ def last(count: int) -> tuple[int, int]:
 class Sum(NamedTuple):
     """The sum of an SQL expression over the `EARLIER`, the `last` few or `ALL` rows of a key; null without any.
 
-    With `within`, only rows that also agree on those columns count.
+    With `within`, only rows that also agree on those columns count. A sum over all `EARLIER` rows may have
+    an `order` of its own, which must begin with the columns by which the timeline is cut.
     """
 
     value: str
     frame: tuple[int, int] = EARLIER
     within: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 class Timeline:
     """The rows of a stored table by `key`, in `order`. Neither may hold nulls, and together they must be unique.
 
     The methods take those rows with any columns added. They leave a lane column on them, so that a
-    `join` after `with_sums` needs no shuffle of its own.
+    `join` after `with_sums` needs no shuffle of its own. With `cut_by`, the first columns of `order`,
+    rows that agree on those stay in one lane.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], lane_rows: int | None = None) -> None:
-        self._stored, self._key, self._order = rows, list(key), list(order)
-        self._lane = "_".join(["_lane", *key, *order])
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        lane_rows: int | None = None,
+        cut_by: Sequence[str] = (),
+    ) -> None:
+        self._stored, self._key, self._order, self._cut_by = rows, list(key), list(order), list(cut_by or order)
+        self._lane = "_".join(["_lane", *key, *self._cut_by])
         total = rows.count()
+        self._partitions = _more_partitions(rows.sparkSession, total)
         lane_rows = lane_rows or _even_lane_size(rows.sparkSession, total)
         cuts = self._choose_cuts(lane_rows) if total > lane_rows else None
         self._cuts = F.broadcast(rows.sparkSession.createDataFrame(cuts)) if cuts else None
         self._search_steps = max(map(len, cuts["_cuts"])).bit_length() if cuts else 0
         self._lane_key = [*key, self._lane] if cuts else list(key)
 
+    @property
+    def is_cut(self) -> bool:
+        """Whether some key has several lanes."""
+        return self._cuts is not None
+
     def with_sums(self, rows: DataFrame, sums: Mapping[str, Sum], source: DataFrame | None = None) -> DataFrame:
         """Add each sum under its name, with one shuffle for all of them.
 
@@ -66,20 +85,18 @@ class Timeline:
         """
         values = {name: F.expr(term.value) for name, term in sums.items()}
         windows = {
-            name: F.sum(name).over(
-                Window.partitionBy(*self._lane_key, *term.within).orderBy(*self._order).rowsBetween(*term.frame)
-            )
+            name: F.sum(name).over(self._window(term))
             for name, term in sorted(sums.items(), key=lambda item: len(item[1].within))
         }
         rows = self._in_lanes(rows).withColumns(values)
         if self._cuts is None:
-            return rows.withColumns(windows)
+            return self._spread(rows).withColumns(windows)
 
         oversized = self._in_lanes(self._stored if source is None else source, "inner").withColumns(values)
         rows = rows.withColumn("_is_real", F.lit(True))
         for context in (*self._totals_of_other_lanes(oversized, sums), *self._rows_before_lanes(oversized, sums)):
             rows = rows.unionByName(context, allowMissingColumns=True)
-        return rows.withColumns(windows).where("_is_real").drop("_is_real")
+        return self._spread(rows).withColumns(windows).where("_is_real").drop("_is_real")
 
     def join(self, rows: DataFrame, lookup: DataFrame, *also_on: str) -> DataFrame:
         """Left-join a table with one row per key and `also_on` columns, using the lane as salt."""
@@ -88,6 +105,15 @@ class Timeline:
             lookup = lookup.join(self._cuts, self._key, "left").withColumn(self._lane, lanes).drop("_cuts")
         return self._in_lanes(rows).join(lookup, [*self._lane_key, *also_on], "left")
 
+    def _window(self, term: Sum) -> WindowSpec:
+        order = list(term.order or self._order)
+        if order != self._order and (term.frame != EARLIER or order[: len(self._cut_by)] != self._cut_by):
+            raise ValueError(f"A sum in its own order must cover all earlier rows and begin with {self._cut_by}.")
+        return Window.partitionBy(*self._lane_key, *term.within).orderBy(*order).rowsBetween(*term.frame)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._lane_key) if self._partitions else rows
+
     def _totals_of_other_lanes(self, rows: DataFrame, sums: Mapping[str, Sum]) -> Iterator[DataFrame]:
         """Per lane, what the others add to its unbounded sums. With nulls as its order, this row comes first."""
         unbounded = {name: term for name, term in sums.items() if term.frame in (EARLIER, ALL)}
@@ -122,7 +148,7 @@ class Timeline:
         `LANES_PER_PARTITION` cuts per shuffle partition at any data size, so they can be broadcast.
         """
         spacing = min(PROBES_PER_LANE, lane_rows)
-        positions = self._stored.select(*self._key, F.struct(*self._order).alias("_at"))
+        positions = self._stored.select(*self._key, F.struct(*self._cut_by).alias("_at"))
         rank = F.row_number().over(Window.partitionBy(*self._key).orderBy("_at"))
         probes = positions.sample(spacing / lane_rows, seed=0).withColumn("_rank", rank)
         starts = probes.where(F.col("_rank") % spacing == 0)
@@ -134,11 +160,17 @@ class Timeline:
             return rows
         rows = rows.join(self._cuts, self._key, how).withColumn(self._lane, F.lit(0))
         for stride in (2**step for step in reversed(range(self._search_steps))):
-            passed = f"get(_cuts, {self._lane} + {stride - 1}) <= struct({', '.join(self._order)})"
+            passed = f"get(_cuts, {self._lane} + {stride - 1}) <= struct({', '.join(self._cut_by)})"
             rows = rows.withColumn(self._lane, F.expr(f"{self._lane} + if({passed}, {stride}, 0)"))
         return rows.drop("_cuts")
 
 
+def _more_partitions(spark: SparkSession, total: int) -> int | None:
+    """How many partitions the rows need, if the session's shuffle partitions are too few."""
+    needed = math.ceil(total / MAX_PARTITION_ROWS)
+    return needed if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def _even_lane_size(spark: SparkSession, total: int) -> int:
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_LANE_ROWS, total // (partitions * LANES_PER_PARTITION))
+    return max(MIN_LANE_ROWS, min(total // partitions, MAX_PARTITION_ROWS) // LANES_PER_PARTITION)
