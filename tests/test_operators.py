@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column_by
-from turnstile.operators import timeline
+from turnstile.operators import keyed, timeline
 from turnstile.operators.distributions import histogram, quantiles, value_counts
-from turnstile.operators.keyed import most_frequent, newest
+from turnstile.operators.keyed import most_frequent, newest, with_keys_of
 from turnstile.operators.moments import cross_products, means_and_covariance
 from turnstile.operators.numbering import with_position
 from turnstile.operators.substrings import max_by_substring
@@ -123,3 +123,12 @@ def test_cross_products_add_up_to_the_covariance_of_all_groups(events, event_row
 def test_a_result_beyond_its_bound_fails_instead_of_being_cut(spark):
     with pytest.raises(ValueError, match="at most 3 seasons"):
         collect_bounded(spark.range(4), 3, "seasons")
+
+
+@pytest.mark.parametrize("words", [1, keyed.BITMAP_WORDS])
+def test_only_rows_with_wanted_keys_stay_however_full_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(keyed, "BITMAP_WORDS", words)
+    rows = spark.range(3000).selectExpr("string(nullif(id % 500, 0)) AS club", "int(id % 2) AS season", "id")
+    wanted = rows.where("id % 500 < 100").select("club", "season")
+    found = with_keys_of(rows, wanted).collect()
+    assert sorted(row.id for row in found) == [n for n in range(3000) if 0 < n % 500 < 100]
