@@ -197,3 +197,10 @@ class TestKeyedTable:
         table.upsert(rows(("a", 1, "x"), ("b", 1, "x")))
         table.upsert(rows(("a", 2, "y")))
         assert table.read(matching=rows((None, None, "x")).select("value")).collect() == [("b", 1, "x")]
+
+
+def test_a_large_partition_is_written_as_several_csv_files(spark, output):
+    output.write_csv("numbers", spark.range(450_000, numPartitions=1))
+    written = [path.read_text().split() for path in sorted(Path(output.path("numbers")).glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in written] == [("id", 200_000), ("id", 200_000), ("id", 50_000)]
+    assert [int(line) for lines in written for line in lines[1:]] == list(range(450_000))
