@@ -5,6 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_statement, session_settings
+from turnstile.collection.matches import attach_weather
+from turnstile.collection.weather import READINGS
 from turnstile.operators import timeline
 from turnstile.operators.keyed import join_lookup
 from turnstile.plans import collection, inputs, reports
@@ -74,3 +76,12 @@ def test_a_long_timeline_is_sorted_in_more_partitions_than_the_session_has(spark
     summed = timeline.Timeline(rows, ["club"], ["id"]).with_sums(rows, {"earlier": timeline.Sum("1")})
     assert summed.rdd.getNumPartitions() == 20
     assert {row.id: row.earlier for row in summed.collect()} == {n: n // 500 or None for n in range(2000)}
+
+
+def test_weather_readings_are_shuffled_once_to_meet_their_games(spark, capsys):
+    games = spark.range(4).selectExpr("id", "string(id) AS weather_key")
+    readings = spark.range(2, 9).selectExpr("string(id) AS weather_key", *(f"id * 1D AS {name}" for name in READINGS))
+    with session_settings(spark, NO_BROADCASTS):
+        attached = attach_weather(games, readings)
+        assert plan_of(attached, capsys).count("Exchange") == 2
+    assert {row.id: row.temperature_max for row in attached.collect()} == {0: None, 1: None, 2: 2.0, 3: 3.0}
