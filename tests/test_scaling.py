@@ -4,12 +4,15 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_statement, session_settings
+from tests.support import QUICK, assert_same_rows, run_statement, session_settings
 from turnstile.collection.matches import attach_weather
 from turnstile.collection.weather import READINGS
-from turnstile.operators import timeline
+from turnstile.modeling import boosting
+from turnstile.operators import moments, timeline
 from turnstile.operators.keyed import join_lookup
-from turnstile.plans import collection, inputs, reports
+from turnstile.plans import collection, inputs, reports, training
+from turnstile.serving import model_store
+from turnstile.sources.scratch import materialize
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -85,3 +88,31 @@ def test_weather_readings_are_shuffled_once_to_meet_their_games(spark, capsys):
         attached = attach_weather(games, readings)
         assert plan_of(attached, capsys).count("Exchange") == 2
     assert {row.id: row.temperature_max for row in attached.collect()} == {0: None, 1: None, 2: 2.0, 3: 3.0}
+
+
+def test_many_columns_are_profiled_in_compiled_aggregates(spark, capsys, monkeypatch):
+    scans = []
+    monkeypatch.setattr(moments, "collect_bounded", lambda rows, *_: scans.append(rows) or rows.collect())
+    rows = spark.range(4).selectExpr("id % 2 AS half", *(f"nullif(id, 3) + {n} AS c{n}" for n in range(30)))
+    assert moments.column_profiles(rows, rows.columns[1:], "half") == {
+        0: {f"c{n}": (2, 0, n, n + 2, 2 * n + 2) for n in range(30)},
+        1: {f"c{n}": (1, 1, n + 1, n + 1, n + 1) for n in range(30)},
+    }
+    assert {len(re.findall(r"\*\(\d+\) HashAggregate", plan_of(scan, capsys))) for scan in scans} == {2}
+
+
+def test_a_model_fitted_only_to_forecast_spends_no_pass_on_split_gains(spark, output, monkeypatch):
+    passes = []
+    monkeypatch.setattr(boosting, "with_measured_gains", lambda model, rows: passes.append(rows) or model)
+    monkeypatch.setattr(training.Lookups, "build", lambda *_: None)
+    table = spark.range(90).selectExpr(
+        "string(id) AS match_id",
+        "int(2010 + id div 30) AS season",
+        "make_date(season, 11, id % 30 + 1) AS match_date",
+        "0 AS is_playoff",
+        "id % 7 AS day_of_week",
+        "9000D + 500 * day_of_week AS attendance",
+    )
+    training.deploy(materialize(table, "features"), output, QUICK)
+    assert model_store.load_forecaster(output).model.n_trees == QUICK.n_trees
+    assert not passes
