@@ -67,6 +67,26 @@ def test_words_whose_hashes_collide_keep_their_own_ids(tokenizer_file, monkeypat
         assert encoded(colliding, [prose(seed, 9)]) == [library_ids(tokenizer_file, prose(seed, 9), 1)]
 
 
+@pytest.mark.parametrize(("added", "dtype"), [("7", np.uint16), ("new", np.uint32)])
+@pytest.mark.parametrize("is_listed", [False, True])
+def test_the_width_of_ids_is_known_without_building_the_tokenizer(tmp_path, monkeypatch, is_listed, added, dtype):
+    ids = {str(number): number for number in range(1 << 16)}
+    full = Tokenizer(models.Unigram([(word, -1.0) for word in ids], 0) if is_listed else models.WordLevel(ids, "0"))
+    full.add_tokens([added])
+    full.save(path := str(tmp_path / "full.json"))
+    with monkeypatch.context() as patched:
+        patched.setattr(tokenizing, "Tokenizer", None)
+        unbuilt = TextEncoder(path, 1)
+    assert unbuilt.dtype == dtype
+    assert encoded(unbuilt, [added]) == [library_ids(path, added, 1)]
+
+
+def test_white_space_that_ends_a_text_is_not_cut_by_the_next_text(any_tokenizer_file):
+    texts = ["\n\n", "\u0301", "\n\n", "word"]
+    expected = [library_ids(any_tokenizer_file, text, 1) for text in texts]
+    assert encoded(encoder(any_tokenizer_file, 1), texts) == expected
+
+
 def test_an_unknown_kind_of_tokenizer_sees_whole_texts_and_large_ids_get_32_bits(spark, tmp_path):
     phrases = Tokenizer(models.WordLevel({"?": 0, "two words": 70_000}, "?"))
     phrases.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(",")

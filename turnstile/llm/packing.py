@@ -104,8 +104,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = TextEncoder(tokenizer_file, end_id)
-    shared, dtype = share(docs.sparkSession, encoder), encoder.dtype
+    shared = share(docs.sparkSession, TextEncoder(tokenizer_file, end_id))
     pools = max(1, math.ceil(docs.count() / pool_documents))
     pieces = ids_and_texts(docs).mapInArrow(lambda batches: _cut(batches, shared.value, capacity), PIECES)
     pool = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)).cast("int")
@@ -121,7 +120,7 @@ def pack_documents(
         pieces.unionByName(counts.select("pool", "length", before.alias("before")), allowMissingColumns=True)
         .repartitionById(pools, "pool")
         .sortWithinPartitions("pool", F.desc("length"), F.asc_nulls_last("before"), "doc_id", "piece", "ids")
-        .mapInArrow(lambda batches: _place(batches, plan.value, capacity, dtype), PLACED_PIECES)
+        .mapInArrow(lambda batches: _place(batches, plan.value, capacity, shared.value.dtype), PLACED_PIECES)
     )
 
 

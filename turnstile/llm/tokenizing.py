@@ -56,25 +56,27 @@ class TextEncoder:
     A corpus repeats its words, so where the tokenizer is known to encode word by word, each
     distinct word goes to the library once and is then remembered, up to a fixed amount. Broadcast
     the encoder: executors then need no tokenizer file, and a worker keeps its words between tasks.
+    A parsed tokenizer takes tens of megabytes, so the file is parsed only where the encoder is used.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
-        largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self.dtype = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
-        self._end = array(self.dtype.char, [end_id]).tobytes()
-        self._by_word = _encodes_word_by_word(settings)
-        self._drops_spaces = settings["pre_tokenizer"] == WORD_LEVEL
-        self._lowers_case = {"type": "Lowercase"} in _normalizers(settings)
-        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
+        self._definition, self._end_id = Path(tokenizer_file).read_bytes(), end_id
         self._tokenizer: Tokenizer | None = None
-        self._forget()
+        self._dtype: np.dtype | None = None
+
+    @property
+    def dtype(self) -> np.dtype:
+        """The narrowest of the 16-bit and 32-bit types that holds every id."""
+        if self._dtype is None:
+            self._read_settings()
+        return self._dtype
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets that divide it by text."""
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._read_settings()
+            self._forget()
+            self._tokenizer = Tokenizer.from_buffer(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         data, bounds = unpack(texts)
@@ -86,6 +88,15 @@ class TextEncoder:
         ids, offsets = unpack(self._look_up(coded.dictionary).take(coded.indices), self.dtype)
         return ids, offsets[np.append(0, text_ends)]
 
+    def _read_settings(self) -> None:
+        settings = json.loads(self._definition)
+        self._dtype = np.dtype(np.uint16 if max(self._end_id, _largest_id(settings)) < 1 << 16 else np.uint32)
+        self._end = array(self._dtype.char, [self._end_id]).tobytes()
+        self._by_word = _encodes_word_by_word(settings)
+        self._drops_spaces = settings["pre_tokenizer"] == WORD_LEVEL
+        self._lowers_case = {"type": "Lowercase"} in _normalizers(settings)
+        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A hash only proposes a remembered word; their bytes decide."""
         if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
@@ -136,6 +147,14 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return span_hashes(data, bounds[:-1], bounds[1:])
 
 
+def _largest_id(settings: dict) -> int:
+    """A vocabulary maps tokens to ids or lists them in order. Added tokens that it lacks are numbered after it."""
+    vocabulary, added = settings["model"]["vocab"], settings["added_tokens"]
+    if isinstance(vocabulary, list):
+        vocabulary = {token: number for number, (token, _) in enumerate(vocabulary)}
+    return max(vocabulary.values(), default=-1) + sum(token["content"] not in vocabulary for token in added)
+
+
 def _normalizers(settings: dict) -> list[dict]:
     normalizer = settings["normalizer"]
     return normalizer.get("normalizers", [normalizer]) if normalizer else []
