@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column_by
-from turnstile.operators import keyed, timeline
+from turnstile.operators import distributions, keyed, timeline
 from turnstile.operators.distributions import histogram, quantiles, value_counts
 from turnstile.operators.keyed import most_frequent, newest, with_keys_of
 from turnstile.operators.moments import cross_products, means_and_covariance
@@ -132,3 +132,20 @@ def test_only_rows_with_wanted_keys_stay_however_full_the_bitmap_is(spark, monke
     wanted = rows.where("id % 500 < 100").select("club", "season")
     found = with_keys_of(rows, wanted).collect()
     assert sorted(row.id for row in found) == [n for n in range(3000) if 0 < n % 500 < 100]
+
+
+def test_only_large_groups_have_their_values_counted_for_medians(spark, monkeypatch):
+    counted = []
+
+    def counting(rows, *arguments):
+        counted.append(rows.count())
+        return value_counts(rows, *arguments)
+
+    monkeypatch.setattr(distributions, "MAX_GATHERED_ROWS", 10)
+    monkeypatch.setattr(distributions, "value_counts", counting)
+    rows = spark.range(100).selectExpr(
+        "if(id < 30, id % 4, 9) AS club", "id * id % 17 AS goals", "if(id % 4 = 1, NULL, sqrt(id)) AS warmth"
+    )
+    found = distributions.median_columns(rows, ["goals", "warmth"], "club").toPandas().set_index("club").sort_index()
+    assert found.to_numpy() == pytest.approx(rows.toPandas().groupby("club").median().to_numpy(), nan_ok=True)
+    assert counted == [70]

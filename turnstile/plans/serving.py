@@ -76,7 +76,7 @@ def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_feature_defaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each host's typical feature values as JSON, and return them one per row."""
     output = OutputFolder(spark, output_dir)
-    lookups.write_host_defaults(inputs.stored_features(spark, data_dir), output)
+    lookups.write_host_defaults(profiles.latest_season_matches(inputs.stored_features(spark, data_dir)), output)
     defaults = lookups.read_host_defaults(output).select("home_team", "defaults.*")
     return defaults.unpivot("home_team", None, "feature", "default_value")
 
