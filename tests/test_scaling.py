@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import QUICK, assert_same_rows, run_statement, session_settings
@@ -10,7 +11,7 @@ from turnstile.collection.weather import READINGS
 from turnstile.modeling import boosting
 from turnstile.operators import moments, timeline
 from turnstile.operators.keyed import join_lookup
-from turnstile.plans import collection, inputs, reports, training
+from turnstile.plans import collection, exploration, inputs, reports, training
 from turnstile.serving import model_store
 from turnstile.sources.scratch import materialize
 
@@ -22,6 +23,19 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """The columns of each starting table that a plan stores, by its label."""
+    columns = {}
+
+    def recording(rows, label, **options):
+        columns[label] = set(rows.columns)
+        return materialize(rows, label, **options)
+
+    monkeypatch.setattr(inputs, "materialize", recording)
+    return columns
+
+
 def test_a_report_reads_only_the_columns_it_uses(spark, small_dir, capsys):
     [scan] = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(reports.attendance_by_season(spark, small_dir), capsys))
     read = {column.partition("#")[0] for column in scan.split(",")}
@@ -116,3 +130,8 @@ def test_a_model_fitted_only_to_forecast_spends_no_pass_on_split_gains(spark, ou
     training.deploy(materialize(table, "features"), output, QUICK)
     assert model_store.load_forecaster(output).model.n_trees == QUICK.n_trees
     assert not passes
+
+
+def test_key_findings_store_neither_ids_nor_gate_figures(spark, odd_dir, stored_columns):
+    assert_same_rows(exploration.explore_key_findings(spark, odd_dir), run_statement("explore_key_findings", odd_dir))
+    assert stored_columns["clean"].isdisjoint({"match_id", "stadium_name", "attendance_pct", "estimated_revenue"})

@@ -90,10 +90,15 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
 
 def feature_table(clean: DataFrame, *also: str) -> DataFrame:
     """The clean table's ids, targets and numeric features, with 0/1 columns in place of its categories."""
+    return with_indicators(clean).selectExpr(*FEATURE_TABLE_COLUMNS, *also)
+
+
+def with_indicators(clean: DataFrame) -> DataFrame:
+    """Add the feature table's 0/1 columns for the categories of clean matches."""
     indicators = {}
     for attribute in encoding.MODEL_LEVELS:
         indicators |= encoding.indicators(attribute, F.col(attribute))
-    return clean.withColumns(indicators).selectExpr(*FEATURE_TABLE_COLUMNS, *also)
+    return clean.withColumns(indicators)
 
 
 def validate(clean: DataFrame) -> None:
