@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import QUICK, assert_same_rows, run_statement, session_settings
+from tests.support import QUICK, assert_same_rows, column_by, frame, raw_match, run_statement, session_settings
+from turnstile.cleaning import screening
 from turnstile.collection.matches import attach_weather
 from turnstile.collection.weather import READINGS
 from turnstile.modeling import boosting
@@ -135,3 +136,25 @@ def test_a_model_fitted_only_to_forecast_spends_no_pass_on_split_gains(spark, ou
 def test_key_findings_store_neither_ids_nor_gate_figures(spark, odd_dir, stored_columns):
     assert_same_rows(exploration.explore_key_findings(spark, odd_dir), run_statement("explore_key_findings", odd_dir))
     assert stored_columns["clean"].isdisjoint({"match_id", "stadium_name", "attendance_pct", "estimated_revenue"})
+
+
+def test_screening_joins_only_the_matches_that_were_delivered_again(spark, monkeypatch):
+    joined = []
+
+    def recording(rows, mark=screening.mark_first_deliveries):
+        joined.extend(row.row_id for row in rows.collect())
+        return mark(rows)
+
+    monkeypatch.setattr(screening, "mark_first_deliveries", recording)
+    raw = frame(spark, "matches_raw", [*map(raw_match, range(20)), raw_match(20, match_id="m0003")])
+    outcomes = column_by(screening.screen(raw), "row_id", "outcome")
+    assert outcomes == dict.fromkeys(range(20), "kept") | {20: "duplicate_match_id"}
+    assert sorted(joined) == [3, 20]
+
+
+@pytest.mark.parametrize(("rows", "files"), [(600, 3), (120_000, 6)])
+def test_a_partitioned_table_is_shuffled_only_to_avoid_tiny_files(spark, output, rows, files):
+    table = spark.range(rows, numPartitions=2).selectExpr("id", "int(id % 3) AS season")
+    written = output.write_table("numbers", table, partition_by="season")
+    assert len(written.inputFiles()) == files
+    assert written.count() == rows and written.exceptAll(table).isEmpty()

@@ -79,11 +79,8 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
         .transform(features.with_rival_host_flag)
         .fillna({"away_team_enc": encoding.NEVER_HOSTED})
         .transform(features.with_season_progress, starts)
-        .transform(features.with_calendar)
-        .transform(features.with_economics)
+        .transform(features.with_row_features)
         .transform(features.with_goals)
-        .transform(features.with_stage)
-        .transform(features.with_market_tier)
         .selectExpr(*CLEAN_COLUMNS)
     )
 

@@ -19,6 +19,17 @@ LAST_MID_MATCHWEEK = 25
 LARGE_MARKET = 5_000_000
 MEDIUM_MARKET = 1_000_000
 
+# These follow from the other columns of a clean match, so they need not be stored or shuffled with it.
+ROW_FEATURES = (
+    "day_of_week", "month", "is_weekend", "is_capacity_restricted",
+    "attendance_pct", "estimated_revenue", "season_stage", "market_size_tier",
+)
+
+
+def with_row_features(matches: DataFrame) -> DataFrame:
+    """Add the `ROW_FEATURES`, and fill the columns that they follow from."""
+    return with_market_tier(with_stage(with_economics(with_calendar(matches))))
+
 
 def with_calendar(matches: DataFrame) -> DataFrame:
     """Add the weekday (0 is Monday), the month, and the weekend and restricted-season flags."""
