@@ -158,3 +158,12 @@ def test_a_partitioned_table_is_shuffled_only_to_avoid_tiny_files(spark, output,
     written = output.write_table("numbers", table, partition_by="season")
     assert len(written.inputFiles()) == files
     assert written.count() == rows and written.exceptAll(table).isEmpty()
+
+
+def test_the_feature_report_derives_what_it_can_after_its_sort(spark, odd_dir, capsys):
+    report = reports.model_features(spark, odd_dir)
+    above, _, below = plan_of(report, capsys).partition("Exchange rangepartitioning")
+    assert below and all(f"AS {name}#" in above for name in ("estimated_revenue", "season_stage", "month"))
+    assert_same_rows(report, run_statement("model_features", odd_dir))
+    order = [(row.season, row.match_date, row.home_team) for row in report.collect()]
+    assert order == sorted(order)

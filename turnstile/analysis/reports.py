@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.cleaning.features import RESTRICTED_SEASON, with_rivalry
+from turnstile.cleaning.features import RESTRICTED_SEASON, ROW_FEATURES, with_rivalry, with_row_features
 from turnstile.collection.clubs import by_host
 from turnstile.functions.measures import flag, mean_where, percent_above
 from turnstile.functions.rounding import round_half_away, whole
@@ -43,6 +43,7 @@ FEATURE_REPORT_COLUMNS = (
     "home_team_enc", "away_team_enc", "away_team_draw", "is_alternate_venue",
     "stadium_capacity", "metro_population", "avg_ticket_price_usd", "conference", "market_size_tier",
 )
+UNREAD_BY_FEATURE_REPORT = ("stadium_name", "home_goals", "away_goals", "goal_diff", *ROW_FEATURES)
 
 
 def avg_attendance_by_team(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -166,7 +167,9 @@ def form_vs_attendance(matches: DataFrame) -> DataFrame:
 
 def model_features(matches: DataFrame) -> DataFrame:
     """Every match with its targets, features and readable labels, in season and date order."""
-    return matches.selectExpr(*FEATURE_REPORT_COLUMNS).orderBy("season", "match_date", "home_team", "match_id")
+    lean = matches.select(*(name for name in FEATURE_REPORT_COLUMNS if name not in ROW_FEATURES))
+    ordered = lean.orderBy("season", "match_date", "home_team", "match_id")
+    return with_row_features(ordered).selectExpr(*FEATURE_REPORT_COLUMNS)
 
 
 def attendance_by_team(matches: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def form_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean match with its features and readable labels, for analysts."""
-    return reports.model_features(inputs.stored_clean(spark, data_dir))
+    return reports.model_features(inputs.stored_clean(spark, data_dir, without=reports.UNREAD_BY_FEATURE_REPORT))
 
 
 def attendance_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
