@@ -167,3 +167,11 @@ def test_the_feature_report_derives_what_it_can_after_its_sort(spark, odd_dir, c
     assert_same_rows(report, run_statement("model_features", odd_dir))
     order = [(row.season, row.match_date, row.home_team) for row in report.collect()]
     assert order == sorted(order)
+
+
+def test_the_terms_of_a_timeline_are_not_shuffled_beside_their_inputs(spark, capsys):
+    rows = spark.range(6).selectExpr("id % 2 AS club", "id")
+    summed = timeline.Timeline(rows, ["club"], ["id"]).with_sums(rows, {"earlier": timeline.Sum("id * 77")})
+    above, _, below = plan_of(summed, capsys).partition("Exchange")
+    assert "* 77" in above and "* 77" not in below
+    assert column_by(summed, "id", "earlier") == {0: None, 1: None, 2: 0, 3: 77, 4: 154, 5: 308}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.cleaning import encoding, features, history, weather
 from turnstile.session import concurrently
-from turnstile.sources.scratch import materialize
+from turnstile.sources.scratch import COMPACT, materialize
 
 CLEAN_INPUTS = (
     "match_id", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals", "attendance",
@@ -70,7 +70,8 @@ def clean_table(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
     hosted = features.with_alternate_venue(weather.fill(home.join(hosted, hosts), climate))
     if visits.is_cut:
         # Otherwise each kind of context row for the visitors' lanes would repeat the shuffle by host.
-        hosted = materialize(hosted, "hosted")
+        needed = [name for name in hosted.columns if name in (*CLEAN_COLUMNS, "crowd_ratio")]
+        hosted = materialize(hosted.select(*needed), "hosted", codec=COMPACT)
 
     return (
         history.add(hosted, visits, history.AWAY_DRAW, history.AWAY_QUALITY, source=hosted)

@@ -82,21 +82,23 @@ class Timeline:
         """Add each sum under its name, with one shuffle for all of them.
 
         Context rows come from the stored table, or from `source` if the values need columns that it lacks.
+        Only they take their values through the shuffle; the other rows work theirs out after it.
         """
         values = {name: F.expr(term.value) for name, term in sums.items()}
         windows = {
             name: F.sum(name).over(self._window(term))
             for name, term in sorted(sums.items(), key=lambda item: len(item[1].within))
         }
-        rows = self._in_lanes(rows).withColumns(values)
+        rows = self._in_lanes(rows)
         if self._cuts is None:
-            return self._spread(rows).withColumns(windows)
+            return self._spread(rows).withColumns(values).withColumns(windows)
 
         oversized = self._in_lanes(self._stored if source is None else source, "inner").withColumns(values)
         rows = rows.withColumn("_is_real", F.lit(True))
         for context in (*self._totals_of_other_lanes(oversized, sums), *self._rows_before_lanes(oversized, sums)):
             rows = rows.unionByName(context, allowMissingColumns=True)
-        return self._spread(rows).withColumns(windows).where("_is_real").drop("_is_real")
+        terms = {name: F.when(F.col("_is_real"), value).otherwise(F.col(name)) for name, value in values.items()}
+        return self._spread(rows).withColumns(terms).withColumns(windows).where("_is_real").drop("_is_real")
 
     def join(self, rows: DataFrame, lookup: DataFrame, *also_on: str) -> DataFrame:
         """Left-join a table with one row per key and `also_on` columns, using the lane as salt."""
@@ -112,7 +114,8 @@ class Timeline:
         return Window.partitionBy(*self._lane_key, *term.within).orderBy(*order).rowsBetween(*term.frame)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._partitions, *self._lane_key) if self._partitions else rows
+        count = [self._partitions] if self._partitions else []
+        return rows.repartition(*count, *self._lane_key)
 
     def _totals_of_other_lanes(self, rows: DataFrame, sums: Mapping[str, Sum]) -> Iterator[DataFrame]:
         """Per lane, what the others add to its unbounded sums. With nulls as its order, this row comes first."""
