@@ -12,7 +12,7 @@ from turnstile.collection.weather import READINGS
 from turnstile.modeling import boosting
 from turnstile.operators import moments, timeline
 from turnstile.operators.keyed import join_lookup
-from turnstile.plans import collection, exploration, inputs, reports, training
+from turnstile.plans import collection, exploration, inputs, modeling, reports, training
 from turnstile.serving import model_store
 from turnstile.sources.scratch import materialize
 
@@ -175,3 +175,8 @@ def test_the_terms_of_a_timeline_are_not_shuffled_beside_their_inputs(spark, cap
     above, _, below = plan_of(summed, capsys).partition("Exchange")
     assert "* 77" in above and "* 77" not in below
     assert column_by(summed, "id", "earlier") == {0: None, 1: None, 2: 0, 3: 77, 4: 154, 5: 308}
+
+
+def test_pruning_stores_only_the_candidate_features_and_the_day(spark, odd_dir, stored_columns):
+    judged = {row.feature for row in modeling.prune_redundant_features(spark, odd_dir).collect()}
+    assert len(judged) == 34 and stored_columns["features"] == judged | {"match_date"}

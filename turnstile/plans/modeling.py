@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.cleaning.clean_table import LABEL, POST_MATCH_COLUMNS
 from turnstile.modeling import attribution, backtest, baselines, dataset, evaluation, intervals, splits, tuning
 from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.dataset import ModelData
@@ -54,7 +55,8 @@ def expanding_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate feature's training median, and whether it is constant, repeated or implied by others."""
-    candidates = dataset.screen_candidates(inputs.stored_features(spark, data_dir), all_medians=True)
+    unread = ("match_id", "home_team", "away_team", LABEL, *POST_MATCH_COLUMNS)
+    candidates = dataset.screen_candidates(inputs.stored_features(spark, data_dir, unread), all_medians=True)
     rows = [
         (name, position, column.median, column.imputed_rows, candidates.status[name])
         for position, (name, column) in enumerate(candidates.columns.items(), start=1)
