@@ -299,3 +299,39 @@ def test_a_diagnostic_spends_no_pass_on_split_gains(spark, data, monkeypatch, pl
     monkeypatch.delattr(boosting, "with_measured_gains")
     monkeypatch.setattr(modeling, "_prepared", lambda spark, data_dir: data)
     assert not plan(spark, "", settings=replace(SMALL, n_trees=2)).isEmpty()
+
+
+@pytest.mark.parametrize(("matches", "hash_share", "most_bins"), [(1, 1, 64), (30_000, 1, 64), (30_000, 0.01, 255)])
+def test_a_pass_sums_integer_tallies_into_the_histogram_of_each_tree_alone(matches, hash_share, most_bins):
+    rng, sizes = np.random.default_rng(5), [most_bins, 20, 3, 2]
+    subset = boosting._Subset(0, 2 * matches, 0.0, [list(range(size - 1)) for size in sizes])
+    growing = boosting._GrowingModel(Fit(settings=replace(SMALL, max_depth=4, n_trees=60)), "abcd", subset, "residual")
+    trees, growing._levels = growing.ensemble, np.clip(5 - np.arange(60) // 5, 0, 4)
+    trees.split_feature[:], trees.threshold[:] = (rng.integers(high, size=trees.threshold.shape) for high in (4, 12))
+    trees.value[:], bins = rng.normal(size=trees.value.shape), rng.integers(sizes, size=(matches, 4), dtype=np.uint8).T
+    hashes = (np.sort(rng.uniform(-1, 1, matches)) * hash_share * 2.0**63).astype(np.int64)
+    step, residuals = growing.next_step(), rng.normal(size=matches) * 2000
+    sums = histograms._Sums(step)
+    sums.add(hashes, bins, Sides(bins), residuals)
+    found = {summary["tree"]: summary for summary in sums.summaries(0)}
+
+    for tree, level in step.levels.items():
+        nodes, error = next(trees.trees(tree, tree + 1).routes(Sides(bins), level)), residuals @ residuals
+        if plan := step.growing.get(tree):
+            sampled = sum((low <= hashes) & (hashes <= high) for low, high in plan.hash_ranges)
+            expected = [np.zeros((2**level, sizes[feature]), complex) for feature in plan.features]
+            for cells, feature in zip(expected, plan.features):
+                np.add.at(cells, (nodes, bins[feature]), sampled * (residuals + 1j))
+            cells = np.frombuffer(found[tree]["cells"], complex)
+            np.testing.assert_allclose(cells, np.hstack(expected).ravel(), rtol=0, atol=1e-3)
+        residuals = residuals - trees.value[tree, 2**level - 1 + nodes]
+    assert found[tree]["squared_error"] == pytest.approx(error)
+
+
+@pytest.mark.parametrize("residual", [0.0, 1e-9, -4096.0, 1e15])
+def test_the_tallies_of_a_whole_block_fit_one_cell(residual):
+    matches = 2**18 - 1
+    tallies = histograms._Tallies(matches)
+    tallies.hold(np.full(matches, residual))
+    [cell] = tallies.cells(tallies.of_match.sum(keepdims=True))
+    assert cell.imag == matches and cell.real == pytest.approx(matches * residual, rel=1e-7)
