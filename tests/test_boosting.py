@@ -335,3 +335,17 @@ def test_the_tallies_of_a_whole_block_fit_one_cell(residual):
     tallies.hold(np.full(matches, residual))
     [cell] = tallies.cells(tallies.of_match.sum(keepdims=True))
     assert cell.imag == matches and cell.real == pytest.approx(matches * residual, rel=1e-7)
+
+
+def test_many_examples_share_stored_rows_and_none_is_lost(data, train, model, monkeypatch):
+    stored = set()
+
+    def counting(examples, *arguments, grow=boosting._grow_until_rewrite):
+        stored.add(tuple(examples.selectExpr("count(*)", f"sum(length(bins)) / {len(data.features)}").first()))
+        grow(examples, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow_until_rewrite", counting)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 800)
+    assert fit(data, SMALL).predict(train[0]) == pytest.approx(model.predict(train[0]))
+    [(rows, examples)] = stored
+    assert examples == len(train[1]) and rows < examples / 4
