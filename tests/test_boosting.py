@@ -349,3 +349,16 @@ def test_many_examples_share_stored_rows_and_none_is_lost(data, train, model, mo
     assert fit(data, SMALL).predict(train[0]) == pytest.approx(model.predict(train[0]))
     [(rows, examples)] = stored
     assert examples == len(train[1]) and rows < examples / 4
+
+
+def test_a_validation_block_is_binned_once_and_passes_each_tree_once(train, model, monkeypatch):
+    expected, passed = [model.trees(0, n_trees).predict(train[0]) for n_trees in (40, 15, 40)], []
+
+    def counting(trees, sides, total=TreeEnsemble.tree_total):
+        passed.append((trees.n_trees, sides))
+        return total(trees, sides)
+
+    monkeypatch.setattr(TreeEnsemble, "tree_total", counting)
+    found = tuning._predict_starts({SMALL: model, WHOLE: model}, [(SMALL, 40), (SMALL, 15), (WHOLE, 40)], train[0])
+    np.testing.assert_allclose(found, expected)
+    assert passed == [(n_trees, passed[0][1]) for n_trees in (15, 25, 40)]
