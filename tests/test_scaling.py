@@ -12,7 +12,7 @@ from turnstile.collection.weather import READINGS
 from turnstile.modeling import boosting
 from turnstile.operators import moments, timeline
 from turnstile.operators.keyed import join_lookup
-from turnstile.plans import collection, exploration, inputs, modeling, reports, training
+from turnstile.plans import collection, exploration, inputs, modeling, reports, serving, training
 from turnstile.serving import model_store
 from turnstile.sources.scratch import materialize
 
@@ -180,3 +180,15 @@ def test_the_terms_of_a_timeline_are_not_shuffled_beside_their_inputs(spark, cap
 def test_pruning_stores_only_the_candidate_features_and_the_day(spark, odd_dir, stored_columns):
     judged = {row.feature for row in modeling.prune_redundant_features(spark, odd_dir).collect()}
     assert len(judged) == 34 and stored_columns["features"] == judged | {"match_date"}
+
+
+def test_fixture_forecasts_screen_the_archive_once_for_models_and_history(spark, odd_dir, monkeypatch):
+    reads, trained_on = [], []
+    monkeypatch.setattr(inputs, "raw_matches", lambda *place, read=inputs.raw_matches: reads.append(1) or read(*place))
+    monkeypatch.setattr(training, "deploy", lambda table, store: trained_on.append(table))
+    monkeypatch.setattr(model_store, "load_forecaster", lambda store: None)
+    monkeypatch.setattr(serving.fixtures, "fixture_features", lambda scheduled, played, rivalries: played)
+    monkeypatch.setattr(serving.fixtures, "forecast", lambda described, forecaster: described)
+    history = serving.forecast_fixtures(spark, odd_dir)
+    assert column_by(history, "match_id", "attendance") == column_by(trained_on[0], "match_id", "attendance")
+    assert len(reads) == 1

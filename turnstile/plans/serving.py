@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.cleaning import encoding, features, history, screening
-from turnstile.cleaning.clean_table import CLEAN_INPUTS
 from turnstile.collection import games
 from turnstile.plans import collection, inputs, training
 from turnstile.serving import fixtures, lookups, model_store, profiles, scenarios
@@ -36,12 +35,13 @@ def forecast_fixtures(
     today: datetime.date | None = None,
 ) -> DataFrame:
     """Write the crowd, 80% band and gate revenue of every game that is scheduled from `today` on."""
-    store, collected, played = concurrently(
-        spark,
-        lambda: _saved_models(spark, data_dir, model_dir),
-        lambda: collection.collect_matches(spark, data_dir),
-        lambda: inputs.stored_matches(spark, data_dir, *CLEAN_INPUTS),
-    )
+
+    def history_and_models() -> tuple[DataFrame, OutputFolder]:
+        kept = inputs.stored_clean_inputs(spark, data_dir)
+        return kept, _saved_models(spark, data_dir, model_dir, kept)
+
+    collect = partial(collection.collect_matches, spark, data_dir)
+    (played, store), collected = concurrently(spark, history_and_models, collect)
     is_ahead = (F.col("game_status") == games.SCHEDULED) & (F.col("match_date") >= (today or datetime.date.today()))
     ahead = games.newest_collected(collected, read_table(spark, data_dir, "game_feed")).where(is_ahead)
     scheduled = materialize(screening.with_types(ahead.join(played, "match_id", "left_anti")), "fixtures")
@@ -102,8 +102,10 @@ def month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.month_profiles(dated)
 
 
-def _saved_models(spark: SparkSession, data_dir: str, model_dir: str | None) -> OutputFolder:
+def _saved_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None, kept: DataFrame | None = None
+) -> OutputFolder:
     store = OutputFolder(spark, model_dir)
     if model_dir is None:
-        training.deploy(inputs.stored_features(spark, data_dir), store)
+        training.deploy(inputs.stored_features(spark, data_dir, kept=kept), store)
     return store
