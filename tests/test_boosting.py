@@ -18,7 +18,7 @@ from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.evaluation import score
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.splits import IS_TEST, IS_TRAIN, with_folds
-from turnstile.modeling.trees import NO_SPLIT, Sides, TreeEnsemble
+from turnstile.modeling.trees import NO_SPLIT, Sides, TreeEnsemble, add_looked_up
 from turnstile.plans import modeling
 from turnstile.sources.scratch import materialize
 
@@ -362,3 +362,15 @@ def test_a_validation_block_is_binned_once_and_passes_each_tree_once(train, mode
     found = tuning._predict_starts({SMALL: model, WHOLE: model}, [(SMALL, 40), (SMALL, 15), (WHOLE, 40)], train[0])
     np.testing.assert_allclose(found, expected)
     assert passed == [(n_trees, passed[0][1]) for n_trees in (15, 25, 40)]
+
+
+@pytest.mark.parametrize("depth", [1, 8])
+def test_two_trees_share_a_lookup_and_forecast_what_they_would_alone(depth, monkeypatch):
+    rng, lookups = np.random.default_rng(depth), []
+    five = TreeEnsemble.unsplit("abcd", [range(7)] * 4, 0.0, 5, depth)
+    five.split_feature[:], five.threshold[:] = (rng.integers(high, size=five.threshold.shape) for high in (4, 7))
+    five.value[:], sides = rng.normal(size=five.value.shape), Sides(rng.integers(8, size=(4, 20_000), dtype=np.uint8))
+    expected = sum(values[2**depth - 1 :][leaves] for values, leaves in zip(five.value, five.routes(sides, depth)))
+    monkeypatch.setattr("turnstile.modeling.trees.add_looked_up", lambda *both: lookups.append(add_looked_up(*both)))
+    np.testing.assert_allclose(five.tree_total(sides), expected, atol=1e-12)
+    assert len(lookups) == 3

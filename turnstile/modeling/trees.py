@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -125,10 +126,14 @@ class TreeEnsemble:
             yield from nodes
 
     def tree_total(self, sides: Sides) -> np.ndarray:
-        """What the trees add to `base` for each match."""
-        total = np.zeros(sides.matches)
-        for values, leaves in zip(self.value, self.routes(sides, self.depth)):
-            total += values[level_nodes(self.depth)].take(leaves)
+        """What the trees add to `base` for each match. One lookup serves two trees."""
+        total, trees = np.zeros(sides.matches), zip(self.value, self.routes(sides, self.depth))
+        for (values, leaves), *others in batched(trees, 2):
+            values = values[level_nodes(self.depth)]
+            for other_values, other_leaves in others:
+                leaves = other_leaves * np.uint16(len(values)) + leaves
+                values = np.add.outer(other_values[level_nodes(self.depth)], values).ravel()
+            add_looked_up(total, values, leaves)
         return total
 
     def predict(self, values: np.ndarray) -> np.ndarray:
