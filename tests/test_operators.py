@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column_by
+from tests.support import assert_same_rows, column_by, session_settings
 from turnstile.operators import distributions, keyed, timeline
 from turnstile.operators.distributions import histogram, quantiles, value_counts
 from turnstile.operators.keyed import most_frequent, newest, with_keys_of
@@ -149,3 +149,15 @@ def test_only_large_groups_have_their_values_counted_for_medians(spark, monkeypa
     found = distributions.median_columns(rows, ["goals", "warmth"], "club").toPandas().set_index("club").sort_index()
     assert found.to_numpy() == pytest.approx(rows.toPandas().groupby("club").median().to_numpy(), nan_ok=True)
     assert counted == [70]
+
+
+def test_values_counted_block_by_block_are_those_of_each_condition_alone(spark, monkeypatch):
+    odd = "get(array(0D, -0D, double('nan'), NULL, double('inf')), int(id % 5)) AS odd"
+    rows, measures = spark.range(500, numPartitions=2).selectExpr("id", "id % 3 AS few", odd), ["id", "few", "odd"]
+    conditions = ["true", "id < 130", "false", "odd = 0"]
+    monkeypatch.setattr(distributions, "COUNTED_AT_ONCE", 100)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        counts = distributions.value_counts_where(rows, measures, conditions)
+    for number, condition in enumerate(conditions):
+        own = counts.where(F.col("condition") == number).drop("condition")
+        assert_same_rows(own, value_counts(rows.where(condition), measures))

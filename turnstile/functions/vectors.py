@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,3 +26,15 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The reverse of `to_matrix`."""
     width, length = matrix.shape
     return pa.ListArray.from_arrays(np.arange(length + 1, dtype=np.int32) * width, matrix.T.ravel())
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """All batches in blocks of about `rows` rows, for work that has a cost per call."""
+    block, held = [], 0
+    for batch in batches:
+        block.append(batch)
+        if (held := held + len(batch)) >= rows:
+            yield block
+            block, held = [], 0
+    if held:
+        yield block

@@ -40,7 +40,7 @@ from turnstile.modeling.gains import with_measured_gains
 from turnstile.modeling.histograms import EXAMPLE_KEYS, Bundles, Splits, Step, TreePlan, pack_bins, pack_examples
 from turnstile.modeling.settings import DEFAULT_SETTINGS, BoostingSettings
 from turnstile.modeling.trees import NO_SPLIT, TreeEnsemble, level_nodes, to_bins
-from turnstile.operators.distributions import cut_points, value_counts
+from turnstile.operators.distributions import cut_points, value_counts_where
 from turnstile.session import concurrently, task_count
 from turnstile.sources.scratch import materialized
 
@@ -142,7 +142,8 @@ def _describe_subsets(rows: DataFrame, features: Sequence[str], fits: Sequence[F
     members = rows.withColumn("condition", F.expr(f"explode(array({met}))")).dropna(subset="condition")
 
     def find_edges() -> dict[tuple[int, int, str], list[float]]:
-        edges, counts = defaultdict(list), value_counts(members, features, ["condition"]) if features else None
+        edges = defaultdict(list)
+        counts = value_counts_where(rows, features, conditions) if features and conditions else None
         for bins in {fit.settings.max_bins for fit in fits} if features else ():
             for condition, name, value in sorted(cut_points(counts, bins, ["condition"]).collect()):
                 edges[condition, bins, name].append(value)

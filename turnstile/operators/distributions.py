@@ -6,12 +6,14 @@ first and the counts are accumulated along a `Timeline`, so no large group is ev
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.vectors import vector
+from turnstile.functions.vectors import gathered, vector
 from turnstile.operators.timeline import ALL, Sum, Timeline
 from turnstile.sources.scratch import materialize
 
@@ -19,6 +21,8 @@ from turnstile.sources.scratch import materialize
 EDGE_TOLERANCE = 1e-9
 # A group of up to this many rows may be sorted in one piece.
 MAX_GATHERED_ROWS = 10_000
+# A task counts the values of about this many rows at a time.
+COUNTED_AT_ONCE = 200_000
 
 
 def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -29,6 +33,34 @@ def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
     return materialize(counts.select(*by, measure, "value", F.col("count").alias("n")), "value-counts")
 
 
+def value_counts_where(rows: DataFrame, measures: Sequence[str], conditions: Sequence[str]) -> DataFrame:
+    """The `value_counts` of the rows that meet each of a few SQL conditions, grouped by its number as `condition`.
+
+    Tasks count blocks of rows column by column, so Spark adds up a row per distinct value instead of one per cell.
+    """
+
+    def apart(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells, starts = batch["values"].flatten(), np.arange(len(batch)) * len(measures)
+        columns = [cells.take(starts + index) for index in range(len(measures))]
+        return pa.record_batch([*columns, *batch.columns[1:]], [*measures, *conditions])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.from_batches, gathered(map(apart, batches), COUNTED_AT_ONCE)):
+            for condition, is_met in enumerate(block.columns[len(measures) :]):
+                for index, column in enumerate(block.columns[: len(measures)]):
+                    value, n = column.filter(is_met).value_counts().flatten()
+                    group = {"condition": pa.repeat(condition, len(n)), "_index": pa.repeat(index, len(n))}
+                    yield pa.record_batch({**group, "value": value, "n": n})
+
+    met = [F.expr(condition).alias(f"met{number}") for number, condition in enumerate(conditions)]
+    members = rows.where(" OR ".join(f"({condition})" for condition in conditions))
+    schema = "condition long, _index long, value double, n long"
+    counts = members.select(vector(measures).alias("values"), *met).mapInArrow(count, schema)
+    totals = counts.groupBy("condition", "_index", "value").agg(F.sum("n").alias("n"))
+    measure = F.lit(list(measures))[F.col("_index")].alias("measure")
+    return materialize(totals.select("condition", measure, "value", "n"), "value-counts")
+
+
 def quantiles(counts: DataFrame, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Per group and measure of `value_counts`, the number `n` of non-null values and their quantiles.
 
