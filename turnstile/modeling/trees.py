@@ -29,8 +29,17 @@ def level_nodes(level: int) -> slice:
 
 
 def to_bins(edges: Sequence[Sequence[float]], values: np.ndarray) -> np.ndarray:
-    """For each feature (row) and match (column), how many of the feature's edges lie below its value."""
-    return np.array(list(map(np.searchsorted, edges, values)), np.uint8).reshape(values.shape)
+    """For each feature (row) and match (column), how many of the feature's edges lie below its value.
+
+    Edges are so few that comparing a value with all of them is faster than a search. NaN is the greatest value.
+    """
+    bins = np.empty(values.shape, np.uint8)
+    for own_edges, own_values, own_bins in zip(edges, values, bins):
+        column = np.array(own_edges, float)[:, None]
+        for start in range(0, len(own_values), LOOKED_UP_AT_ONCE):
+            some = slice(start, start + LOOKED_UP_AT_ONCE)
+            own_bins[some] = len(column) - (own_values[some] <= column).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return bins
 
 
 def add_looked_up(totals: np.ndarray, values: np.ndarray, places: np.ndarray) -> None:
