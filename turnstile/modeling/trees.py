@@ -58,8 +58,12 @@ class Sides:
         self._first = np.cumsum(self._last + 1) - self._last - 1
         self._masks = np.zeros(((self._last + 1).sum(), (self.matches + 7) // 8), np.uint8)
         for values, first, last in zip(bins, self._first, self._last):
-            for threshold in range(last):
-                self._masks[first + threshold] = np.packbits(values > threshold)
+            masks = self._masks[first : first + last + 1]
+            # Each binary digit extends the comparison of the digits below it to twice as many thresholds.
+            for digit in (1 << place for place in range(int(last).bit_length())):
+                is_set, with_digit = np.packbits(values & digit), masks[digit : 2 * digit]
+                np.bitwise_and(masks[: len(with_digit)], is_set, out=with_digit)
+                masks[:digit] |= is_set
 
     def right(self, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
         """A new array with the mask of each of these splits."""
