@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import run_statement
 from turnstile.cleaning.clean_table import CANDIDATE_FEATURES
@@ -126,3 +127,15 @@ def test_the_playoff_flag_is_rebuilt_only_if_it_is_never_set(spark, flags, expec
     vendor = summary_frame(spark, [("a", True), ("b", None)], "match_id string, knockout_game boolean")
     repaired = splits.repair_playoff_flag(matches, vendor).orderBy("match_id").collect()
     assert repaired == [(match_id, flag, was_repaired) for match_id, flag in zip("abc", expected)]
+
+
+def test_a_linear_fit_reads_its_rows_once_and_copes_with_offset_repeated_and_constant_features(spark):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: read.add(1) or float(number % 7), "double")
+    rows = spark.range(4000, numPartitions=8).select("id", counted("id").alias("a"))
+    crowd = "9000 + 30 * a - 2 * (id % 11) AS attendance"
+    rows = rows.selectExpr("a", "a AS again", "1e9 + id % 11 AS far", "0.1D AS fixed", crowd)
+    linear = baselines.fit_linear(rows, ["a", "again", "far", "fixed"])
+    assert 4000 <= read.value < 2 * 4000
+    scored = linear.transform(rows.withColumn("fixed", F.lit(5.0))).toPandas()
+    assert scored.prediction.values == pytest.approx(scored.attendance.values, abs=1e-6)
