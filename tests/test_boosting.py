@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import column_by
+from tests.support import assert_same_rows, column_by
 from turnstile.modeling import attribution, boosting, dataset, histograms, intervals, tuning
 from turnstile.modeling.boosting import Fit, fit_ensembles
 from turnstile.modeling.evaluation import score
@@ -374,3 +374,22 @@ def test_two_trees_share_a_lookup_and_forecast_what_they_would_alone(depth, monk
     monkeypatch.setattr("turnstile.modeling.trees.add_looked_up", lambda *both: lookups.append(add_looked_up(*both)))
     np.testing.assert_allclose(five.tree_total(sides), expected, atol=1e-12)
     assert len(lookups) == 3
+
+
+@pytest.mark.parametrize(("n_trees", "depth"), [(0, 3), (1, 1), (5, 8)])
+def test_trees_counted_in_pairs_get_the_leaf_counts_of_each_alone(n_trees, depth):
+    rng = np.random.default_rng(depth)
+    trees = TreeEnsemble.unsplit("abcd", [range(7)] * 4, 0.0, n_trees, depth)
+    trees.split_feature[:], trees.threshold[:] = (rng.integers(high, size=trees.threshold.shape) for high in (4, 7))
+    bins = rng.integers(8, size=(4, 3000), dtype=np.uint8)
+    expected = [np.bincount(leaves, minlength=2**depth).tolist() for leaves in trees.routes(Sides(bins), depth)]
+    assert attribution._leaf_counts(trees, bins).tolist() == expected
+
+
+def test_explanations_are_stored_with_one_row_per_match(spark, data, model, monkeypatch):
+    monkeypatch.setattr(modeling, "_prepared", lambda spark, data_dir: data)
+    monkeypatch.setattr(modeling, "_boosted", lambda data, settings: model)
+    explained, test = modeling.explain_predictions(spark, ""), data.rows.where(IS_TEST)
+    assert spark.read.parquet(*explained.inputFiles()).count() == test.count()
+    assert explained.columns == ["match_id", "feature", "feature_value", "contribution", "base_value", "prediction"]
+    assert_same_rows(explained, attribution.explain(test, model, data.rows.where(IS_TRAIN)))
