@@ -1,6 +1,7 @@
 """One Spark session and the data sets that tests share."""
 
 import os
+import re
 
 import pytest
 
@@ -46,3 +47,21 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def scratch_reads(spark, monkeypatch):
+    """The label of each scratch table, once for every count, fetch or write that reads it."""
+    labels, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows):
+            labels.extend(set(re.findall(r"turnstile-([a-z-]+)-[0-9a-f]{32}/rows", " ".join(rows.inputFiles()))))
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return labels

@@ -4,13 +4,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import assert_same_rows, column_by, raw_match, run_statement, write_tables
-from turnstile.analysis.reports import REPORT_NAMES
+from turnstile.analysis.reports import REPORT_NAMES, named_reports
 from turnstile.operators.summaries import summary_frame
 from turnstile.plans import exploration, reports
+from turnstile.sources.scratch import materialize
 from turnstile.sources.sinks import CSV_DIALECT, OutputFolder
+from turnstile.sources.tables import read_table
 
 MONTH_REPORT = "month int, games_played bigint, avg_attendance bigint, avg_utilization_pct double"
 
@@ -45,6 +48,41 @@ def test_own_sql_runs_over_the_views_and_a_failing_report_stops_no_other(publish
     assert len(statuses) == 20
 
 
+@pytest.fixture(scope="module")
+def report_inputs(spark, odd_dir):
+    clean = spark.createDataFrame(run_statement("clean_matches", odd_dir))
+    market = spark.createDataFrame(run_statement("build_stadium_market", odd_dir))
+    return materialize(clean, "clean"), market, read_table(spark, odd_dir, "rivalries")
+
+
+def test_the_reports_share_their_passes_over_the_matches(report_inputs, output, scratch_reads):
+    statuses = column_by(reports.write_reports(*report_inputs, output), "report_name", "status")
+    assert statuses == dict.fromkeys(REPORT_NAMES, "ok")
+    assert scratch_reads.count("clean") == 6
+
+
+def test_subtotals_keep_null_keys_and_repeated_matches_and_skip_missing_crowds(report_inputs):
+    clean, *others = report_inputs
+    crowds = F.explode(F.lit([3000.0, 3000.0, 9000.0, None]))
+    matches = clean.limit(1).withColumn("attendance", crowds).withColumn("home_team", F.lit(None).cast("string"))
+    by_name = named_reports(matches, *others)
+    [host], [month] = by_name["attendance_by_team"]().collect(), by_name["attendance_by_month"]().collect()
+    assert (host.home_team, host.games_played, host.avg_attendance, host.max_attendance) == (None, 4, 5000, 9000)
+    assert (month.games_played, month.avg_attendance) == (4, 5000)
+
+
+def test_reports_over_no_matches_keep_only_their_fixed_rows(report_inputs, output):
+    clean, *others = report_inputs
+    counts = column_by(reports.write_reports(clean.limit(0), *others, output), "report_name", "row_count")
+    assert counts == dict.fromkeys(REPORT_NAMES, 0) | {"weather_impact": 6, "playoff_premium_matched": 1}
+
+
+def test_a_missing_column_does_not_fail_the_reports_that_do_without_it(odd_dir, report_inputs):
+    clean, *others = report_inputs
+    by_month = named_reports(clean.drop("is_rainy"), *others)["attendance_by_month"]
+    assert_same_rows(by_month(), run_statement("attendance_by_month", odd_dir))
+
+
 @pytest.mark.parametrize(
     ("plan", "column", "descending"),
     [

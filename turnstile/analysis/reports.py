@@ -1,27 +1,34 @@
 """The named business reports.
 
-Each takes the clean table, or any matches that carry the columns it uses. Figures are rounded
-once, at the end, with halves going away from zero.
+Each takes the clean table, or any matches that carry the columns it uses. Those that only aggregate
+also take subtotals of such matches. Figures are rounded once, at the end, with halves going away from zero.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.analysis import subtotals
+from turnstile.analysis.subtotals import as_subtotals, matches_where, mean_crowd_where
 from turnstile.cleaning.features import RESTRICTED_SEASON, ROW_FEATURES, with_rivalry, with_row_features
 from turnstile.collection.clubs import by_host
-from turnstile.functions.measures import flag, mean_where, percent_above
+from turnstile.functions.measures import flag, percent_above
 from turnstile.functions.rounding import round_half_away, whole
+from turnstile.session import concurrently
 from turnstile.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 NEAR_SELLOUT = 0.98
 MIN_PAIRING_MATCHES = 5
 TOP_COUNT = 10
+CROWD_MEASURES = ("attendance", "attendance_pct")
 
 # Overlapping slices of the weather report: (type, value) -> condition.
 WEATHER_SLICES = {
@@ -49,7 +56,8 @@ UNREAD_BY_FEATURE_REPORT = ("stadium_name", "home_goals", "away_goals", "goal_di
 def avg_attendance_by_team(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Regular-season figures per host, beside its conference, venue and capacity in the market table."""
     club = ["conference", "stadium_name", "stadium_capacity"]
-    hosts = regular_season(matches).groupBy("home_team").agg(*_crowd_figures(), _avg_revenue(), _max_attendance())
+    regular = regular_season(as_subtotals(matches))
+    hosts = regular.groupBy("home_team").agg(*_crowd_figures(), _avg_revenue(), _max_attendance())
     return (
         hosts.join(by_host(teams, *club), "home_team", "left")
         .select("home_team", *club, *hosts.columns[1:])
@@ -59,11 +67,11 @@ def avg_attendance_by_team(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
 def attendance_trend_by_year(matches: DataFrame) -> DataFrame:
     """Regular-season figures per season, with the change from the nearest earlier season present."""
-    mean = F.avg("attendance")
+    mean = subtotals.mean("attendance")
     # The window runs over the aggregated result, which has one row per season.
     change = percent_above(mean, F.lag(mean).over(Window.orderBy("season")))
     return (
-        regular_season(matches)
+        regular_season(as_subtotals(matches))
         .groupBy("season")
         .agg(*_crowd_figures(), _is_restricted_season(), round_half_away(change, 1).alias("yoy_change_pct"))
         .orderBy("season")
@@ -72,7 +80,7 @@ def attendance_trend_by_year(matches: DataFrame) -> DataFrame:
 
 def day_of_week_effect(matches: DataFrame) -> DataFrame:
     """Regular-season crowd and utilization per weekday."""
-    days = regular_season(matches).groupBy("day_of_week").agg(*_crowd_figures("sample_count"))
+    days = regular_season(as_subtotals(matches)).groupBy("day_of_week").agg(*_crowd_figures("sample_count"))
     return days.select(F.lit(DAY_NAMES)[F.col("day_of_week")].alias("day_name"), "*").orderBy("day_of_week")
 
 
@@ -82,13 +90,13 @@ def weather_impact(matches: DataFrame) -> DataFrame:
         F.struct(
             F.lit(kind).alias("condition_type"),
             F.lit(value).alias("condition_value"),
-            F.count_if(F.expr(condition)).alias("sample_count"),
-            mean_where(F.expr(condition)).alias("avg_attendance"),
+            matches_where(F.expr(condition)).alias("sample_count"),
+            mean_crowd_where(F.expr(condition)).alias("avg_attendance"),
         )
         for (kind, value), condition in WEATHER_SLICES.items()
     ]
     return (
-        regular_season(matches)
+        regular_season(as_subtotals(matches))
         .agg(F.array_sort(F.array(*slices)).alias("slices"))
         .select(F.inline("slices"))
         .withColumn("avg_attendance", whole(F.col("avg_attendance")))
@@ -98,15 +106,16 @@ def weather_impact(matches: DataFrame) -> DataFrame:
 def rivalry_premium(matches: DataFrame) -> DataFrame:
     """For each host that met a rival, its regular-season crowds against rivals and against the rest."""
     rival = F.col("is_rivalry") == 1
+    against_rivals, against_others = mean_crowd_where(rival), mean_crowd_where(~rival)
     return (
-        regular_season(matches)
+        regular_season(as_subtotals(matches))
         .groupBy("home_team")
         .agg(
-            F.count_if(rival).alias("rivalry_games"),
-            whole(mean_where(rival)).alias("avg_rivalry_attendance"),
-            F.count_if(~rival).alias("non_rivalry_games"),
-            whole(mean_where(~rival)).alias("avg_non_rivalry_attendance"),
-            round_half_away(percent_above(mean_where(rival), mean_where(~rival)), 1).alias("rivalry_lift_pct"),
+            matches_where(rival).alias("rivalry_games"),
+            whole(against_rivals).alias("avg_rivalry_attendance"),
+            matches_where(~rival).alias("non_rivalry_games"),
+            whole(against_others).alias("avg_non_rivalry_attendance"),
+            round_half_away(percent_above(against_rivals, against_others), 1).alias("rivalry_lift_pct"),
         )
         .where("rivalry_games > 0")
         .orderBy(F.desc("rivalry_lift_pct"), "home_team")
@@ -140,12 +149,12 @@ def top_10_attended_matches(matches: DataFrame) -> DataFrame:
 def market_size_attendance(matches: DataFrame) -> DataFrame:
     """Regular-season crowd, utilization, price and revenue per market tier."""
     return (
-        regular_season(matches)
+        regular_season(as_subtotals(matches))
         .groupBy("market_size_tier")
         .agg(
             F.count_distinct("home_team").alias("teams_in_tier"),
             *_crowd_figures("total_games"),
-            round_half_away(F.avg("avg_ticket_price_usd"), 2).alias("avg_ticket_price"),
+            round_half_away(subtotals.mean("avg_ticket_price_usd"), 2).alias("avg_ticket_price"),
             _avg_revenue(),
         )
         .orderBy(F.desc("avg_attendance"), "market_size_tier")
@@ -154,14 +163,7 @@ def market_size_attendance(matches: DataFrame) -> DataFrame:
 
 def form_vs_attendance(matches: DataFrame) -> DataFrame:
     """Regular-season crowd and utilization by the host's recent form."""
-    form = F.col("home_team_form")
-    form_bin = (
-        F.when(form <= 3, "0-3 pts (Poor)")
-        .when(form <= 6, "4-6 pts (Average)")
-        .when(form <= 9, "7-9 pts (Good)")
-        .otherwise("10-15 pts (Excellent)")
-    )
-    bins = regular_season(matches).groupBy(form_bin.alias("form_bin")).agg(*_crowd_figures("sample_count"))
+    bins = regular_season(as_subtotals(matches, _form_bin())).groupBy("form_bin").agg(*_crowd_figures("sample_count"))
     return bins.orderBy(F.desc("avg_attendance"), "form_bin")
 
 
@@ -174,27 +176,27 @@ def model_features(matches: DataFrame) -> DataFrame:
 
 def attendance_by_team(matches: DataFrame) -> DataFrame:
     """Crowd, seasons played and revenue per host."""
-    seasons = [F.min("season").alias("first_season"), F.max("season").alias("last_season")]
-    hosts = matches.groupBy("home_team").agg(_games(), *seasons, _avg_attendance(), _max_attendance(), _avg_revenue())
+    figures = [_games(), *_widest_season_span(), _avg_attendance(), _max_attendance(), _avg_revenue()]
+    hosts = as_subtotals(matches, *_season_span()).groupBy("home_team").agg(*figures)
     return hosts.orderBy(F.desc("avg_attendance"), "home_team")
 
 
 def attendance_by_season(matches: DataFrame) -> DataFrame:
     """Matches, hosts, and the mean and total crowd per season."""
     teams, total = F.count_distinct("home_team").alias("teams"), whole(F.sum("attendance")).alias("total_attendance")
-    seasons = matches.groupBy("season").agg(_games(), teams, _avg_attendance(), total, _is_restricted_season())
-    return seasons.orderBy("season")
+    figures = [_games(), teams, _avg_attendance(), total, _is_restricted_season()]
+    return as_subtotals(matches).groupBy("season").agg(*figures).orderBy("season")
 
 
 def attendance_by_month(matches: DataFrame) -> DataFrame:
     """Crowd and utilization per calendar month."""
-    return matches.groupBy("month").agg(*_crowd_figures()).orderBy("month")
+    return as_subtotals(matches).groupBy("month").agg(*_crowd_figures()).orderBy("month")
 
 
 def top_rivalries(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
     """The ten best-attended regular pairings, with their lift over the host's overall mean."""
     totals = [_games(), F.sum("attendance").alias("crowd"), _max_attendance()]
-    pairings = materialize(matches.groupBy("home_team", "away_team").agg(*totals), "pairings")
+    pairings = materialize(as_subtotals(matches).groupBy("home_team", "away_team").agg(*totals), "pairings")
     hosts = pairings.groupBy("home_team").agg((F.sum("crowd") / F.sum("games_played")).alias("host_mean"))
     mean = F.col("crowd") / F.col("games_played")
     ranking = [mean.desc(), "home_team", "away_team"]
@@ -217,20 +219,15 @@ def top_rivalries(matches: DataFrame, rivalries: DataFrame) -> DataFrame:
 
 def temperature_bucket_attendance(matches: DataFrame) -> DataFrame:
     """Crowd and utilization in four temperature buckets."""
-    degrees = F.col("temperature_max")
-    bucket = (
-        F.when(degrees < 10, "1. Cold (<10C / <50F)")
-        .when(degrees < 20, "2. Mild (10-20C / 50-68F)")
-        .when(degrees < 30, "3. Warm (20-30C / 68-86F)")
-        .otherwise("4. Hot (>=30C / >=86F)")
-    )
-    return matches.groupBy(bucket.alias("temperature_bucket")).agg(*_crowd_figures()).orderBy("temperature_bucket")
+    buckets = as_subtotals(matches, _temperature_bucket()).groupBy("temperature_bucket").agg(*_crowd_figures())
+    return buckets.orderBy("temperature_bucket")
 
 
 def playoff_vs_regular(matches: DataFrame) -> DataFrame:
     """Crowd and utilization in the regular season and in the playoffs."""
     match_type = F.when(F.col("is_playoff") == 1, "Playoff").otherwise("Regular Season")
-    return matches.groupBy(match_type.alias("match_type")).agg(*_crowd_figures()).orderBy(F.desc("match_type"))
+    types = as_subtotals(matches).groupBy(match_type.alias("match_type")).agg(*_crowd_figures())
+    return types.orderBy(F.desc("match_type"))
 
 
 def playoff_premium_matched(matches: DataFrame) -> DataFrame:
@@ -239,7 +236,7 @@ def playoff_premium_matched(matches: DataFrame) -> DataFrame:
         host_seasons(matches)
         .where(F.col("playoff_premium_pct").isNotNull())
         .agg(
-            _games("team_seasons_with_playoff_home_game"),
+            F.count("*").alias("team_seasons_with_playoff_home_game"),
             F.sum("playoff_games").alias("playoff_games"),
             whole(F.avg("regular_avg")).alias("avg_regular_season_attendance"),
             whole(F.avg("playoff_avg")).alias("avg_playoff_attendance"),
@@ -251,14 +248,16 @@ def playoff_premium_matched(matches: DataFrame) -> DataFrame:
 def weekend_vs_weekday(matches: DataFrame) -> DataFrame:
     """Crowd and utilization at weekends and on weekdays."""
     day_type = F.when(F.col("is_weekend") == 1, "Weekend").otherwise("Weekday")
-    return matches.groupBy(day_type.alias("day_type")).agg(*_crowd_figures()).orderBy(F.desc("day_type"))
+    types = as_subtotals(matches).groupBy(day_type.alias("day_type")).agg(*_crowd_figures())
+    return types.orderBy(F.desc("day_type"))
 
 
 def capacity_utilization(matches: DataFrame) -> DataFrame:
     """Per host, the venues used, the share of capacity filled and the share of near sell-outs."""
-    near_sellouts = F.avg(flag(F.col("attendance_pct") >= NEAR_SELLOUT)) * 100
+    near_sellouts = F.sum("near_sellouts") / F.sum(subtotals.MATCHES) * 100
     return (
-        matches.groupBy("home_team")
+        as_subtotals(matches, _near_sellouts())
+        .groupBy("home_team")
         .agg(
             F.count_distinct("stadium_name").alias("venues_used"),
             *_crowd_figures(),
@@ -278,9 +277,27 @@ REPORT_NAMES = tuple(report.__name__ for report in ALL_REPORTS)
 
 
 def named_reports(matches: DataFrame, teams: DataFrame, rivalries: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every report by name, not yet built, so that one that fails to build cannot stop the rest."""
+    """Every report by name, not yet built, so that one that fails to build cannot stop the rest.
+
+    Most of them read one of three tables of subtotals, which are stored here, instead of every match.
+    """
+    readers = {
+        _host_subtotals: (
+            avg_attendance_by_team, rivalry_premium, market_size_attendance, attendance_by_team, capacity_utilization,
+        ),
+        _season_subtotals: (attendance_trend_by_year, attendance_by_season, playoff_premium_matched),
+        _occasion_subtotals: (
+            day_of_week_effect, weather_impact, form_vs_attendance, attendance_by_month,
+            temperature_bucket_attendance, playoff_vs_regular, weekend_vs_weekday,
+        ),
+    }
+    tables = concurrently(matches.sparkSession, *(partial(_subtotals_or_matches, build, matches) for build in readers))
+    sources = {report: table for table, group in zip(tables, readers.values()) for report in group}
     other_inputs = {avg_attendance_by_team: [teams], top_rivalries: [rivalries]}
-    return {report.__name__: partial(report, matches, *other_inputs.get(report, [])) for report in ALL_REPORTS}
+    return {
+        report.__name__: partial(report, sources.get(report, matches), *other_inputs.get(report, []))
+        for report in ALL_REPORTS
+    }
 
 
 def regular_season(matches: DataFrame) -> DataFrame:
@@ -290,31 +307,100 @@ def regular_season(matches: DataFrame) -> DataFrame:
 
 def host_seasons(matches: DataFrame) -> DataFrame:
     """Unrounded mean crowds per host and season: overall, in the regular season and in the playoffs."""
-    regular, playoff = mean_where(F.expr("is_playoff = 0")), mean_where(F.expr("is_playoff = 1"))
-    return matches.groupBy("home_team", "season").agg(
+    regular, playoff = mean_crowd_where(F.expr("is_playoff = 0")), mean_crowd_where(F.expr("is_playoff = 1"))
+    return as_subtotals(matches).groupBy("home_team", "season").agg(
         _games("home_matches"),
-        F.avg("attendance").alias("avg_attendance"),
+        subtotals.mean("attendance").alias("avg_attendance"),
         regular.alias("regular_avg"),
         playoff.alias("playoff_avg"),
         percent_above(playoff, regular).alias("playoff_premium_pct"),
-        F.expr("count_if(is_playoff = 1)").alias("playoff_games"),
+        matches_where(F.expr("is_playoff = 1")).alias("playoff_games"),
+    )
+
+
+def _subtotals_or_matches(build: Callable[[DataFrame], DataFrame], matches: DataFrame) -> DataFrame:
+    """A fault in one column must fail only the reports that use it, not all that share its subtotals."""
+    try:
+        return build(matches)
+    except Exception:
+        log.exception("Subtotals could not be stored; their reports read the matches instead.")
+        return matches
+
+
+def _host_subtotals(matches: DataFrame) -> DataFrame:
+    """A few stored rows per host and venue."""
+    merged = subtotals.merge(
+        as_subtotals(matches, _near_sellouts(), *_season_span()),
+        ["home_team", "is_playoff", "is_rivalry", "market_size_tier", "stadium_name"],
+        list(subtotals.MEASURES),
+        F.sum("near_sellouts").alias("near_sellouts"),
+        *_widest_season_span(),
     )
+    return materialize(merged, "host-subtotals")
+
+
+def _season_subtotals(matches: DataFrame) -> DataFrame:
+    """Stored rows per host and season, with the playoffs apart."""
+    merged = subtotals.merge(as_subtotals(matches), ["home_team", "season", "is_playoff"], CROWD_MEASURES)
+    return materialize(merged, "season-subtotals")
+
+
+def _occasion_subtotals(matches: DataFrame) -> DataFrame:
+    """Stored rows by calendar, weather and form. There are some thousands at any data size, so one task reads them."""
+    flags = ["is_playoff", "is_weekend", "is_rainy", "is_extreme_heat", "is_cold"]
+    key = [*flags, "month", "day_of_week", "form_bin", "temperature_bucket"]
+    merged = subtotals.merge(as_subtotals(matches, _form_bin(), _temperature_bucket()), key, CROWD_MEASURES)
+    return materialize(merged, "occasion-subtotals").coalesce(1)
+
+
+def _season_span() -> list[Column]:
+    return [F.col("season").alias("first_season"), F.col("season").alias("last_season")]
+
+
+def _widest_season_span() -> list[Column]:
+    return [F.min("first_season").alias("first_season"), F.max("last_season").alias("last_season")]
+
+
+def _form_bin() -> Column:
+    form = F.col("home_team_form")
+    return (
+        F.when(form <= 3, "0-3 pts (Poor)")
+        .when(form <= 6, "4-6 pts (Average)")
+        .when(form <= 9, "7-9 pts (Good)")
+        .otherwise("10-15 pts (Excellent)")
+        .alias("form_bin")
+    )
+
+
+def _temperature_bucket() -> Column:
+    degrees = F.col("temperature_max")
+    return (
+        F.when(degrees < 10, "1. Cold (<10C / <50F)")
+        .when(degrees < 20, "2. Mild (10-20C / 50-68F)")
+        .when(degrees < 30, "3. Warm (20-30C / 68-86F)")
+        .otherwise("4. Hot (>=30C / >=86F)")
+        .alias("temperature_bucket")
+    )
+
+
+def _near_sellouts() -> Column:
+    return flag(F.col("attendance_pct") >= NEAR_SELLOUT).alias("near_sellouts")
 
 
 def _games(name: str = "games_played") -> Column:
-    return F.count("*").alias(name)
+    return F.sum(subtotals.MATCHES).alias(name)
 
 
 def _avg_attendance() -> Column:
-    return whole(F.avg("attendance")).alias("avg_attendance")
+    return whole(subtotals.mean("attendance")).alias("avg_attendance")
 
 
 def _max_attendance() -> Column:
-    return whole(F.max("attendance")).alias("max_attendance")
+    return whole(F.max(subtotals.LARGEST_CROWD)).alias("max_attendance")
 
 
 def _avg_revenue() -> Column:
-    return whole(F.avg("estimated_revenue")).alias("avg_estimated_revenue")
+    return whole(subtotals.mean("estimated_revenue")).alias("avg_estimated_revenue")
 
 
 def _is_restricted_season() -> Column:
@@ -322,5 +408,5 @@ def _is_restricted_season() -> Column:
 
 
 def _crowd_figures(count_name: str = "games_played") -> list[Column]:
-    utilization = round_half_away(F.avg("attendance_pct") * 100, 1).alias("avg_utilization_pct")
+    utilization = round_half_away(subtotals.mean("attendance_pct") * 100, 1).alias("avg_utilization_pct")
     return [_games(count_name), _avg_attendance(), utilization]
