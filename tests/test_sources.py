@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import re
 import uuid
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tests.support import assert_same_rows, column_by, frame, raw_match, run_sta
 from turnstile.operators.summaries import summary_frame
 from turnstile.plans.cleaning import clean_matches
 from turnstile.plans.collection import ingest_match_csv
-from turnstile.sources import files, keyed_table
+from turnstile.sources import files, keyed_table, match_csv
 from turnstile.sources.feed_files import read_feed_files
 from turnstile.sources.json_arrays import read_json_objects
 from turnstile.sources.keyed_table import KeyedTable
@@ -22,6 +23,7 @@ from turnstile.sources.scratch import materialize, materialized
 from turnstile.sources.tables import read_table
 
 SCHEMA = "key string, version int, value string"
+CSV_HEADER = "row_id,match_id,home_team,away_team"
 
 
 def test_names_survive_a_round_trip_through_csv(spark, output):
@@ -66,6 +68,44 @@ def test_a_csv_file_without_a_header_is_refused(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "start",
+    ["Season 2023\n" + CSV_HEADER, "old_" + CSV_HEADER, CSV_HEADER + ",note" * (match_csv.MAX_COLUMNS - 4)],
+    ids=["title first", "similar name", "too wide"],
+)
+def test_one_csv_file_with_an_unfit_first_line_is_refused(spark, tmp_path, start):
+    (tmp_path / "fit.csv").write_text(f"{CSV_HEADER}\n1,m,Alder,Birch\n")
+    (tmp_path / "unfit.csv").write_text(f"{start}\n2,n,Alder,Birch\n")
+    with pytest.raises(ValueError, match="unfit.csv needs a header"):
+        read_raw_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_every_csv_record_after_the_header_gives_a_row(spark, tmp_path, multi_line):
+    (tmp_path / "empty.csv").touch()
+    assert read_raw_csv(spark, str(tmp_path), multi_line).isEmpty()
+    (tmp_path / "only-header.csv").write_text(f"season,{CSV_HEADER}\n")
+    records = [f" {CSV_HEADER}", "1,m,Alder,Birch", "1,m,Alder,Birch,more", "2", ",,,", CSV_HEADER]
+    (tmp_path / "odd.csv").write_text("\n".join(records))
+    raw = read_raw_csv(spark, str(tmp_path), multi_line).select("row_id", "match_id", "season")
+    expected = [(None, None, None), (None, "match_id", None), (1, "m", None), (1, "m", None), (2, None, None)]
+    assert raw.orderBy("row_id", "match_id").collect() == expected
+
+
+def test_csv_cells_are_read_once_and_only_where_a_header_points(spark, tmp_path, monkeypatch, capsys):
+    def stored_columns_read(rows):
+        rows.explain("formatted")
+        schemas = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
+        return [re.findall(r"(\w+):", schema) for schema in schemas]
+
+    stored = {}
+    monkeypatch.setattr(match_csv, "materialize", lambda rows, name: materialize(stored.setdefault(name, rows), name))
+    (tmp_path / "a.csv").write_text(f"note,{CSV_HEADER}\nx,1,m,Alder,Birch\n")
+    cells, _ = stored_columns_read(read_raw_csv(spark, str(tmp_path)))
+    assert cells == ["file_path", "line", "cell1", "cell2", "cell3", "cell4"]
+    assert stored_columns_read(stored["csv-headers"]) == [["file_path", "line", "possible_header"]]
+
+
 def test_cleaning_can_start_from_ingested_csv_files(spark, small_dir, output):
     output.write_csv("raw", read_table(spark, small_dir, "matches_raw"))
     output.write_table("rivalries.parquet", read_table(spark, small_dir, "rivalries"))

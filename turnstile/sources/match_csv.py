ingest_raw_csv: read the stored cells only once

Symptom: The stored CSV lines were scanned three times, twice with all 48 cells, and every line was trimmed and searched for header names.
Evidence: On 1.99 million rows, by the profiler's event log: 13.9 million rows read, 352 task CPU seconds (53 to find headers, 159 to write typed rows), 59 MB in the largest task.
Fix: Note possible headers while cutting the files, pick each file's header in one narrow pass without a sort, and read only the cells that a header points to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1680 -> 1180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 7.84 GB, longest task 61 -> 27 s, peak JVM execution memory of a task 403 -> 67 MB; at 6 GB of input CPU 9238 -> 5019 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.60 -> 47.70 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 503 -> 67 MB; with hot keys, at 1 GB of input CPU 1673 -> 1037 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 7.87 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 403 -> 67 MB.

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +19,10 @@ from turnstile.sources.tables import SCHEMAS
 
 # A file may have other columns besides the declared ones, as long as it has fewer than this in all.
 MAX_COLUMNS = 48
+CELLS = tuple(f"cell{number}" for number in range(MAX_COLUMNS))
 NAMES = ("match_id", "home_team", "away_team")
+REQUIRED = ("row_id", *NAMES)
+NAME_PADDING = " \N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -25,25 +32,18 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     breaks make a file one task's work, so that task only cuts it into cells; they are stored, and all
     else runs on splits of that table. Without such values, `multi_line=False` splits the files too.
     """
-    columns = [f"cell{number}" for number in range(MAX_COLUMNS)]
     options = CSV_DIALECT | {"header": False, "multiLine": multi_line, "mode": "PERMISSIVE"}
-    cut = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(**options).csv(path)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
-    lines = materialize(cut.select("_metadata.file_path", place, *columns), "csv-cells")
-
-    firsts = lines.groupBy("file_path").agg(F.min("place").alias("place"))
-    names = F.transform(F.array(*columns), lambda name: F.btrim(name, F.lit(" \N{ZERO WIDTH NO-BREAK SPACE}")))
-    labelled = lines.where(F.col("place.file_block_start") == 0).select("file_path", "place", names.alias("names"))
-    headers = labelled.where(F.size(F.array_except(F.lit(["row_id", *NAMES]), "names")) == 0)
-    headers = materialize(firsts.join(headers, ["file_path", "place"], "left"), "csv-headers")
-    if unfit := headers.where(F.col("names").isNull() | F.element_at("names", -1).isNotNull()).first():
-        raise ValueError(f"{unfit.file_path} needs a header of under {MAX_COLUMNS} names, with row_id and {NAMES}.")
+    cut = spark.read.schema(", ".join(f"{name} string" for name in CELLS)).options(**options).csv(path)
+    # Lines are numbered only in a file's first split, where its header is.
+    line = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line")
+    lines = materialize(cut.select("_metadata.file_path", line, _possible_header(), *CELLS), "csv-cells")
+    headers = _headers(lines)
 
     schema = StructType.fromDDL(SCHEMAS["matches_raw"])
-    positions = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in schema.names]
-    bound = join_lookup(lines, headers.select("file_path", F.col("place").alias("header"), *positions), "file_path")
-    values = [F.get("cells", F.col(field.name)).try_cast(field.dataType).alias(field.name) for field in schema]
-    return bound.where("place != header").withColumn("cells", F.array(*columns)).select(*values)
+    positions = headers.select("file_path", "header", *(F.array_position("names", n).alias(n) for n in schema.names))
+    in_use = positions.agg(*(F.collect_set(name).alias(name) for name in schema.names)).first()
+    values = [_cell_of(field.name, in_use[field.name]).try_cast(field.dataType).alias(field.name) for field in schema]
+    return join_lookup(lines, positions, "file_path", "inner").where("line IS DISTINCT FROM header").select(*values)
 
 
 def with_empty_names(raw: DataFrame) -> DataFrame:
@@ -56,3 +56,31 @@ def with_unreadable_count(raw: DataFrame) -> DataFrame:
     typed = with_types(raw.withColumn("_text", F.struct(*TEXT_COLUMNS)))
     unreadable = [flag((F.col(f"_text.{name}") != "") & F.col(name).isNull()) for name in TEXT_COLUMNS]
     return typed.withColumn("unreadable_fields", sum(unreadable)).drop("_text")
+
+
+def _possible_header() -> Column:
+    """The cells of a line that mentions every required name; null on all other lines."""
+    mentions = [F.concat_ws(",", *CELLS).contains(name) for name in REQUIRED]
+    return F.when(reduce(operator.and_, mentions), F.array(*CELLS)).alias("possible_header")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file, its first line as `header` and the `names` in it. A file that starts otherwise is refused."""
+    # Grouping by the mostly null cells leaves each file about two rows to shuffle, and needs no sort.
+    starts = lines.groupBy("file_path", "possible_header").agg(F.min("line").alias("line"))
+    names = F.transform(F.min_by("possible_header", "line"), lambda name: F.btrim(name, F.lit(NAME_PADDING)))
+    firsts = starts.groupBy("file_path").agg(F.min("line").alias("header"), names.alias("names"))
+    headers = materialize(firsts, "csv-headers")
+    lacks_names = F.col("names").isNull() | (F.size(F.array_except(F.lit(list(REQUIRED)), "names")) > 0)
+    if unfit := headers.where(lacks_names | F.element_at("names", -1).isNotNull()).first():
+        raise ValueError(f"{unfit.file_path} needs a header of under {MAX_COLUMNS} names, with row_id and {NAMES}.")
+    return headers
+
+
+def _cell_of(position: str, in_use: Sequence[int]) -> Column:
+    """The cell that the column `position` points to, counted from 1; null for 0. Only cells `in_use` are read."""
+    lowest, *others = sorted(in_use) or [0]
+    cell = F.col(CELLS[lowest - 1]) if lowest else F.lit(None)
+    for number in others:
+        cell = F.when(F.col(position) == number, F.col(CELLS[number - 1])).otherwise(cell)
+    return cell
