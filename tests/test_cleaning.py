@@ -84,6 +84,31 @@ def test_the_job_accounts_for_every_row_and_a_rerun_replaces_its_outputs(spark,
     assert [line.split(" | ")[0] for line in table_lines] == [f"| {name}" for name in CLEAN_COLUMNS]
 
 
+def test_the_job_spends_no_pass_on_what_it_knows_already(spark, odd_dir, output, scratch_reads):
+    clean = cleaning.clean_matches(spark, odd_dir, output.root)
+    assert (scratch_reads.count("screened"), scratch_reads.count("clean")) == (6, 3)
+    written = Path(output.path(cleaning.DATA_DICTIONARY)).read_text(encoding="utf-8")
+    assert written == dictionary.as_markdown(dictionary.describe_columns(clean))
+
+
+def test_copies_are_judged_without_further_passes_over_the_archive(spark, scratch_reads):
+    twice, nameless = [raw_match(1)] * 2, [raw_match(row_id, match_id=None) for row_id in (2, 3)]
+    rows = [*twice, *nameless, raw_match(4, **TOO_EARLY), raw_match(5, match_id="m0004")]
+    raw = materialize(frame(spark, "matches_raw", rows), "archive")
+    outcomes = sorted(screening.screen(raw).select("row_id", "outcome").collect())
+    assert outcomes == [*((n, "kept") for n in (1, 1, 2, 3)), (4, "before_debut_season"), (5, "duplicate_match_id")]
+    assert scratch_reads.count("archive") == 4
+
+
+def test_an_invalid_table_does_not_replace_the_outputs_of_an_empty_archive(spark, output):
+    rivalries = frame(spark, "rivalries", [])
+    assert cleaning.write_clean_outputs(frame(spark, "matches_raw", []), rivalries, output).isEmpty()
+    faulty = frame(spark, "matches_raw", [raw_match(1), raw_match(1), raw_match(2, away_team=None)])
+    with pytest.raises(InvalidCleanTable, match="^1 gaps in away_team; 1 repeated match ids$"):
+        cleaning.write_clean_outputs(faulty, rivalries, output)
+    assert output.read_table(cleaning.FEATURE_TABLE).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("rows", "fault"),
     [
